@@ -281,8 +281,8 @@ vocab_code AS (
     FROM code_vocabulary GROUP BY source, code
 ),
 vocab_var AS (
-    SELECT source AS f_source, variable AS f_variable, arg_min(unit, code) AS f_unit,
-           arg_min(negative_ok, code) AS f_negative_ok, arg_min(sentinel_max, code) AS f_sentinel_max
+    SELECT source AS f_source, variable AS f_variable, arg_min_null(unit, code) AS f_unit,
+           arg_min_null(negative_ok, code) AS f_negative_ok, arg_min_null(sentinel_max, code) AS f_sentinel_max
     FROM code_vocabulary GROUP BY source, variable
 ),
 harmonized AS (

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.joins import bounded_broadcast
+from wellspring.operators.normalize import OBSERVATION_CTES
+from wellspring.operators.stations import BASIN_OF_RECORD_CTE
 
 SNOW_SOURCE = "nrcs_snotel"
 SWE = "swe_in"
@@ -168,3 +170,112 @@ def reconcile_basins(figures: DataFrame, pct: DataFrame, tolerance_points: float
     j = f.join(pct.select("basin", "pct_of_normal"), "basin", "left")
     match = F.coalesce(F.abs(F.col("pct_of_normal") - F.col("expected")) <= tolerance_points, F.lit(False))
     return j.select("figure_id", "basin", "expected", "pct_of_normal", match.alias("match"))
+
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views.
+SNOW_SWE_CTES = """,
+snow AS (SELECT site_id, datetime, value FROM observations WHERE source = 'nrcs_snotel' AND variable = 'swe_in'),
+tgt AS (SELECT max(datetime) AS target FROM snow),
+cur AS (
+    SELECT site_id, arg_max(value, datetime) AS current FROM snow, tgt
+    WHERE value IS NOT NULL AND datetime > target - 7 AND datetime <= target GROUP BY site_id
+),
+norm_rows AS (
+    SELECT s.site_id, s.value, year(s.datetime) BETWEEN 1991 AND 2020 AS in_base FROM snow s, tgt
+    WHERE s.value IS NOT NULL AND month(s.datetime) = month(target) AND day(s.datetime) = day(target)
+),
+any_base AS (SELECT coalesce(bool_or(in_base), false) AS any_base FROM norm_rows),
+normal AS (
+    SELECT site_id, CASE WHEN (SELECT any_base FROM any_base) THEN median(value) FILTER (WHERE in_base)
+                         ELSE median(value) END AS normal
+    FROM norm_rows GROUP BY site_id
+),
+"""
+
+BASIN_PERCENT_NORMAL_SQL = (
+    "WITH "
+    + OBSERVATION_CTES
+    + SNOW_SWE_CTES
+    + BASIN_OF_RECORD_CTE
+    + """,
+kept AS (
+    SELECT c.site_id, c.current, n.normal, b.basin FROM cur c JOIN normal n USING (site_id)
+    JOIN snow_basins b USING (site_id) WHERE n.normal > 0 AND b.basin IS NOT NULL
+),
+rollup_rows AS (
+    SELECT basin, count(*) AS stations, sum(current) AS current_swe_in, sum(normal) AS normal_swe_in
+    FROM kept GROUP BY basin
+    UNION ALL
+    SELECT 'STATEWIDE', count(*), coalesce(sum(current), 0), coalesce(sum(normal), 0) FROM kept
+    HAVING (SELECT count(*) FROM snow) > 0
+)
+SELECT basin, stations, current_swe_in, normal_swe_in,
+       CAST(CASE WHEN normal_swe_in > 0 THEN round_even(100.0 * current_swe_in / normal_swe_in, 0) END AS BIGINT)
+           AS pct_of_normal
+FROM rollup_rows
+"""
+)
+
+STATION_NORMALS_SQL = (
+    "WITH "
+    + OBSERVATION_CTES
+    + """,
+rows_on_day AS (
+    SELECT site_id, value, year(datetime) BETWEEN 1991 AND 2020 AS in_base FROM observations
+    WHERE source = 'nrcs_snotel' AND variable = 'swe_in' AND value IS NOT NULL
+      AND month(datetime) = 4 AND day(datetime) = 1
+),
+any_base AS (SELECT coalesce(bool_or(in_base), false) AS any_base FROM rows_on_day),
+per_site AS (
+    SELECT site_id, median(value) FILTER (WHERE in_base) AS base_normal, count(*) FILTER (WHERE in_base) AS base_n,
+           median(value) AS all_normal, count(*) AS all_n
+    FROM rows_on_day GROUP BY site_id
+)
+SELECT site_id,
+       CASE WHEN a.any_base THEN base_normal ELSE all_normal END AS normal,
+       CASE WHEN a.any_base THEN base_n ELSE all_n END AS "values",
+       NOT a.any_base AS used_fallback
+FROM per_site, any_base a
+WHERE (CASE WHEN a.any_base THEN base_n ELSE all_n END) > 0
+"""
+)
+
+VALUE_AS_OF_SQL = (
+    "WITH "
+    + OBSERVATION_CTES
+    + """,
+tgt AS (SELECT max(datetime) AS target FROM observations)
+SELECT domain, source, site_id, variable, arg_max(value, datetime) AS value, max(datetime) AS value_date
+FROM observations, tgt
+WHERE value IS NOT NULL AND datetime > target - 7 AND datetime <= target
+GROUP BY domain, source, site_id, variable
+"""
+)
+
+RECONCILE_BASINS_SQL = (
+    "WITH "
+    + OBSERVATION_CTES
+    + SNOW_SWE_CTES
+    + BASIN_OF_RECORD_CTE
+    + """,
+kept AS (
+    SELECT c.site_id, c.current, n.normal, b.basin FROM cur c JOIN normal n USING (site_id)
+    JOIN snow_basins b USING (site_id) WHERE n.normal > 0 AND b.basin IS NOT NULL
+),
+rollup_rows AS (
+    SELECT basin, sum(current) AS cur, sum(normal) AS nor FROM kept GROUP BY basin
+    UNION ALL
+    SELECT 'STATEWIDE', coalesce(sum(current), 0), coalesce(sum(normal), 0) FROM kept
+    HAVING (SELECT count(*) FROM snow) > 0
+),
+pct AS (
+    SELECT basin, CAST(CASE WHEN nor > 0 THEN round_even(100.0 * cur / nor, 0) END AS BIGINT) AS pct_of_normal
+    FROM rollup_rows
+)
+SELECT f.figure_id, f.basin, f.expected, p.pct_of_normal,
+       coalesce(abs(p.pct_of_normal - f.expected) <= 10, false) AS match
+FROM published_figures f LEFT JOIN pct p ON f.basin = p.basin
+WHERE f.kind = 'basin_pct_normal'
+"""
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.operators.normalize import OBSERVATION_CTES
 from wellspring.operators.series import latest_per_series
 
 # Climate variables in vocabulary order.
@@ -64,3 +65,41 @@ def pivot_sources(obs: DataFrame, concept: str = "reservoir.storage_af") -> Data
     """Date by source matrix for one concept, averaging each source's sites."""
     r = obs.where(F.col("concept") == concept)
     return r.groupBy("datetime").pivot("source", RESERVOIR_SOURCES).agg(F.avg("value"))
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views.
+_OBS = "WITH " + OBSERVATION_CTES
+
+PIVOT_VARIABLES_SQL = _OBS + "SELECT site_id, datetime, " + ", ".join(
+    f"max(value) FILTER (WHERE variable = '{v}') AS {v}" for v in CLIMATE_VARIABLES
+) + " FROM observations WHERE domain = 'climate' GROUP BY site_id, datetime"
+
+PIVOT_LATEST_SQL = _OBS + """,
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY domain, source, site_id, variable ORDER BY datetime DESC) AS rn
+        FROM observations WHERE domain = 'reservoir'
+    ) WHERE rn = 1
+)
+SELECT source, site_id,
+       max(value) FILTER (WHERE variable = 'storage_af') AS storage_af,
+       max(value) FILTER (WHERE variable = 'elevation_ft') AS elevation_ft,
+       max(value) FILTER (WHERE variable = 'release_cfs') AS release_cfs
+FROM latest GROUP BY source, site_id
+"""
+
+PIVOT_COUNTS_SQL = _OBS + """
+SELECT source,
+       count(value) FILTER (WHERE variable = 'storage_af') AS storage_af,
+       count(value) FILTER (WHERE variable = 'elevation_ft') AS elevation_ft,
+       count(value) FILTER (WHERE variable = 'release_cfs') AS release_cfs
+FROM observations WHERE domain = 'reservoir' GROUP BY source
+"""
+
+PIVOT_SOURCES_SQL = _OBS + """
+SELECT datetime,
+       avg(value) FILTER (WHERE source = 'dwr_cdss') AS dwr_cdss,
+       avg(value) FILTER (WHERE source = 'reclamation_rise') AS reclamation_rise,
+       avg(value) FILTER (WHERE source = 'northern_water') AS northern_water
+FROM observations WHERE concept = 'reservoir.storage_af' GROUP BY datetime
+"""

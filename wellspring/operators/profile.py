@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.joins import bounded_broadcast
+from wellspring.operators.normalize import OBSERVATION_CTES
 
 
 def profile_counts(obs: DataFrame) -> DataFrame:
@@ -137,3 +138,42 @@ def network_summary(obs: DataFrame, collapsed_stations: DataFrame) -> DataFrame:
         F.count_distinct("variable").alias("variables"),
         F.bool_or(F.col("variable") == "swe_in").alias("has_swe"),
     )
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views.
+_OBS = "WITH " + OBSERVATION_CTES
+
+PROFILE_COUNTS_SQL = _OBS + """
+SELECT domain, source, variable, count(*) AS rows, count(DISTINCT site_id) AS sites,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM observations GROUP BY domain, source, variable
+"""
+
+PROFILE_DATES_SQL = _OBS + """
+SELECT domain, source, min(datetime) AS first_date, max(datetime) AS last_date FROM observations GROUP BY ALL
+"""
+
+PROFILE_RANGES_SQL = _OBS + """
+SELECT domain, variable, min(unit) AS unit, min(value) AS min_value, median(value) AS median_value,
+       max(value) AS max_value
+FROM observations WHERE value IS NOT NULL GROUP BY domain, variable
+"""
+
+COVERAGE_SQL = _OBS + """
+SELECT domain, source, site_id, site_name, min(datetime) AS first_date, max(datetime) AS last_date,
+       count(*) AS rows, count(DISTINCT variable) AS variables,
+       CAST(round_even((max(datetime) - min(datetime)) / 365.25, 1) AS DOUBLE) AS years
+FROM observations GROUP BY domain, source, site_id, site_name
+"""
+
+COVERAGE_SUMMARY_SQL = _OBS + """,
+cov AS (
+    SELECT min(datetime) AS first_date, max(datetime) AS last_date,
+           round_even((max(datetime) - min(datetime)) / 365.25, 1) AS years
+    FROM observations GROUP BY domain, source, site_id, site_name
+)
+SELECT count(*) AS series, min(first_date) AS first_date, max(last_date) AS last_date,
+       CAST(median(years) AS DOUBLE) AS median_years
+FROM cov
+"""
+

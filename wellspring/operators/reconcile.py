@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions import expressions as E
 from wellspring.functions.joins import bounded_broadcast
+from wellspring.operators.normalize import OBSERVATION_CTES
 from wellspring.operators.proximity import within_distance
 from wellspring.operators.series import latest_per_series
 
@@ -317,3 +318,139 @@ def site_crosswalk(merged: DataFrame, max_km: float = 2.0) -> DataFrame:
         same.alias("same_name"),
         d.alias("distance_km"),
     )
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views. The
+# proximity condition is written directly, as a brute-force check of the
+# grid-cell join.
+_OBS = "WITH " + OBSERVATION_CTES
+
+MIRROR_DAYS_CTES = """,
+links AS (
+    SELECT DISTINCT site_id AS dwr_site_id, usgs_site_no FROM stations
+    WHERE catalog = 'dwr_gage_stations' AND site_id IS NOT NULL AND site_id <> ''
+      AND usgs_site_no IS NOT NULL AND usgs_site_no <> ''
+),
+st AS (SELECT site_id, datetime, value FROM observations
+       WHERE domain = 'streamflow' AND source = 'dwr_cdss' AND variable = 'discharge_cfs' AND value IS NOT NULL),
+fe AS (SELECT site_id, datetime, value FROM observations
+       WHERE domain = 'streamflow' AND source = 'usgs_nwis' AND variable = 'discharge_cfs' AND value IS NOT NULL),
+days AS (
+    SELECT l.usgs_site_no, l.dwr_site_id, st.datetime, fe.value AS usgs_value, st.value AS dwr_value,
+           abs(st.value - fe.value) AS abs_diff
+    FROM links l JOIN st ON st.site_id = l.dwr_site_id
+    JOIN fe ON fe.site_id = l.usgs_site_no AND fe.datetime = st.datetime
+)
+"""
+
+MIRROR_AGREEMENT_SQL = _OBS + MIRROR_DAYS_CTES + """
+SELECT usgs_site_no, dwr_site_id, count(*) AS shared_days,
+       count(*) FILTER (WHERE abs_diff <= greatest(0.5, 0.05 * greatest(abs(usgs_value), 0.5))) AS agree_within_tol,
+       round_even(count(*) FILTER (WHERE abs_diff <= greatest(0.5, 0.05 * greatest(abs(usgs_value), 0.5)))
+                  / count(*), 4) AS agree_rate,
+       round_even(median(abs_diff), 3) AS median_abs_diff_cfs,
+       round_even(max(abs_diff), 3) AS max_abs_diff_cfs
+FROM days GROUP BY usgs_site_no, dwr_site_id HAVING count(*) >= 30
+"""
+
+PAIR_DIFFERENCES_SQL = _OBS + MIRROR_DAYS_CTES + """
+SELECT usgs_site_no, dwr_site_id, count(*) AS days, avg(abs_diff) AS mean_abs_diff,
+       stddev_samp(abs_diff) AS std_abs_diff, quantile_cont(abs_diff, 0.25) AS q25,
+       quantile_cont(abs_diff, 0.5) AS q50, quantile_cont(abs_diff, 0.75) AS q75,
+       min(abs_diff) AS min_abs_diff, max(abs_diff) AS max_abs_diff
+FROM days GROUP BY usgs_site_no, dwr_site_id
+"""
+
+TOP_DISAGREEMENTS_SQL = _OBS + MIRROR_DAYS_CTES + """
+SELECT usgs_site_no, dwr_site_id, datetime, usgs_value, dwr_value, abs_diff FROM days
+ORDER BY abs_diff DESC, usgs_site_no, dwr_site_id, datetime LIMIT 20
+"""
+
+SPLICE_SOURCES_SQL = _OBS + MIRROR_DAYS_CTES + """,
+one_mirror AS (SELECT usgs_site_no, min(dwr_site_id) AS dwr_site_id FROM links GROUP BY usgs_site_no),
+f AS (SELECT m.usgs_site_no, fe.datetime, fe.value FROM one_mirror m JOIN fe ON fe.site_id = m.usgs_site_no),
+s AS (SELECT m.usgs_site_no, st.datetime, st.value FROM one_mirror m JOIN st ON st.site_id = m.dwr_site_id)
+SELECT coalesce(f.usgs_site_no, s.usgs_site_no) AS usgs_site_no, coalesce(f.datetime, s.datetime) AS datetime,
+       coalesce(f.value, s.value) AS value,
+       CASE WHEN f.value IS NOT NULL THEN 'usgs_nwis' ELSE 'dwr_cdss' END AS source_used
+FROM f FULL OUTER JOIN s ON f.usgs_site_no = s.usgs_site_no AND f.datetime = s.datetime
+"""
+
+_HAVERSINE = """(2 * 6371.0 * asin(sqrt(pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2)
+    + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+      * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))"""
+
+SNOW_PAIRS_CTES = """
+snow_first AS (
+    SELECT station_triplet AS site_id, arg_min_null(network, record_id) AS network, arg_min_null(name, record_id) AS name,
+           arg_min_null(latitude, record_id) AS latitude, arg_min_null(longitude, record_id) AS longitude
+    FROM stations
+    WHERE catalog = 'awdb_stations' AND station_triplet IS NOT NULL AND network IN ('SNTL', 'SNOW')
+    GROUP BY station_triplet
+),
+snow_keyed AS (
+    SELECT *, nullif(lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')), '') AS name_key FROM snow_first
+),
+snow_pairs AS (
+    SELECT a.site_id AS snotel_site_id, b.site_id AS snowcourse_site_id, a.name AS snotel_name,
+           b.name AS snowcourse_name, coalesce(a.name_key = b.name_key, false) AS same_name,
+           round_even(""" + _HAVERSINE.format(a="a", b="b") + """, 2) AS distance_km
+    FROM snow_keyed a JOIN snow_keyed b ON a.network = 'SNTL' AND b.network = 'SNOW'
+    WHERE a.name_key = b.name_key OR """ + _HAVERSINE.format(a="a", b="b") + """ <= 2.0
+)
+"""
+
+COLOCATED_PAIRS_SQL = "WITH " + SNOW_PAIRS_CTES + "SELECT * FROM snow_pairs"
+
+COLOCATED_AGREEMENT_CTES = """,
+""" + SNOW_PAIRS_CTES + """,
+agreement AS (
+    SELECT p.snotel_site_id, p.snowcourse_site_id, any_value(p.snotel_name) AS name,
+           any_value(p.distance_km) AS distance_km, count(*) AS shared_dates,
+           count(*) FILTER (WHERE abs(a.value - b.value) <= greatest(2.0, 0.25 * abs(a.value))) AS agree_within_tol,
+           round_even(count(*) FILTER (WHERE abs(a.value - b.value) <= greatest(2.0, 0.25 * abs(a.value)))
+                      / count(*), 4) AS agree_rate,
+           round_even(median(abs(a.value - b.value)), 2) AS median_abs_diff_in
+    FROM snow_pairs p
+    JOIN observations a ON a.source = 'nrcs_snotel' AND a.variable = 'swe_in' AND a.value IS NOT NULL
+         AND a.site_id = p.snotel_site_id
+    JOIN observations b ON b.source = 'nrcs_snowcourse' AND b.variable = 'swe_in' AND b.value IS NOT NULL
+         AND b.site_id = p.snowcourse_site_id AND b.datetime = a.datetime
+    GROUP BY p.snotel_site_id, p.snowcourse_site_id HAVING count(*) >= 5
+)
+"""
+
+COLOCATED_AGREEMENT_SQL = _OBS + COLOCATED_AGREEMENT_CTES + "SELECT * FROM agreement"
+
+WORST_AGREEMENT_SQL = _OBS + COLOCATED_AGREEMENT_CTES + """
+SELECT * FROM agreement ORDER BY agree_rate, snotel_site_id, snowcourse_site_id LIMIT 1
+"""
+
+RECONCILE_LATEST_SQL = _OBS + """,
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY domain, source, site_id, variable ORDER BY datetime DESC) AS rn
+        FROM observations WHERE domain IN ('reservoir', 'streamflow', 'climate')
+    ) WHERE rn = 1
+),
+climate_latest AS (
+    SELECT site_id, variable, arg_max_null(value, datetime) AS value, max(datetime) AS datetime
+    FROM latest WHERE domain = 'climate' GROUP BY site_id, variable
+),
+matched AS (
+    SELECT f.*,
+           CASE WHEN f.domain = 'climate' THEN c.value ELSE l.value END AS actual,
+           CASE WHEN f.domain = 'climate' THEN c.datetime ELSE l.datetime END AS actual_date
+    FROM published_figures f
+    LEFT JOIN latest l ON f.domain <> 'climate' AND l.domain = f.domain AND l.source = f.source
+         AND l.site_id = f.site_id AND l.variable = f.variable
+    LEFT JOIN climate_latest c ON f.domain = 'climate' AND c.site_id = f.site_id AND c.variable = f.variable
+    WHERE f.kind = 'series_latest' AND f.domain IN ('reservoir', 'streamflow', 'climate')
+)
+SELECT figure_id, domain, source, site_id, variable, expected, actual, actual_date,
+       coalesce(abs(actual - expected) <= CASE domain
+            WHEN 'reservoir' THEN greatest(1.0, 0.01 * abs(expected))
+            WHEN 'streamflow' THEN greatest(1.0, 0.05 * abs(expected))
+            ELSE greatest(0.1, 0.05 * abs(expected)) END, false) AS match
+FROM matched
+"""

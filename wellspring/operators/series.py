@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions import expressions as E
 from wellspring.functions.joins import bounded_broadcast
+from wellspring.operators.normalize import OBSERVATION_CTES
 
 SERIES_KEY = ["domain", "source", "site_id", "variable"]
 
@@ -205,3 +206,114 @@ def range_gate(obs: DataFrame, bounds: DataFrame) -> tuple[DataFrame, DataFrame]
     j = j.withColumn("reason", reason)
     cols = [c for c in obs.columns]
     return j.where(F.col("reason").isNull()).select(*cols), j.where(F.col("reason").isNotNull()).select(*cols, "reason")
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views.
+_OBS = "WITH " + OBSERVATION_CTES
+_WY = "CAST(year(datetime) + CASE WHEN month(datetime) >= 10 THEN 1 ELSE 0 END AS INTEGER)"
+
+LATEST_PER_SERIES_SQL = _OBS + """
+SELECT domain, source, site_id, variable, datetime, value, qa_flag FROM (
+    SELECT *, row_number() OVER (PARTITION BY domain, source, site_id, variable ORDER BY datetime DESC) AS rn
+    FROM observations
+) WHERE rn = 1
+"""
+
+STATION_SERIES_SQL = _OBS + """
+SELECT datetime, value, qa_flag FROM observations
+WHERE source = 'dwr_cdss' AND site_id = 'GFKRESCO' AND variable = 'storage_af' ORDER BY datetime
+"""
+
+WATER_YEAR_MEAN_SQL = _OBS + f"""
+SELECT domain, source, site_id, variable, {_WY} AS water_year, avg(value) AS mean_value, count(value) AS days
+FROM observations GROUP BY ALL
+"""
+
+WATER_YEAR_PEAK_SQL = _OBS + f"""
+SELECT domain, source, site_id, variable, water_year, max(value) AS peak_value,
+       min(datetime) FILTER (WHERE value = mx) AS peak_date
+FROM (
+    SELECT *, {_WY} AS water_year,
+           max(value) OVER (PARTITION BY domain, source, site_id, variable, {_WY}) AS mx
+    FROM observations WHERE value IS NOT NULL
+) GROUP BY domain, source, site_id, variable, water_year
+"""
+
+ANNUAL_SNAPSHOT_SQL = _OBS + """
+SELECT site_id, CAST(year(datetime) AS INTEGER) AS year, value FROM observations
+WHERE source = 'nrcs_snotel' AND variable = 'swe_in' AND month(datetime) = 4 AND day(datetime) = 1
+"""
+
+DAILY_INCREMENTS_SQL = _OBS + f"""
+SELECT site_id, datetime, water_year, value,
+       CASE WHEN value - prev IS NULL THEN NULL WHEN value - prev < 0 THEN 0.0 ELSE value - prev END AS increment
+FROM (
+    SELECT site_id, datetime, {_WY} AS water_year, value,
+           lag(value) OVER (PARTITION BY site_id, {_WY} ORDER BY datetime) AS prev
+    FROM observations WHERE source = 'nrcs_snotel' AND variable = 'precip_accum_in'
+)
+"""
+
+FIND_GAPS_SQL = _OBS + """
+SELECT domain, source, site_id, variable, prev + 1 AS gap_start, datetime - 1 AS gap_end,
+       CAST(datetime - prev - 1 AS INTEGER) AS missing_days
+FROM (
+    SELECT domain, source, site_id, variable, datetime,
+           lag(datetime) OVER (PARTITION BY domain, source, site_id, variable ORDER BY datetime) AS prev
+    FROM observations
+) WHERE prev IS NOT NULL AND datetime - prev - 1 >= 7
+"""
+
+FILTER_QUALITY_SQL = _OBS + """
+SELECT * FROM observations
+WHERE value IS NOT NULL AND NOT (
+    qa_flag IS NOT NULL AND (
+        (domain = 'snowpack' AND list_has_any(string_split(qa_flag, ' '), ['P', 'S']))
+        OR (domain = 'streamflow' AND list_has_any(string_split(qa_flag, ' '), ['P', 'e']))))
+"""
+
+DERIVE_QUANTITIES_SQL = _OBS + """
+SELECT site_id, datetime, 'wind_speed_kmh' AS variable, value / 24 AS value FROM observations
+WHERE domain = 'climate' AND value IS NOT NULL AND variable = 'wind_run_km'
+UNION ALL
+SELECT site_id, datetime, 'open_water_evap_in', value * 0.7 FROM observations
+WHERE domain = 'climate' AND value IS NOT NULL AND variable = 'evap_in'
+"""
+
+SNOW_DENSITY_SQL = _OBS + """
+SELECT source, site_id, datetime, swe_in, snow_depth_in,
+       CASE WHEN snow_depth_in <> 0 THEN 100.0 * swe_in / snow_depth_in END AS density_pct
+FROM (
+    SELECT source, site_id, datetime,
+           max(value) FILTER (WHERE variable = 'swe_in') AS swe_in,
+           max(value) FILTER (WHERE variable = 'snow_depth_in') AS snow_depth_in
+    FROM observations WHERE domain = 'snowpack' AND value IS NOT NULL
+    GROUP BY source, site_id, datetime
+) WHERE swe_in IS NOT NULL AND snow_depth_in IS NOT NULL
+"""
+
+PERCENT_CAPACITY_SQL = _OBS + """,
+caps AS (
+    SELECT CASE catalog WHEN 'dwr_telemetry_stations' THEN 'dwr_cdss' ELSE 'northern_water' END AS source,
+           site_id, max(capacity_af) AS capacity_af
+    FROM stations
+    WHERE catalog IN ('dwr_telemetry_stations', 'northern_water_features') AND capacity_af IS NOT NULL
+    GROUP BY ALL
+)
+SELECT o.source, o.site_id, o.datetime, o.value AS storage_af, c.capacity_af,
+       CASE WHEN c.capacity_af <> 0 THEN 100.0 * o.value / c.capacity_af END AS pct_capacity
+FROM observations o JOIN caps c ON o.source = c.source AND o.site_id = c.site_id
+WHERE o.variable = 'storage_af'
+"""
+
+RANGE_GATE_SQL = _OBS + """,
+bounds(variable, lower, upper) AS (VALUES
+    ('storage_af', 0.0, 3e7), ('elevation_ft', 0.0, 15000.0), ('release_cfs', 0.0, 1e6),
+    ('discharge_cfs', 0.0, 1e6), ('gage_height_ft', -10.0, 100.0), ('swe_in', 0.0, 600.0),
+    ('snow_depth_in', 0.0, 600.0), ('precip_accum_in', 0.0, 600.0), ('snow_density_pct', 0.0, 100.0),
+    ('air_temp_obs_f', -80.0, 140.0), ('temp_max_f', -80.0, 140.0), ('temp_mean_f', -80.0, 140.0),
+    ('temp_min_f', -80.0, 140.0), ('precip_in', 0.0, 100.0), ('snowfall_in', 0.0, 100.0), ('evap_in', 0.0, 100.0))
+SELECT o.*, CASE WHEN o.value < b.lower THEN 'below' ELSE 'above' END AS reason
+FROM observations o JOIN bounds b ON o.variable = b.variable
+WHERE o.value < b.lower OR o.value > b.upper
+"""

@@ -354,7 +354,86 @@ def catalog_items(stations: DataFrame) -> DataFrame:
         "pos",
         F.element_at(params, F.col("item.attributes.parameterName")).alias("variable"),
         F.regexp_extract(F.col("item.id"), r"/catalog-item/(\d+)", 1).alias("digits"),
-    ).where(F.col("variable").isNotNull() & (F.col("digits") != ""))
+    ).where(F.col("variable").isNotNull() & F.col("digits").try_cast("bigint").isNotNull())
     return items.groupBy("record_id", "site_id", "variable").agg(
-        F.min_by(F.col("digits").cast("bigint"), "pos").alias("item_id")
+        F.min_by(F.col("digits").try_cast("bigint"), "pos").alias("item_id")
     )
+
+
+# Reference SQL (DuckDB) over the landed tables.
+BASIN_OF_RECORD_CTE = """
+basin_of_record AS (
+    SELECT s.record_id, s.huc, s.station_triplet,
+           coalesce((SELECT arg_max(b.basin, length(b.huc_prefix)) FROM basin_codes b
+                     WHERE starts_with(s.huc, b.huc_prefix)), 'Other') AS basin
+    FROM stations s WHERE s.catalog = 'awdb_stations'
+),
+snow_basins AS (
+    SELECT station_triplet AS site_id, arg_min(basin, record_id) AS basin
+    FROM basin_of_record WHERE station_triplet IS NOT NULL GROUP BY station_triplet
+)
+"""
+
+ASSIGN_BASIN_SQL = "WITH " + BASIN_OF_RECORD_CTE + "SELECT record_id, huc, basin FROM basin_of_record"
+
+CATALOG_RESERVOIRS_SQL = """
+SELECT record_id, 'dwr_cdss' AS source, site_id, name AS site_name,
+       coalesce(CAST(water_district AS VARCHAR), CAST(division AS VARCHAR)) AS basin,
+       latitude, longitude, capacity_af,
+       nullif(array_to_string(list_transform(
+           regexp_extract_all(lower(trim(county)), '([^ \\-'']+|[ \\-'']+)'),
+           lambda t: upper(substr(t, 1, 1)) || substr(t, 2)), ''), '') AS county,
+       TRY_CAST(substr(start_date, 1, 10) AS DATE) AS start_date,
+       TRY_CAST(substr(end_date, 1, 10) AS DATE) AS end_date
+FROM stations WHERE catalog = 'dwr_telemetry_stations' AND parameter = 'STORAGE'
+"""
+
+CATALOG_GAGES_SQL = """
+SELECT record_id, 'dwr_cdss' AS source, site_id, name AS site_name, usgs_site_no, latitude, longitude, county,
+       TRY_CAST(substr(start_date, 1, 10) AS DATE) AS start_date,
+       TRY_CAST(substr(end_date, 1, 10) AS DATE) AS end_date
+FROM stations WHERE catalog = 'dwr_gage_stations' AND site_id IS NOT NULL AND site_id <> ''
+"""
+
+CATALOG_SNOW_SQL = (
+    "WITH "
+    + BASIN_OF_RECORD_CTE
+    + """
+SELECT s.record_id, CASE s.network WHEN 'SNTL' THEN 'nrcs_snotel' ELSE 'nrcs_snowcourse' END AS source,
+       s.station_triplet AS site_id, s.site_id AS station_id, s.name AS site_name, b.basin, s.network, s.huc,
+       s.elevation_ft, s.latitude, s.longitude, s.county,
+       TRY_CAST(substr(s.start_date, 1, 10) AS DATE) AS begin_date,
+       TRY_CAST(substr(s.end_date, 1, 10) AS DATE) AS end_date
+FROM stations s JOIN basin_of_record b USING (record_id)
+WHERE s.catalog = 'awdb_stations' AND s.station_triplet IS NOT NULL AND s.network IN ('SNTL', 'SNOW')
+"""
+)
+
+CATALOG_CLIMATE_SQL = """
+SELECT record_id, CAST(station_num AS VARCHAR) AS site_id, name AS site_name, network, site_id AS site_id_network,
+       division, water_district, county, latitude, longitude,
+       TRY_CAST(substr(start_date, 1, 10) AS DATE) AS start_date,
+       TRY_CAST(substr(end_date, 1, 10) AS DATE) AS end_date
+FROM stations WHERE catalog = 'climate_stations' AND station_num IS NOT NULL
+"""
+
+CATALOG_ITEMS_SQL = """
+SELECT record_id, site_id, variable, arg_min(item_id, pos) AS item_id FROM (
+    SELECT record_id, site_id, i.pos,
+           CASE json_extract_string(i.item, '$.attributes.parameterName')
+                WHEN 'Lake/Reservoir Storage' THEN 'storage_af'
+                WHEN 'Lake/Reservoir Elevation' THEN 'elevation_ft'
+                WHEN 'Lake/Reservoir Release - Total' THEN 'release_cfs' END AS variable,
+           TRY_CAST(regexp_extract(json_extract_string(i.item, '$.id'), '/catalog-item/([0-9]+)', 1) AS BIGINT)
+               AS item_id
+    FROM (
+        SELECT record_id, site_id,
+               unnest(CAST(json_extract(TRY_CAST(rise_items AS JSON), '$[*]') AS JSON[])) AS item,
+               unnest(range(1, CAST(json_array_length(TRY_CAST(rise_items AS JSON)) AS BIGINT) + 1)) AS pos
+        FROM stations
+        WHERE catalog = 'rise_locations' AND json_type(TRY_CAST(rise_items AS JSON)) = 'ARRAY'
+    ) i
+) WHERE variable IS NOT NULL AND item_id IS NOT NULL
+GROUP BY record_id, site_id, variable
+"""
+
