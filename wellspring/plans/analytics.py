@@ -11,7 +11,8 @@ from wellspring.operators import profile as PR
 from wellspring.operators import series as SE
 from wellspring.operators import stations as ST
 from wellspring.plans.observations import observations_of
-from wellspring.session import use_utc
+from wellspring.session import scratch_path, use_utc
+from wellspring.sources import landing as LD
 from wellspring.sources.sinks import write_json_report
 from wellspring.sources.tables import Tables
 
@@ -153,3 +154,33 @@ def pivot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pivot_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PV.pivot_sources(observations_of(spark, tables_dir))
+
+
+def audit_reports(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Audit stage: raw profile, counts, date span, ranges, coverage and
+    column profile, each persisted as JSON under ``report_dir`` (a new
+    folder below the checkpoint root when not given).
+
+    The observation table is built once and written to that folder, so the
+    six reports read it back instead of re-running the build. Returns one
+    row per report with its row count.
+    """
+    t = Tables(use_utc(spark), tables_dir)
+    root = report_dir or scratch_path(spark, "audit_reports")
+    obs_dir = f"{root}/observations"
+    observations_of(spark, tables_dir).write.mode("overwrite").parquet(obs_dir)
+    obs = spark.read.parquet(obs_dir)
+    reports = {
+        "profile_raw": LD.profile_raw(t.payloads),
+        "profile_counts": PR.profile_counts(obs),
+        "profile_dates": PR.profile_dates(obs),
+        "profile_ranges": PR.profile_ranges(obs),
+        "coverage": PR.coverage(obs).orderBy("first_date"),
+        "profile_columns": PR.profile_columns(obs),
+    }
+    summary = []
+    for name, df in reports.items():
+        path = f"{root}/{name}"
+        df.coalesce(1).write.mode("overwrite").json(path)
+        summary.append((name, spark.read.json(path).count()))
+    return spark.createDataFrame(summary, "report string, rows long")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.functions import expressions as E
 from wellspring.operators import normalize as N
 from wellspring.session import scratch_path, use_utc
 from wellspring.sources import catalogs as CT
@@ -125,3 +126,45 @@ def trace_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     obs, q = LD.build_observations(t.payloads, t.code_vocabulary)
     return LD.trace_lineage(obs, LD.provenance_sidecar(t.payloads, q))
+
+
+def surface_water_flattener(parsed: DataFrame) -> DataFrame:
+    """A source flattener written against the public extension contract.
+
+    Input: payload rows with the parsed body in ``v`` (a VARIANT). Output:
+    one raw row per record with ``payload_id, domain, source, site_id,
+    site_name, code, instant, raw_value, reported_unit, flags, pos`` and
+    optionally ``_day`` (else the UTC day of ``instant``). Shared code then
+    maps codes, cleans values, joins flags, de-duplicates per payload,
+    quarantines and records provenance.
+    """
+    item = "array<struct<abbrev:string, measType:string, measDate:string, value:double, flagA:string, flagB:string>>"
+    rows = parsed.select("*", F.posexplode(F.try_variant_get(F.col("v"), "$.ResultList", item)).alias("i", "r"))
+    raw = F.col("r.value")
+    return rows.select(
+        "payload_id", "domain", "source",
+        F.col("r.abbrev").alias("site_id"),
+        F.lit(None).cast("string").alias("site_name"),
+        F.col("r.measType").alias("code"),
+        E.utc_instant(F.col("r.measDate")).alias("instant"),
+        F.when(raw >= 0, raw).alias("raw_value"),
+        F.lit(None).cast("string").alias("reported_unit"),
+        F.array("r.flagA", "r.flagB").alias("flags"),
+        F.struct("i").alias("pos"),
+    )
+
+
+def custom_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user-supplied flattener plugged into the whole refresh.
+
+    Here the state surface-water source is handled by
+    ``surface_water_flattener`` instead of the built-in parser; its rows go
+    through the shared normalization, quarantine and provenance. Returns
+    that source's provenance with its quarantine verdict and row count.
+    """
+    t = _t(spark, tables_dir)
+    extra = {("streamflow", "dwr_cdss"): (surface_water_flattener, False)}
+    rows = LD.payload_rows(t.payloads.where(F.col("domain") == "streamflow"), t.code_vocabulary, extra)
+    q = LD.quarantine_extracts(t.payloads.where(F.col("domain") == "streamflow"), t.code_vocabulary, rows=rows)
+    prov = LD.provenance_sidecar(t.payloads.where((F.col("domain") == "streamflow") & (F.col("source") == "dwr_cdss")), q)
+    return prov.join(q.select("payload_id", "rows"), "payload_id", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.operators import enrich as EN
 from wellspring.operators import normals as NM
 from wellspring.operators import reconcile as RC
 from wellspring.operators import stations as ST
@@ -59,3 +60,16 @@ def reconcile_basins(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = observations_of(spark, tables_dir)
     pct = NM.basin_percent_normal(obs, ST.snow_station_basins(t.stations, t.basin_codes))
     return NM.reconcile_basins(t.published_figures, pct)
+
+
+def release_gate(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """One-row verdict of a refresh; with ``summary_dir`` a run summary is written."""
+    t = Tables(use_utc(spark), tables_dir)
+    obs = observations_of(spark, tables_dir)
+    latest = RC.reconcile_latest(obs, t.published_figures)
+    pct = NM.basin_percent_normal(obs, ST.snow_station_basins(t.stations, t.basin_codes))
+    basins = NM.reconcile_basins(t.published_figures, pct)
+    out = EN.release_gate(t.payloads, obs, latest, basins)
+    if summary_dir:
+        out.withColumn("decided_at", F.current_timestamp()).coalesce(1).write.mode("append").json(summary_dir)
+    return out

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.operators import stations as ST
+from wellspring.operators import enrich as EN
+from wellspring.operators import extracts as XT
 from wellspring.operators import reconcile as RC
+from wellspring.operators import stations as ST
+from wellspring.plans.observations import observations_of
+from wellspring.sources.catalogs import catalog_rdb
 from wellspring.session import use_utc
 from wellspring.sources.tables import Tables
 
@@ -96,3 +100,38 @@ def colocated_pairs(spark: SparkSession, tables_dir: str, max_km: float = 2.0) -
 
 def site_crosswalk(spark: SparkSession, tables_dir: str, max_km: float = 2.0) -> DataFrame:
     return RC.site_crosswalk(merge_stations(spark, tables_dir), max_km)
+
+
+def select_stations(spark: SparkSession, tables_dir: str, sources: list[str] | None = None,
+                    variables: list[str] | None = None, ids: list[str] | None = None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return EN.select_stations(observations_of(spark, tables_dir), t.stations, sources, variables, ids)
+
+
+def enrich_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EN.enrich_stations(observations_of(spark, tables_dir), merge_stations(spark, tables_dir))
+
+
+def explain_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return EN.explain_shortfall(merge_stations(spark, tables_dir), observations_of(spark, tables_dir), t.payloads)
+
+
+def extract_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected extracts; request endpoints are taken from past landings."""
+    t = _t(spark, tables_dir)
+    return XT.extract_plan(t.stations, t.basin_codes, XT.endpoints_from_landings(t.payloads))
+
+
+def scan_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return XT.scan_extracts(extract_plan(spark, tables_dir), t.payloads)
+
+
+def resolve_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return XT.resolve_locations(_t(spark, tables_dir).stations)
+
+
+def build_mirror_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return XT.build_mirror_seed(t.stations, catalog_rdb(t.payloads))
