@@ -22,21 +22,18 @@ def utc_instant(observed: Column) -> Column:
 
     Digits only are epoch milliseconds; text with an offset or ``Z`` is
     converted; naive text (a date, ``yyyy-MM-dd HH:mm``, ISO with or without
-    a fraction) is taken as UTC; anything else gives null.
+    a fraction) is taken as UTC; anything else gives null. Naive text is
+    padded by its length and given a ``Z`` rather than parsed by regex,
+    which keeps the common paths to one cheap pattern test.
     """
-    naive_date = F.regexp_extract(observed, NAIVE_TIME, 1)
-    naive_hm = F.nullif(F.regexp_extract(observed, NAIVE_TIME, 2), F.lit(""))
-    naive_sec = F.nullif(F.regexp_extract(observed, NAIVE_TIME, 3), F.lit(""))
-    naive_as_utc = F.concat(
-        naive_date,
-        F.lit("T"),
-        F.coalesce(naive_hm, F.lit("00:00")),
-        F.coalesce(naive_sec, F.lit(":00")),
-        F.lit("Z"),
+    n = F.length(observed)
+    naive_as_utc = (
+        F.when(n == 10, F.concat(observed, F.lit("T00:00:00Z")))
+        .when(n == 16, F.concat(observed, F.lit(":00Z")))
+        .otherwise(F.concat(observed, F.lit("Z")))
     )
-    millis = observed.try_cast("bigint")
     return (
-        F.when(observed.rlike(DIGITS), F.timestamp_millis(millis))
+        F.when(observed.rlike(DIGITS), F.timestamp_millis(observed.try_cast("bigint")))
         .when(observed.rlike(HAS_ZONE), F.try_to_timestamp(observed))
         .when(observed.rlike(NAIVE_TIME), F.try_to_timestamp(naive_as_utc))
     )
@@ -59,8 +56,12 @@ def water_year(d: Column) -> Column:
 
 
 def join_flags(flags: Column) -> Column:
-    """Space-join flag fields in order, skipping null, empty and 'None'; null if none."""
-    kept = F.filter(flags, lambda x: x.isNotNull() & (x != F.lit("")) & (x != F.lit("None")))
+    """Space-join flag fields in order, skipping null, empty and 'None'; null if none.
+
+    ``array_join`` skips null elements; ``array_remove`` drops the empty and
+    'None' texts (both are code-generated, unlike a lambda ``filter``).
+    """
+    kept = F.array_remove(F.array_remove(flags, F.lit("")), F.lit("None"))
     return F.nullif(F.array_join(kept, " "), F.lit(""))
 
 

@@ -73,25 +73,15 @@ def explain_shortfall(merged_stations: DataFrame, obs: DataFrame, payloads: Data
 
 def release_gate(payloads: DataFrame, obs: DataFrame, latest_checks: DataFrame, basin_checks: DataFrame) -> DataFrame:
     """One-row dataset verdict: 3 no raw files, 1 no rows, 2 reconcile mismatch, 0 pass."""
-    raw = payloads.agg(
-        F.count_if((F.col("http_status") == 200) & F.col("body").isNotNull()).alias("raw_files")
-    ).withColumn("_one", F.lit(1))
-    rows = obs.agg(F.count(F.lit(1)).alias("observation_rows")).withColumn("_one", F.lit(1))
-    mism = (
-        latest_checks.select("match").unionByName(basin_checks.select("match"))
-        .agg(F.count_if(~F.col("match")).alias("mismatches"))
-        .withColumn("_one", F.lit(1))
-    )
-    j = raw.join(F.broadcast(rows), "_one").join(F.broadcast(mism), "_one")
-    status = (
-        F.when(F.col("raw_files") == 0, F.lit(3))
-        .when(F.col("observation_rows") == 0, F.lit(1))
-        .when(F.col("mismatches") > 0, F.lit(2))
-        .otherwise(F.lit(0))
-    )
-    return j.select(
+    raw = payloads.agg(F.count_if((F.col("http_status") == 200) & F.col("body").isNotNull())).scalar()
+    rows = obs.agg(F.count(F.lit(1))).scalar()
+    mism = latest_checks.select("match").unionByName(basin_checks.select("match")).agg(
+        F.count_if(~F.col("match"))
+    ).scalar()
+    status = F.when(raw == 0, F.lit(3)).when(rows == 0, F.lit(1)).when(mism > 0, F.lit(2)).otherwise(F.lit(0))
+    return obs.sparkSession.range(1).select(
         status.cast("int").alias("status"),
-        F.col("raw_files").cast("bigint"),
-        F.col("observation_rows").cast("bigint"),
-        F.col("mismatches").cast("bigint"),
+        raw.cast("bigint").alias("raw_files"),
+        rows.cast("bigint").alias("observation_rows"),
+        mism.cast("bigint").alias("mismatches"),
     )

@@ -22,11 +22,6 @@ SWE = "swe_in"
 BASELINE = (1991, 2020)
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    """Tag a one-row frame with a constant join key."""
-    return F.broadcast(df.withColumn("_one", F.lit(1)))
-
-
 def station_normals(
     obs: DataFrame,
     source: str = SNOW_SOURCE,
@@ -57,13 +52,12 @@ def station_normals(
         F.median("value").alias("all_normal"),
         F.count(F.lit(1)).alias("all_values"),
     )
-    any_base = per_site.agg(F.coalesce(F.max(F.col("base_values") > 0), F.lit(False)).alias("any_base"))
-    joined = per_site.withColumn("_one", F.lit(1)).join(_one_row(any_base), "_one")
-    return joined.select(
+    any_base = per_site.agg(F.coalesce(F.max(F.col("base_values") > 0), F.lit(False))).scalar()
+    return per_site.select(
         "site_id",
-        F.when(F.col("any_base"), F.col("base_normal")).otherwise(F.col("all_normal")).alias("normal"),
-        F.when(F.col("any_base"), F.col("base_values")).otherwise(F.col("all_values")).cast("bigint").alias("values"),
-        (~F.col("any_base")).alias("used_fallback"),
+        F.when(any_base, F.col("base_normal")).otherwise(F.col("all_normal")).alias("normal"),
+        F.when(any_base, F.col("base_values")).otherwise(F.col("all_values")).cast("bigint").alias("values"),
+        (~any_base).alias("used_fallback"),
     ).where(F.col("values") > 0)
 
 
@@ -74,27 +68,26 @@ def value_as_of(obs: DataFrame, target=None, window_days: int = 7) -> DataFrame:
     count).
     """
     keys = ["domain", "source", "site_id", "variable"]
-    t = _target_frame(obs, target)
-    o = obs.withColumn("_one", F.lit(1)).join(t, "_one")
+    t = _target(obs, target)
     in_window = (
         F.col("value").isNotNull()
-        & (F.col("datetime") > F.date_sub(F.col("target"), window_days))
-        & (F.col("datetime") <= F.col("target"))
+        & (F.col("datetime") > F.date_sub(t, window_days))
+        & (F.col("datetime") <= t)
     )
     return (
-        o.where(in_window)
+        obs.where(in_window)
         .groupBy(*keys)
         .agg(F.max_by(F.struct("value", "datetime"), "datetime").alias("w"))
         .select(*keys, F.col("w.value").alias("value"), F.col("w.datetime").alias("value_date"))
     )
 
 
-def _target_frame(obs: DataFrame, target) -> DataFrame:
+def _target(obs: DataFrame, target) -> F.Column:
+    """The target date: given, or the latest datetime as a scalar subquery
+    (computed once, never collected to the driver)."""
     if target is None:
-        t = obs.agg(F.max("datetime").alias("target"))
-    else:
-        t = obs.sparkSession.range(1).select(F.lit(target).cast("date").alias("target"))
-    return _one_row(t)
+        return obs.agg(F.max("datetime")).scalar()
+    return F.lit(target).cast("date")
 
 
 def basin_percent_normal(
@@ -116,9 +109,8 @@ def basin_percent_normal(
     snow = obs.where((F.col("source") == SNOW_SOURCE) & (F.col("variable") == SWE)).select(
         "site_id", "datetime", "value"
     )
-    t = _target_frame(snow, target)
-    s = snow.withColumn("_one", F.lit(1)).join(t, "_one").drop("_one")
-    s = s.withColumn("t_month", F.month("target")).withColumn("t_day", F.dayofmonth("target"))
+    t = _target(snow, target)
+    s = snow.withColumn("target", t).withColumn("t_month", F.month("target")).withColumn("t_day", F.dayofmonth("target"))
     lo, hi = baseline
     non_null = s.where(F.col("value").isNotNull())
     in_window = (F.col("datetime") > F.date_sub(F.col("target"), window_days)) & (F.col("datetime") <= F.col("target"))
@@ -130,12 +122,8 @@ def basin_percent_normal(
         F.count_if(in_base).alias("base_values"),
         F.median(F.when(on_day, F.col("value"))).alias("all_normal"),
     )
-    any_base = per_site.agg(F.coalesce(F.max(F.col("base_values") > 0), F.lit(False)).alias("any_base"))
-    per_site = (
-        per_site.withColumn("_one", F.lit(1))
-        .join(_one_row(any_base), "_one")
-        .withColumn("normal", F.when(F.col("any_base"), F.col("base_normal")).otherwise(F.col("all_normal")))
-    )
+    any_base = per_site.agg(F.coalesce(F.max(F.col("base_values") > 0), F.lit(False))).scalar()
+    per_site = per_site.withColumn("normal", F.when(any_base, F.col("base_normal")).otherwise(F.col("all_normal")))
     kept = per_site.where(F.col("current").isNotNull() & F.col("normal").isNotNull() & (F.col("normal") > 0))
     kept = kept.join(bounded_broadcast(station_basins), "site_id", "inner").where(F.col("basin").isNotNull())
     per_basin = kept.groupBy("basin").agg(
@@ -149,8 +137,7 @@ def basin_percent_normal(
         F.coalesce(F.sum("normal"), F.lit(0.0)).alias("normal_swe_in"),
     ).withColumn("basin", F.lit("STATEWIDE"))
     # The statewide row exists only when there were snow rows at all.
-    has_data = t.where(F.col("target").isNotNull()).select("_one")
-    statewide = statewide.withColumn("_one", F.lit(1)).join(has_data, "_one").drop("_one")
+    statewide = statewide.where(t.isNotNull())
     out = per_basin.unionByName(statewide.select("basin", "stations", "current_swe_in", "normal_swe_in"))
     pct = F.when(
         F.col("normal_swe_in") > 0, F.bround(F.lit(100.0) * F.col("current_swe_in") / F.col("normal_swe_in"), 0)

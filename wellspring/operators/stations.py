@@ -33,18 +33,17 @@ def assign_basin(records: DataFrame, basin_codes: DataFrame, huc_col: str = "huc
     hydrologic unit code, ``Other`` when none matches or the code is null.
 
     Longest-prefix match as an equi-join: each record lists its candidate
-    prefixes (one per length present in ``basin_codes``) and joins the
-    broadcast code table on the prefix text.
+    prefixes (one per length of its code) and joins the broadcast code
+    table on the prefix text; the longest match wins.
     """
     codes = bounded_broadcast(
         basin_codes.select(F.col("huc_prefix").alias("_prefix"), F.col("basin").alias("_basin"))
     )
-    lengths = basin_codes.select(F.length("huc_prefix").alias("_len")).distinct()
     cand = (
         records.select(F.col("record_id").alias("_rid"), F.col(huc_col).alias("_huc"))
-        .where(F.col("_huc").isNotNull())
-        .join(F.broadcast(lengths), F.length("_huc") >= F.col("_len"))
-        .select("_rid", F.substring("_huc", 1, F.col("_len")).alias("_prefix"), "_len")
+        .where(F.col("_huc").isNotNull() & (F.length("_huc") > 0))
+        .select("_rid", F.explode(F.sequence(F.lit(1), F.length("_huc"))).alias("_len"), "_huc")
+        .select("_rid", F.substring("_huc", F.lit(1), F.col("_len")).alias("_prefix"), "_len")
     )
     best = (
         cand.join(codes, "_prefix")

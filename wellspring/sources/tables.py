@@ -134,14 +134,38 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(relaxed).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's default parallelism.
+
+    Large tables arrive as many files and row groups and already scan in
+    thousands of tasks, so this is a no-op for them. A small table written
+    as one row group would otherwise be parsed by a single task; it is
+    spread round-robin before the per-row work (a shuffle of a small
+    input). Filters and column pruning still reach the scan below it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+# Tables whose per-row work (time parsing, body parsing) is heavy enough to
+# spread when they scan in fewer tasks than there are cores.
+SPREAD_TABLES = {"readings", "payloads"}
+
+
 class Tables:
     """Lazy access to the landed tables of one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._cache:
+            df = read_table(self.spark, self.tables_dir, name)
+            self._cache[name] = spread(df) if name in SPREAD_TABLES else df
+        return self._cache[name]
