@@ -11,7 +11,7 @@ from wellspring.operators import profile as PR
 from wellspring.operators import series as SE
 from wellspring.operators import stations as ST
 from wellspring.plans.observations import observations_of
-from wellspring.session import scratch_path, use_utc
+from wellspring.session import scratch_path, use_utc, write_scratch
 from wellspring.sources import landing as LD
 from wellspring.sources.sinks import write_json_report
 from wellspring.sources.tables import Tables
@@ -20,20 +20,33 @@ from wellspring.sources.tables import Tables
 def basin_percent_normal(spark: SparkSession, tables_dir: str, target=None, report_dir: str | None = None) -> DataFrame:
     """Headline product: basin SWE on a target date as a percent of normal."""
     t = Tables(use_utc(spark), tables_dir)
-    obs = observations_of(spark, tables_dir)
     basins = ST.snow_station_basins(t.stations, t.basin_codes)
-    out = NM.basin_percent_normal(obs, basins, target=target)
+    out = NM.basin_percent_normal(snow_swe(spark, tables_dir), basins, target=target)
     if report_dir:
         write_json_report(out.orderBy(F.col("basin") == "STATEWIDE", "basin"), report_dir)
     return out
 
 
+def snow_swe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The automatic-station SWE slice of the observation table, written once.
+
+    Percent of normal reads it three times (target date, baseline flag,
+    per-station figures); the written slice keeps the observation build
+    from running three times.
+    """
+    obs = observations_of(spark, tables_dir)
+    return write_scratch(obs.where((F.col("source") == NM.SNOW_SOURCE) & (F.col("variable") == NM.SWE)), "snow_swe")
+
+
 def station_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return NM.station_normals(observations_of(spark, tables_dir))
+    return NM.station_normals(snow_swe(spark, tables_dir))
 
 
 def value_as_of(spark: SparkSession, tables_dir: str, target=None, window_days: int = 7) -> DataFrame:
-    return NM.value_as_of(observations_of(spark, tables_dir), target=target, window_days=window_days)
+    obs = observations_of(spark, tables_dir)
+    if target is None:
+        obs = write_scratch(obs, "observations")
+    return NM.value_as_of(obs, target=target, window_days=window_days)
 
 
 def latest_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:

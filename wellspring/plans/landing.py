@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from wellspring.functions import expressions as E
 from wellspring.operators import normalize as N
-from wellspring.session import scratch_path, use_utc
+from wellspring.session import scratch_path, use_utc, write_scratch
 from wellspring.sources import catalogs as CT
 from wellspring.sources import landing as LD
 from wellspring.sources import payloads as PL
+from wellspring.sources.sinks import write_partitioned
 from wellspring.sources.tables import Tables
 
 
@@ -64,7 +65,8 @@ def merge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_extracts(spark: SparkSession, tables_dir: str, error_dir: str | None = None) -> DataFrame:
     """Per-payload verdicts; with ``error_dir`` degraded ones are appended to an error log."""
     t = _t(spark, tables_dir)
-    q = LD.quarantine_extracts(t.payloads, t.code_vocabulary)
+    parsed, rows = _parsed_and_rows(spark, t)
+    q = LD.quarantine_parsed(parsed, rows, t.code_vocabulary)
     if error_dir:
         LD.error_log(q).write.mode("append").parquet(error_dir)
     return q
@@ -72,7 +74,9 @@ def quarantine_extracts(spark: SparkSession, tables_dir: str, error_dir: str | N
 
 def provenance_sidecar(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return LD.provenance_sidecar(t.payloads, LD.quarantine_extracts(t.payloads, t.code_vocabulary))
+    parsed, rows = _parsed_and_rows(spark, t)
+    q = LD.quarantine_parsed(parsed, rows, t.code_vocabulary)
+    return LD.provenance_of(parsed.where(F.col("landed")), q)
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str, manifest_dir: str | None = None) -> DataFrame:
@@ -90,6 +94,15 @@ def catalog_rdb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CT.catalog_rdb(_t(spark, tables_dir).payloads)
 
 
+def _parsed_and_rows(spark: SparkSession, t: Tables, extra=None):
+    """Bodies parsed once and flattened once, each stage written to the
+    checkpoint folder so later stages read compact results instead of
+    re-parsing documents."""
+    parsed = write_scratch(LD.parse_payloads(t.payloads), "parsed_payloads", ["domain", "source"])
+    rows = write_scratch(PL.ingest_parsed(parsed.where(F.col("landed")), t.code_vocabulary, extra), "payload_rows")
+    return parsed, rows
+
+
 def build_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        fail_when_empty: bool = False, extra=None) -> DataFrame:
     """Whole refresh from landed responses, published and validated.
@@ -100,21 +113,18 @@ def build_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     Returns the published table read back from storage.
     """
     t = _t(spark, tables_dir)
-    obs, q = LD.build_observations(t.payloads, t.code_vocabulary, extra)
+    parsed, rows = _parsed_and_rows(spark, t, extra)
+    obs, q = LD.build_from_parsed(parsed, rows, t.code_vocabulary)
     target = out_dir or scratch_path(spark, "build_observations")
+    q_dir = os.path.join(target, "quarantine")
+    q.write.mode("overwrite").parquet(q_dir)
+    q = spark.read.parquet(q_dir)
     table_dir = os.path.join(target, "observations")
-    (
-        obs.repartition("domain", "source", "variable")
-        .sortWithinPartitions("site_id", "datetime")
-        .write.mode("overwrite")
-        .partitionBy("domain", "source", "variable")
-        .parquet(table_dir)
-    )
+    write_partitioned(obs.drop("payload_id"), table_dir)
     published = spark.read.parquet(table_dir)
-    q_written = os.path.join(target, "quarantine")
-    q.write.mode("overwrite").parquet(q_written)
-    q = spark.read.parquet(q_written)
-    LD.provenance_sidecar(t.payloads, q).write.mode("overwrite").parquet(os.path.join(target, "provenance"))
+    LD.provenance_of(parsed.where(F.col("landed")), q).write.mode("overwrite").parquet(
+        os.path.join(target, "provenance")
+    )
     LD.error_log(q).write.mode("append").parquet(os.path.join(target, "errors"))
     N.assert_valid(published, t.code_vocabulary)
     if fail_when_empty and published.limit(1).count() == 0:
@@ -124,8 +134,9 @@ def build_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def trace_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    obs, q = LD.build_observations(t.payloads, t.code_vocabulary)
-    return LD.trace_lineage(obs, LD.provenance_sidecar(t.payloads, q))
+    parsed, rows = _parsed_and_rows(spark, t)
+    obs, q = LD.build_from_parsed(parsed, rows, t.code_vocabulary)
+    return LD.trace_lineage(obs, LD.provenance_of(parsed.where(F.col("landed")), q))
 
 
 def surface_water_flattener(parsed: DataFrame) -> DataFrame:
@@ -150,7 +161,7 @@ def surface_water_flattener(parsed: DataFrame) -> DataFrame:
         F.when(raw >= 0, raw).alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array("r.flagA", "r.flagB").alias("flags"),
-        F.struct("i").alias("pos"),
+        F.array("i").alias("pos"),
     )
 
 

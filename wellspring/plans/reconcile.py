@@ -10,7 +10,8 @@ from wellspring.operators import normals as NM
 from wellspring.operators import reconcile as RC
 from wellspring.operators import stations as ST
 from wellspring.plans.observations import observations_of
-from wellspring.session import use_utc
+from wellspring.plans.analytics import snow_swe
+from wellspring.session import use_utc, write_scratch
 from wellspring.sources.sinks import write_csv_report
 from wellspring.sources.tables import Tables
 
@@ -57,15 +58,14 @@ def reconcile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_basins(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(use_utc(spark), tables_dir)
-    obs = observations_of(spark, tables_dir)
-    pct = NM.basin_percent_normal(obs, ST.snow_station_basins(t.stations, t.basin_codes))
+    pct = NM.basin_percent_normal(snow_swe(spark, tables_dir), ST.snow_station_basins(t.stations, t.basin_codes))
     return NM.reconcile_basins(t.published_figures, pct)
 
 
 def release_gate(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
     """One-row verdict of a refresh; with ``summary_dir`` a run summary is written."""
     t = Tables(use_utc(spark), tables_dir)
-    obs = observations_of(spark, tables_dir)
+    obs = write_scratch(observations_of(spark, tables_dir), "observations")
     latest = RC.reconcile_latest(obs, t.published_figures)
     pct = NM.basin_percent_normal(obs, ST.snow_station_basins(t.stations, t.basin_codes))
     basins = NM.reconcile_basins(t.published_figures, pct)

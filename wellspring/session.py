@@ -41,3 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint root for one intermediate table."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def write_scratch(df, name: str, partition_by: list[str] | None = None):
+    """Write ``df`` once to a new folder under the checkpoint root and return
+    it read back: a lineage cut that survives executor loss (the files live
+    in the shared checkpoint folder, not on one machine). With
+    ``partition_by``, later filters on those columns read only their folders."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)

@@ -41,9 +41,6 @@ INGEST_COLUMNS = [
     "qa_flag",
     "concept",
 ]
-# Columns every parser emits before the per-payload de-duplication.
-_RAW = ["payload_id", "domain", "source", "site_id", "site_name", "code", "instant", "datetime", "raw_value",
-        "reported_unit", "flags", "pos"]
 
 # Source record types, as declared variant casts.
 TELEMETRY_ITEM = (
@@ -124,7 +121,7 @@ def _telemetry(p: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("it.measValue"), "$", "double").alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array(F.col("it.flagA"), F.col("it.flagB")).alias("flags"),
-        F.struct(F.col("pos")).alias("pos"),
+        F.array(F.col("pos")).alias("pos"),
     )
 
 
@@ -144,7 +141,7 @@ def _jsonapi(p: DataFrame) -> DataFrame:
         value.alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array(F.try_variant_get(F.col("a"), "$.flag", "string")).alias("flags"),
-        F.struct(F.col("pos")).alias("pos"),
+        F.array(F.col("pos")).alias("pos"),
     )
 
 
@@ -175,7 +172,7 @@ def _features(p: DataFrame) -> DataFrame:
         _number(F.element_at(F.col("attrs"), F.col("code"))).alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array().cast("array<string>").alias("flags"),
-        F.struct(F.col("pos")).alias("pos"),
+        F.array(F.col("pos")).alias("pos"),
     )
 
 
@@ -201,7 +198,7 @@ def _waterml(p: DataFrame) -> DataFrame:
         num.alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.col("pt.qualifiers").alias("flags"),
-        F.struct("spos", "bpos", "vpos").alias("pos"),
+        F.array("spos", "bpos", "vpos").alias("pos"),
     )
 
 
@@ -218,7 +215,7 @@ def _surface_water(p: DataFrame) -> DataFrame:
         value.alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array("it.flagA", "it.flagB", "it.flagC", "it.flagD").alias("flags"),
-        F.struct(F.col("pos")).alias("pos"),
+        F.array(F.col("pos")).alias("pos"),
     )
 
 
@@ -239,7 +236,7 @@ def _snow(p: DataFrame, course: bool) -> DataFrame:
         _number(F.col("x.value")).alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array("x.qcFlag", "x.qaFlag").alias("flags"),
-        F.struct("spos", "epos", "vpos").alias("pos"),
+        F.array("spos", "epos", "vpos").alias("pos"),
         E.text_date(day_text).alias("_day"),
     )
 
@@ -256,7 +253,7 @@ def _climate(p: DataFrame) -> DataFrame:
         value.alias("raw_value"),
         F.col("it.measUnit").alias("reported_unit"),
         F.array("it.flagA", "it.flagB", "it.flagC", "it.flagD").alias("flags"),
-        F.struct(F.col("pos")).alias("pos"),
+        F.array(F.col("pos")).alias("pos"),
         E.text_date(F.col("it.measDate")).alias("_day"),
     )
 
@@ -285,12 +282,17 @@ def flatten(parsed: DataFrame, domain: str, source: str, flattener: Flattener |
     return rows.withColumnRenamed("_day", "datetime")
 
 
-def harmonize_rows(rows: DataFrame, vocab: DataFrame, apply_policy: bool) -> DataFrame:
+def harmonize_rows(rows: DataFrame, vocab: DataFrame, apply_policy) -> DataFrame:
     """Map codes through the vocabulary (unknown codes drop), clean values,
     join flags, then keep one row per (payload, site, day, variable): the
-    latest instant, then the later position."""
+    latest instant, then the later position.
+
+    ``apply_policy`` (a bool or a boolean column) says whether the
+    vocabulary's sentinel and sign policy applies to a row's value. The
+    vocabulary is matched on (domain, source, code) and broadcast.
+    """
     v = bounded_broadcast(
-        vocab.groupBy("source", "code").agg(
+        vocab.groupBy("domain", "source", "code").agg(
             F.min("variable").alias("variable"),
             F.min("unit").alias("vocab_unit"),
             F.min("concept").alias("concept"),
@@ -298,28 +300,30 @@ def harmonize_rows(rows: DataFrame, vocab: DataFrame, apply_policy: bool) -> Dat
             F.min("sentinel_max").alias("sentinel_max"),
         )
     )
-    j = rows.join(v, ["source", "code"])
-    value = (
-        E.clean_value(F.col("raw_value"), F.col("sentinel_max"), F.col("negative_ok"))
-        if apply_policy
-        else F.when(F.isnan("raw_value"), F.lit(None).cast("double")).otherwise(F.col("raw_value"))
-    )
+    policy = apply_policy if isinstance(apply_policy, Column) else F.lit(bool(apply_policy))
+    j = rows.withColumn("_policy", policy).join(v, ["domain", "source", "code"])
+    cleaned = E.clean_value(F.col("raw_value"), F.col("sentinel_max"), F.col("negative_ok"))
+    plain = F.when(F.isnan("raw_value"), F.lit(None).cast("double")).otherwise(F.col("raw_value"))
     j = j.select(
-        "payload_id", "source", "site_id", "site_name", "datetime", "variable",
-        value.alias("value"),
+        "payload_id", "domain", "source", "site_id", "site_name", "datetime", "variable",
+        F.when(F.col("_policy"), cleaned).otherwise(plain).alias("value"),
         F.coalesce(F.col("reported_unit"), F.col("vocab_unit")).alias("unit"),
         E.join_flags(F.col("flags")).alias("qa_flag"),
         "concept", "instant", "pos",
     )
     payload = F.struct("site_name", "value", "unit", "qa_flag", "concept")
     return (
-        j.groupBy("payload_id", "source", "site_id", "datetime", "variable")
+        j.groupBy("payload_id", "domain", "source", "site_id", "datetime", "variable")
         .agg(F.max_by(payload, F.struct("instant", "pos")).alias("w"))
-        .select("payload_id", "source", "site_id", "w.site_name", "datetime", "variable",
+        .select("payload_id", "domain", "source", "site_id", "w.site_name", "datetime", "variable",
                 "w.value", "w.unit", "w.qa_flag", "w.concept")
     )
 
 
+_RAW_COLUMNS = ["payload_id", "domain", "source", "site_id", "site_name", "code", "instant", "datetime", "raw_value",
+                "reported_unit", "flags", "pos"]
+
+
 def ingest(payloads: DataFrame, vocab: DataFrame, domain: str, source: str,
            flattener: Flattener | None = None, apply_policy: bool | None = None) -> DataFrame:
     """Per-extract daily observations of one source from its landed payloads."""
@@ -327,21 +331,25 @@ def ingest(payloads: DataFrame, vocab: DataFrame, domain: str, source: str,
         apply_policy = PARSERS.get((domain, source), (None, False))[1]
     parsed = landed(payloads.where((F.col("domain") == domain) & (F.col("source") == source)))
     rows = flatten(parsed, domain, source, flattener)
-    return harmonize_rows(rows, vocab.where(F.col("domain") == domain), apply_policy)
+    return harmonize_rows(rows, vocab, apply_policy).select(*INGEST_COLUMNS)
 
 
 def ingest_all(payloads: DataFrame, vocab: DataFrame,
                extra: dict[tuple[str, str], tuple[Flattener, bool]] | None = None) -> DataFrame:
     """Per-extract rows of every known source (plus ``extra`` user sources),
     with ``domain`` added; the site catalog source is not observations."""
+    parsed = landed(payloads.where(F.col("source") != SITE_CATALOG_SOURCE))
+    return ingest_parsed(parsed, vocab, extra)
+
+
+def ingest_parsed(parsed: DataFrame, vocab: DataFrame,
+                  extra: dict[tuple[str, str], tuple[Flattener, bool]] | None = None) -> DataFrame:
+    """``ingest_all`` over payloads already parsed (variant column ``v``,
+    http 200 with a body)."""
     parsers = dict(PARSERS)
     parsers.update(extra or {})
-    parsed = landed(payloads.where(F.col("source") != SITE_CATALOG_SOURCE))
-    out = None
+    raw = None
     for (domain, source), (fn, policy) in parsers.items():
-        rows = flatten(parsed, domain, source, fn)
-        part = harmonize_rows(rows, vocab.where(F.col("domain") == domain), policy).withColumn(
-            "domain", F.lit(domain)
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = flatten(parsed, domain, source, fn).select(*_RAW_COLUMNS).withColumn("_apply", F.lit(policy))
+        raw = part if raw is None else raw.unionByName(part)
+    return harmonize_rows(raw, vocab, F.col("_apply"))

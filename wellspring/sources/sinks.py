@@ -10,22 +10,32 @@ from pyspark.sql import functions as F
 OBSERVATION_PARTITIONS = ["domain", "source", "variable"]
 
 
-def write_observations(spark: SparkSession, obs: DataFrame, target: str, csv_export: bool = True) -> DataFrame:
-    """Write the observation table and return it read back from storage.
+def write_partitioned(obs: DataFrame, table_dir: str) -> None:
+    """Parquet partitioned by domain, source and variable, clustered by site.
 
-    Layout: Parquet partitioned by domain, source and variable (queries
-    filter on those, so the scan prunes partitions), rows clustered by
-    (site_id, datetime) within files. The CSV export renames reservoir
-    site columns to ``reservoir_id`` / ``reservoir_name``.
+    Queries filter on the partition columns, so scans prune folders; rows
+    are sorted by (site_id, datetime) within files so site filters skip
+    row groups. The rows are rebalanced on the partition columns: adaptive
+    execution splits a hot (domain, source, variable) across several tasks
+    and merges small ones, so files are neither tiny nor huge.
     """
-    table_dir = os.path.join(target, "observations")
     (
-        obs.repartition(*[F.col(c) for c in OBSERVATION_PARTITIONS])
+        obs.hint("rebalance", *OBSERVATION_PARTITIONS)
         .sortWithinPartitions("site_id", "datetime")
         .write.mode("overwrite")
         .partitionBy(*OBSERVATION_PARTITIONS)
         .parquet(table_dir)
     )
+
+
+def write_observations(spark: SparkSession, obs: DataFrame, target: str, csv_export: bool = True) -> DataFrame:
+    """Write the observation table and return it read back from storage.
+
+    The CSV export renames reservoir site columns to ``reservoir_id`` /
+    ``reservoir_name``.
+    """
+    table_dir = os.path.join(target, "observations")
+    write_partitioned(obs, table_dir)
     published = spark.read.parquet(table_dir)
     if csv_export:
         export_csv(published, os.path.join(target, "csv"))
@@ -35,11 +45,15 @@ def write_observations(spark: SparkSession, obs: DataFrame, target: str, csv_exp
 def export_csv(obs: DataFrame, target: str) -> None:
     """CSV export, one folder per domain; reservoir site columns renamed."""
     cols = ["source", "vintage", "site_id", "site_name", "datetime", "variable", "value", "unit", "qa_flag", "concept"]
-    for domain in ["reservoir", "streamflow", "snowpack", "climate"]:
-        part = obs.where(F.col("domain") == domain).select(*cols)
-        if domain == "reservoir":
-            part = part.withColumnRenamed("site_id", "reservoir_id").withColumnRenamed("site_name", "reservoir_name")
-        part.write.mode("overwrite").option("header", True).option("escape", '"').csv(os.path.join(target, domain))
+    reservoir = obs.where(F.col("domain") == "reservoir").select(*cols)
+    reservoir = reservoir.withColumnRenamed("site_id", "reservoir_id").withColumnRenamed("site_name", "reservoir_name")
+    reservoir.write.mode("overwrite").option("header", True).option("escape", '"').csv(
+        os.path.join(target, "domain=reservoir")
+    )
+    others = obs.where(F.col("domain") != "reservoir").select("domain", *cols)
+    others.write.mode("overwrite").partitionBy("domain").option("header", True).option("escape", '"').csv(
+        os.path.join(target, "others")
+    )
 
 
 def write_json_report(df: DataFrame, target: str) -> None:
