@@ -99,6 +99,62 @@ def find_gaps(obs: DataFrame, min_days: int = 7) -> DataFrame:
     )
 
 
+def series_completeness(obs: DataFrame) -> DataFrame:
+    """Record quality per series and water year.
+
+    ``days_present`` counts days with a row, ``days_with_value`` those with
+    a non-null value, ``completeness`` = days_with_value / days in the water
+    year (4 decimals), and ``longest_gap_days`` the longest run of days
+    without a row inside the water year, edges included. Ranks stations
+    before they feed normals or agreement scores.
+    """
+    v = obs.select(*SERIES_KEY, "datetime", "value").withColumn("water_year", E.water_year(F.col("datetime")))
+    wy_start = F.make_date(F.col("water_year") - 1, F.lit(10), F.lit(1))
+    wy_end = F.make_date(F.col("water_year"), F.lit(9), F.lit(30))
+    w = Window.partitionBy(*SERIES_KEY, "water_year").orderBy("datetime")
+    prev = F.coalesce(F.lag("datetime").over(w), F.date_sub(wy_start, 1))
+    v = v.withColumn("gap_before", F.datediff(F.col("datetime"), prev) - 1)
+    g = v.groupBy(*SERIES_KEY, "water_year").agg(
+        F.count(F.lit(1)).alias("days_present"),
+        F.count("value").alias("days_with_value"),
+        F.max("gap_before").alias("max_inner_gap"),
+        F.max("datetime").alias("last_day"),
+    )
+    days_in_year = F.datediff(wy_end, wy_start) + 1
+    end_gap = F.datediff(wy_end, F.col("last_day"))
+    return g.select(
+        *SERIES_KEY,
+        "water_year",
+        "days_present",
+        "days_with_value",
+        F.bround(F.col("days_with_value") / days_in_year, 4).alias("completeness"),
+        F.greatest(F.col("max_inner_gap"), end_gap).cast("int").alias("longest_gap_days"),
+    )
+
+
+def storage_change(obs: DataFrame) -> DataFrame:
+    """Day-over-day change of reservoir storage per series.
+
+    For each row after the first of a (source, site_id) storage series:
+    the change from the previous row, the days between them and the change
+    per day; rows next to a null value carry null changes.
+    """
+    s = obs.where((F.col("domain") == "reservoir") & (F.col("variable") == "storage_af")).select(
+        "source", "site_id", "datetime", "value"
+    )
+    w = Window.partitionBy("source", "site_id").orderBy("datetime")
+    s = s.withColumn("prev_date", F.lag("datetime").over(w)).withColumn("prev_value", F.lag("value").over(w))
+    days = F.datediff(F.col("datetime"), F.col("prev_date"))
+    change = F.col("value") - F.col("prev_value")
+    return s.where(F.col("prev_date").isNotNull()).select(
+        "source", "site_id", "datetime",
+        F.col("value").alias("storage_af"),
+        change.alias("change_af"),
+        days.alias("days"),
+        (change / days).alias("change_af_per_day"),
+    )
+
+
 # Quality flag tokens that make a reading unusable, per domain.
 BAD_FLAG_TOKENS = {"snowpack": ["P", "S"], "streamflow": ["P", "e"]}
 
@@ -317,3 +373,27 @@ SELECT o.*, CASE WHEN o.value < b.lower THEN 'below' ELSE 'above' END AS reason
 FROM observations o JOIN bounds b ON o.variable = b.variable
 WHERE o.value < b.lower OR o.value > b.upper
 """
+
+SERIES_COMPLETENESS_SQL = _OBS + f"""
+SELECT domain, source, site_id, variable, water_year, count(*) AS days_present, count(value) AS days_with_value,
+       round_even(count(value) / (make_date(water_year, 9, 30) - make_date(water_year - 1, 10, 1) + 1), 4)
+           AS completeness,
+       CAST(greatest(max(gap_before), make_date(water_year, 9, 30) - max(datetime)) AS INTEGER) AS longest_gap_days
+FROM (
+    SELECT *, datetime - coalesce(lag(datetime) OVER (PARTITION BY domain, source, site_id, variable, water_year
+                                                      ORDER BY datetime),
+                                  make_date(water_year - 1, 10, 1) - 1) - 1 AS gap_before
+    FROM (SELECT domain, source, site_id, variable, datetime, value, {_WY} AS water_year FROM observations)
+) GROUP BY domain, source, site_id, variable, water_year
+"""
+
+STORAGE_CHANGE_SQL = _OBS + """
+SELECT source, site_id, datetime, value AS storage_af, value - prev_value AS change_af,
+       CAST(datetime - prev_date AS INTEGER) AS days, (value - prev_value) / (datetime - prev_date) AS change_af_per_day
+FROM (
+    SELECT source, site_id, datetime, value,
+           lag(datetime) OVER (PARTITION BY source, site_id ORDER BY datetime) AS prev_date,
+           lag(value) OVER (PARTITION BY source, site_id ORDER BY datetime) AS prev_value
+    FROM observations WHERE domain = 'reservoir' AND variable = 'storage_af'
+) WHERE prev_date IS NOT NULL
+"""

@@ -74,6 +74,14 @@ def daily_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.daily_increments(observations_of(spark, tables_dir))
 
 
+def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SE.series_completeness(observations_of(spark, tables_dir))
+
+
+def storage_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SE.storage_change(observations_of(spark, tables_dir))
+
+
 def find_gaps(spark: SparkSession, tables_dir: str, min_days: int = 7) -> DataFrame:
     return SE.find_gaps(observations_of(spark, tables_dir), min_days=min_days)
 
