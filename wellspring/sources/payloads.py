@@ -353,3 +353,177 @@ def ingest_parsed(parsed: DataFrame, vocab: DataFrame,
         part = flatten(parsed, domain, source, fn).select(*_RAW_COLUMNS).withColumn("_apply", F.lit(policy))
         raw = part if raw is None else raw.unionByName(part)
     return harmonize_rows(raw, vocab, F.col("_apply"))
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views. Each
+# parser's records are unnested with the JSON functions, then mapped,
+# cleaned and de-duplicated per payload by the shared tail below.
+def _instant_ms_sql(text: str) -> str:
+    return f"""CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS BIGINT)
+        WHEN regexp_matches({text}, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$') THEN epoch_ms(TRY_CAST({text} AS TIMESTAMPTZ))
+        ELSE epoch_ms(TRY_CAST({text} AS TIMESTAMP)) END"""
+
+
+def _landed_sql(domain: str, source: str) -> str:
+    return f"""landed_payloads AS (
+    SELECT * FROM payloads
+    WHERE domain = '{domain}' AND source = '{source}' AND http_status = 200 AND body IS NOT NULL
+      AND json_valid(body)
+)"""
+
+
+_TAIL_SQL = """,
+vocab3 AS (
+    SELECT domain, source, code, min(variable) AS variable, min(unit) AS vocab_unit, min(concept) AS concept,
+           min(negative_ok) AS negative_ok, min(sentinel_max) AS sentinel_max
+    FROM code_vocabulary GROUP BY domain, source, code
+),
+cleaned AS (
+    SELECT r.payload_id, r.source, r.site_id, r.site_name, r.datetime, v.variable,
+           CASE WHEN r.raw_value IS NULL OR isnan(r.raw_value) THEN NULL
+                WHEN {policy} AND v.sentinel_max IS NOT NULL AND r.raw_value <= v.sentinel_max THEN NULL
+                WHEN {policy} AND r.raw_value < 0 AND NOT v.negative_ok THEN NULL
+                ELSE r.raw_value END AS value,
+           coalesce(r.reported_unit, v.vocab_unit) AS unit,
+           nullif(array_to_string(list_filter(r.flags, lambda x: x IS NOT NULL AND x <> '' AND x <> 'None'), ' '), '')
+               AS qa_flag,
+           v.concept, r.instant_ms, r.pos
+    FROM raw r JOIN vocab3 v ON r.domain = v.domain AND r.source = v.source AND r.code = v.code
+)
+SELECT payload_id, source, site_id, site_name, datetime, variable, value, unit, qa_flag, concept FROM (
+    SELECT *, row_number() OVER (PARTITION BY payload_id, site_id, datetime, variable
+                                 ORDER BY instant_ms DESC NULLS LAST, pos DESC) AS rn
+    FROM cleaned
+) WHERE rn = 1
+"""
+
+
+def _parser_sql(domain: str, source: str, raw_sql: str, policy: bool) -> str:
+    return "WITH " + _landed_sql(domain, source) + ",\n" + raw_sql + _TAIL_SQL.format(
+        policy="true" if policy else "false"
+    )
+
+
+INGEST_TELEMETRY_SQL = _parser_sql("reservoir", "dwr_cdss", f"""items AS (
+    SELECT payload_id, domain, source, unnest(json_extract(body, '$.ResultList[*]')) AS it,
+           unnest(range(CAST(json_array_length(body, '$.ResultList') AS BIGINT))) AS pos
+    FROM landed_payloads WHERE json_type(body) = 'OBJECT'
+),
+raw0 AS (
+    SELECT payload_id, domain, source, it->>'abbrev' AS site_id, NULL::VARCHAR AS site_name,
+           it->>'parameter' AS code,
+           {_instant_ms_sql("coalesce(it->>'measDateTime', it->>'measDate')")} AS instant_ms,
+           TRY_CAST(it->>'measValue' AS DOUBLE) AS raw_value, NULL::VARCHAR AS reported_unit,
+           [it->>'flagA', it->>'flagB'] AS flags, [pos] AS pos
+    FROM items
+),
+raw AS (SELECT *, epoch_ms(instant_ms)::DATE AS datetime FROM raw0)""", False)
+
+INGEST_SURFACE_WATER_SQL = _parser_sql("streamflow", "dwr_cdss", f"""items AS (
+    SELECT payload_id, domain, source, unnest(json_extract(body, '$.ResultList[*]')) AS it,
+           unnest(range(CAST(json_array_length(body, '$.ResultList') AS BIGINT))) AS pos
+    FROM landed_payloads WHERE json_type(body) = 'OBJECT'
+),
+raw0 AS (
+    SELECT payload_id, domain, source, it->>'abbrev' AS site_id, NULL::VARCHAR AS site_name,
+           it->>'measType' AS code, {_instant_ms_sql("it->>'measDate'")} AS instant_ms,
+           CASE WHEN TRY_CAST(it->>'value' AS DOUBLE) < 0 THEN NULL ELSE TRY_CAST(it->>'value' AS DOUBLE) END
+               AS raw_value,
+           NULL::VARCHAR AS reported_unit,
+           [it->>'flagA', it->>'flagB', it->>'flagC', it->>'flagD'] AS flags, [pos] AS pos
+    FROM items
+),
+raw AS (SELECT *, epoch_ms(instant_ms)::DATE AS datetime FROM raw0)""", False)
+
+INGEST_CLIMATE_SQL = _parser_sql("climate", "cdss_climate", f"""items AS (
+    SELECT payload_id, domain, source, unnest(json_extract(body, '$.ResultList[*]')) AS it,
+           unnest(range(CAST(json_array_length(body, '$.ResultList') AS BIGINT))) AS pos
+    FROM landed_payloads WHERE json_type(body) = 'OBJECT'
+),
+raw AS (
+    SELECT payload_id, domain, source, CAST(TRY_CAST(it->>'stationNum' AS BIGINT) AS VARCHAR) AS site_id,
+           NULL::VARCHAR AS site_name, it->>'measType' AS code, {_instant_ms_sql("it->>'measDate'")} AS instant_ms,
+           TRY_CAST(substr(it->>'measDate', 1, 10) AS DATE) AS datetime,
+           CASE WHEN json_type(it->'value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                THEN TRY_CAST(it->>'value' AS DOUBLE) END AS raw_value,
+           it->>'measUnit' AS reported_unit,
+           [it->>'flagA', it->>'flagB', it->>'flagC', it->>'flagD'] AS flags, [pos] AS pos
+    FROM items
+)""", True)
+
+INGEST_JSONAPI_SQL = _parser_sql("reservoir", "reclamation_rise", f"""items AS (
+    SELECT payload_id, domain, source, site_id, parameter, unnest(json_extract(body, '$.data[*]')) AS item,
+           unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS pos
+    FROM landed_payloads WHERE json_type(body) = 'OBJECT'
+),
+attrs AS (SELECT *, coalesce(item->'attributes', item) AS a FROM items),
+raw0 AS (
+    SELECT payload_id, domain, source, site_id, NULL::VARCHAR AS site_name, parameter AS code,
+           {_instant_ms_sql("coalesce(a->>'dateTime', a->>'datetime')")} AS instant_ms,
+           coalesce(TRY_CAST(a->>'result' AS DOUBLE), TRY_CAST(a->>'value' AS DOUBLE)) AS raw_value,
+           NULL::VARCHAR AS reported_unit, [a->>'flag'] AS flags, [pos] AS pos
+    FROM attrs
+),
+raw AS (SELECT *, epoch_ms(instant_ms)::DATE AS datetime FROM raw0)""", False)
+
+
+def _snow_sql(source: str, course: bool) -> str:
+    day = "coalesce(x->>'collectionDate', x->>'date')" if course else "x->>'date'"
+    return _parser_sql("snowpack", source, f"""stations_json AS (
+    SELECT payload_id, domain, source, unnest(json_extract(body, '$[*]')) AS st,
+           unnest(range(CAST(json_array_length(body) AS BIGINT))) AS spos
+    FROM landed_payloads WHERE json_type(body) = 'ARRAY'
+),
+elements AS (
+    SELECT payload_id, domain, source, spos, st->>'stationTriplet' AS site_id,
+           unnest(json_extract(st, '$.data[*]')) AS el,
+           unnest(range(CAST(coalesce(json_array_length(st, '$.data'), 0) AS BIGINT))) AS epos
+    FROM stations_json
+),
+vals AS (
+    SELECT payload_id, domain, source, spos, epos, site_id, el->'stationElement'->>'elementCode' AS code,
+           unnest(json_extract(el, '$.values[*]')) AS x,
+           unnest(range(CAST(coalesce(json_array_length(el, '$.values'), 0) AS BIGINT))) AS vpos
+    FROM elements
+),
+raw AS (
+    SELECT payload_id, domain, source, site_id, NULL::VARCHAR AS site_name, code,
+           {_instant_ms_sql(day)} AS instant_ms, TRY_CAST(substr({day}, 1, 10) AS DATE) AS datetime,
+           TRY_CAST(x->>'value' AS DOUBLE) AS raw_value, NULL::VARCHAR AS reported_unit,
+           [x->>'qcFlag', x->>'qaFlag'] AS flags, [spos, epos, vpos] AS pos
+    FROM vals WHERE {day} IS NOT NULL
+)""", True)
+
+
+INGEST_SNOW_DAILY_SQL = _snow_sql("nrcs_snotel", course=False)
+INGEST_SNOW_COURSE_SQL = _snow_sql("nrcs_snowcourse", course=True)
+
+INGEST_WATERML_SQL = _parser_sql("streamflow", "usgs_nwis", f"""series AS (
+    SELECT payload_id, domain, source, unnest(json_extract(body, '$.value.timeSeries[*]')) AS ts,
+           unnest(range(CAST(coalesce(json_array_length(body, '$.value.timeSeries'), 0) AS BIGINT))) AS spos
+    FROM landed_payloads WHERE json_type(body) = 'OBJECT'
+),
+blocks AS (
+    SELECT payload_id, domain, source, spos,
+           ts->'sourceInfo'->'siteCode'->0->>'value' AS site_id, ts->'sourceInfo'->>'siteName' AS site_name,
+           ts->'variable'->'variableCode'->0->>'value' AS code,
+           TRY_CAST(ts->'variable'->>'noDataValue' AS DOUBLE) AS no_data,
+           unnest(json_extract(ts, '$.values[*]')) AS blk,
+           unnest(range(CAST(coalesce(json_array_length(ts, '$.values'), 0) AS BIGINT))) AS bpos
+    FROM series
+),
+points AS (
+    SELECT *, unnest(json_extract(blk, '$.value[*]')) AS pt,
+           unnest(range(CAST(coalesce(json_array_length(blk, '$.value'), 0) AS BIGINT))) AS vpos
+    FROM blocks
+),
+raw0 AS (
+    SELECT payload_id, domain, source, site_id, site_name, code,
+           {_instant_ms_sql("pt->>'dateTime'")} AS instant_ms,
+           CASE WHEN TRY_CAST(pt->>'value' AS DOUBLE) = no_data THEN NULL
+                ELSE TRY_CAST(pt->>'value' AS DOUBLE) END AS raw_value,
+           NULL::VARCHAR AS reported_unit,
+           CAST(json_extract_string(pt, '$.qualifiers[*]') AS VARCHAR[]) AS flags, [spos, bpos, vpos] AS pos
+    FROM points
+),
+raw AS (SELECT *, epoch_ms(instant_ms)::DATE AS datetime FROM raw0)""", False)
