@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.joins import bounded_broadcast
+from wellspring.operators.normalize import DAILY_OBSERVATIONS_SQL
+from wellspring.operators.normals import RECONCILE_BASINS_SQL
+from wellspring.operators.reconcile import RECONCILE_LATEST_SQL
 from wellspring.sources.landing import record_list_size
 
 
@@ -85,3 +88,19 @@ def release_gate(payloads: DataFrame, obs: DataFrame, latest_checks: DataFrame,
         rows.cast("bigint").alias("observation_rows"),
         mism.cast("bigint").alias("mismatches"),
     )
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views.
+SELECT_STATIONS_SQL = DAILY_OBSERVATIONS_SQL
+
+RELEASE_GATE_SQL = f"""
+SELECT CAST(CASE WHEN raw_files = 0 THEN 3 WHEN observation_rows = 0 THEN 1 WHEN mismatches > 0 THEN 2 ELSE 0 END
+            AS INTEGER) AS status,
+       raw_files, observation_rows, mismatches
+FROM (
+    SELECT (SELECT count(*) FROM payloads WHERE http_status = 200 AND body IS NOT NULL) AS raw_files,
+           (SELECT count(*) FROM ({DAILY_OBSERVATIONS_SQL})) AS observation_rows,
+           (SELECT count(*) FROM ({RECONCILE_LATEST_SQL}) WHERE NOT match)
+           + (SELECT count(*) FROM ({RECONCILE_BASINS_SQL}) WHERE NOT match) AS mismatches
+)
+"""

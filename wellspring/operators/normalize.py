@@ -405,3 +405,13 @@ SELECT check_name, violations, violations = 0 AS passed FROM (
 )
 """
 )
+
+CONFORM_SQL = (
+    "WITH "
+    + OBSERVATION_CTES
+    + """
+SELECT domain, source, vintage, site_id, site_name, datetime, variable, value, unit, qa_flag, concept, reading_id,
+       make_timestamp(instant_ms * 1000) AS instant
+FROM conformed
+"""
+)

@@ -177,3 +177,23 @@ SELECT count(*) AS series, min(first_date) AS first_date, max(last_date) AS last
 FROM cov
 """
 
+
+NETWORK_SUMMARY_SQL = _OBS + """,
+climate_records AS (
+    SELECT record_id, CAST(station_num AS VARCHAR) AS site_id, regexp_replace(network, '^\\s+|\\s+$', '', 'g') AS net
+    FROM stations WHERE catalog = 'climate_stations' AND station_num IS NOT NULL
+),
+first_network AS (
+    SELECT site_id, arg_min_null(CASE lower(net) WHEN 'coop' THEN 'COOP' WHEN 'agnet' THEN 'AgNet'
+                                    WHEN 'rainwatch' THEN 'RainWatch' WHEN 'districtnet' THEN 'DistrictNet'
+                                    ELSE net END, record_id) AS network
+    FROM climate_records GROUP BY site_id
+),
+tagged AS (
+    SELECT o.site_id, o.variable, coalesce(f.network, '(unknown)') AS network
+    FROM observations o LEFT JOIN first_network f ON o.site_id = f.site_id WHERE o.domain = 'climate'
+)
+SELECT network, count(DISTINCT site_id) AS stations, count(*) AS rows, count(DISTINCT variable) AS variables,
+       bool_or(variable = 'swe_in') AS has_swe
+FROM tagged GROUP BY network
+"""

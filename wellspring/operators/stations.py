@@ -436,3 +436,37 @@ SELECT record_id, site_id, variable, arg_min(item_id, pos) AS item_id FROM (
 GROUP BY record_id, site_id, variable
 """
 
+
+_TITLE_COUNTY_SQL = """nullif(array_to_string(list_transform(
+           regexp_extract_all(lower(trim({c})), '([^ \\-'']+|[ \\-'']+)'),
+           lambda t: upper(substr(t, 1, 1)) || substr(t, 2)), ''), '')"""
+
+REFRESH_METADATA_SQL = f"""
+WITH res AS (
+    SELECT record_id, site_id, name, latitude, longitude, {_TITLE_COUNTY_SQL.format(c="county")} AS county,
+           TRY_CAST(substr(start_date, 1, 10) AS DATE) AS start_date,
+           TRY_CAST(substr(end_date, 1, 10) AS DATE) AS end_date, parameter
+    FROM stations WHERE catalog = 'dwr_telemetry_stations'
+),
+seed AS (
+    SELECT site_id, arg_min_null(name, record_id) AS site_name, arg_min_null(latitude, record_id) AS latitude,
+           arg_min_null(longitude, record_id) AS longitude, arg_min_null(county, record_id) AS county,
+           arg_min_null(start_date, record_id) AS start_date, arg_min_null(end_date, record_id) AS end_date
+    FROM res WHERE parameter = 'STORAGE' GROUP BY site_id
+),
+latest AS (
+    SELECT site_id, arg_max_null(name, record_id) AS site_name, arg_max_null(latitude, record_id) AS latitude,
+           arg_max_null(longitude, record_id) AS longitude, arg_max_null(county, record_id) AS county,
+           arg_max_null(start_date, record_id) AS start_date, arg_max_null(end_date, record_id) AS end_date
+    FROM res WHERE site_id IS NOT NULL GROUP BY site_id
+)
+SELECT s.site_id,
+       CASE WHEN l.site_id IS NOT NULL THEN l.site_name ELSE s.site_name END AS site_name,
+       CASE WHEN l.site_id IS NOT NULL THEN l.latitude ELSE s.latitude END AS latitude,
+       CASE WHEN l.site_id IS NOT NULL THEN l.longitude ELSE s.longitude END AS longitude,
+       CASE WHEN l.site_id IS NOT NULL THEN l.county ELSE s.county END AS county,
+       CASE WHEN l.site_id IS NOT NULL THEN l.start_date ELSE s.start_date END AS start_date,
+       CASE WHEN l.site_id IS NOT NULL THEN l.end_date ELSE s.end_date END AS end_date,
+       l.site_id IS NOT NULL AS refreshed
+FROM seed s LEFT JOIN latest l ON s.site_id = l.site_id
+"""
