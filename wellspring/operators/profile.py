@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.joins import bounded_broadcast
+from wellspring.functions.quantiles import exact_median
 from wellspring.operators.normalize import OBSERVATION_CTES
 
 
@@ -31,19 +32,26 @@ def profile_dates(obs: DataFrame) -> DataFrame:
     )
 
 
-def _ranges(obs: DataFrame, median: F.Column, name: str) -> DataFrame:
+def _ranges(obs: DataFrame, median: F.Column | None, name: str) -> DataFrame:
     v = obs.where(F.col("value").isNotNull())
-    return v.groupBy("domain", "variable").agg(
-        F.min("unit").alias("unit"),
-        F.min("value").alias("min_value"),
-        median.alias(name),
-        F.max("value").alias("max_value"),
-    )
+    aggs = [F.min("unit").alias("unit"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+    if median is not None:
+        aggs.insert(2, median.alias(name))
+    return v.groupBy("domain", "variable").agg(*aggs)
 
 
 def profile_ranges(obs: DataFrame) -> DataFrame:
-    """Unit, minimum, exact median and maximum per (domain, variable)."""
-    return _ranges(obs, F.median("value"), "median_value")
+    """Unit, minimum, exact median and maximum per (domain, variable).
+
+    A variable can hold a large share of the table, so the exact median is
+    computed by range partitioning (``functions.quantiles.exact_median``)
+    rather than by gathering a variable's values in one task.
+    """
+    v = obs.where(F.col("value").isNotNull()).select("domain", "variable", "value")
+    medians = exact_median(v, ["domain", "variable"], "value", out_col="median_value")
+    return _ranges(obs, None, "median_value").join(medians, ["domain", "variable"]).select(
+        "domain", "variable", "unit", "min_value", "median_value", "max_value"
+    )
 
 
 def profile_ranges_approx(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
