@@ -6,6 +6,7 @@ import datetime as dt
 
 from tests import fixtures as FX
 from wellspring.operators import normalize as N
+from wellspring.plans import analytics, observations
 from wellspring.sources.tables import Tables
 
 T = dt.datetime
@@ -113,3 +114,15 @@ def test_daily_observations_independent_of_partitioning(spark, sf001):
     a = N.daily_observations(t.readings, t.code_vocabulary)
     b = N.daily_observations(t.readings.repartition(13, "value").sortWithinPartitions("pos"), t.code_vocabulary)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_analytics_read_a_published_table_when_named(spark, sf0001, tmp_path):
+    out = str(tmp_path / "published")
+    observations.daily_observations(spark, sf0001, out_dir=out)
+    rebuilt = analytics.profile_counts(spark, sf0001)
+    spark.conf.set(observations.PUBLISHED_OBSERVATIONS_CONF, out + "/observations")
+    try:
+        from_published = analytics.profile_counts(spark, sf0001)
+        assert sorted(map(tuple, from_published.collect())) == sorted(map(tuple, rebuilt.collect()))
+    finally:
+        spark.conf.unset(observations.PUBLISHED_OBSERVATIONS_CONF)

@@ -138,7 +138,9 @@ def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PR.profile_columns(observations_of(spark, tables_dir))
+    """Column profile; the observation table is written once since the
+    profile reads it three times (totals, distinct values, samples)."""
+    return PR.profile_columns(write_scratch(observations_of(spark, tables_dir), "observations"))
 
 
 def network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

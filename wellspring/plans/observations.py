@@ -10,13 +10,25 @@ from wellspring.sources.sinks import write_observations
 from wellspring.sources.tables import Tables
 
 
+# Session setting naming a published observation table (the folder written
+# by ``daily_observations``); when set, analytics jobs read it instead of
+# rebuilding the table from the readings.
+PUBLISHED_OBSERVATIONS_CONF = "wellspring.observations.path"
+
+
 def observations_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily observation table over ``readings``, as a lazy plan.
 
-    Downstream jobs start from this plan rather than a stored copy so that
-    their filters (source, domain) reach the readings scan.
+    Downstream jobs start from this plan so that their filters (source,
+    domain) reach the readings scan. When the session names a published
+    table in ``wellspring.observations.path``, that table is read instead:
+    its domain/source/variable partitions are pruned by the same filters,
+    and the build is not repeated per job.
     """
     use_utc(spark)
+    published = spark.conf.get(PUBLISHED_OBSERVATIONS_CONF, None)
+    if published:
+        return spark.read.parquet(published).select(*N.OBSERVATION_COLUMNS)
     t = Tables(spark, tables_dir)
     return N.daily_observations(t.readings, t.code_vocabulary)
 
