@@ -88,9 +88,26 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
+# Unicode white space (tab to carriage return, space, next line, no-break
+# space, ogham space, the en-quad to hair spaces, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic space),
+# written out so that every engine reading these patterns agrees.
+WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def collapse_space(text: Column) -> Column:
+    """Every run of white space as one space."""
+    return F.regexp_replace(text, WHITE_SPACE + "+", " ")
+
+
+def strip_space(text: Column) -> Column:
+    """White space removed at both ends."""
+    return F.regexp_replace(text, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+
+
 def fold_name(name: Column) -> Column:
     """Lower case, white-space runs as one space, trimmed; empty becomes null."""
-    folded = F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
+    folded = F.trim(collapse_space(F.lower(name)))
     return F.nullif(folded, F.lit(""))
 
 

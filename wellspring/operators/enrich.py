@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.joins import bounded_broadcast
-from wellspring.operators.normalize import DAILY_OBSERVATIONS_SQL
+from wellspring.operators.normalize import DAILY_OBSERVATIONS_SQL, OBSERVATION_CTES
 from wellspring.operators.normals import RECONCILE_BASINS_SQL
 from wellspring.operators.reconcile import RECONCILE_LATEST_SQL
+from wellspring.operators.stations import MERGED_STATIONS_CTES
 from wellspring.sources.landing import record_list_size
 
 
@@ -104,3 +105,33 @@ FROM (
            + (SELECT count(*) FROM ({RECONCILE_BASINS_SQL}) WHERE NOT match) AS mismatches
 )
 """
+
+ENRICH_STATIONS_SQL = "WITH " + OBSERVATION_CTES + "," + MERGED_STATIONS_CTES + """
+SELECT o.*, m.network, m.basin, m.latitude, m.longitude
+FROM observations o LEFT JOIN merged m ON o.source = m.source AND o.site_id = m.site_id
+"""
+
+EXPLAIN_SHORTFALL_SQL = "WITH " + OBSERVATION_CTES + "," + MERGED_STATIONS_CTES + """,
+observed_sites AS (SELECT DISTINCT source, site_id FROM observations),
+missing AS (
+    SELECT m.domain, m.source, m.site_id FROM merged m
+    WHERE NOT EXISTS (SELECT 1 FROM observed_sites s WHERE s.source = m.source AND s.site_id = m.site_id)
+),
+payload_records AS (
+    SELECT domain, source, site_id,
+           http_status = 200 AND body IS NOT NULL AND coalesce(CASE
+               WHEN source IN ('nrcs_snotel', 'nrcs_snowcourse') THEN
+                    CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'ARRAY' THEN json_array_length(TRY_CAST(body AS JSON)) END
+               WHEN source = 'reclamation_rise' THEN json_array_length(TRY_CAST(body AS JSON), '$.data')
+               WHEN source = 'northern_water' THEN json_array_length(TRY_CAST(body AS JSON), '$.features')
+               WHEN source = 'usgs_nwis' THEN json_array_length(TRY_CAST(body AS JSON), '$.value.timeSeries')
+               WHEN source IN ('dwr_cdss', 'cdss_climate') THEN json_array_length(TRY_CAST(body AS JSON), '$.ResultList')
+               END, 0) > 0 AS has_records
+    FROM payloads
+),
+per_site AS (SELECT domain, source, site_id, bool_or(has_records) AS has_records FROM payload_records GROUP BY ALL)
+SELECT m.domain, m.source, m.site_id,
+       CASE WHEN p.has_records IS NULL THEN 'not requested' WHEN NOT p.has_records THEN 'no data'
+            ELSE 'empty after parsing' END AS reason
+FROM missing m LEFT JOIN per_site p ON m.domain = p.domain AND m.source = p.source AND m.site_id = p.site_id
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions import expressions as E
 from wellspring.functions.joins import bounded_broadcast
+from wellspring.operators import stations as ST
 from wellspring.operators.normalize import OBSERVATION_CTES
 from wellspring.operators.proximity import within_distance
 from wellspring.operators.series import latest_per_series
@@ -128,7 +129,7 @@ def splice_sources(obs: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _trimmed_lower(name: F.Column) -> F.Column:
-    t = F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+    t = F.lower(E.strip_space(name))
     return F.nullif(t, F.lit(""))
 
 
@@ -454,3 +455,17 @@ SELECT figure_id, domain, source, site_id, variable, expected, actual, actual_da
             ELSE greatest(0.1, 0.05 * abs(expected)) END, false) AS match
 FROM matched
 """
+
+SITE_CROSSWALK_SQL = "WITH " + ST.MERGED_STATIONS_CTES + """,
+keyed AS (
+    SELECT source, site_id, latitude, longitude,
+           nullif(trim(regexp_replace(lower(site_name), '""" + E.WHITE_SPACE + """+', ' ', 'g')), '') AS name_key
+    FROM merged
+)
+SELECT l.source AS left_source, l.site_id AS left_site_id, r.source AS right_source, r.site_id AS right_site_id,
+       coalesce(l.name_key = r.name_key, false) AS same_name,
+       """ + _HAVERSINE.format(a="l", b="r") + """ AS distance_km
+FROM keyed l JOIN keyed r
+  ON l.source <> r.source AND (l.source < r.source OR (l.source = r.source AND l.site_id < r.site_id))
+WHERE l.name_key = r.name_key OR """ + _HAVERSINE.format(a="l", b="r") + """ <= 2.0
+"""

@@ -150,14 +150,13 @@ def catalog_climate(stations: DataFrame) -> DataFrame:
 
 def clean_name(name: F.Column) -> F.Column:
     """Unescape entities, collapse white space, trim; a lone ; & or - becomes empty."""
-    collapsed = F.regexp_replace(E.html_unescape(name), r"(?U)\s+", " ")
-    trimmed = F.regexp_replace(collapsed, r"(?U)^\s+|\s+$", "")
+    trimmed = E.strip_space(E.collapse_space(E.html_unescape(name)))
     return F.when(trimmed.isin(";", "&", "-"), F.lit("")).otherwise(trimmed)
 
 
 def clean_network(network: F.Column) -> F.Column:
     """Trimmed; a known network in any casing gets its canonical spelling."""
-    trimmed = F.regexp_replace(network, r"(?U)^\s+|\s+$", "")
+    trimmed = E.strip_space(network)
     out = trimmed
     for canonical in reversed(CLIMATE_NETWORKS):
         out = F.when(F.lower(trimmed) == canonical.lower(), F.lit(canonical)).otherwise(out)
@@ -470,3 +469,105 @@ SELECT s.site_id,
        l.site_id IS NOT NULL AS refreshed
 FROM seed s LEFT JOIN latest l ON s.site_id = l.site_id
 """
+
+_WS = E.WHITE_SPACE
+_UNESCAPED_SQL = (
+    "CASE WHEN {c} IS NULL THEN NULL ELSE "
+    "replace(replace(replace(replace(replace(array_to_string(list_transform("
+    "regexp_extract_all({c}, '(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|[^&]+|&)', 1), "
+    "lambda t: CASE "
+    "WHEN regexp_full_match(t, '&#[0-9]{1,7};') "
+    "AND TRY_CAST(substr(t, 3, length(t) - 3) AS BIGINT) BETWEEN 1 AND 1114111 "
+    "THEN chr(CAST(substr(t, 3, length(t) - 3) AS INTEGER)) "
+    "WHEN regexp_full_match(t, '&#[xX][0-9a-fA-F]{1,6};') "
+    "AND TRY_CAST('0x' || substr(t, 4, length(t) - 4) AS BIGINT) BETWEEN 1 AND 1114111 "
+    "THEN chr(CAST('0x' || substr(t, 4, length(t) - 4) AS INTEGER)) "
+    "ELSE t END), ''), "
+    "'&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&apos;', ''''), '&amp;', '&') END"
+)
+_SPACED_SQL = (
+    "regexp_replace(regexp_replace(" + _UNESCAPED_SQL + ", '" + _WS + "+', ' ', 'g'), '^" + _WS + "+|" + _WS
+    + "+$', '', 'g')"
+)
+_CLEAN_NAME_SQL = "CASE WHEN " + _SPACED_SQL + " IN (';', '&', '-') THEN '' ELSE " + _SPACED_SQL + " END"
+_TRIMMED_SQL = "regexp_replace({c}, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+_CLEAN_NETWORK_SQL = (
+    "CASE lower(" + _TRIMMED_SQL + ") WHEN 'coop' THEN 'COOP' WHEN 'agnet' THEN 'AgNet' "
+    "WHEN 'rainwatch' THEN 'RainWatch' WHEN 'districtnet' THEN 'DistrictNet' ELSE " + _TRIMMED_SQL + " END"
+)
+
+CLIMATE_CTES = f"""
+climate_clean AS (
+    SELECT record_id, CAST(station_num AS VARCHAR) AS site_id, {_CLEAN_NAME_SQL.replace("{c}", "name")} AS site_name,
+           {_CLEAN_NETWORK_SQL.replace("{c}", "network")} AS network, site_id AS site_id_network, division,
+           water_district, county, latitude, longitude,
+           TRY_CAST(substr(start_date, 1, 10) AS DATE) AS start_date,
+           TRY_CAST(substr(end_date, 1, 10) AS DATE) AS end_date
+    FROM stations WHERE catalog = 'climate_stations' AND station_num IS NOT NULL
+),
+collapsed AS (
+    SELECT site_id,
+           arg_min(site_name, record_id) FILTER (WHERE site_name IS NOT NULL AND site_name <> '') AS site_name,
+           arg_min_null(network, record_id) AS network,
+           arg_min(site_id_network, record_id) FILTER (WHERE site_id_network IS NOT NULL AND site_id_network <> '')
+               AS site_id_network,
+           arg_min_null(division, record_id) AS division, arg_min_null(water_district, record_id) AS water_district,
+           arg_min_null(county, record_id) AS county, arg_min_null(latitude, record_id) AS latitude,
+           arg_min_null(longitude, record_id) AS longitude, min(start_date) AS start_date, max(end_date) AS end_date
+    FROM climate_clean GROUP BY site_id
+),
+active AS (SELECT * FROM collapsed WHERE end_date IS NOT NULL AND end_date >= DATE '2024-01-01'),
+dealt AS (SELECT *, row_number() OVER (PARTITION BY network, division ORDER BY site_id) AS turn FROM active),
+sample AS (
+    SELECT network, division, site_id, CAST(turn AS INTEGER) AS turn, CAST(rnk AS INTEGER) AS rank FROM (
+        SELECT *, row_number() OVER (PARTITION BY network ORDER BY turn, division NULLS LAST, site_id) AS rnk
+        FROM dealt
+    ) WHERE rnk <= 8
+)
+"""
+_COLLAPSED_COLUMNS = ("site_id, site_name, network, site_id_network, division, water_district, county, latitude, "
+                      "longitude, start_date, end_date")
+
+CLEAN_LABELS_SQL = "WITH " + CLIMATE_CTES + "SELECT record_id, site_name, network FROM climate_clean"
+COLLAPSE_SEGMENTS_SQL = "WITH " + CLIMATE_CTES + f"SELECT {_COLLAPSED_COLUMNS} FROM collapsed"
+ACTIVE_STATIONS_SQL = "WITH " + CLIMATE_CTES + f"SELECT {_COLLAPSED_COLUMNS} FROM active"
+BALANCED_SAMPLE_SQL = "WITH " + CLIMATE_CTES + "SELECT * FROM sample"
+BUILD_STATION_SEED_SQL = (
+    "WITH " + CLIMATE_CTES + "SELECT 'cdss_climate' AS source, "
+    + ", ".join(f"c.{c.strip()}" for c in _COLLAPSED_COLUMNS.split(","))
+    + " FROM collapsed c JOIN sample s ON c.site_id = s.site_id"
+)
+
+MERGED_STATIONS_CTES = CLIMATE_CTES + "," + BASIN_OF_RECORD_CTE + f""",
+station_union AS (
+    SELECT 'reservoir' AS domain, 'dwr_cdss' AS source, site_id, name AS site_name,
+           coalesce(CAST(water_district AS VARCHAR), CAST(division AS VARCHAR)) AS basin, NULL::VARCHAR AS network,
+           latitude, longitude, {_TITLE_COUNTY_SQL.replace("{c}", "county")} AS county,
+           TRY_CAST(substr(start_date, 1, 10) AS DATE) AS start_date,
+           TRY_CAST(substr(end_date, 1, 10) AS DATE) AS end_date, 0 AS p, record_id AS n, NULL::VARCHAR AS k
+    FROM stations WHERE catalog = 'dwr_telemetry_stations' AND parameter = 'STORAGE'
+    UNION ALL
+    SELECT 'streamflow', 'dwr_cdss', site_id, name, NULL, NULL, latitude, longitude, county,
+           TRY_CAST(substr(start_date, 1, 10) AS DATE), TRY_CAST(substr(end_date, 1, 10) AS DATE), 1, record_id, NULL
+    FROM stations WHERE catalog = 'dwr_gage_stations' AND site_id IS NOT NULL AND site_id <> ''
+    UNION ALL
+    SELECT 'snowpack', CASE s.network WHEN 'SNTL' THEN 'nrcs_snotel' ELSE 'nrcs_snowcourse' END, s.station_triplet,
+           s.name, b.basin, s.network, s.latitude, s.longitude, s.county,
+           TRY_CAST(substr(s.start_date, 1, 10) AS DATE), TRY_CAST(substr(s.end_date, 1, 10) AS DATE), 2,
+           s.record_id, NULL
+    FROM stations s JOIN basin_of_record b USING (record_id)
+    WHERE s.catalog = 'awdb_stations' AND s.station_triplet IS NOT NULL AND s.network IN ('SNTL', 'SNOW')
+    UNION ALL
+    SELECT 'climate', 'cdss_climate', site_id, site_name, NULL, network, latitude, longitude, county, start_date,
+           end_date, 3, NULL, site_id
+    FROM collapsed
+),
+merged AS (
+    SELECT domain, source, site_id, site_name, basin, network, latitude, longitude, county, start_date, end_date
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY source, site_id ORDER BY p, n, k) AS rn
+        FROM station_union WHERE site_id IS NOT NULL
+    ) WHERE rn = 1
+)
+"""
+MERGE_STATIONS_SQL = "WITH " + MERGED_STATIONS_CTES + "SELECT * FROM merged"
