@@ -527,3 +527,40 @@ raw0 AS (
     FROM points
 ),
 raw AS (SELECT *, epoch_ms(instant_ms)::DATE AS datetime FROM raw0)""", False)
+
+INGEST_FEATURES_SQL = _parser_sql("reservoir", "northern_water", f"""features AS (
+    SELECT payload_id, domain, source, unnest(json_extract(body, '$.features[*]')) AS f,
+           unnest(range(CAST(coalesce(json_array_length(body, '$.features'), 0) AS BIGINT))) AS pos
+    FROM landed_payloads WHERE json_type(body) = 'OBJECT'
+),
+measures AS (
+    SELECT *, unnest(list_filter(['STORAGE_AF', 'ELEV_FT'],
+                                 lambda m: list_contains(json_keys(f->'attributes'), m))) AS code
+    FROM features
+),
+raw0 AS (
+    SELECT payload_id, domain, source, f->'attributes'->>'STATION_ID' AS site_id,
+           f->'attributes'->>'NAME' AS site_name, code,
+           CASE WHEN json_type(f->'attributes'->'DATE') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN TRY_CAST(f->'attributes'->>'DATE' AS BIGINT)
+                ELSE {_instant_ms_sql("(f->'attributes'->>'DATE')")} END AS instant_ms,
+           TRY_CAST(json_extract_string(f->'attributes', '$.' || code) AS DOUBLE) AS raw_value,
+           NULL::VARCHAR AS reported_unit, []::VARCHAR[] AS flags, [pos] AS pos
+    FROM measures
+),
+raw AS (SELECT *, epoch_ms(instant_ms)::DATE AS datetime FROM raw0)""", False)
+
+# Every parser's rows, with the payload's domain.
+PAYLOAD_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{domain}' AS domain, * FROM ({sql})"
+    for domain, sql in [
+        ("reservoir", INGEST_TELEMETRY_SQL),
+        ("reservoir", INGEST_JSONAPI_SQL),
+        ("reservoir", INGEST_FEATURES_SQL),
+        ("streamflow", INGEST_WATERML_SQL),
+        ("streamflow", INGEST_SURFACE_WATER_SQL),
+        ("snowpack", INGEST_SNOW_DAILY_SQL),
+        ("snowpack", INGEST_SNOW_COURSE_SQL),
+        ("climate", INGEST_CLIMATE_SQL),
+    ]
+)
