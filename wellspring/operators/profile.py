@@ -205,3 +205,25 @@ SELECT network, count(DISTINCT site_id) AS stations, count(*) AS rows, count(DIS
        bool_or(variable = 'swe_in') AS has_swe
 FROM tagged GROUP BY network
 """
+
+_PROFILED = [
+    ("domain", "string"), ("source", "string"), ("vintage", "string"), ("site_id", "string"),
+    ("site_name", "string"), ("datetime", "date"), ("variable", "string"), ("value", "double"),
+    ("unit", "string"), ("qa_flag", "string"), ("concept", "string"),
+]
+
+
+def _column_profile_sql(i: int, name: str, dtype: str) -> str:
+    text = {"string": name, "date": f"strftime({name}, '%Y-%m-%d')", "double": f"CAST({name} AS VARCHAR)"}[dtype]
+    return f"""SELECT {i} AS ord, '{name}' AS column_name, '{dtype}' AS data_type,
+       (SELECT count(DISTINCT {name}) FROM observations) AS distinct_values,
+       round_even((SELECT count(*) FILTER (WHERE {name} IS NULL) FROM observations)
+                  / (SELECT count(*) FROM observations), 4) AS null_rate,
+       coalesce((SELECT list({text} ORDER BY {name}) FROM (
+           SELECT DISTINCT {name} FROM observations WHERE {name} IS NOT NULL ORDER BY {name} LIMIT 5)), [])
+           AS samples"""
+
+
+PROFILE_COLUMNS_SQL = _OBS + "SELECT column_name, data_type, distinct_values, null_rate, samples FROM (\n" + (
+    "\nUNION ALL\n".join(_column_profile_sql(i, n, t) for i, (n, t) in enumerate(_PROFILED))
+) + "\n)"

@@ -48,3 +48,37 @@ def catalog_rdb(payloads: DataFrame) -> DataFrame:
         F.min_by(F.struct("station_nm", "latitude", "longitude", "elevation_ft"), "pos").alias("f")
     )
     return first.select("payload_id", "site_no", "f.station_nm", "f.latitude", "f.longitude", "f.elevation_ft")
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views.
+CATALOG_RDB_SQL = """
+WITH bodies AS (
+    SELECT payload_id,
+           list_filter(list_transform(string_split(body, chr(10)), lambda l: regexp_replace(l, '\\r$', '')),
+                       lambda l: l <> '' AND NOT starts_with(l, '#')) AS lines
+    FROM payloads WHERE source = 'usgs_site_catalog' AND http_status = 200 AND body IS NOT NULL
+),
+split AS (
+    SELECT payload_id, string_split(lines[1], chr(9)) AS header, unnest(lines[3:]) AS line,
+           unnest(range(greatest(len(lines) - 2, 0))) AS pos
+    FROM bodies
+),
+fields AS (SELECT payload_id, header, pos, string_split(line, chr(9)) AS f FROM split),
+rec AS (
+    SELECT payload_id, pos,
+           nullif(CASE WHEN list_position(header, 'site_no') > 0 THEN f[list_position(header, 'site_no')] END, '')
+               AS site_no,
+           nullif(CASE WHEN list_position(header, 'station_nm') > 0 THEN f[list_position(header, 'station_nm')] END, '')
+               AS station_nm,
+           TRY_CAST(nullif(CASE WHEN list_position(header, 'dec_lat_va') > 0
+                                THEN f[list_position(header, 'dec_lat_va')] END, '') AS DOUBLE) AS latitude,
+           TRY_CAST(nullif(CASE WHEN list_position(header, 'dec_long_va') > 0
+                                THEN f[list_position(header, 'dec_long_va')] END, '') AS DOUBLE) AS longitude,
+           TRY_CAST(nullif(CASE WHEN list_position(header, 'alt_va') > 0
+                                THEN f[list_position(header, 'alt_va')] END, '') AS DOUBLE) AS elevation_ft
+    FROM fields
+)
+SELECT payload_id, site_no, arg_min_null(station_nm, pos) AS station_nm, arg_min_null(latitude, pos) AS latitude,
+       arg_min_null(longitude, pos) AS longitude, arg_min_null(elevation_ft, pos) AS elevation_ft
+FROM rec WHERE site_no IS NOT NULL GROUP BY payload_id, site_no
+"""
