@@ -23,8 +23,10 @@ def _key(v):
         return ("f", "nan") if math.isnan(v) else ("f", round(v, 3))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_key(x) for x in v))
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return ("t", v.astimezone(dt.timezone.utc).replace(tzinfo=None))
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("t", v)
     return ("v", repr(v))
 
 
