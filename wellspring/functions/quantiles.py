@@ -31,7 +31,7 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, partition
     """One row per group with the exact median of its non-null values
     (the mean of the two middle values for an even count)."""
     spark = df.sparkSession
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
     ranged = vals.repartitionByRange(n_parts, *[F.col(c) for c in group_cols], F.col("_v"))
     ranged = write_scratch(ranged.withColumn("_pid", F.spark_partition_id()), "median_ranges")

@@ -143,8 +143,12 @@ def spread(df: DataFrame) -> DataFrame:
     spread round-robin before the per-row work (a shuffle of a small
     input). Filters and column pruning still reach the scan below it.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as is
+        return df
+    if scan_tasks < target:
         return df.repartition(target)
     return df
 
