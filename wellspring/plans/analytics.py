@@ -151,16 +151,18 @@ def network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pivot_sites(spark: SparkSession, tables_dir: str, source: str = "nrcs_snotel", variable: str = "swe_in",
                 site_ids: list[str] | None = None) -> DataFrame:
-    """Date by station matrix; by default every catalogued station of the source.
+    """Date by station matrix of one variable; by default one column per
+    station reporting it.
 
-    The column list is the station catalog of the source (a dimension of
-    bounded size), collected once to name the pivot columns.
+    The series slice is written once; the station list (one name per
+    column, bounded by the number of stations, not by the data) is read
+    from it to name the pivot columns, and the pivot reads it again.
     """
-    t = Tables(use_utc(spark), tables_dir)
+    obs = observations_of(spark, tables_dir)
+    part = write_scratch(obs.where((F.col("source") == source) & (F.col("variable") == variable)), "pivot_slice")
     if site_ids is None:
-        snow = ST.catalog_snow(t.stations, t.basin_codes).where(F.col("source") == source)
-        site_ids = sorted(r["site_id"] for r in snow.select("site_id").distinct().collect())
-    return PV.pivot_sites(observations_of(spark, tables_dir), source, variable, site_ids)
+        site_ids = sorted(r["site_id"] for r in part.select("site_id").distinct().collect())
+    return PV.pivot_sites(part, source, variable, site_ids)
 
 
 def pivot_variables(spark: SparkSession, tables_dir: str) -> DataFrame:
