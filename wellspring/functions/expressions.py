@@ -113,7 +113,7 @@ def fold_name(name: Column) -> Column:
 
 # Named HTML entities decoded in catalog labels, with their characters.
 # "&amp;" is decoded last so that "&amp;lt;" becomes "&lt;", not "<".
-HTML_NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")]
+HTML_NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"')]
 NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
 
@@ -126,7 +126,7 @@ def _decode_code_point(token: Column) -> Column:
 
 
 def html_unescape(text: Column) -> Column:
-    """Unescape named (&amp; &lt; &gt; &quot; &apos;) and numeric HTML entities."""
+    """Unescape the named entities &amp; &lt; &gt; &quot; and numeric ones (&#39; &#x27; ...)."""
     tokens = F.regexp_extract_all(text, F.lit(r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|[^&]+|&)"), 1)
     decoded = F.transform(
         tokens, lambda tok: F.when(tok.rlike("^" + NUMERIC_ENTITY + "$"), _decode_code_point(tok)).otherwise(tok)

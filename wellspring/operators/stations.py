@@ -473,7 +473,7 @@ FROM seed s LEFT JOIN latest l ON s.site_id = l.site_id
 _WS = E.WHITE_SPACE
 _UNESCAPED_SQL = (
     "CASE WHEN {c} IS NULL THEN NULL ELSE "
-    "replace(replace(replace(replace(replace(array_to_string(list_transform("
+    "replace(replace(replace(replace(array_to_string(list_transform("
     "regexp_extract_all({c}, '(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|[^&]+|&)', 1), "
     "lambda t: CASE "
     "WHEN regexp_full_match(t, '&#[0-9]{1,7};') "
@@ -483,7 +483,7 @@ _UNESCAPED_SQL = (
     "AND TRY_CAST('0x' || substr(t, 4, length(t) - 4) AS BIGINT) BETWEEN 1 AND 1114111 "
     "THEN chr(CAST('0x' || substr(t, 4, length(t) - 4) AS INTEGER)) "
     "ELSE t END), ''), "
-    "'&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&apos;', ''''), '&amp;', '&') END"
+    "'&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&amp;', '&') END"
 )
 _SPACED_SQL = (
     "regexp_replace(regexp_replace(" + _UNESCAPED_SQL + ", '" + _WS + "+', ' ', 'g'), '^" + _WS + "+|" + _WS
