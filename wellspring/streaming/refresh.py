@@ -89,6 +89,7 @@ class ObservationStore:
         latest = self.latest_version()
         parts = []
         covered = -1
+        base = None
         if latest is not None:
             version, covered = latest
             base = self._read_or_none(f"{self.root}/versions/v={version}")
@@ -99,9 +100,13 @@ class ObservationStore:
             c = changes.where(F.col("batch_id") > covered)
             if upto_batch is not None:
                 c = c.where(F.col("batch_id") <= upto_batch)
-            parts.append(c.drop("batch_id"))
+            # batch_id is a partition column, so this check reads folder names only
+            if c.select("batch_id").limit(1).count() > 0:
+                parts.append(c.drop("batch_id"))
         if not parts:
             return None
+        if len(parts) == 1 and base is not None:
+            return base  # a compacted version is already one row per key
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
