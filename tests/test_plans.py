@@ -44,3 +44,13 @@ def test_readings_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(spark, A.profile_dates(spark, sf0001))
     schemas = [ln for ln in text.splitlines() if "ReadSchema" in ln and "observed" in ln]
     assert schemas and all("flags" not in ln and "site_name" not in ln for ln in schemas)
+
+
+def test_column_samples_keep_only_top_rows_before_the_shuffle(spark, sf0001):
+    text = plan_text(spark, A.profile_columns(spark, sf0001))
+    assert "WindowGroupLimit" in text
+
+
+def test_daily_dedup_combines_map_side(spark, sf0001):
+    text = plan_text(spark, O.latest_per_day(spark, sf0001))
+    assert "partial_max_by" in text

@@ -30,13 +30,13 @@ def test_refresh_in_shuffled_batches_with_restart_equals_rebuild(spark, sf0001,
         part.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"arrival={i:02d}"))
         if i == 2:
             # stop after three arrivals, then resume from the checkpoint
-            run_refresh(spark, landing, vocab, root, ckpt, compact_every=2, file_glob="*.parquet")
-    store = run_refresh(spark, landing, vocab, root, ckpt, compact_every=2, file_glob="*.parquet")
+            run_refresh(spark, landing, vocab, root, ckpt, files_per_batch=1, compact_every=2, file_glob="*.parquet")
+    store = run_refresh(spark, landing, vocab, root, ckpt, files_per_batch=1, compact_every=2, file_glob="*.parquet")
     expected = N.daily_observations(readings, vocab)
     assert _same(store.current(), expected)
 
     # a second run with nothing new changes nothing
-    again = run_refresh(spark, landing, vocab, root, ckpt, compact_every=2, file_glob="*.parquet")
+    again = run_refresh(spark, landing, vocab, root, ckpt, files_per_batch=1, compact_every=2, file_glob="*.parquet")
     assert _same(again.current(), expected)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspring.session import scratch_path, use_utc
 from wellspring.sources.tables import Tables
-from wellspring.streaming.refresh import run_refresh
+from wellspring.streaming.refresh import FILES_PER_BATCH, run_refresh
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                        checkpoint_dir: str | None = None, files_per_batch: int = 1,
+                        checkpoint_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH,
                         compact_every: int = 8) -> DataFrame:
     """Stream the readings landed in ``tables_dir`` into a versioned table.
 

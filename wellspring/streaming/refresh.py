@@ -149,7 +149,12 @@ OBSERVATION_SCHEMA = T.StructType(
 )
 
 
-def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
+# Files per micro-batch: large enough that a landing of thousands of files
+# runs in a manageable number of batches, small enough to bound a batch.
+FILES_PER_BATCH = 64
+
+
+def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH,
                     file_glob: str | None = None) -> DataFrame:
     """Readings landing as Parquet files, read as a stream with the declared schema."""
     relaxed = T.StructType([T.StructField(f.name, f.dataType, True) for f in READINGS_SCHEMA.fields])
@@ -160,7 +165,8 @@ def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def run_refresh(spark: SparkSession, landing_dir: str, vocab: DataFrame, store_root: str, checkpoint_dir: str,
-                files_per_batch: int = 1, compact_every: int = 8, file_glob: str | None = None) -> ObservationStore:
+                files_per_batch: int = FILES_PER_BATCH, compact_every: int = 8,
+                file_glob: str | None = None) -> ObservationStore:
     """Consume every available reading file, fold it into the store, compact, stop.
 
     Safe to call again: the checkpoint skips files already consumed, and a
