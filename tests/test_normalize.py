@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests import fixtures as FX
 from wellspring.operators import normalize as N
+from wellspring.operators import normals as NM
 from wellspring.plans import analytics, observations
-from wellspring.sources.tables import Tables
+from wellspring.sources.tables import Tables, read_observations, read_observations_csv
 
 T = dt.datetime
 D = dt.date
@@ -126,3 +129,28 @@ def test_analytics_read_a_published_table_when_named(spark, sf0001, tmp_path):
         assert sorted(map(tuple, from_published.collect())) == sorted(map(tuple, rebuilt.collect()))
     finally:
         spark.conf.unset(observations.PUBLISHED_OBSERVATIONS_CONF)
+
+
+def test_published_table_and_csv_export_round_trip(spark, sf0001, tmp_path):
+    out = str(tmp_path / "published")
+    published = observations.daily_observations(spark, sf0001, out_dir=out)
+    parquet = read_observations(spark, out + "/observations")
+    csv = read_observations_csv(spark, out + "/csv")
+    for back in (parquet, csv):
+        assert published.exceptAll(back).count() == 0 and back.exceptAll(published).count() == 0
+    assert csv.where(F.col("site_id").startswith("0")).count() > 0
+
+
+def test_normals_fallback_global_versus_per_station(spark):
+    rows = [("A", D(2000, 4, 1), 10.0), ("A", D(2001, 4, 1), 20.0), ("A", D(1980, 4, 1), 99.0),
+            ("B", D(1980, 4, 1), 5.0), ("B", D(1981, 4, 1), 7.0), ("B", D(1981, 4, 2), 70.0)]
+    obs = spark.createDataFrame(rows, "site_id string, datetime date, value double").selectExpr(
+        "'nrcs_snotel' AS source", "'swe_in' AS variable", "*"
+    )
+    global_ = {r.site_id: (r.normal, r.values, r.used_fallback) for r in NM.station_normals(obs).collect()}
+    assert global_ == {"A": (15.0, 2, False)}
+    per_station = {r.site_id: (r.normal, r.values, r.used_fallback)
+                   for r in NM.station_normals(obs, fallback="station").collect()}
+    assert per_station == {"A": (15.0, 2, False), "B": (6.0, 2, True)}
+    only_old = obs.where(F.col("site_id") == "B")
+    assert [tuple(r)[1:] for r in NM.station_normals(only_old).collect()] == [(6.0, 2, True)]

@@ -29,13 +29,16 @@ def station_normals(
     month: int = 4,
     day: int = 1,
     baseline: tuple[int, int] = BASELINE,
+    fallback: str = "global",
 ) -> DataFrame:
     """Each station's normal for one month and day.
 
     The normal is the exact median of the station's non-null values on that
-    month-day in the baseline years (inclusive). Only when no station at all
-    has a baseline value does every station use all its years
-    (``used_fallback``); otherwise stations without baseline values drop.
+    month-day in the baseline years (inclusive). With ``fallback="global"``
+    (the default) every station uses all its years only when no station at
+    all has a baseline value (``used_fallback``), and otherwise stations
+    without baseline values drop. With ``fallback="station"`` each station
+    without baseline values uses all its own years.
     """
     lo, hi = baseline
     rows = obs.where(
@@ -52,12 +55,17 @@ def station_normals(
         F.median("value").alias("all_normal"),
         F.count(F.lit(1)).alias("all_values"),
     )
-    any_base = per_site.agg(F.coalesce(F.max(F.col("base_values") > 0), F.lit(False))).scalar()
+    if fallback == "station":
+        use_base = F.col("base_values") > 0
+    elif fallback == "global":
+        use_base = per_site.agg(F.coalesce(F.max(F.col("base_values") > 0), F.lit(False))).scalar()
+    else:
+        raise ValueError("fallback must be 'global' or 'station'")
     return per_site.select(
         "site_id",
-        F.when(any_base, F.col("base_normal")).otherwise(F.col("all_normal")).alias("normal"),
-        F.when(any_base, F.col("base_values")).otherwise(F.col("all_values")).cast("bigint").alias("values"),
-        (~any_base).alias("used_fallback"),
+        F.when(use_base, F.col("base_normal")).otherwise(F.col("all_normal")).alias("normal"),
+        F.when(use_base, F.col("base_values")).otherwise(F.col("all_values")).cast("bigint").alias("values"),
+        (~use_base).alias("used_fallback"),
     ).where(F.col("values") > 0)
 
 
@@ -96,13 +104,15 @@ def basin_percent_normal(
     target=None,
     window_days: int = 7,
     baseline: tuple[int, int] = BASELINE,
+    fallback: str = "global",
 ) -> DataFrame:
     """Basin snow water equivalent on a target date as a percent of normal.
 
     ``station_basins`` maps ``site_id`` (station triplet) to ``basin``.
     Current: each station's last non-null SWE in ``(target - window, target]``.
     Normal: median on the target's month-day in the baseline years, with the
-    all-years fallback only when no station has baseline data. Stations
+    all-years fallback only when no station has baseline data (or, with
+    ``fallback="station"``, for each station without baseline data). Stations
     with both figures, normal > 0 and a basin are summed per basin, plus a
     ``STATEWIDE`` row; no snow rows at all gives no rows.
     """
@@ -122,8 +132,13 @@ def basin_percent_normal(
         F.count_if(in_base).alias("base_values"),
         F.median(F.when(on_day, F.col("value"))).alias("all_normal"),
     )
-    any_base = per_site.agg(F.coalesce(F.max(F.col("base_values") > 0), F.lit(False))).scalar()
-    per_site = per_site.withColumn("normal", F.when(any_base, F.col("base_normal")).otherwise(F.col("all_normal")))
+    if fallback == "station":
+        use_base = F.col("base_values") > 0
+    elif fallback == "global":
+        use_base = per_site.agg(F.coalesce(F.max(F.col("base_values") > 0), F.lit(False))).scalar()
+    else:
+        raise ValueError("fallback must be 'global' or 'station'")
+    per_site = per_site.withColumn("normal", F.when(use_base, F.col("base_normal")).otherwise(F.col("all_normal")))
     kept = per_site.where(F.col("current").isNotNull() & F.col("normal").isNotNull() & (F.col("normal") > 0))
     kept = kept.join(bounded_broadcast(station_basins), "site_id", "inner").where(F.col("basin").isNotNull())
     per_basin = kept.groupBy("basin").agg(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 READINGS_SCHEMA = T.StructType(
@@ -173,3 +174,53 @@ class Tables:
             df = read_table(self.spark, self.tables_dir, name)
             self._cache[name] = spread(df) if name in SPREAD_TABLES else df
         return self._cache[name]
+
+
+OBSERVATIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("domain", T.StringType(), True),
+        T.StructField("source", T.StringType(), True),
+        T.StructField("vintage", T.StringType(), True),
+        T.StructField("site_id", T.StringType(), True),
+        T.StructField("site_name", T.StringType(), True),
+        T.StructField("datetime", T.DateType(), True),
+        T.StructField("variable", T.StringType(), True),
+        T.StructField("value", T.DoubleType(), True),
+        T.StructField("unit", T.StringType(), True),
+        T.StructField("qa_flag", T.StringType(), True),
+        T.StructField("concept", T.StringType(), True),
+    ]
+)
+
+
+def read_observations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A published observation table (Parquet, partitioned by domain, source, variable)."""
+    return spark.read.parquet(table_dir).select(*[f.name for f in OBSERVATIONS_SCHEMA.fields])
+
+
+def read_observations_csv(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The CSV export read back with the declared schema.
+
+    Site ids stay text (no inferred numbers, so leading zeros survive);
+    reservoir files name their site columns ``reservoir_id`` and
+    ``reservoir_name`` and are mapped back.
+    """
+    csv_fields = [f for f in OBSERVATIONS_SCHEMA.fields if f.name != "domain"]
+    reservoir_schema = T.StructType(
+        [
+            T.StructField({"site_id": "reservoir_id", "site_name": "reservoir_name"}.get(f.name, f.name), f.dataType)
+            for f in csv_fields
+        ]
+    )
+    other_schema = T.StructType([*csv_fields, T.StructField("domain", T.StringType(), True)])
+    reader = spark.read.option("header", True).option("escape", '"')
+    reservoir = (
+        reader.schema(reservoir_schema)
+        .csv(os.path.join(export_dir, "domain=reservoir"))
+        .withColumnRenamed("reservoir_id", "site_id")
+        .withColumnRenamed("reservoir_name", "site_name")
+        .withColumn("domain", F.lit("reservoir"))
+    )
+    others = reader.schema(other_schema).csv(os.path.join(export_dir, "others"))
+    cols = [f.name for f in OBSERVATIONS_SCHEMA.fields]
+    return reservoir.select(*cols).unionByName(others.select(*cols))
