@@ -33,12 +33,22 @@ def utc_instant(observed: Column) -> Column:
         .otherwise(F.concat(observed, F.lit("Z")))
     )
     return (
-        F.when(observed.rlike(DIGITS), F.timestamp_millis(observed.try_cast("bigint")))
+        F.when(observed.rlike(DIGITS), epoch_millis(observed.try_cast("bigint")))
         .when(observed.rlike(HAS_ZONE), F.try_to_timestamp(observed))
         .when(observed.rlike(NAIVE_TIME), F.try_to_timestamp(naive_as_utc))
     )
 
 
+# Largest epoch-millisecond magnitude read as a time (about year 287,000);
+# beyond it the number is not a time and gives null instead of an overflow.
+MAX_EPOCH_MILLIS = 9_000_000_000_000_000
+
+
+def epoch_millis(millis: Column) -> Column:
+    """Epoch milliseconds to an instant; out-of-range numbers give null."""
+    return F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
+
+
 def utc_date(instant: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     days = F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int")

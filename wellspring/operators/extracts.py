@@ -28,7 +28,7 @@ def _requests(stations: DataFrame, basin_codes: DataFrame) -> DataFrame:
     ).select(F.lit("reservoir").alias("domain"), F.lit("dwr_cdss").alias("source"), "site_id", "parameter")
     rise = ST.catalog_items(stations).select(
         F.lit("reservoir").alias("domain"), F.lit("reclamation_rise").alias("source"), "site_id",
-        F.element_at(
+        F.try_element_at(
             F.create_map(*[x for k, v in ST.RISE_PARAMETERS.items() for x in (F.lit(v), F.lit(k))]), F.col("variable")
         ).alias("parameter"),
     )
@@ -114,7 +114,7 @@ def resolve_locations(stations: DataFrame) -> DataFrame:
     params = F.create_map(*[x for kv in ST.RISE_PARAMETERS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     recs = loc.select("record_id", F.posexplode("items").alias("pos", "it")).select(
         "record_id", "pos",
-        F.element_at(params, F.col("it.attributes.parameterName")).alias("variable"),
+        F.try_element_at(params, F.col("it.attributes.parameterName")).alias("variable"),
         F.regexp_extract(F.col("it.id"), r"/catalog-record/(\d+)", 1).try_cast("bigint").alias("catalog_record"),
     ).where(F.col("catalog_record").isNotNull() & F.col("variable").isNotNull())
     first_rec = recs.groupBy("record_id", "variable").agg(F.min_by("catalog_record", "pos").alias("catalog_record"))

@@ -221,7 +221,7 @@ def station_capacities(stations: DataFrame) -> DataFrame:
     catalogs = {"dwr_telemetry_stations": "dwr_cdss", "northern_water_features": "northern_water"}
     m = F.create_map(*[x for kv in catalogs.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     s = stations.where(F.col("catalog").isin(list(catalogs)) & F.col("capacity_af").isNotNull())
-    return s.groupBy(F.element_at(m, F.col("catalog")).alias("source"), "site_id").agg(
+    return s.groupBy(F.try_element_at(m, F.col("catalog")).alias("source"), "site_id").agg(
         F.max("capacity_af").alias("capacity_af")
     )
 

@@ -106,7 +106,7 @@ def catalog_snow(stations: DataFrame, basin_codes: DataFrame) -> DataFrame:
     s = assign_basin(s, basin_codes)
     return s.select(
         "record_id",
-        F.element_at(net, F.col("network")).alias("source"),
+        F.try_element_at(net, F.col("network")).alias("source"),
         F.col("station_triplet").alias("site_id"),
         F.col("site_id").alias("station_id"),
         F.col("name").alias("site_name"),
@@ -350,7 +350,7 @@ def catalog_items(stations: DataFrame) -> DataFrame:
         "record_id",
         "site_id",
         "pos",
-        F.element_at(params, F.col("item.attributes.parameterName")).alias("variable"),
+        F.try_element_at(params, F.col("item.attributes.parameterName")).alias("variable"),
         F.regexp_extract(F.col("item.id"), r"/catalog-item/(\d+)", 1).alias("digits"),
     ).where(F.col("variable").isNotNull() & F.col("digits").try_cast("bigint").isNotNull())
     return items.groupBy("record_id", "site_id", "variable").agg(

@@ -155,9 +155,9 @@ def _features(p: DataFrame) -> DataFrame:
         F.posexplode(F.try_variant_get(F.col("v"), "$.features", "array<struct<attributes:map<string,variant>>>"))
         .alias("pos", "f"),
     ).withColumn("attrs", F.col("f.attributes"))
-    date = F.element_at(F.col("attrs"), F.lit("DATE"))
+    date = F.try_element_at(F.col("attrs"), F.lit("DATE"))
     date_text = F.try_variant_get(date, "$", "string")
-    instant = F.when(_is_json_number(date), F.timestamp_millis(F.try_variant_get(date, "$", "bigint"))).otherwise(
+    instant = F.when(_is_json_number(date), E.epoch_millis(F.try_variant_get(date, "$", "bigint"))).otherwise(
         E.utc_instant(date_text)
     )
     measures = F.array(*[F.lit(m) for m in FEATURE_MEASURES])
@@ -165,11 +165,11 @@ def _features(p: DataFrame) -> DataFrame:
     it = it.withColumn("code", F.explode(present))
     return it.select(
         "payload_id", "domain", "source",
-        F.try_variant_get(F.element_at(F.col("attrs"), F.lit("STATION_ID")), "$", "string").alias("site_id"),
-        F.try_variant_get(F.element_at(F.col("attrs"), F.lit("NAME")), "$", "string").alias("site_name"),
+        F.try_variant_get(F.try_element_at(F.col("attrs"), F.lit("STATION_ID")), "$", "string").alias("site_id"),
+        F.try_variant_get(F.try_element_at(F.col("attrs"), F.lit("NAME")), "$", "string").alias("site_name"),
         "code",
         instant.alias("instant"),
-        _number(F.element_at(F.col("attrs"), F.col("code"))).alias("raw_value"),
+        _number(F.try_element_at(F.col("attrs"), F.col("code"))).alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array().cast("array<string>").alias("flags"),
         F.array(F.col("pos")).alias("pos"),
