@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as FX
@@ -154,3 +155,18 @@ def test_normals_fallback_global_versus_per_station(spark):
     assert per_station == {"A": (15.0, 2, False), "B": (6.0, 2, True)}
     only_old = obs.where(F.col("site_id") == "B")
     assert [tuple(r)[1:] for r in NM.station_normals(only_old).collect()] == [(6.0, 2, True)]
+
+
+def test_observed_contract_checks_raise_on_violations(spark):
+    rows = [
+        _reading(reading_id=1, value=1.0),
+        _reading(reading_id=2, domain="climate", source="cdss_climate", site_id="3", code="Precip",
+                 observed="2024-01-01T00:00:00-07:00", unit="furlongs"),
+        _reading(reading_id=3, observed="garbled", value=1.0),
+    ]
+    obs = N.daily_observations(FX.readings(spark, rows), FX.vocab(spark))
+    checked, observation = N.observe_contract(obs, FX.vocab(spark))
+    checked.write.format("noop").mode("overwrite").save()
+    assert observation.get == {"missing_required": 1, "unknown_source": 0, "unknown_variable": 0, "unknown_unit": 1}
+    with pytest.raises(N.ContractViolation):
+        N.raise_on_observed(observation)

@@ -22,7 +22,7 @@ placed above it are pushed through to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wellspring.functions import expressions as E
@@ -262,6 +262,56 @@ class ContractViolation(ValueError):
     """Raised when an observation table breaks its contract."""
 
 
+def observe_contract(observations: DataFrame, vocab: DataFrame, name: str = "observation_contract"):
+    """Attach the row-level contract checks to ``observations`` as observed metrics.
+
+    Returns ``(frame, observation)``: writing ``frame`` computes the checks in
+    the same pass (no second scan, no shuffle - the vocabulary sets are
+    broadcast), and ``observation.get`` then holds the counts. Use it on a
+    table built as one aggregate over the key, where ``duplicate_key`` is zero
+    by construction; ``validate_contract`` checks arbitrary tables.
+    """
+    sources = bounded_broadcast(
+        vocab.select(F.col("domain").alias("s_domain"), F.col("source").alias("s_source")).distinct()
+    )
+    variables = bounded_broadcast(
+        vocab.select(F.col("source").alias("vv_source"), F.col("variable").alias("vv_variable")).distinct()
+    )
+    units = bounded_broadcast(vocab.where(F.col("unit").isNotNull()).select(F.col("unit").alias("u_unit")).distinct())
+    o = observations
+    checked = (
+        o.join(sources, (o["domain"] == sources["s_domain"]) & (o["source"] == sources["s_source"]), "left")
+        .join(variables, (o["source"] == variables["vv_source"]) & (o["variable"] == variables["vv_variable"]), "left")
+        .join(units, o["unit"] == units["u_unit"], "left")
+    )
+    missing = (
+        F.col("domain").isNull()
+        | F.col("source").isNull()
+        | F.col("vintage").isNull()
+        | F.col("site_id").isNull()
+        | F.col("datetime").isNull()
+        | F.col("variable").isNull()
+    )
+    observation = Observation(name)
+    observed = checked.observe(
+        observation,
+        F.count_if(missing).alias("missing_required"),
+        F.count_if(F.col("s_source").isNull()).alias("unknown_source"),
+        F.count_if(F.col("vv_variable").isNull()).alias("unknown_variable"),
+        F.count_if(F.col("unit").isNotNull() & F.col("u_unit").isNull()).alias("unknown_unit"),
+    )
+    return observed.select(*observations.columns), observation
+
+
+def raise_on_observed(observation) -> None:
+    """Raise ``ContractViolation`` if the observed checks found any violation."""
+    counts = observation.get
+    failed = {k: v for k, v in counts.items() if v}
+    if failed:
+        detail = ", ".join(f"{k}={v}" for k, v in sorted(failed.items()))
+        raise ContractViolation(f"observation contract broken: {detail}")
+
+
 def assert_valid(observations: DataFrame, vocab: DataFrame) -> None:
     """Raise ``ContractViolation`` listing the failed checks, if any."""
     failed = [r for r in validate_contract(observations, vocab).collect() if not r["passed"]]

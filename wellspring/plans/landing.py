@@ -120,13 +120,14 @@ def build_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     q.write.mode("overwrite").parquet(q_dir)
     q = spark.read.parquet(q_dir)
     table_dir = os.path.join(target, "observations")
-    write_partitioned(obs.drop("payload_id"), table_dir)
+    checked, observation = N.observe_contract(obs.drop("payload_id"), t.code_vocabulary)
+    write_partitioned(checked, table_dir)
     published = spark.read.parquet(table_dir)
     LD.provenance_of(parsed.where(F.col("landed")), q).write.mode("overwrite").parquet(
         os.path.join(target, "provenance")
     )
     LD.error_log(q).write.mode("append").parquet(os.path.join(target, "errors"))
-    N.assert_valid(published, t.code_vocabulary)
+    N.raise_on_observed(observation)
     if fail_when_empty and published.limit(1).count() == 0:
         raise ValueError("refresh produced no observation rows")
     return published.select(*N.OBSERVATION_COLUMNS)

@@ -74,14 +74,17 @@ def daily_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     The table is written once (partitioned by domain, source, variable, with
     a CSV export beside it) to ``out_dir`` or, when none is given, to a new
-    folder under the session's checkpoint root. The written copy is read
-    back, validated (raising on any violation) and returned, so the plan
-    handed to the caller has no lineage back to the readings.
+    folder under the session's checkpoint root. The contract checks run as
+    observed metrics of that write (one pass; keys are unique because the
+    table is an aggregate over the key) and any violation raises. The
+    written copy is returned, so the plan handed to the caller has no
+    lineage back to the readings.
     """
     use_utc(spark)
     t = Tables(spark, tables_dir)
     obs = N.daily_observations(t.readings, t.code_vocabulary)
+    checked, observation = N.observe_contract(obs, t.code_vocabulary)
     target = out_dir or scratch_path(spark, "daily_observations")
-    published = write_observations(spark, obs, target)
-    N.assert_valid(published, t.code_vocabulary)
+    published = write_observations(spark, checked, target)
+    N.raise_on_observed(observation)
     return published.select(*N.OBSERVATION_COLUMNS)
