@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators import normals as NM
@@ -188,7 +188,7 @@ def audit_reports(spark: SparkSession, tables_dir: str, report_dir: str | None =
 
     The observation table is built once and written to that folder, so the
     six reports read it back instead of re-running the build. Returns one
-    row per report with its row count.
+    row per report with its row count, observed while the report is written.
     """
     t = Tables(use_utc(spark), tables_dir)
     root = report_dir or scratch_path(spark, "audit_reports")
@@ -205,7 +205,9 @@ def audit_reports(spark: SparkSession, tables_dir: str, report_dir: str | None =
     }
     summary = []
     for name, df in reports.items():
-        path = f"{root}/{name}"
-        df.coalesce(1).write.mode("overwrite").json(path)
-        summary.append((name, spark.read.json(path).count()))
+        counted = Observation(name)
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("overwrite").json(
+            f"{root}/{name}"
+        )
+        summary.append((name, counted.get["rows"]))
     return spark.createDataFrame(summary, "report string, rows long")
