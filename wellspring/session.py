@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,18 +24,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting wins.
-    When it is unset (a local session, tests) a fresh folder under the
-    system temporary directory is taken and registered.
+    A local session without the setting (tests, a laptop) gets a fresh
+    folder under the system temporary directory; a cluster session without
+    it is an error, since a machine-local folder would not survive the loss
+    of that machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    import tempfile
-
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on shared storage: intermediate tables "
+            "must survive the loss of the machine that wrote them"
+        )
     path = tempfile.mkdtemp(prefix="wellspring-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
     return path
 
 
