@@ -281,3 +281,71 @@ FROM published_figures f LEFT JOIN pct p ON f.basin = p.basin
 WHERE f.kind = 'basin_pct_normal'
 """
 )
+
+
+def station_percent_of_normal(
+    obs: DataFrame,
+    source: str,
+    variable: str,
+    target=None,
+    window_days: int = 7,
+    baseline: tuple[int, int] = BASELINE,
+) -> DataFrame:
+    """Per station: its latest value near a target date as a percent of normal.
+
+    current: the last non-null value in ``(target - window_days, target]``
+    (target defaults to the latest date of the slice); normal: the median of
+    the station's non-null values on the target's month and day in the
+    baseline years. ``pct_of_normal`` is 100 * current / normal rounded
+    half-even, null when the station has no baseline value or a zero normal.
+    Stations without a current value are absent.
+    """
+    lo, hi = baseline
+    rows = obs.where((F.col("source") == source) & (F.col("variable") == variable)).select(
+        "site_id", "datetime", "value"
+    )
+    t = _target(rows, target)
+    r = rows.withColumn("target", t).where(F.col("value").isNotNull())
+    in_window = (F.col("datetime") > F.date_sub(F.col("target"), window_days)) & (F.col("datetime") <= F.col("target"))
+    in_base = (
+        (F.month("datetime") == F.month("target"))
+        & (F.dayofmonth("datetime") == F.dayofmonth("target"))
+        & F.year("datetime").between(lo, hi)
+    )
+    per_site = r.groupBy("site_id").agg(
+        F.max_by(F.when(in_window, F.col("value")), F.when(in_window, F.col("datetime"))).alias("current_value"),
+        F.max(F.when(in_window, F.col("datetime"))).alias("current_date"),
+        F.median(F.when(in_base, F.col("value"))).alias("normal_value"),
+        F.count_if(in_base).alias("baseline_values"),
+    )
+    pct = F.when(F.col("normal_value") != 0, F.bround(F.lit(100.0) * F.col("current_value") / F.col("normal_value"), 0))
+    return per_site.where(F.col("current_date").isNotNull()).select(
+        "site_id", "current_value", "current_date", "normal_value", "baseline_values",
+        pct.cast("bigint").alias("pct_of_normal"),
+    )
+
+
+STREAMFLOW_PERCENT_OF_NORMAL_SQL = (
+    "WITH "
+    + OBSERVATION_CTES
+    + """,
+flow AS (SELECT site_id, datetime, value FROM observations
+         WHERE source = 'usgs_nwis' AND variable = 'discharge_cfs'),
+tgt AS (SELECT max(datetime) AS target FROM flow),
+per_site AS (
+    SELECT f.site_id,
+           arg_max(f.value, f.datetime) FILTER (WHERE f.datetime > t.target - 7 AND f.datetime <= t.target)
+               AS current_value,
+           max(f.datetime) FILTER (WHERE f.datetime > t.target - 7 AND f.datetime <= t.target) AS current_date,
+           median(f.value) FILTER (WHERE month(f.datetime) = month(t.target) AND day(f.datetime) = day(t.target)
+                                   AND year(f.datetime) BETWEEN 1991 AND 2020) AS normal_value,
+           count(*) FILTER (WHERE month(f.datetime) = month(t.target) AND day(f.datetime) = day(t.target)
+                            AND year(f.datetime) BETWEEN 1991 AND 2020) AS baseline_values
+    FROM flow f, tgt t WHERE f.value IS NOT NULL GROUP BY f.site_id
+)
+SELECT site_id, current_value, current_date, normal_value, baseline_values,
+       CAST(CASE WHEN normal_value <> 0 THEN round_even(100.0 * current_value / normal_value, 0) END AS BIGINT)
+           AS pct_of_normal
+FROM per_site WHERE current_date IS NOT NULL
+"""
+)

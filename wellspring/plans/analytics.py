@@ -38,6 +38,14 @@ def snow_swe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_scratch(obs.where((F.col("source") == NM.SNOW_SOURCE) & (F.col("variable") == NM.SWE)), "snow_swe")
 
 
+def streamflow_percent_of_normal(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
+    """Each federal gage's latest discharge as a percent of its baseline median
+    for the same calendar day (the flow counterpart of the snow product)."""
+    obs = observations_of(spark, tables_dir)
+    flow = write_scratch(obs.where((F.col("source") == "usgs_nwis") & (F.col("variable") == "discharge_cfs")), "flow")
+    return NM.station_percent_of_normal(flow, "usgs_nwis", "discharge_cfs", target=target)
+
+
 def station_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return NM.station_normals(snow_swe(spark, tables_dir))
 
