@@ -170,3 +170,16 @@ def test_observed_contract_checks_raise_on_violations(spark):
     assert observation.get == {"missing_required": 1, "unknown_source": 0, "unknown_variable": 0, "unknown_unit": 1}
     with pytest.raises(N.ContractViolation):
         N.raise_on_observed(observation)
+
+
+def test_windowed_normal_wraps_around_the_year_end(spark):
+    rows = [("C", D(2026, 1, 3), 12.0),            # current, target is the latest date
+            ("C", D(1995, 12, 28), 10.0),          # 6 days before 3 January across the year end
+            ("C", D(2000, 1, 10), 14.0),           # 7 days after
+            ("C", D(2001, 2, 20), 99.0),           # far from the target day
+            ("C", D(1980, 1, 3), 50.0)]            # outside the baseline years
+    obs = spark.createDataFrame(rows, "site_id string, datetime date, value double").selectExpr(
+        "'nrcs_snowcourse' AS source", "'swe_in' AS variable", "*"
+    )
+    out = NM.station_percent_of_normal(obs, "nrcs_snowcourse", "swe_in", window_days=31, normal_window_days=15)
+    assert [tuple(r) for r in out.collect()] == [("C", 12.0, D(2026, 1, 3), 12.0, 2, 100)]

@@ -290,15 +290,19 @@ def station_percent_of_normal(
     target=None,
     window_days: int = 7,
     baseline: tuple[int, int] = BASELINE,
+    normal_window_days: int = 0,
 ) -> DataFrame:
     """Per station: its latest value near a target date as a percent of normal.
 
     current: the last non-null value in ``(target - window_days, target]``
     (target defaults to the latest date of the slice); normal: the median of
-    the station's non-null values on the target's month and day in the
-    baseline years. ``pct_of_normal`` is 100 * current / normal rounded
-    half-even, null when the station has no baseline value or a zero normal.
-    Stations without a current value are absent.
+    the station's non-null values in the baseline years on the target's month
+    and day - or, with ``normal_window_days`` > 0, on days whose day of year
+    lies within that many days of the target's (counted around the year end),
+    for stations measured by hand on irregular days. ``pct_of_normal`` is
+    100 * current / normal rounded half-even, null when the station has no
+    baseline value or a zero normal. Stations without a current value are
+    absent.
     """
     lo, hi = baseline
     rows = obs.where((F.col("source") == source) & (F.col("variable") == variable)).select(
@@ -307,11 +311,12 @@ def station_percent_of_normal(
     t = _target(rows, target)
     r = rows.withColumn("target", t).where(F.col("value").isNotNull())
     in_window = (F.col("datetime") > F.date_sub(F.col("target"), window_days)) & (F.col("datetime") <= F.col("target"))
-    in_base = (
-        (F.month("datetime") == F.month("target"))
-        & (F.dayofmonth("datetime") == F.dayofmonth("target"))
-        & F.year("datetime").between(lo, hi)
-    )
+    if normal_window_days > 0:
+        gap = F.abs(F.dayofyear("datetime") - F.dayofyear("target"))
+        near = F.least(gap, F.lit(365) - gap) <= normal_window_days
+    else:
+        near = (F.month("datetime") == F.month("target")) & (F.dayofmonth("datetime") == F.dayofmonth("target"))
+    in_base = near & F.year("datetime").between(lo, hi)
     per_site = r.groupBy("site_id").agg(
         F.max_by(F.when(in_window, F.col("value")), F.when(in_window, F.col("datetime"))).alias("current_value"),
         F.max(F.when(in_window, F.col("datetime"))).alias("current_date"),
@@ -349,3 +354,32 @@ SELECT site_id, current_value, current_date, normal_value, baseline_values,
 FROM per_site WHERE current_date IS NOT NULL
 """
 )
+
+SNOW_COURSE_PERCENT_OF_NORMAL_SQL = (
+    "WITH "
+    + OBSERVATION_CTES
+    + """,
+course AS (SELECT site_id, datetime, value FROM observations
+           WHERE source = 'nrcs_snowcourse' AND variable = 'swe_in'),
+tgt AS (SELECT max(datetime) AS target FROM course),
+marked AS (
+    SELECT c.*, t.target,
+           c.datetime > t.target - 31 AND c.datetime <= t.target AS in_window,
+           least(abs(dayofyear(c.datetime) - dayofyear(t.target)),
+                 365 - abs(dayofyear(c.datetime) - dayofyear(t.target))) <= 15
+               AND year(c.datetime) BETWEEN 1991 AND 2020 AS in_base
+    FROM course c, tgt t WHERE c.value IS NOT NULL
+),
+per_site AS (
+    SELECT site_id, arg_max(value, datetime) FILTER (WHERE in_window) AS current_value,
+           max(datetime) FILTER (WHERE in_window) AS current_date,
+           median(value) FILTER (WHERE in_base) AS normal_value,
+           count(*) FILTER (WHERE in_base) AS baseline_values
+    FROM marked GROUP BY site_id
+)
+SELECT site_id, current_value, current_date, normal_value, baseline_values,
+       CAST(CASE WHEN normal_value <> 0 THEN round_even(100.0 * current_value / normal_value, 0) END AS BIGINT)
+           AS pct_of_normal
+FROM per_site WHERE current_date IS NOT NULL
+"""
+)

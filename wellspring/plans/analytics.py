@@ -46,6 +46,19 @@ def streamflow_percent_of_normal(spark: SparkSession, tables_dir: str, target=No
     return NM.station_percent_of_normal(flow, "usgs_nwis", "discharge_cfs", target=target)
 
 
+def snow_course_percent_of_normal(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
+    """Each manual snow course's latest SWE (within 31 days of the target) as a
+    percent of its baseline median within 15 days of the target's day of year:
+    courses are measured on irregular days, so a same-day normal rarely exists."""
+    obs = observations_of(spark, tables_dir)
+    course = write_scratch(
+        obs.where((F.col("source") == "nrcs_snowcourse") & (F.col("variable") == NM.SWE)), "snow_course_swe"
+    )
+    return NM.station_percent_of_normal(
+        course, "nrcs_snowcourse", NM.SWE, target=target, window_days=31, normal_window_days=15
+    )
+
+
 def station_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return NM.station_normals(snow_swe(spark, tables_dir))
 
