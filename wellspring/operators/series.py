@@ -155,6 +155,24 @@ def storage_change(obs: DataFrame) -> DataFrame:
     )
 
 
+def flow_duration(obs: DataFrame, variable: str = "discharge_cfs") -> DataFrame:
+    """Flow-duration summary per gage: the discharge exceeded on 10, 50 and
+    90 percent of the days with a value (the 90th, 50th and 10th percentiles,
+    interpolated between closest ranks). A gage's series holds at most one
+    value per day, so each group is bounded by its calendar."""
+    v = obs.where((F.col("domain") == "streamflow") & (F.col("variable") == variable) & F.col("value").isNotNull())
+    g = v.groupBy("source", "site_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.percentile("value", [0.9, 0.5, 0.1]).alias("q"),
+    )
+    return g.select(
+        "source", "site_id", "days",
+        F.col("q")[0].alias("exceeded_10pct"),
+        F.col("q")[1].alias("exceeded_50pct"),
+        F.col("q")[2].alias("exceeded_90pct"),
+    )
+
+
 # Quality flag tokens that make a reading unusable, per domain.
 BAD_FLAG_TOKENS = {"snowpack": ["P", "S"], "streamflow": ["P", "e"]}
 
@@ -397,3 +415,10 @@ FROM (
     FROM observations WHERE domain = 'reservoir' AND variable = 'storage_af'
 ) WHERE prev_date IS NOT NULL
 """
+
+FLOW_DURATION_SQL = _OBS + """
+SELECT source, site_id, count(*) AS days, quantile_cont(value, 0.9) AS exceeded_10pct,
+       quantile_cont(value, 0.5) AS exceeded_50pct, quantile_cont(value, 0.1) AS exceeded_90pct
+FROM observations WHERE domain = 'streamflow' AND variable = 'discharge_cfs' AND value IS NOT NULL
+GROUP BY source, site_id
+"""

@@ -99,6 +99,10 @@ def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.series_completeness(observations_of(spark, tables_dir))
 
 
+def flow_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SE.flow_duration(observations_of(spark, tables_dir))
+
+
 def storage_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.storage_change(observations_of(spark, tables_dir))
 
