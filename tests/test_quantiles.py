@@ -19,9 +19,11 @@ def test_exact_median_matches_brute_force_with_a_hot_group(spark):
     rows += [("dups", v) for v in (2.0, 2.0, 2.0, 9.0)]
     rows += [("nulls", None), ("nulls", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", partitions=13).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         vals = [v for k, v in rows if k == g and v is not None]
         want[g] = float(statistics.median(vals))
-    assert got == want
+    ranged = {r.g: r.median for r in exact_median(df, ["g"], "v", partitions=13, in_task_max=0).collect()}
+    in_task = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    assert ranged == want
+    assert in_task == want

@@ -26,13 +26,26 @@ from pyspark.sql import functions as F
 from wellspring.session import write_scratch
 
 
+# Largest group, in values, whose exact median is computed inside one task
+# by Spark's ``median`` (its buffer holds the group's distinct values).
+IN_TASK_MEDIAN_MAX = 2_000_000
+
+
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, partitions: int | None = None,
-                 out_col: str = "median") -> DataFrame:
+                 out_col: str = "median", in_task_max: int = IN_TASK_MEDIAN_MAX) -> DataFrame:
     """One row per group with the exact median of its non-null values
-    (the mean of the two middle values for an even count)."""
+    (the mean of the two middle values for an even count).
+
+    The size of the largest group is counted first (one small aggregate);
+    when it is at most ``in_task_max`` values, Spark's ``median`` runs each
+    group in one task, otherwise the range-partitioned method below is used.
+    """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
+    largest = vals.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= in_task_max:
+        return vals.groupBy(*group_cols).agg(F.median("_v").alias(out_col))
     ranged = vals.repartitionByRange(n_parts, *[F.col(c) for c in group_cols], F.col("_v"))
     ranged = write_scratch(ranged.withColumn("_pid", F.spark_partition_id()), "median_ranges")
 

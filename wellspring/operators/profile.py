@@ -43,9 +43,10 @@ def _ranges(obs: DataFrame, median: F.Column | None, name: str) -> DataFrame:
 def profile_ranges(obs: DataFrame) -> DataFrame:
     """Unit, minimum, exact median and maximum per (domain, variable).
 
-    A variable can hold a large share of the table, so the exact median is
-    computed by range partitioning (``functions.quantiles.exact_median``)
-    rather than by gathering a variable's values in one task.
+    A variable can hold a large share of the table, so the exact median goes
+    through ``functions.quantiles.exact_median``: in one task per variable
+    only when the largest variable is under a fixed bound, by range
+    partitioning otherwise.
     """
     v = obs.where(F.col("value").isNotNull()).select("domain", "variable", "value")
     medians = exact_median(v, ["domain", "variable"], "value", out_col="median_value")

@@ -147,7 +147,9 @@ def profile_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PR.profile_ranges(observations_of(spark, tables_dir))
+    """Variable ranges; the observation table is written once since the exact
+    median sizes the groups before computing them."""
+    return PR.profile_ranges(write_scratch(observations_of(spark, tables_dir), "observations"))
 
 
 def profile_ranges_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
