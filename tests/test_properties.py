@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import html
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -70,3 +71,22 @@ def test_join_flags_matches_python(spark, flag_lists):
     df = spark.createDataFrame(list(enumerate(flag_lists)), "i int, flags array<string>")
     got = [r.q for r in df.select("i", E.join_flags(F.col("flags")).alias("q")).orderBy("i").collect()]
     assert got == [reference(f) for f in flag_lists]
+
+
+entity_text = st.lists(
+    st.sampled_from(["&amp;", "&lt;", "&gt;", "&quot;", "&#39;", "&#x41;", "&#233;", "&#38;lt;", "&", ";", "a", "B",
+                     " ", "&amp;amp;", "&nbsp;", "#"]),
+    max_size=12,
+).map("".join)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(entity_text, min_size=1, max_size=20))
+def test_html_unescape_matches_python_for_supported_entities(spark, texts):
+    def reference(t):
+        # Python decodes &nbsp; too; keep it as text, as the cleaner does
+        return html.unescape(t.replace("&nbsp;", "\\x00")).replace("\\x00", "&nbsp;")
+
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r.u for r in df.select("i", E.html_unescape(F.col("t")).alias("u")).orderBy("i").collect()]
+    assert got == [reference(t) for t in texts]

@@ -122,9 +122,9 @@ def fold_name(name: Column) -> Column:
 
 
 # Named HTML entities decoded in catalog labels, with their characters.
-# "&amp;" is decoded last so that "&amp;lt;" becomes "&lt;", not "<".
-HTML_NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"')]
+HTML_NAMED_ENTITIES = [("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"')]
 NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+ENTITY_TOKENS = r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&(?:amp|lt|gt|quot);|[^&]+|&)"
 
 
 def _decode_code_point(token: Column) -> Column:
@@ -135,16 +135,19 @@ def _decode_code_point(token: Column) -> Column:
     return F.when(number.between(1, 0x10FFFF), F.decode(utf32, "UTF-32")).otherwise(token)
 
 
-def html_unescape(text: Column) -> Column:
-    """Unescape the named entities &amp; &lt; &gt; &quot; and numeric ones (&#39; &#x27; ...)."""
-    tokens = F.regexp_extract_all(text, F.lit(r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|[^&]+|&)"), 1)
-    decoded = F.transform(
-        tokens, lambda tok: F.when(tok.rlike("^" + NUMERIC_ENTITY + "$"), _decode_code_point(tok)).otherwise(tok)
-    )
-    out = F.array_join(decoded, "")
+def _decode_token(token: Column) -> Column:
+    out = F.when(token.rlike("^" + NUMERIC_ENTITY + "$"), _decode_code_point(token))
     for entity, char in HTML_NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    out = F.replace(out, F.lit("&amp;"), F.lit("&"))
+        out = out.when(token == F.lit(entity), F.lit(char))
+    return out.otherwise(token)
+
+
+def html_unescape(text: Column) -> Column:
+    """Unescape &amp; &lt; &gt; &quot; and numeric entities (&#39; &#x27; ...)
+    in one pass: the text is split into entity and plain tokens and each
+    entity is decoded once, so '&amp;lt;' becomes '&lt;', not '<'."""
+    tokens = F.regexp_extract_all(text, F.lit(ENTITY_TOKENS), 1)
+    out = F.array_join(F.transform(tokens, _decode_token), "")
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(out)
 
 

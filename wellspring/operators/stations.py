@@ -473,8 +473,8 @@ FROM seed s LEFT JOIN latest l ON s.site_id = l.site_id
 _WS = E.WHITE_SPACE
 _UNESCAPED_SQL = (
     "CASE WHEN {c} IS NULL THEN NULL ELSE "
-    "replace(replace(replace(replace(array_to_string(list_transform("
-    "regexp_extract_all({c}, '(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|[^&]+|&)', 1), "
+    "array_to_string(list_transform("
+    "regexp_extract_all({c}, '(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&(?:amp|lt|gt|quot);|[^&]+|&)', 1), "
     "lambda t: CASE "
     "WHEN regexp_full_match(t, '&#[0-9]{1,7};') "
     "AND TRY_CAST(substr(t, 3, length(t) - 3) AS BIGINT) BETWEEN 1 AND 1114111 "
@@ -482,8 +482,9 @@ _UNESCAPED_SQL = (
     "WHEN regexp_full_match(t, '&#[xX][0-9a-fA-F]{1,6};') "
     "AND TRY_CAST('0x' || substr(t, 4, length(t) - 4) AS BIGINT) BETWEEN 1 AND 1114111 "
     "THEN chr(CAST('0x' || substr(t, 4, length(t) - 4) AS INTEGER)) "
-    "ELSE t END), ''), "
-    "'&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&amp;', '&') END"
+    "WHEN t = '&amp;' THEN '&' WHEN t = '&lt;' THEN '<' WHEN t = '&gt;' THEN '>' "
+    "WHEN t = '&quot;' THEN '\"' "
+    "ELSE t END), '') END"
 )
 _SPACED_SQL = (
     "regexp_replace(regexp_replace(" + _UNESCAPED_SQL + ", '" + _WS + "+', ' ', 'g'), '^" + _WS + "+|" + _WS
