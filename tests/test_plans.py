@@ -14,7 +14,8 @@ from wellspring.plans import stations as S
 JOBS = [
     O.conform, O.latest_per_day, O.validate_contract, A.basin_percent_normal, A.station_normals, A.value_as_of,
     A.water_year_peak, A.daily_increments, A.find_gaps, A.profile_columns, A.profile_ranges, A.pivot_variables,
-    A.network_summary, S.assign_basin, S.catalog_snow, S.colocated_pairs, S.site_crosswalk, S.merge_stations,
+    A.network_summary, A.flow_duration, A.series_completeness, A.storage_change, A.streamflow_percent_of_normal,
+    A.snow_course_percent_of_normal, S.assign_basin, S.catalog_snow, S.colocated_pairs, S.site_crosswalk, S.merge_stations,
     S.balanced_sample, S.explain_shortfall, S.extract_plan, R.mirror_agreement, R.splice_sources,
     R.colocated_agreement, R.reconcile_latest, R.release_gate, L.ingest_waterml, L.ingest_snow_daily,
     L.quarantine_extracts, L.merge_pages, L.profile_raw, L.catalog_rdb, L.trace_lineage,
