@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from wellspring.operators import normalize as N
+from wellspring.plans.refresh import incremental_refresh
 from wellspring.sources.tables import Tables
 from wellspring.streaming.refresh import ObservationStore, run_refresh
 
@@ -49,3 +50,17 @@ def test_replayed_batch_is_idempotent(spark, sf0001, tmp_path):
     store.compact(0)
     store.compact(0)
     assert _same(store.current(), N.daily_observations(batch, t.code_vocabulary))
+
+
+def test_readings_in_several_files_and_a_new_checkpoint(spark, sf0001, tmp_path):
+    readings, vocab = Tables(spark, sf0001).readings, Tables(spark, sf0001).code_vocabulary
+    folder = str(tmp_path / "tables")
+    snow = F.col("domain") == "snowpack"
+    readings.where(snow).repartition(3).write.parquet(f"{folder}/readings.parquet")
+    vocab.write.parquet(f"{folder}/code_vocabulary.parquet")
+    store = str(tmp_path / "store")
+    first = incremental_refresh(spark, folder, store, str(tmp_path / "one"))
+    assert _same(first, N.daily_observations(readings.where(snow), vocab))
+    readings.where(~snow).repartition(2).write.mode("append").parquet(f"{folder}/readings.parquet")
+    both = incremental_refresh(spark, folder, store, str(tmp_path / "two"))
+    assert _same(both, N.daily_observations(readings, vocab))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # Naive time text as delivered: a date, optionally followed by hours and
 # minutes and optionally seconds with a fraction.
 NAIVE_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?$"
-# Text that ends in a zone designator.
-HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+# Times that end in a zone designator; seconds and the zone's minutes are optional.
+HAS_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+SHORT_ZONED = r"^(.{10}[T ]\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?([+-]\d{2}|Z)(?::?(\d{2}))?$"
 DIGITS = r"^-?\d+$"
 
 
@@ -32,9 +33,12 @@ def utc_instant(observed: Column) -> Column:
         .when(n == 16, F.concat(observed, F.lit(":00Z")))
         .otherwise(F.concat(observed, F.lit("Z")))
     )
+    part = lambda i, missing: F.coalesce(F.nullif(F.regexp_extract(observed, SHORT_ZONED, i), F.lit("")), F.lit(missing))
+    zone = F.when(part(3, "") == "Z", "Z").otherwise(F.concat(part(3, ""), F.lit(":"), part(4, "00")))
+    with_seconds = F.concat(part(1, ""), part(2, ":00"), zone)
     return (
         F.when(observed.rlike(DIGITS), epoch_millis(observed.try_cast("bigint")))
-        .when(observed.rlike(HAS_ZONE), F.try_to_timestamp(observed))
+        .when(observed.rlike(HAS_ZONE), F.coalesce(F.try_to_timestamp(observed), F.try_to_timestamp(with_seconds)))
         .when(observed.rlike(NAIVE_TIME), F.try_to_timestamp(naive_as_utc))
     )
 
@@ -123,14 +127,16 @@ def fold_name(name: Column) -> Column:
 
 # Named HTML entities decoded in catalog labels, with their characters.
 HTML_NAMED_ENTITIES = [("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"')]
-NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
-ENTITY_TOKENS = r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&(?:amp|lt|gt|quot);|[^&]+|&)"
+NUMERIC_ENTITY = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
+ENTITY_TOKENS = r"(&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&(?:amp|lt|gt|quot);|[^&]+|&)"
 
 
 def _decode_code_point(token: Column) -> Column:
     body = F.regexp_extract(token, NUMERIC_ENTITY, 1)
     is_hex = F.lower(F.substring(body, 1, 1)) == F.lit("x")
-    number = F.when(is_hex, F.conv(F.substring(body, 2, 16), 16, 10)).otherwise(body).try_cast("bigint")
+    digits = F.regexp_replace(body, "^[xX]?0*", "")
+    number = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits)
+    number = F.when(F.length(digits) <= 7, number).try_cast("bigint")  # longer ones are beyond the last character
     utf32 = F.unhex(F.lpad(F.hex(number), 8, "0"))
     return F.when(number.between(1, 0x10FFFF), F.decode(utf32, "UTF-32")).otherwise(token)
 
@@ -157,6 +163,6 @@ def title_words(text: Column) -> Column:
     lowered = F.lower(F.trim(text))
     tokens = F.regexp_extract_all(lowered, F.lit(r"([^ \-']+|[ \-']+)"), 1)
     capitalised = F.transform(
-        tokens, lambda tok: F.concat(F.upper(F.substring(tok, 1, 1)), F.substring(tok, 2, 1 << 20))
+        tokens, lambda tok: F.concat(F.upper(F.substring(tok, 1, 1)), F.substring(tok, F.lit(2), F.length(tok)))
     )
     return F.nullif(F.array_join(capitalised, ""), F.lit(""))

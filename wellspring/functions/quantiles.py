@@ -1,72 +1,25 @@
-"""Exact medians of groups too large to gather in one task.
-
-Spark's exact ``median`` keeps every distinct value of a group in one
-aggregation buffer and merges a group in a single task. For a group that
-holds a large share of a big table (one variable across all stations)
-that does not fit. ``exact_median`` instead:
-
-1. range-partitions the values by (group, value) - a hot group spans many
-   partitions - and writes them once, tagged with their partition id, so
-   the boundaries chosen by sampling are fixed;
-2. counts rows per (group, partition): a table of partitions x groups;
-3. from running counts, finds for each group the partition and local rank
-   of its middle value(s) (ranks floor((n+1)/2) and ceil((n+1)/2));
-4. ranks values only inside those partitions and averages the one or two
-   middle values.
-
-No group is ever gathered: step 4 touches at most two range partitions per
-group, each bounded by the partition size.
-"""
+"""Exact medians of groups too large to gather in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.session import write_scratch
-
 
-# Largest group, in values, whose exact median is computed inside one task
-# by Spark's ``median`` (its buffer holds the group's distinct values).
-IN_TASK_MEDIAN_MAX = 2_000_000
-
-
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str, partitions: int | None = None,
-                 out_col: str = "median", in_task_max: int = IN_TASK_MEDIAN_MAX) -> DataFrame:
+def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
     """One row per group with the exact median of its non-null values
     (the mean of the two middle values for an even count).
 
-    The size of the largest group is counted first (one small aggregate);
-    when it is at most ``in_task_max`` values, Spark's ``median`` runs each
-    group in one task, otherwise the range-partitioned method below is used.
+    Rows are first counted per distinct value, before and after the shuffle,
+    so a value that fills most of a group is spread over many tasks. The
+    middle is then found by running counts over the distinct values, which
+    measurements have few of.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
-    largest = vals.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= in_task_max:
-        return vals.groupBy(*group_cols).agg(F.median("_v").alias(out_col))
-    ranged = vals.repartitionByRange(n_parts, *[F.col(c) for c in group_cols], F.col("_v"))
-    ranged = write_scratch(ranged.withColumn("_pid", F.spark_partition_id()), "median_ranges")
-
-    per_part = ranged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    w_run = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*group_cols)
-    per_part = (
-        per_part.withColumn("_upto", F.sum("_cnt").over(w_run))
-        .withColumn("_n", F.sum("_cnt").over(w_all))
-        .withColumn("_before", F.col("_upto") - F.col("_cnt"))
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    targets = per_part.select(
-        *group_cols, "_pid", "_before",
-        F.explode(F.array_distinct(F.array(lo, hi))).alias("_rank"),
-    ).where((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_cnt")))
-    targets = targets.select(*group_cols, "_pid", (F.col("_rank") - F.col("_before")).alias("_local"))
-
-    wanted = ranged.join(F.broadcast(targets.select(*group_cols, "_pid").distinct()), [*group_cols, "_pid"])
-    w_local = Window.partitionBy(*group_cols, "_pid").orderBy("_v")
-    ranked = wanted.withColumn("_local", F.row_number().over(w_local))
-    picked = ranked.join(targets, [*group_cols, "_pid", "_local"])
-    return picked.groupBy(*group_cols).agg(F.avg("_v").alias(out_col))
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, F.col(value_col).alias("_v")).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*group_cols)
+    ranked = counts.withColumns({"_upto": F.sum("_n").over(group.orderBy("_v")), "_all": F.sum("_n").over(group)})
+    before = F.col("_upto") - F.col("_n")
+    covers = lambda rank: (before < rank) & (rank <= F.col("_upto"))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    middle = (F.max(F.when(covers(low), F.col("_v"))) + F.max(F.when(covers(high), F.col("_v")))) / 2
+    return ranked.groupBy(*group_cols).agg(middle.alias(out_col))

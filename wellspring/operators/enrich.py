@@ -13,14 +13,17 @@ from wellspring.operators.stations import MERGED_STATIONS_CTES
 from wellspring.sources.landing import record_list_size
 
 
+DOMAINS = ("reservoir", "streamflow", "snowpack", "climate")
+
+
 def alternate_ids(stations: DataFrame) -> DataFrame:
-    """(site_id as observed, alternate id): snow triplet to station id, climate
+    """(domain, site_id as observed, alternate id): snow triplet to station id, climate
     station number to network-native id."""
     snow = stations.where((F.col("catalog") == "awdb_stations") & F.col("station_triplet").isNotNull()).select(
-        F.col("station_triplet").alias("site_id"), F.col("site_id").alias("alt_id")
+        F.lit("snowpack").alias("domain"), F.col("station_triplet").alias("site_id"), F.col("site_id").alias("alt_id")
     )
     climate = stations.where((F.col("catalog") == "climate_stations") & F.col("station_num").isNotNull()).select(
-        F.col("station_num").cast("string").alias("site_id"), F.col("site_id").alias("alt_id")
+        F.lit("climate").alias("domain"), F.col("station_num").cast("string").alias("site_id"), F.col("site_id").alias("alt_id")
     )
     return snow.unionByName(climate).where(F.col("alt_id").isNotNull()).distinct()
 
@@ -28,7 +31,8 @@ def alternate_ids(stations: DataFrame) -> DataFrame:
 def select_stations(obs: DataFrame, stations: DataFrame, sources: list[str] | None = None,
                     variables: list[str] | None = None, ids: list[str] | None = None) -> DataFrame:
     """Observations of the listed sources, variables and stations; an empty
-    list means no restriction. A station matches by its own or alternate id."""
+    list means no restriction. A station matches by its own id or by the
+    alternate id that its own domain's catalog gives it."""
     out = obs
     if sources:
         out = out.where(F.col("source").isin(list(sources)))
@@ -37,9 +41,10 @@ def select_stations(obs: DataFrame, stations: DataFrame, sources: list[str] | No
     if ids:
         spark = obs.sparkSession
         wanted = spark.createDataFrame([(i,) for i in ids], "alt_id string")
-        by_alt = alternate_ids(stations).join(wanted, "alt_id", "left_semi").select("site_id")
-        keys = by_alt.unionByName(wanted.select(F.col("alt_id").alias("site_id"))).distinct()
-        out = out.join(bounded_broadcast(keys), "site_id", "left_semi").select(*obs.columns)
+        by_alt = alternate_ids(stations).join(wanted, "alt_id", "left_semi").select("domain", "site_id")
+        domains = F.explode(F.array(*[F.lit(d) for d in DOMAINS])).alias("domain")
+        keys = by_alt.unionByName(wanted.select(domains, F.col("alt_id").alias("site_id"))).distinct()
+        out = out.join(bounded_broadcast(keys), ["domain", "site_id"], "left_semi").select(*obs.columns)
     return out
 
 

@@ -33,20 +33,18 @@ def profile_dates(obs: DataFrame) -> DataFrame:
 
 
 def _ranges(obs: DataFrame, median: F.Column | None, name: str) -> DataFrame:
-    v = obs.where(F.col("value").isNotNull())
     aggs = [F.min("unit").alias("unit"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
     if median is not None:
         aggs.insert(2, median.alias(name))
-    return v.groupBy("domain", "variable").agg(*aggs)
+    return obs.groupBy("domain", "variable").agg(*aggs).where(F.col("min_value").isNotNull())
 
 
 def profile_ranges(obs: DataFrame) -> DataFrame:
     """Unit, minimum, exact median and maximum per (domain, variable).
 
-    A variable can hold a large share of the table, so the exact median goes
-    through ``functions.quantiles.exact_median``: in one task per variable
-    only when the largest variable is under a fixed bound, by range
-    partitioning otherwise.
+    The unit is the smallest one among all rows of the variable, those
+    without a value included. The median ranks counted distinct values, so a
+    variable that holds a large share of the table is not gathered.
     """
     v = obs.where(F.col("value").isNotNull()).select("domain", "variable", "value")
     medians = exact_median(v, ["domain", "variable"], "value", out_col="median_value")
@@ -165,7 +163,7 @@ SELECT domain, source, min(datetime) AS first_date, max(datetime) AS last_date F
 PROFILE_RANGES_SQL = _OBS + """
 SELECT domain, variable, min(unit) AS unit, min(value) AS min_value, median(value) AS median_value,
        max(value) AS max_value
-FROM observations WHERE value IS NOT NULL GROUP BY domain, variable
+FROM observations GROUP BY domain, variable HAVING count(value) > 0
 """
 
 COVERAGE_SQL = _OBS + """

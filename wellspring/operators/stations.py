@@ -343,7 +343,7 @@ def catalog_items(stations: DataFrame) -> DataFrame:
     """Per federal location record and variable, the first numeric catalog item id."""
     params = F.create_map(*[x for kv in RISE_PARAMETERS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     s = stations.where(F.col("catalog") == "rise_locations").select(
-        "record_id", "site_id", F.from_json("rise_items", RISE_ITEMS_SCHEMA).alias("items")
+        "record_id", "site_id", F.when(F.col("rise_items").rlike(r"^\s*\["), F.from_json("rise_items", RISE_ITEMS_SCHEMA)).alias("items")
     )
     items = s.select("record_id", "site_id", F.posexplode("items").alias("pos", "item"))
     items = items.select(

@@ -110,6 +110,7 @@ def build_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     Writes the observation table (partitioned by domain, source, variable),
     the provenance sidecar beside it and the error log of degraded
     extracts, under ``out_dir`` or a new folder below the checkpoint root.
+    The table is checked before it replaces one published there earlier.
     Returns the published table read back from storage.
     """
     t = _t(spark, tables_dir)
@@ -121,15 +122,16 @@ def build_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     q = spark.read.parquet(q_dir)
     table_dir = os.path.join(target, "observations")
     checked, observation = N.observe_contract(obs.drop("payload_id"), t.code_vocabulary)
-    write_partitioned(checked, table_dir)
+    valid = write_scratch(checked, "checked_observations")
+    LD.error_log(q).write.mode("append").parquet(os.path.join(target, "errors"))
+    N.raise_on_observed(observation)
+    if fail_when_empty and valid.isEmpty():
+        raise ValueError("refresh produced no observation rows")
+    write_partitioned(valid, table_dir)
     published = spark.read.parquet(table_dir)
     LD.provenance_of(parsed.where(F.col("landed")), q).write.mode("overwrite").parquet(
         os.path.join(target, "provenance")
     )
-    LD.error_log(q).write.mode("append").parquet(os.path.join(target, "errors"))
-    N.raise_on_observed(observation)
-    if fail_when_empty and published.limit(1).count() == 0:
-        raise ValueError("refresh produced no observation rows")
     return published.select(*N.OBSERVATION_COLUMNS)
 
 

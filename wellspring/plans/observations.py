@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspring.operators import normalize as N
-from wellspring.session import scratch_path, use_utc
+from wellspring.session import scratch_path, use_utc, write_scratch
 from wellspring.sources.sinks import write_observations
 from wellspring.sources.tables import Tables
 
@@ -72,11 +72,12 @@ def validate_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, publish and validate the daily observation table.
 
-    The table is written once (partitioned by domain, source, variable, with
-    a CSV export beside it) to ``out_dir`` or, when none is given, to a new
-    folder under the session's checkpoint root. The contract checks run as
-    observed metrics of that write (one pass; keys are unique because the
-    table is an aggregate over the key) and any violation raises. The
+    The table is first written to a new folder under the session's
+    checkpoint root. The contract checks run as observed metrics of that
+    write (keys are unique because the table is an aggregate over the key)
+    and any violation raises before ``out_dir`` is touched. Only then is the
+    table published there (partitioned by domain, source, variable, with a
+    CSV export beside it), or in a new folder when none is given. The
     written copy is returned, so the plan handed to the caller has no
     lineage back to the readings.
     """
@@ -85,6 +86,7 @@ def daily_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     obs = N.daily_observations(t.readings, t.code_vocabulary)
     checked, observation = N.observe_contract(obs, t.code_vocabulary)
     target = out_dir or scratch_path(spark, "daily_observations")
-    published = write_observations(spark, checked, target)
+    valid = write_scratch(checked, "checked_observations")
     N.raise_on_observed(observation)
+    published = write_observations(spark, valid, target)
     return published.select(*N.OBSERVATION_COLUMNS)

@@ -17,6 +17,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
     are rendered in UTC, the time base of every source.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # an object that repeats a key is valid JSON; the last value counts
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

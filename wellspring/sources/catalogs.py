@@ -26,7 +26,7 @@ def catalog_rdb(payloads: DataFrame) -> DataFrame:
     )
     p = p.select("payload_id", lines.alias("lines"))
     p = p.select("payload_id", F.split(F.get("lines", 0), "\t").alias("header"),
-                 F.slice("lines", 3, 1 << 30).alias("data"))
+                 F.slice("lines", F.lit(3), F.size("lines")).alias("data"))
     rows = p.select("payload_id", "header", F.posexplode("data").alias("pos", "line"))
     rec = rows.select("payload_id", "pos", "header", F.split("line", "\t").alias("fields"))
 

@@ -9,21 +9,24 @@ row where the latest must win, so the fold is done with ``foreachBatch``:
   (the greatest landed_at, extract_id, instant, pos), and written to
   ``changes/batch_id=<id>`` with overwrite - re-running a batch after a
   failure rewrites the same folder, so replays are idempotent;
-* every ``compact_every`` batches (and when the stream drains) the latest
-  table version and the newer change batches are resolved by the same
-  ordering into a new folder ``versions/v=<n>``, and a row is appended to
+* when the stream drains, the latest table version and the newer change
+  batches are resolved by the same ordering into a new folder ``versions/v=<n>``, and a row is appended to
   ``_log`` naming the version and the last batch it covers; a version
   without its log row is ignored, so a crash during compaction is safe;
 * the current table is the latest logged version plus any newer change
   batches, resolved again.
 
 Progress (which files were consumed) lives in the stream checkpoint, so a
-stop and restart resumes without loss or duplication. Rows deleted
+stop and restart resumes without loss or duplication. A new checkpoint counts
+its batches from 0 again; the store numbers them on from the last one it has,
+and ``_streams`` records where the batches of each checkpoint start. Rows deleted
 upstream disappear only on a full rebuild.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +37,7 @@ from wellspring.sources.tables import READINGS_SCHEMA
 ORDER = N.WINNER_ORDER
 PAYLOAD = ["vintage", "site_name", "value", "unit", "qa_flag", "concept"]
 _LOG_SCHEMA = "version long, covers_batch long"
+_STREAMS_SCHEMA = "stream string, first_batch long"
 
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -81,6 +85,37 @@ class ObservationStore:
         row = log.orderBy(F.desc("version")).limit(1).collect()
         return (row[0]["version"], row[0]["covers_batch"]) if row else None
 
+    @property
+    def streams_dir(self) -> str:
+        return f"{self.root}/_streams"
+
+    def first_batch(self, checkpoint_dir: str) -> int:
+        """Number in the store of the checkpoint's batch 0."""
+        metadata = self._read_text_or_none(f"{checkpoint_dir}/metadata")
+        streams = self._read_or_none(self.streams_dir, _STREAMS_SCHEMA)
+        if metadata and streams is not None:
+            row = streams.where(F.col("stream") == json.loads(metadata)["id"]).agg(F.max("first_batch")).first()
+            if row[0] is not None:
+                return row[0]
+        latest = self.latest_version()
+        last = latest[1] if latest else -1
+        changes = self._read_or_none(self.changes_dir)
+        if changes is not None:
+            newest = changes.select(F.max("batch_id")).first()[0]
+            last = max(last, -1 if newest is None else newest)
+        return last + 1
+
+    def _read_text_or_none(self, path: str) -> str | None:
+        try:
+            return self.spark.read.text(path, wholetext=True).first()[0]
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return None
+            raise
+
+    def record_stream(self, stream: str, first_batch: int) -> None:
+        self.spark.createDataFrame([(stream, first_batch)], _STREAMS_SCHEMA).write.mode("append").parquet(self.streams_dir)
+
     def write_batch(self, batch: DataFrame, batch_id: int, vocab: DataFrame) -> None:
         rows = N.conformed(batch, vocab).where(F.col("has_policy"))
         _winners(rows).write.mode("overwrite").parquet(f"{self.changes_dir}/batch_id={batch_id}")
@@ -165,22 +200,26 @@ def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def run_refresh(spark: SparkSession, landing_dir: str, vocab: DataFrame, store_root: str, checkpoint_dir: str,
-                files_per_batch: int = FILES_PER_BATCH, compact_every: int = 8,
+                files_per_batch: int = FILES_PER_BATCH, compact_every: int | None = None,
                 file_glob: str | None = None) -> ObservationStore:
     """Consume every available reading file, fold it into the store, compact, stop.
 
     Safe to call again: the checkpoint skips files already consumed, and a
-    replayed batch overwrites its own change folder.
+    replayed batch overwrites its own change folder. The store is compacted
+    once at the end, and after every ``compact_every`` batches if that is
+    given; each time rewrites the table.
     """
     store = ObservationStore(spark, store_root)
     vocab = F.broadcast(vocab.cache())
+    first = store.first_batch(checkpoint_dir)
     last = {"batch": -1}
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, batch_id, vocab)
-        last["batch"] = batch_id
-        if (batch_id + 1) % compact_every == 0:
-            store.compact(batch_id)
+        number = first + batch_id
+        store.write_batch(batch, number, vocab)
+        last["batch"] = number
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact(number)
 
     query = (
         readings_stream(spark, landing_dir, files_per_batch, file_glob)
@@ -189,6 +228,7 @@ def run_refresh(spark: SparkSession, landing_dir: str, vocab: DataFrame, store_r
         .trigger(availableNow=True)
         .start()
     )
+    store.record_stream(query.id, first)
     query.awaitTermination()
     if last["batch"] >= 0:
         store.compact(last["batch"])
