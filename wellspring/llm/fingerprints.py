@@ -19,7 +19,7 @@ SAMPLES = 32
 #: Hex digits that a fingerprint keeps of each sample.
 DIGITS = 4
 #: Samples computed in one row; ``samples`` is a multiple of it.
-GROUP = 8
+GROUP = 4
 #: Steps of probability in the tables of gamma variates.
 STEPS = 1024
 
@@ -36,40 +36,35 @@ def low(value: Column, width: int, skip: int = 0) -> Column:
     return F.shiftrightunsigned(value, skip).bitwiseAND(F.lit((1 << width) - 1))
 
 
+def sample(number: Column, rates: Column, sizes: Column) -> Column:
+    """One sample's value of a run: its rank in the upper half, its identity in the lower.
+
+    The lower half mixes the run with its quantised weight. Variates are read
+    off tables of quantiles; only the smallest sizes, which decide most
+    samples, are computed.
+    """
+    bits = F.xxhash64("_run", number)
+    rate = F.get(rates, low(bits, 10).cast("int"))
+    offset = (low(bits, 20, 10) + 0.5) / float(1 << 20)
+    step = low(bits, 10, 54).cast("int")
+    within = (low(bits, 24, 30) + 0.5) / float(1 << 24)
+    border = F.get(sizes, step - 1)
+    smallest = F.sqrt(within * (2 / STEPS))
+    size = F.when(step == 0, F.log(smallest) + smallest / 3).otherwise(border + (F.get(sizes, step) - border) * within)
+    level = F.floor(F.col("_weight") / rate + offset)
+    rank = size - rate * (level - offset + 1)
+    return F.shiftleft(((rank + 96) * float(1 << 23)).cast("long"), 32).bitwiseOR(low(F.xxhash64(bits, level), 32))
+
+
 def lowest_samples(runs: DataFrame, keys: list[str], groups: int) -> DataFrame:
-    """(<keys>, _group, _0 ... _7): the smallest value of each sample, eight samples a row.
+    """(<keys>, _group, _0, _1, ...): the smallest value of each sample, a few samples a row.
 
-    A value has the rank of a run in its upper half and its identity, mixed
-    with its quantised weight, in the lower. Variates are read off tables of
-    quantiles; only the smallest sizes, which decide most samples, are
-    computed. Each select computes what the next one uses several times.
+    With more samples in a row, the code that Spark generates for it gets too
+    long for the JVM to compile.
     """
     rates, sizes = (F.from_json(F.lit(str(table)), "array<double>") for table in gamma_quantiles())
-    group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_group")
-    rows = runs.select(*keys, "_run", "_weight", group)
-    rows = rows.select(*keys, "_group", "_weight", *[F.xxhash64("_run", F.col("_group") * GROUP + j).alias(f"_bits{j}") for j in range(GROUP)])
-    kept, drawn = [*keys, "_group", "_weight", *[f"_bits{j}" for j in range(GROUP)]], []
-    for j in range(GROUP):
-        bits = F.col(f"_bits{j}")
-        drawn += [
-            F.get(rates, low(bits, 10).cast("int")).alias(f"_rate{j}"),
-            ((low(bits, 20, 10) + 0.5) / float(1 << 20)).alias(f"_offset{j}"),
-            low(bits, 10, 54).cast("int").alias(f"_step{j}"),
-            ((low(bits, 24, 30) + 0.5) / float(1 << 24)).alias(f"_within{j}"),
-        ]
-    rows = rows.select(*kept, *drawn)
-    levels = [F.floor(F.col("_weight") / F.col(f"_rate{j}") + F.col(f"_offset{j}")).alias(f"_level{j}") for j in range(GROUP)]
-    rows = rows.select("*", *levels)
-    values = []
-    for j in range(GROUP):
-        rate, offset, step, within, level = (F.col(f"_{name}{j}") for name in ("rate", "offset", "step", "within", "level"))
-        border = F.get(sizes, step - 1)
-        smallest = F.sqrt(within * (2 / STEPS))
-        size = F.when(step == 0, F.log(smallest) + smallest / 3).otherwise(border + (F.get(sizes, step) - border) * within)
-        rank = size - rate * (level - offset + 1)
-        value = F.shiftleft(((rank + 96) * float(1 << 23)).cast("long"), 32).bitwiseOR(low(F.xxhash64(f"_bits{j}", level), 32))
-        values.append(F.min(value).alias(f"_{j}"))
-    return rows.groupBy(*keys, "_group").agg(*values)
+    rows = runs.select(*keys, "_run", "_weight", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_group"))
+    return rows.groupBy(*keys, "_group").agg(*[F.min(sample(F.col("_group") * GROUP + j, rates, sizes)).alias(f"_{j}") for j in range(GROUP)])
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
