@@ -83,18 +83,19 @@ def needed(size: Column, similarity: float) -> Column:
     return F.ceil(size * F.lit(similarity) - 1e-9)
 
 
-def first_grams(docs: DataFrame, words: int, similarity: float, known: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(gram, grams, size, frequent) for the first n-grams of each document in the order of frequency, then hash.
+def first_grams(docs: DataFrame, words: int, similarity: float, known: tuple[np.ndarray, np.ndarray], frequent: bool) -> DataFrame:
+    """(gram, grams, size) for the first n-grams of each document in the order of frequency, then hash.
 
     A document shows so many that two similar ones share at least
-    ``1 + size // 16`` of them.
+    ``1 + size // 16`` of them. Those in the table of frequencies are given
+    if ``frequent``, the others if not.
     """
     table = docs.sparkSession.sparkContext.broadcast(known)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = table.value
         for _, sets in slices(batches, words):
-            out: dict[int, tuple[np.ndarray, np.ndarray, int]] = {}
+            out: dict[int, tuple[np.ndarray, int]] = {}
             for s in sets:
                 if not len(s) or (name := set_hash(s)) in out:
                     continue
@@ -104,16 +105,16 @@ def first_grams(docs: DataFrame, words: int, similarity: float, known: tuple[np.
                     count = np.where(grams[at] == s, counts[at], 0)
                 show = min(len(s), len(s) - int(np.ceil(similarity * len(s) - 1e-9)) + 1 + len(s) // 16)
                 first = np.argsort(count, kind="stable")[:show]
-                out[name] = s[first], count[first] > 0, len(s)
+                out[name] = s[first[(count[first] > 0) == frequent]], len(s)
             if out:
                 lengths = [len(x[0]) for x in out.values()]
                 repeated = lambda values: pa.array(np.repeat(np.array(values, np.int64), lengths))
                 yield pa.RecordBatch.from_arrays(
-                    [long_array(np.concatenate([x[0] for x in out.values()])), repeated(list(out)), repeated([x[2] for x in out.values()]), pa.array(np.concatenate([x[1] for x in out.values()]))],
-                    ["gram", "grams", "size", "frequent"],
+                    [long_array(np.concatenate([x[0] for x in out.values()])), repeated(list(out)), repeated([x[1] for x in out.values()])],
+                    ["gram", "grams", "size"],
                 )
 
-    return docs.mapInArrow(work, "gram long, grams long, size long, frequent boolean")
+    return docs.mapInArrow(work, "gram long, grams long, size long")
 
 
 def gram_arrays(docs: DataFrame, words: int) -> DataFrame:
@@ -152,12 +153,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, k
     described = write_scratch(describe(texts, words), "document-sets")
     members = described.where("doc is not null").select("doc", "size", "grams").distinct()
     known = frequent_grams(described.where("gram is not null").select("gram", "n"))
-    columns = write_scratch(first_grams(texts, words, similarity, known), "first-grams")
     # an n-gram outside the table of frequencies has few documents; frequent ones are summed before they move
     each = Window.partitionBy("gram")
-    rare = columns.where("not frequent").withColumns({"hub": F.min("grams").over(each), "last": F.max("grams").over(each)})
-    hubs = columns.where("frequent").groupBy("gram").agg(F.min("grams").alias("hub"), F.max("grams").alias("last"))
-    frequent = columns.where("frequent").join(hubs.where("hub <> last"), "gram")
+    rare = first_grams(texts, words, similarity, known, False).withColumns({"hub": F.min("grams").over(each), "last": F.max("grams").over(each)})
+    columns = write_scratch(first_grams(texts, words, similarity, known, True), "frequent-grams")
+    hubs = columns.groupBy("gram").agg(F.min("grams").alias("hub"), F.max("grams").alias("last"))
+    frequent = columns.join(hubs.where("hub <> last"), "gram")
     names = ["gram", "grams", "size", "hub"]
     shared = write_scratch(rare.where("hub <> last").select(*names).union(frequent.select(*names)).distinct(), "shared-grams")
 
