@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspring.session import write_scratch
+
 
 def line_words(line: Column) -> Column:
     """Distinct lower-cased words of a line."""
@@ -56,18 +58,19 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, min_words:
     ``key`` must be unique; rows without one are kept as they are.
     """
     whole = docs.drop("removed_lines")
-    dealt = whole.where(F.col(key).isNotNull()).repartition(key)
+    dealt = whole.where(F.col(key).isNotNull())
     places = dealt.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "content"))
     long_enough = places.withColumn("words", line_words(F.col("content"))).where(F.size("words") >= min_words)
     hashed = long_enough.withColumn("line", F.xxhash64(F.array_sort("words")))
-    spots = hashed.select("line", "doc", "at")
+    spots = write_scratch(hashed.select("line", "doc", "at"), "line-places")
     firsts = spots.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
-    pairs = matching_lines(hashed.select("line", "words"), similarity)
+    pairs = write_scratch(matching_lines(hashed.select("line", "words"), similarity), "line-pairs")
     located = pairs.join(firsts.select(F.col("line").alias("x"), F.col("first").alias("first_x")), "x").join(firsts.select(F.col("line").alias("y"), F.col("first").alias("first_y")), "y")
     ordered = located.select(F.least("first_x", "first_y").alias("earlier"), F.greatest("first_x", "first_y").alias("later"), F.when(F.col("first_x") < F.col("first_y"), F.col("y")).otherwise(F.col("x")).alias("line"))
     asked = ordered.select(F.col("earlier").alias("spot")).union(ordered.select("later")).distinct().select(F.col("spot.doc").alias("doc"), F.col("spot.at").alias("at"))
     found = dealt.select(F.col(key).alias("doc"), F.col(text).alias("content")).join(asked, "doc")
     sets = found.select(F.struct("doc", "at").alias("spot"), line_words(F.get(F.split("content", "\n"), F.col("at"))).alias("words"))
+    sets = write_scratch(sets, "line-words")
     both = ordered.join(sets.select(F.col("spot").alias("earlier"), F.col("words").alias("a")), "earlier").join(sets.select(F.col("spot").alias("later"), F.col("words").alias("b")), "later")
     overlap = F.size(F.array_intersect("a", "b"))
     near = both.where(overlap >= shared_at_least(F.size("a"), F.size("b"), similarity)).select("line").distinct().withColumn("near", F.lit(True))
