@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders that ``write_scratch`` made in this run, by the table read from them.
+_scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -60,4 +64,17 @@ def write_scratch(df, name: str, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _scratch_folders[table] = path
+    return table
+
+
+def drop_scratch(*tables: DataFrame) -> None:
+    """Delete intermediate tables once everything made from them is written.
+
+    Takes only what ``write_scratch`` returned in this run; any other
+    DataFrame is an error, so no input or published table can be deleted.
+    """
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_scratch_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
