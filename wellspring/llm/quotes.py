@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.llm.graph import connected_components
+from wellspring.session import drop_scratch, write_scratch
 
 MARKS = r"^(?:[ \t]*>)+"
 
@@ -29,6 +29,22 @@ def passage(text: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def first_messages(links: DataFrame) -> DataFrame:
+    """(message, first): where the chain of ``reply_to`` ends that starts at each message.
+
+    Every round doubles the distance that a message looks back, and only
+    messages whose chain has not ended take part in it.
+    """
+    table = write_scratch(links.select("message", F.col("reply_to").alias("first"), F.lit(False).alias("ended")), "replies")
+    while not table.where("not ended").isEmpty():
+        earlier = table.select(F.col("message").alias("first"), F.col("first").alias("further"), F.col("ended").alias("end"))
+        looked = table.where("not ended").join(earlier, "first", "left")
+        looked = looked.select("message", F.coalesce("further", "first").alias("first"), F.coalesce("end", F.lit(True)).alias("ended"))
+        done, table = table, write_scratch(table.where("ended").union(looked), "replies")
+        drop_scratch(done)
+    return table.select("message", "first")
+
+
 def link_messages(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
     """Add ``reply_to``, ``conversation_id`` and the text without quotes to every message.
 
@@ -42,16 +58,17 @@ def link_messages(messages: DataFrame, key: str = "message_id", text: str = "tex
     follow what they answer.
     """
     lines = F.split(F.coalesce(F.col(text), F.lit("")), r"\r?\n")
-    parsed = messages.drop("reply_to", "conversation_id").withColumns({"_own": level_text(lines, 0), "_quoted": level_text(lines, 1), "_older": level_text(lines, 2)})
-    written, quoted, older = passage(F.col("_own")), passage(F.col("_quoted")), passage(F.col("_older"))
-    none = F.lit(0)
-    in_place = lambda a, b: F.when(a.isNotNull(), F.xxhash64(a, F.coalesce(b, none)))
+    messages = messages.drop("reply_to", "conversation_id")
+    hashes = messages.select(F.col(key).alias("message"), *[passage(level_text(lines, level)).alias(name) for level, name in enumerate(("written", "quoted", "older"))])
+    hashes = write_scratch(hashes, "passages")
+    in_place = lambda a, b: F.when(F.col(a).isNotNull(), F.xxhash64(a, F.coalesce(b, F.lit(0))))
     # grouped before the join: a passage that many messages wrote is one row
-    origins = parsed.select(F.col(key).alias("origin"), F.explode(F.array(in_place(written, quoted), written)).alias("hash")).where("hash is not null").groupBy("hash").agg(F.min("origin").alias("origin"))
-    asked = parsed.select(F.col(key).alias("message"), F.posexplode(F.array(in_place(quoted, older), quoted)).alias("choice", "hash")).where("hash is not null")
+    origins = hashes.select(F.col("message").alias("origin"), F.explode(F.array(in_place("written", "quoted"), "written")).alias("hash")).where("hash is not null").groupBy("hash").agg(F.min("origin").alias("origin"))
+    asked = hashes.select("message", F.posexplode(F.array(in_place("quoted", "older"), "quoted")).alias("choice", "hash")).where("hash is not null")
     links = asked.join(origins, "hash").where("origin < message").groupBy("message").agg(F.min(F.struct("choice", "origin")).alias("best"))
-    links = links.select("message", F.col("best.origin").alias("reply_to"))
-    groups = connected_components(links.select(F.col("message").alias("a"), F.col("reply_to").alias("b")))
-    told = parsed.join(links, F.col(key) == F.col("message"), "left").join(groups, F.col(key) == F.col("node"), "left")
-    told = told.withColumns({"conversation_id": F.coalesce("component", key), text: F.trim(F.col("_own"))})
-    return told.select(*[c for c in parsed.columns if c[0] != "_"], "reply_to", "conversation_id").repartitionByRange("conversation_id", key).sortWithinPartitions("conversation_id", key)
+    links = write_scratch(links.select("message", F.col("best.origin").alias("reply_to")), "reply-links")
+    drop_scratch(hashes)
+    places = links.join(first_messages(links), "message").select(F.col("message").alias("_message"), F.col("reply_to").alias("_reply_to"), F.col("first").alias("_first"))
+    told = messages.join(places, F.col(key) == F.col("_message"), "left")
+    told = told.withColumns({"reply_to": F.col("_reply_to"), "conversation_id": F.coalesce("_first", key), text: F.trim(level_text(lines, 0))})
+    return told.drop("_message", "_reply_to", "_first").repartitionByRange("conversation_id", key).sortWithinPartitions("conversation_id", key)
