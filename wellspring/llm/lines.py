@@ -1,9 +1,9 @@
 """Remove lines that repeat earlier ones, exactly or nearly, across all documents.
 
 Two lines match when the Jaccard similarity of their sets of words is high
-enough. Words are put in one order, likely rare ones first; lines that match
-must share a word among their first few (prefix filter), have similar
-lengths (length filter), and have enough words left after the shared one
+enough. Words are put in one order, rare ones first; lines that match must
+share several of their first words (prefix filter), have similar sizes
+(length filter), and have enough words left after the first shared one
 (positional filter). The few pairs that pass are compared exactly.
 """
 
@@ -12,12 +12,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.session import write_scratch
+from wellspring.session import drop_scratch, write_scratch
 
+#: Groups of words, by hash, whose occurrences are counted; the counts go to every task.
+WORD_GROUPS = 1 << 14
+PLACE = ["doc", "at"]
 
-def line_words(line: Column) -> Column:
-    """Distinct lower-cased words of a line."""
-    return F.array_distinct(F.split(F.trim(F.lower(line)), r"\s+"))
+
+def split_words(line: Column) -> Column:
+    return F.split(F.trim(F.lower(line)), r"\s+")
+
+
+def word_group(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(F.lit(WORD_GROUPS - 1)).cast("int")
+
+
+def group_levels(texts: DataFrame) -> Column:
+    """Binary logarithm of the number of words in each group, over all texts, as an array."""
+    # the outer form spares Spark's test for empty arrays, which would split every text twice
+    words = texts.select(F.explode_outer(F.transform(split_words(F.col("text")), word_group)).alias("at"))
+    levels = [0] * WORD_GROUPS
+    for row in words.where("at is not null").groupBy("at").count().collect():  # at most one row a group
+        levels[row["at"]] = row["count"].bit_length()
+    return F.from_json(F.lit(str(levels)), "array<int>")
+
+
+def ranked_words(line: Column, levels: Column) -> Column:
+    """The distinct words of a line as numbers that sort by rarity.
+
+    Rare are words of a group that occurs seldom, then long words; the rest
+    of the number is the word's hash.
+    """
+
+    def rank(word: Column) -> Column:
+        rare = F.get(levels, word_group(word)) * 64 + F.greatest(F.lit(0), 63 - F.length(word))
+        return F.shiftleft(rare.cast("long"), 51).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 13))
+
+    return F.sort_array(F.array_distinct(F.transform(split_words(line), rank)))
+
+
+def more_shared(size: Column) -> Column:
+    """Words that matching lines share among their first ones, beyond one."""
+    return F.floor(size / 16).cast("int")
 
 
 def shared_at_least(a: Column, b: Column, similarity: float) -> Column:
@@ -25,27 +61,51 @@ def shared_at_least(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - 1e-9)
 
 
-def matching_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (x, y) of different lines that may match, from (line: hash, words).
+def likely(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of places (x, y) that pass all filters, from a row (x, y: doc, at, size, rank) per shared word."""
+    x, y = F.col("x"), F.col("y")
+    close = F.least(x["size"], y["size"]) >= F.greatest(x["size"], y["size"]) * similarity - 1e-9
+    left = F.least(x["size"] - x["rank"], y["size"] - y["rank"])
+    reach = left + F.least(x["rank"], y["rank"]) >= shared_at_least(x["size"], y["size"], similarity)
+    place = [F.col(side)[c].alias(f"{c}_{side}") for side in "xy" for c in (*PLACE, "size")]
+    shared = pairs.where(close & reach).groupBy(*place).agg(F.count("*").alias("n"), F.max(left).alias("left"))
+    enough = (F.col("n") > more_shared(F.least("size_x", "size_y"))) & (F.col("left") >= shared_at_least(F.col("size_x"), F.col("size_y"), similarity))
+    return shared.where(enough).select(*[F.struct(*[F.col(f"{c}_{side}").alias(c) for c in PLACE]).alias(side) for side in "xy"])
+
+
+def matching(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The places ``y`` of those pairs whose lines match, compared word by word."""
+    pairs = write_scratch(pairs, "line-pairs")
+    asked = pairs.select(F.explode(F.array("x", "y")).alias("place")).distinct().groupBy("place.doc").agg(F.collect_list("place.at").alias("lines"))
+    found = texts.join(asked, "doc").select("doc", F.split("text", "\n").alias("content"), F.explode("lines").alias("at"))
+    sets = write_scratch(found.select(F.struct(*PLACE).alias("place"), F.array_distinct(split_words(F.get("content", F.col("at")))).alias("words")), "line-words")
+    x, y = (sets.select(F.col("place").alias(side), F.col("words").alias(f"words_{side}")) for side in "xy")
+    overlap = F.size(F.array_intersect("words_x", "words_y"))
+    both = pairs.join(x, "x").join(y, "y").where(overlap >= shared_at_least(F.size("words_x"), F.size("words_y"), similarity))
+    matched = write_scratch(both.select("y.*").distinct(), "matching-lines")
+    drop_scratch(pairs, sets)
+    return matched
 
-    Longer words come first: a word's length stands for its rarity, which
-    needs no pass over the corpus; the result is exact in any fixed order.
+
+def later_matches(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Places (doc, at) of the lines that match an earlier one, from different lines (doc, at, size, prefix).
+
+    Each line is first compared with the earliest that shares a word. Only
+    those without a match there are compared with all earlier ones, so many
+    variants of one line do not make all their pairs.
     """
-    size = F.size("words")
-    # one number per word that sorts by length, then by hash
-    ranked = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.greatest(F.lit(0), 62 - F.length(w)).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 7))))
-    prefix = F.slice(ranked, 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    entries = lines.select("line", size.alias("size"), F.posexplode(prefix).alias("at", "word"))
-    users = Window.partitionBy("word")
-    entries = entries.withColumns({"copy": F.lag("line").over(users.orderBy("line")).eqNullSafe(F.col("line")), "first": F.min("line").over(users), "last": F.max("line").over(users)})
-    shared = entries.where(~F.col("copy") & (F.col("first") != F.col("last"))).select("word", "line", "size", "at")
-    x, y = (shared.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("line", "size", "at")]) for side in "xy")
-    left = F.least(F.col("size_x") - F.col("at_x"), F.col("size_y") - F.col("at_y"))
-    lengths = F.least("size_x", "size_y") >= F.greatest("size_x", "size_y") * similarity - 1e-9
-    pairs = x.join(y, "word").where((F.col("line_x") < F.col("line_y")) & lengths)
-    # words before the first shared one are not shared, so the positional filter holds for it
-    first = pairs.groupBy("line_x", "line_y", "size_x", "size_y").agg(F.max(left).alias("left"))
-    return first.where(F.col("left") >= shared_at_least(F.col("size_x"), F.col("size_y"), similarity)).select(F.col("line_x").alias("x"), F.col("line_y").alias("y"))
+    entries = lines.select(*PLACE, "size", F.posexplode("prefix").alias("rank", "word"))
+    entry = F.struct(*PLACE, "size", "rank")
+    earliest = F.first(entry).over(Window.partitionBy("word").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, 0))
+    shared = entries.select("word", earliest.alias("x"), entry.alias("y")).where("x.doc <> y.doc or x.at <> y.at")
+    shared = write_scratch(shared, "shared-words")
+    matched = matching(likely(shared, similarity), texts, similarity)
+    # the earliest line of a word was compared with all others that have it
+    open_entries = shared.join(matched, (F.col("y.doc") == matched["doc"]) & (F.col("y.at") == matched["at"]), "left_anti").select("word", "y")
+    pairs = shared.select("word", F.col("y").alias("x")).union(shared.select("word", "x").distinct()).join(open_entries, "word")
+    rest = matching(likely(pairs.where(F.struct("x.doc", "x.at") < F.struct("y.doc", "y.at")), similarity), texts, similarity)
+    drop_scratch(shared)
+    return matched.union(rest)
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, min_words: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -59,27 +119,24 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, min_words:
     """
     whole = docs.drop("removed_lines")
     dealt = whole.where(F.col(key).isNotNull())
-    places = dealt.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "content"))
-    long_enough = places.withColumn("words", line_words(F.col("content"))).where(F.size("words") >= min_words)
-    hashed = long_enough.withColumn("line", F.xxhash64(F.array_sort("words")))
-    spots = write_scratch(hashed.select("line", "doc", "at"), "line-places")
-    firsts = spots.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
-    pairs = write_scratch(matching_lines(hashed.select("line", "words"), similarity), "line-pairs")
-    located = pairs.join(firsts.select(F.col("line").alias("x"), F.col("first").alias("first_x")), "x").join(firsts.select(F.col("line").alias("y"), F.col("first").alias("first_y")), "y")
-    ordered = located.select(F.least("first_x", "first_y").alias("earlier"), F.greatest("first_x", "first_y").alias("later"), F.when(F.col("first_x") < F.col("first_y"), F.col("y")).otherwise(F.col("x")).alias("line"))
-    asked = ordered.select(F.col("earlier").alias("spot")).union(ordered.select("later")).distinct().select(F.col("spot.doc").alias("doc"), F.col("spot.at").alias("at"))
-    found = dealt.select(F.col(key).alias("doc"), F.col(text).alias("content")).join(asked, "doc")
-    sets = found.select(F.struct("doc", "at").alias("spot"), line_words(F.get(F.split("content", "\n"), F.col("at"))).alias("words"))
-    sets = write_scratch(sets, "line-words")
-    both = ordered.join(sets.select(F.col("spot").alias("earlier"), F.col("words").alias("a")), "earlier").join(sets.select(F.col("spot").alias("later"), F.col("words").alias("b")), "later")
-    overlap = F.size(F.array_intersect("a", "b"))
-    near = both.where(overlap >= shared_at_least(F.size("a"), F.size("b"), similarity)).select("line").distinct().withColumn("near", F.lit(True))
-    judged = firsts.join(near, "line", "left").where((F.col("n") > 1) | F.col("near"))
-    gone = spots.join(judged, "line").where(F.col("near") | (F.struct("doc", "at") != F.col("first")))
-    gone = gone.groupBy("doc").agg(F.collect_list("at").alias("gone"))
+    texts = dealt.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    levels = group_levels(texts)
+    words = texts.select("doc", F.posexplode_outer(F.transform(F.split("text", "\n"), lambda line: ranked_words(line, levels))).alias("at", "words"))
+    size = F.size("words")
+    first_words = F.slice("words", 1, (size - F.ceil(size * similarity - 1e-9) + 1 + more_shared(size)).cast("int"))
+    places = words.where(size >= min_words).select(*PLACE, F.xxhash64("words").alias("line"), size.alias("size"), first_words.alias("prefix"))
+    places = write_scratch(places, "line-places")
+    firsts = places.groupBy("line").agg(F.min(F.struct(*PLACE, "size", "prefix")).alias("first"), F.count("*").alias("n"))
+    firsts = write_scratch(firsts.select("line", "n", "first.*"), "different-lines")
+    near = later_matches(firsts, texts, similarity).withColumn("near", F.lit(True))
+    judged = firsts.select("line", "n", *PLACE).join(near, PLACE, "left").where((F.col("n") > 1) | F.col("near"))
+    judged = judged.select("line", "near", F.struct(*PLACE).alias("first"))
+    gone = places.select(*PLACE, "line").join(judged, "line").where(F.col("near") | (F.struct(*PLACE) != F.col("first")))
+    gone = write_scratch(gone.groupBy("doc").agg(F.collect_set("at").alias("_gone")).withColumnRenamed("doc", "_doc"), "repeated-lines")
+    drop_scratch(places, firsts)
     content = F.split(text, "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), F.col("gone"))
-    kept = F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(F.transform(stay, lambda i: F.get(content, i)), "\n"))
-    cleaned = dealt.join(gone, F.col(key) == F.col("doc"), "left").withColumns({text: kept, "removed_lines": F.coalesce(F.size("gone"), F.lit(0))})
+    stay = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), F.col("_gone"))
+    kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(F.transform(stay, lambda i: F.get(content, i)), "\n"))
+    cleaned = dealt.join(gone, F.col(key) == F.col("_doc"), "left").withColumns({text: kept, "removed_lines": F.coalesce(F.size("_gone"), F.lit(0))})
     without_key = whole.where(F.col(key).isNull()).withColumn("removed_lines", F.lit(0))
     return cleaned.select(*whole.columns, "removed_lines").union(without_key)
