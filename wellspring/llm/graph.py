@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.session import write_scratch
+from wellspring.session import drop_scratch, write_scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     other than to themselves, and null ends, are left out. Returns (node, component).
     """
     edges = edges.select("a", "b").where("a <> b").distinct()
-    state = None
+    state = table = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -26,7 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         low = down.groupBy("a").agg(F.min("b").alias("m"))
         hung = down.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        edges = write_scratch(hung.union(low).distinct(), "components")
+        last, table = table, write_scratch(hung.union(low).distinct(), "components")
+        if last is not None:
+            drop_scratch(last)
+        edges = table
         now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

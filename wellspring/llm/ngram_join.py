@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.graph import connected_components
 from wellspring.llm.words import mix, shingle_sets
-from wellspring.session import write_scratch
+from wellspring.session import drop_scratch, write_scratch
 
 #: Most n-grams whose frequency is sent to all tasks (16 MB).
 KNOWN_FREQUENCIES = 1 << 20
@@ -151,8 +151,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, k
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     described = write_scratch(describe(texts, words), "document-sets")
-    members = described.where("doc is not null").select("doc", "size", "grams").distinct()
+    members = write_scratch(described.where("doc is not null").select("doc", "size", "grams").distinct(), "documents")
     known = frequent_grams(described.where("gram is not null").select("gram", "n"))
+    drop_scratch(described)
     # an n-gram outside the table of frequencies has few documents; frequent ones are summed before they move
     each = Window.partitionBy("gram")
     rare = first_grams(texts, words, similarity, known, False).withColumns({"hub": F.min("grams").over(each), "last": F.max("grams").over(each)})
@@ -161,6 +162,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, k
     frequent = columns.join(hubs.where("hub <> last"), "gram")
     names = ["gram", "grams", "size", "hub"]
     shared = write_scratch(rare.where("hub <> last").select(*names).union(frequent.select(*names)).distinct(), "shared-grams")
+    drop_scratch(columns)
 
     owners = members.join(shared.select("grams").distinct(), "grams", "left_semi").groupBy("grams").agg(F.min("doc").alias("doc"))
     arrays = write_scratch(gram_arrays(texts.join(owners.select("doc"), "doc", "left_semi"), words), "gram-arrays")
@@ -172,12 +174,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, k
     grouped = shared.join(groups, F.col("grams") == F.col("node"), "left").select("gram", "grams", "size", F.coalesce("component", "grams").alias("part"))
     mixed = grouped.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("gram")
     grouped = write_scratch(grouped.join(mixed, "gram"), "grams-between-groups")
+    drop_scratch(shared)
     x, y = (grouped.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("grams", "size", "part")]) for side in "xy")
     close = F.least("size_x", "size_y") >= needed(F.greatest("size_x", "size_y"), similarity)
     product = x.join(y, "gram").where((F.col("grams_x") < F.col("grams_y")) & (F.col("part_x") != F.col("part_y")) & close)
     overlaps = product.groupBy("grams_x", "grams_y", F.least("size_x", "size_y").alias("smaller")).count()
     pairs = overlaps.where(F.col("count") >= 1 + F.floor(F.col("smaller") / 16)).select(F.col("grams_x").alias("a"), F.col("grams_y").alias("b"))
-    groups = connected_components(links.union(similar(pairs, arrays, similarity)))
+    more = write_scratch(similar(pairs, arrays, similarity), "more-links")
+    drop_scratch(grouped, arrays)
+    groups = connected_components(links.union(more))
+    drop_scratch(links, more)
 
     labelled = members.join(groups, F.col("grams") == F.col("node"), "left").select("doc", "size", F.coalesce("component", "grams").alias("part"))
     smallest = labelled.where("part is not null").groupBy("part").agg(F.min("doc").alias("component_id"))
