@@ -105,6 +105,15 @@ def test_later_lines_that_match_earlier_ones_go(spark):
     assert got == {1: (rows[0][1], 0), 2: (f"short line\n{b}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("end", 2)}
 
 
+def test_variants_of_a_line_go_though_the_first_with_their_words_differs(spark):
+    a = prose(8, 40).split()
+    far = a[:20] + prose(9, 20).split()
+    variants = [" ".join(a[:i] + ["changed"] + a[i + 1 :]) for i in range(20)]
+    rows = [(i, t) for i, t in enumerate([" ".join(far), " ".join(a), *variants])]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines = 0").collect()
+    assert {r.doc_id for r in got} == {0, 1}
+
+
 def test_mix_meets_targets_and_repeats_small_sources(spark):
     rows = [(i, prose(i, 20), "a") for i in range(300)] + [(1000 + i, prose(i, 20), None) for i in range(20)] + [(2000, None, "b")]
     table = spark.createDataFrame(rows, DOCS)
@@ -122,6 +131,12 @@ def test_replies_are_linked_through_their_quotes(spark):
     assert got == [(1, None, 1, "First question"), (2, 1, 1, "An answer"), (3, 2, 1, "Thanks"), (4, None, 4, "Thanks"), (5, None, 5, ""), (6, None, 6, "Lost")]
 
 
+def test_long_chains_of_replies_are_one_conversation(spark):
+    rows = [(i, f"message {i}" + (f"\n> message {i - 1}" if i % 40 else "")) for i in range(80)]
+    got = quotes.link_messages(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert [(r.message_id, r.conversation_id) for r in got] == [(i, i // 40 * 40) for i in range(80)]
+
+
 def test_chain_finds_held_out_toxic_texts(spark):
     rows = [(i, prose(i, 30) + (" blargh" + "xyz"[i % 3] if i % 5 == 0 else ""), "a") for i in range(600)]
     table = spark.createDataFrame(rows + [(900, None, "a"), (901, "", "a")], DOCS)
