@@ -1,139 +1,233 @@
 """Remove lines that repeat earlier ones, exactly or nearly, across all documents.
 
 Two lines match when the Jaccard similarity of their sets of words is high
-enough. Words are put in one order, rare ones first; lines that match must
-share several of their first words (prefix filter), have similar sizes
-(length filter), and have enough words left after the first shared one
-(positional filter). The few pairs that pass are compared exactly.
+enough. The words of a line are put in one order, rare ones first, and
+neighbours in that order are paired. A word that only one of two lines has
+breaks at most one pair that they share, so matching lines share a pair among
+the first half or so of each (prefix filter). Pairs are far rarer than words,
+so few other lines share one. Those that do must have similar sizes (length
+filter) and enough words left on both sides of the shared pair (positional
+filter), and are then compared word by word.
+
+The pairs are dealt to blocks by hash, many to a row; a block is a small,
+bounded piece of work for one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.llm.words import WHITE_SPACE, mix, word_hashes
 from wellspring.session import drop_scratch, write_scratch
 
 #: Groups of words, by hash, whose occurrences are counted; the counts go to every task.
-WORD_GROUPS = 1 << 14
-PLACE = ["doc", "at"]
-
-
-def split_words(line: Column) -> Column:
-    return F.split(F.trim(F.lower(line)), r"\s+")
-
-
-def word_group(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(F.lit(WORD_GROUPS - 1)).cast("int")
-
-
-def group_levels(texts: DataFrame) -> Column:
-    """Binary logarithm of the number of words in each group, over all texts, as an array."""
-    # the outer form spares Spark's test for empty arrays, which would split every text twice
-    words = texts.select(F.explode_outer(F.transform(split_words(F.col("text")), word_group)).alias("at"))
-    levels = [0] * WORD_GROUPS
-    for row in words.where("at is not null").groupBy("at").count().collect():  # at most one row a group
-        levels[row["at"]] = row["count"].bit_length()
-    return F.from_json(F.lit(str(levels)), "array<int>")
-
-
-def ranked_words(line: Column, levels: Column) -> Column:
-    """The distinct words of a line as numbers that sort by rarity.
-
-    Rare are words of a group that occurs seldom, then long words; the rest
-    of the number is the word's hash.
+WORD_GROUPS = 1 << 16
+#: Word pairs that a block holds on average.
+BLOCK_PAIRS = 1 << 19
+#: Documents, and lines, that are worked on at a time.
+SLICE_DOCS, SLICE_LINES = 5000, 1 << 16
+#: In place of a pair's rank: the key is the whole line; the line repeats one of the same slice.
+WHOLE_LINE, REPEATED = -1, -2
+
+
+def word_levels(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Binary logarithm of the number of words in each group, and the number of all words."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(WORD_GROUPS, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_DOCS):
+                _, (words,) = word_hashes(batch.column("text").slice(start, SLICE_DOCS), WHITE_SPACE)
+                n += np.bincount((words % WORD_GROUPS).astype(np.int64), minlength=WORD_GROUPS)
+        groups = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(n[groups])], ["word_group", "n"])
+
+    levels, total = np.zeros(WORD_GROUPS, np.uint64), 0
+    for row in texts.select("text").mapInArrow(work, "word_group long, n long").groupBy("word_group").agg(F.sum("n").alias("n")).collect():  # at most one row a group
+        levels[row["word_group"]] = row["n"].bit_length()
+        total += row["n"]
+    return levels, total
+
+
+def ranked_words(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each line as 48-bit numbers that sort by rarity, line after line, and how many each has."""
+    first, (words,) = word_hashes(lines, WHITE_SPACE)
+    line = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(first))
+    both = np.sort(line << np.uint64(48) | levels[words % WORD_GROUPS] << np.uint64(42) | words >> np.uint64(22))
+    both = both[np.diff(both, prepend=~both[:1]) != 0]
+    return both & np.uint64((1 << 48) - 1), np.bincount((both >> np.uint64(48)).astype(np.int64), minlength=len(lines))
+
+
+def split_lines(docs: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """(document, place in it, line) of all lines, a slice at a time."""
+    parts = pc.split_pattern(texts, "\n")
+    n = pc.fill_null(pc.list_value_length(parts), 0).to_numpy(zero_copy_only=False)
+    lines = pc.list_flatten(parts)
+    at = np.arange(len(lines)) - np.repeat(np.cumsum(n) - n, n)
+    docs = np.repeat(docs, n)
+    for i in range(0, len(lines), SLICE_LINES):
+        yield docs[i : i + SLICE_LINES], at[i : i + SLICE_LINES].astype(np.int32), lines.slice(i, SLICE_LINES)
+
+
+def keys_of(docs: np.ndarray, at: np.ndarray, lines: pa.Array, levels: np.ndarray, similarity: float, min_words: int) -> list[np.ndarray]:
+    """Key, document, place, size and rank for each line as a whole and for its first word pairs."""
+    words, size = ranked_words(lines, levels)
+    ends = np.cumsum(size)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words), dtype=np.uint64)))
+    names = mix(sums[ends] - sums[ends - size] + size.astype(np.uint64))
+    long = np.flatnonzero(size >= min_words)
+    long = long[np.lexsort((at[long], docs[long], names[long]))]
+    new = np.diff(names[long], prepend=~names[long][:1]) != 0
+    firsts, copies = long[new], long[~new]
+    origin = firsts[np.cumsum(new) - 1][~new]
+    copies = copies[(docs[copies] != docs[origin]) | (at[copies] != at[origin])]
+
+    line = np.repeat(np.arange(len(size)), size)
+    rank = np.arange(len(words)) - (ends - size)[line]
+    # of the size - 1 pairs, matching lines share at least (2 * similarity - 1) * size - 1
+    shown = np.where(np.isin(np.arange(len(size)), firsts), size - np.ceil((2 * similarity - 1) * size - 1 - 1e-9), 0)
+    pair = np.flatnonzero(rank < np.minimum(shown, size - 1)[line])
+    keys = mix(words[pair] * np.uint64(0x9E3779B97F4A7C15) + mix(words[np.minimum(pair + 1, len(words) - 1)]))
+    of = np.concatenate((firsts, copies, line[pair]))
+    kind = np.repeat(np.array([WHOLE_LINE, REPEATED]), [len(firsts), len(copies)])
+    return [np.concatenate((names[firsts], mix(docs[copies].view(np.uint64)), keys)), docs[of], at[of], size[of].astype(np.int32), np.concatenate((kind, rank[pair])).astype(np.int32)]
+
+
+def dealt_keys(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: float, min_words: int) -> DataFrame:
+    """The keys of all lines, one row for each block and slice of lines."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_DOCS):
+                part = batch.slice(start, SLICE_DOCS)
+                for lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
+                    columns = keys_of(*lines, levels, similarity, min_words)
+                    block = (columns[0] % np.uint64(blocks)).astype(np.int64)
+                    order = np.argsort(block, kind="stable")
+                    n = np.bincount(block, minlength=blocks)
+                    some = np.flatnonzero(n)
+                    ends = pa.array(np.concatenate(([0], np.cumsum(n[some]))), pa.int32())
+                    columns[0] = columns[0].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]], ["block", "key", "doc", "at", "size", "rank"])
+
+    return texts.mapInArrow(work, "block long, key array<long>, doc array<long>, at array<int>, size array<int>, rank array<int>")
+
+
+def shared_at_least(a, b, similarity: float):
+    """Overlap of sets of ``a`` and ``b`` words that reaches the similarity."""
+    return (a + b) * (similarity / (1 + similarity)) - 1e-9
+
+
+def lines_sharing_keys(keys: DataFrame, similarity: float) -> DataFrame:
+    """Each line (doc, at) that shares a key, with the earliest line that has the key (first_doc, first_at).
+
+    ``same`` marks lines with the same words as an earlier one, ``near`` those
+    that pass all filters. ``key`` is given where more than two lines share it.
     """
 
-    def rank(word: Column) -> Column:
-        rare = F.get(levels, word_group(word)) * 64 + F.greatest(F.lit(0), 63 - F.length(word))
-        return F.shiftleft(rare.cast("long"), 51).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 13))
-
-    return F.sort_array(F.array_distinct(F.transform(split_words(line), rank)))
-
-
-def more_shared(size: Column) -> Column:
-    """Words that matching lines share among their first ones, beyond one."""
-    return F.floor(size / 16).cast("int")
-
-
-def shared_at_least(a: Column, b: Column, similarity: float) -> Column:
-    """Smallest overlap of sets of ``a`` and ``b`` words that reaches the similarity."""
-    return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - 1e-9)
-
-
-def likely(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of places (x, y) that pass all filters, from a row (x, y: doc, at, size, rank) per shared word."""
-    x, y = F.col("x"), F.col("y")
-    close = F.least(x["size"], y["size"]) >= F.greatest(x["size"], y["size"]) * similarity - 1e-9
-    left = F.least(x["size"] - x["rank"], y["size"] - y["rank"])
-    reach = left + F.least(x["rank"], y["rank"]) >= shared_at_least(x["size"], y["size"], similarity)
-    place = [F.col(side)[c].alias(f"{c}_{side}") for side in "xy" for c in (*PLACE, "size")]
-    shared = pairs.where(close & reach).groupBy(*place).agg(F.count("*").alias("n"), F.max(left).alias("left"))
-    enough = (F.col("n") > more_shared(F.least("size_x", "size_y"))) & (F.col("left") >= shared_at_least(F.col("size_x"), F.col("size_y"), similarity))
-    return shared.where(enough).select(*[F.struct(*[F.col(f"{c}_{side}").alias(c) for c in PLACE]).alias(side) for side in "xy"])
-
-
-def matching(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The places ``y`` of those pairs whose lines match, compared word by word."""
-    pairs = write_scratch(pairs, "line-pairs")
-    asked = pairs.select(F.explode(F.array("x", "y")).alias("place")).distinct().groupBy("place.doc").agg(F.collect_list("place.at").alias("lines"))
-    found = texts.join(asked, "doc").select("doc", F.split("text", "\n").alias("content"), F.explode("lines").alias("at"))
-    sets = write_scratch(found.select(F.struct(*PLACE).alias("place"), F.array_distinct(split_words(F.get("content", F.col("at")))).alias("words")), "line-words")
-    x, y = (sets.select(F.col("place").alias(side), F.col("words").alias(f"words_{side}")) for side in "xy")
-    overlap = F.size(F.array_intersect("words_x", "words_y"))
-    both = pairs.join(x, "x").join(y, "y").where(overlap >= shared_at_least(F.size("words_x"), F.size("words_y"), similarity))
-    matched = write_scratch(both.select("y.*").distinct(), "matching-lines")
-    drop_scratch(pairs, sets)
+    def work(table: pa.Table) -> pa.Table:
+        key, doc, at, size, rank = (pc.list_flatten(table[c]).to_numpy() for c in ("key", "doc", "at", "size", "rank"))
+        order = np.argsort(key)
+        equal = np.diff(key[order]) == 0
+        order = order[np.concatenate((equal, [False])) | np.concatenate(([False], equal)) | (rank[order] == REPEATED)]
+        order = order[np.lexsort((at[order], doc[order], key[order], rank[order] == REPEATED))]
+        key, doc, at, size, rank = (c[order] for c in (key, doc, at, size, rank))
+        starts = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0)
+        n = np.diff(starts, append=len(key))
+        first = np.repeat(starts, n)
+        least = shared_at_least(size, size[first], similarity)
+        left = np.minimum(size - rank, size[first] - rank[first])
+        near = (rank >= 0) & (np.minimum(size, size[first]) >= np.maximum(size, size[first]) * similarity - 1e-9) & (left + np.minimum(rank, rank[first]) >= least)
+        other = (doc != doc[first]) | (at != at[first])
+        same = (rank == REPEATED) | ((rank == WHOLE_LINE) & other)
+        many = (np.repeat(n, n) > 2) & (rank >= 0)
+        keep = same | many | (near & other)
+        found = [pa.array(key, mask=~many), pa.array(doc), pa.array(at), pa.array(size), pa.array(rank), pa.array(doc[first]), pa.array(at[first]), pa.array(same), pa.array(near & other)]
+        return pa.table(found, ["key", "doc", "at", "size", "rank", "first_doc", "first_at", "same", "near"]).filter(pa.array(keep))
+
+    return keys.groupBy("block").applyInArrow(work, "key long, doc long, at int, size int, rank int, first_doc long, first_at int, same boolean, near boolean")
+
+
+def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
+    """Those lines (doc, at) whose words match those of (first_doc, first_at)."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_DOCS):
+                part = batch.slice(start, SLICE_DOCS)
+                asked = part.column("lines")
+                # documents are numbered within the slice, so that each line asked for is one number
+                wanted = np.repeat(np.arange(len(part)), pc.list_value_length(asked).to_numpy()) << 32 | pc.list_flatten(asked).to_numpy()
+                for row, at, lines in split_lines(np.arange(len(part)), part.column("text")):
+                    chosen = np.isin(row << 32 | at, wanted)
+                    words, size = ranked_words(lines.filter(pa.array(chosen)), levels)
+                    ends = pa.array(np.concatenate(([0], np.cumsum(size))), pa.int32())
+                    docs = part.column("doc").to_numpy()[row[chosen]]
+                    yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(at[chosen]), pa.ListArray.from_arrays(ends, pa.array(words.view(np.int64)))], ["doc", "at", "words"])
+
+    pairs = write_scratch(pairs.distinct(), "line-pairs")
+    places = pairs.select("doc", "at").union(pairs.select("first_doc", "first_at")).groupBy("doc").agg(F.collect_set("at").alias("lines"))
+    places = write_scratch(places, "lines-to-compare")
+    sets = texts.join(places, "doc").select("doc", "text", "lines").mapInArrow(work, "doc long, at int, words array<long>")
+    sets = write_scratch(sets, "line-words")
+    earlier = sets.select(F.col("doc").alias("first_doc"), F.col("at").alias("first_at"), F.col("words").alias("first_words"))
+    enough = shared_at_least(F.size("words"), F.size("first_words"), similarity)
+    both = pairs.join(sets, ["doc", "at"]).join(earlier, ["first_doc", "first_at"]).where(F.size(F.array_intersect("words", "first_words")) >= enough)
+    matched = write_scratch(both.select("doc", "at").distinct(), "matching-lines")
+    drop_scratch(pairs, places, sets)
     return matched
 
 
-def later_matches(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Places (doc, at) of the lines that match an earlier one, from different lines (doc, at, size, prefix).
+def repeated_lines(texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """Places (doc, at) of the lines of ``texts`` (doc, text) that match an earlier line.
 
-    Each line is first compared with the earliest that shares a word. Only
+    Each line is first compared with the earliest that shares a key. Only
     those without a match there are compared with all earlier ones, so many
     variants of one line do not make all their pairs.
     """
-    entries = lines.select(*PLACE, "size", F.posexplode("prefix").alias("rank", "word"))
-    entry = F.struct(*PLACE, "size", "rank")
-    earliest = F.first(entry).over(Window.partitionBy("word").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, 0))
-    shared = entries.select("word", earliest.alias("x"), entry.alias("y")).where("x.doc <> y.doc or x.at <> y.at")
-    shared = write_scratch(shared, "shared-words")
-    matched = matching(likely(shared, similarity), texts, similarity)
-    # the earliest line of a word was compared with all others that have it
-    open_entries = shared.join(matched, (F.col("y.doc") == matched["doc"]) & (F.col("y.at") == matched["at"]), "left_anti").select("word", "y")
-    pairs = shared.select("word", F.col("y").alias("x")).union(shared.select("word", "x").distinct()).join(open_entries, "word")
-    rest = matching(likely(pairs.where(F.struct("x.doc", "x.at") < F.struct("y.doc", "y.at")), similarity), texts, similarity)
-    drop_scratch(shared)
-    return matched.union(rest)
+    levels, words = word_levels(texts)
+    keys = dealt_keys(texts, levels, 1 + words // 2 // BLOCK_PAIRS, similarity, min_words)
+    shared = write_scratch(lines_sharing_keys(keys, similarity), "lines-sharing-keys")
+    same = write_scratch(shared.where("same").select("doc", "at").distinct(), "same-lines")
+    different = shared.where("not same").join(same, ["doc", "at"], "left_anti")
+    pair = ["doc", "at", "first_doc", "first_at"]
+    matched = matching(different.where("near").select(*pair), texts, levels, similarity)
+
+    members = different.where("key is not null").select("key", "doc", "at", "size", "rank")
+    earlier = members.select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc", "at", "size", "rank")])
+    close = F.least("size", "first_size") >= F.greatest("size", "first_size") * similarity - 1e-9
+    left = F.least(F.col("size") - F.col("rank"), F.col("first_size") - F.col("first_rank")) + F.least("rank", "first_rank")
+    later = F.struct("first_doc", "first_at") < F.struct("doc", "at")
+    rest = members.join(matched, ["doc", "at"], "left_anti").join(earlier, "key").where(later & close & (left >= shared_at_least(F.col("size"), F.col("first_size"), similarity)))
+    more = matching(rest.select(*pair), texts, levels, similarity)
+    found = write_scratch(same.union(matched).union(more).groupBy("doc").agg(F.collect_set("at").alias("lines")), "repeated-lines")
+    drop_scratch(shared, same, matched, more)
+    return found
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, min_words: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that match an earlier line, and their number in ``removed_lines``.
 
-    Earlier means a smaller ``key``, then a higher place in the text. Lines of
-    fewer than ``min_words`` distinct words are too short to judge and stay.
-    A line goes if any earlier line matches it, whether or not that one
-    stays. Null texts stay null; a text that loses all lines becomes empty.
-    ``key`` must be unique; rows without one are kept as they are.
+    Earlier means a smaller ``key``, then a higher place in the text. Words are
+    parted by ASCII white space and lower-cased in A-Z. Lines of fewer than
+    ``min_words`` distinct words are too short to judge and stay. A line goes
+    if any earlier line matches it, whether or not that one stays. Null texts
+    stay null; a text that loses all lines becomes empty. Rows that repeat a
+    ``key`` with the same text count as one; rows without a key are kept as
+    they are.
     """
+    if (2 * similarity - 1) * min_words < 2:
+        raise ValueError("lines this short or this different need not share a pair of words")
     whole = docs.drop("removed_lines")
     dealt = whole.where(F.col(key).isNotNull())
-    texts = dealt.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    levels = group_levels(texts)
-    words = texts.select("doc", F.posexplode_outer(F.transform(F.split("text", "\n"), lambda line: ranked_words(line, levels))).alias("at", "words"))
-    size = F.size("words")
-    first_words = F.slice("words", 1, (size - F.ceil(size * similarity - 1e-9) + 1 + more_shared(size)).cast("int"))
-    places = words.where(size >= min_words).select(*PLACE, F.xxhash64("words").alias("line"), size.alias("size"), first_words.alias("prefix"))
-    places = write_scratch(places, "line-places")
-    firsts = places.groupBy("line").agg(F.min(F.struct(*PLACE, "size", "prefix")).alias("first"), F.count("*").alias("n"))
-    firsts = write_scratch(firsts.select("line", "n", "first.*"), "different-lines")
-    near = later_matches(firsts, texts, similarity).withColumn("near", F.lit(True))
-    judged = firsts.select("line", "n", *PLACE).join(near, PLACE, "left").where((F.col("n") > 1) | F.col("near"))
-    judged = judged.select("line", "near", F.struct(*PLACE).alias("first"))
-    gone = places.select(*PLACE, "line").join(judged, "line").where(F.col("near") | (F.struct(*PLACE) != F.col("first")))
-    gone = write_scratch(gone.groupBy("doc").agg(F.collect_set("at").alias("_gone")).withColumnRenamed("doc", "_doc"), "repeated-lines")
-    drop_scratch(places, firsts)
+    gone = repeated_lines(dealt.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")), similarity, min_words)
+    gone = gone.select(F.col("doc").alias("_doc"), F.col("lines").alias("_gone"))
     content = F.split(text, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), F.col("_gone"))
     kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(F.transform(stay, lambda i: F.get(content, i)), "\n"))
