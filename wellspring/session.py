@@ -64,6 +64,8 @@ def write_scratch(df, name: str, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    # Spark deletes the shuffle files behind a finished write once its plan is garbage-collected
+    spark._jvm.System.gc()
     table = spark.read.parquet(path)
     _scratch_folders[table] = path
     return table
