@@ -3,7 +3,7 @@
 Two lines match when the Jaccard similarity of their sets of words is high
 enough. The words of a line are put in one order, rare ones first, and
 neighbours in that order are paired. A word that only one of two lines has
-breaks at most one pair that they share, so matching lines share a pair among
+breaks at most one pair that they share, so matching lines share pairs among
 the first half or so of each (prefix filter). Pairs are far rarer than words,
 so few other lines share one. Those that do must have similar sizes (length
 filter) and enough words left on both sides of the shared pair (positional
@@ -32,34 +32,66 @@ WORD_GROUPS = 1 << 16
 BLOCK_PAIRS = 1 << 19
 #: Documents, and lines, that are worked on at a time.
 SLICE_DOCS, SLICE_LINES = 5000, 1 << 16
-#: In place of a pair's rank: the key is the whole line; the line repeats one of the same slice.
-WHOLE_LINE, REPEATED = -1, -2
+#: Pairs that matching lines share among their first ones, at least.
+SHARED_PAIRS = 2
 
 
-def word_levels(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """Binary logarithm of the number of words in each group, and the number of all words."""
+def describe(texts: DataFrame, min_words: int) -> DataFrame:
+    """Rows (word_group, n) with counts of words, and (line, doc, at) for each line.
+
+    ``line`` stands for the line's set of words; it is null if a line before
+    it in the same slice has the same words.
+    """
+    none = np.zeros(WORD_GROUPS, np.uint64)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(WORD_GROUPS, np.int64)
+        names = ["word_group", "n", "line", "doc", "at"]
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_DOCS):
-                _, (words,) = word_hashes(batch.column("text").slice(start, SLICE_DOCS), WHITE_SPACE)
-                n += np.bincount((words % WORD_GROUPS).astype(np.int64), minlength=WORD_GROUPS)
-        groups = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(n[groups])], ["word_group", "n"])
-
+                part = batch.slice(start, SLICE_DOCS)
+                for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
+                    words, size = ranked_words(lines, none)
+                    n = np.bincount((words % WORD_GROUPS).astype(np.int64), minlength=WORD_GROUPS)
+                    groups = np.flatnonzero(n)
+                    nulls = pa.nulls(len(groups), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(n[groups]), nulls, nulls, nulls.cast(pa.int32())], names)
+                    ends = np.cumsum(size)
+                    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words), dtype=np.uint64)))
+                    line = mix(sums[ends] - sums[ends - size] + size.astype(np.uint64))
+                    long = np.flatnonzero(size >= min_words)
+                    long = long[np.lexsort((at[long], docs[long], line[long]))]
+                    line, docs, at = line[long], docs[long], at[long]
+                    new = np.diff(line, prepend=~line[:1]) != 0
+                    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+                    keep = new | (docs != docs[first]) | (at != at[first])
+                    nulls = pa.nulls(int(keep.sum()), pa.int64())
+                    yield pa.RecordBatch.from_arrays([nulls, nulls, pa.array(line.view(np.int64), mask=~new).filter(pa.array(keep)), pa.array(docs[keep]), pa.array(at[keep])], names)
+
+    return texts.mapInArrow(work, "word_group long, n long, line long, doc long, at int")
+
+
+def word_levels(counts: DataFrame) -> tuple[np.ndarray, int]:
+    """Binary logarithm of the number of words in each group, and the number of all words."""
     levels, total = np.zeros(WORD_GROUPS, np.uint64), 0
-    for row in texts.select("text").mapInArrow(work, "word_group long, n long").groupBy("word_group").agg(F.sum("n").alias("n")).collect():  # at most one row a group
+    for row in counts.groupBy("word_group").agg(F.sum("n").alias("n")).collect():  # at most one row a group
         levels[row["word_group"]] = row["n"].bit_length()
         total += row["n"]
     return levels, total
 
 
+def same_lines(lines: DataFrame) -> DataFrame:
+    """(doc, lines): the places of lines with the same words as an earlier line."""
+    place = F.struct("doc", "at")
+    firsts = lines.where("line is not null").groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    later = lines.join(firsts, "line").where(place != F.col("first")).select("doc", "at")
+    return later.union(lines.where("line is null").select("doc", "at")).groupBy("doc").agg(F.collect_set("at").alias("lines"))
+
+
 def ranked_words(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words of each line as 48-bit numbers that sort by rarity, line after line, and how many each has."""
     first, (words,) = word_hashes(lines, WHITE_SPACE)
     line = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(first))
-    both = np.sort(line << np.uint64(48) | levels[words % WORD_GROUPS] << np.uint64(42) | words >> np.uint64(22))
+    both = np.sort(line << np.uint64(48) | levels[words % WORD_GROUPS] << np.uint64(42) | words % np.uint64(1 << 42))
     both = both[np.diff(both, prepend=~both[:1]) != 0]
     return both & np.uint64((1 << 48) - 1), np.bincount((both >> np.uint64(48)).astype(np.int64), minlength=len(lines))
 
@@ -75,45 +107,43 @@ def split_lines(docs: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray,
         yield docs[i : i + SLICE_LINES], at[i : i + SLICE_LINES].astype(np.int32), lines.slice(i, SLICE_LINES)
 
 
-def keys_of(docs: np.ndarray, at: np.ndarray, lines: pa.Array, levels: np.ndarray, similarity: float, min_words: int) -> list[np.ndarray]:
-    """Key, document, place, size and rank for each line as a whole and for its first word pairs."""
-    words, size = ranked_words(lines, levels)
-    ends = np.cumsum(size)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words), dtype=np.uint64)))
-    names = mix(sums[ends] - sums[ends - size] + size.astype(np.uint64))
-    long = np.flatnonzero(size >= min_words)
-    long = long[np.lexsort((at[long], docs[long], names[long]))]
-    new = np.diff(names[long], prepend=~names[long][:1]) != 0
-    firsts, copies = long[new], long[~new]
-    origin = firsts[np.cumsum(new) - 1][~new]
-    copies = copies[(docs[copies] != docs[origin]) | (at[copies] != at[origin])]
+def places_in(docs: np.ndarray, lines: pa.Array) -> np.ndarray:
+    """One number for each document, by its number in the slice, and place in its list ``lines``."""
+    n = pc.fill_null(pc.list_value_length(lines), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(docs, n) << 32 | pc.list_flatten(lines).to_numpy()
 
+
+def first_pairs(words: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, line and rank of the first pairs of neighbouring words of each line."""
     line = np.repeat(np.arange(len(size)), size)
-    rank = np.arange(len(words)) - (ends - size)[line]
+    rank = np.arange(len(words)) - (np.cumsum(size) - size)[line]
     # of the size - 1 pairs, matching lines share at least (2 * similarity - 1) * size - 1
-    shown = np.where(np.isin(np.arange(len(size)), firsts), size - np.ceil((2 * similarity - 1) * size - 1 - 1e-9), 0)
+    shown = size - np.ceil((2 * similarity - 1) * size - 1 - 1e-9) + SHARED_PAIRS - 1
     pair = np.flatnonzero(rank < np.minimum(shown, size - 1)[line])
-    keys = mix(words[pair] * np.uint64(0x9E3779B97F4A7C15) + mix(words[np.minimum(pair + 1, len(words) - 1)]))
-    of = np.concatenate((firsts, copies, line[pair]))
-    kind = np.repeat(np.array([WHOLE_LINE, REPEATED]), [len(firsts), len(copies)])
-    return [np.concatenate((names[firsts], mix(docs[copies].view(np.uint64)), keys)), docs[of], at[of], size[of].astype(np.int32), np.concatenate((kind, rank[pair])).astype(np.int32)]
+    return mix(words[pair] * np.uint64(0x9E3779B97F4A7C15) + mix(words[pair + 1])), line[pair], rank[pair]
 
 
-def dealt_keys(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: float, min_words: int) -> DataFrame:
-    """The keys of all lines, one row for each block and slice of lines."""
+def dealt_pairs(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: float, min_words: int) -> DataFrame:
+    """The first word pairs of all lines of ``texts`` but those in ``lines``, one row for each block and slice."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_DOCS):
                 part = batch.slice(start, SLICE_DOCS)
-                for lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
-                    columns = keys_of(*lines, levels, similarity, min_words)
-                    block = (columns[0] % np.uint64(blocks)).astype(np.int64)
+                docs, numbers = part.column("doc").to_numpy(), np.arange(len(part))
+                left_out = places_in(numbers, part.column("lines"))
+                for row, at, lines in split_lines(numbers, part.column("text")):
+                    chosen = ~np.isin(row << 32 | at, left_out)
+                    row, at = row[chosen], at[chosen]
+                    words, size = ranked_words(lines.filter(pa.array(chosen)), levels)
+                    words, size = words[np.repeat(size >= min_words, size)], np.where(size >= min_words, size, 0)
+                    key, line, rank = first_pairs(words, size, similarity)
+                    block = (key % np.uint64(blocks)).astype(np.int64)
                     order = np.argsort(block, kind="stable")
                     n = np.bincount(block, minlength=blocks)
                     some = np.flatnonzero(n)
                     ends = pa.array(np.concatenate(([0], np.cumsum(n[some]))), pa.int32())
-                    columns[0] = columns[0].view(np.int64)
+                    columns = [key.view(np.int64), docs[row[line]], at[line], size[line].astype(np.int32), rank.astype(np.int32)]
                     yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]], ["block", "key", "doc", "at", "size", "rank"])
 
     return texts.mapInArrow(work, "block long, key array<long>, doc array<long>, at array<int>, size array<int>, rank array<int>")
@@ -124,34 +154,32 @@ def shared_at_least(a, b, similarity: float):
     return (a + b) * (similarity / (1 + similarity)) - 1e-9
 
 
-def lines_sharing_keys(keys: DataFrame, similarity: float) -> DataFrame:
-    """Each line (doc, at) that shares a key, with the earliest line that has the key (first_doc, first_at).
-
-    ``same`` marks lines with the same words as an earlier one, ``near`` those
-    that pass all filters. ``key`` is given where more than two lines share it.
-    """
+def lines_sharing_pairs(pairs: DataFrame) -> DataFrame:
+    """Each line (doc, at) that shares a word pair, with the earliest line that has it (first_...)."""
 
     def work(table: pa.Table) -> pa.Table:
-        key, doc, at, size, rank = (pc.list_flatten(table[c]).to_numpy() for c in ("key", "doc", "at", "size", "rank"))
-        order = np.argsort(key)
-        equal = np.diff(key[order]) == 0
-        order = order[np.concatenate((equal, [False])) | np.concatenate(([False], equal)) | (rank[order] == REPEATED)]
-        order = order[np.lexsort((at[order], doc[order], key[order], rank[order] == REPEATED))]
+        columns = [pc.list_flatten(table[c]).to_numpy() for c in ("key", "doc", "at", "size", "rank")]
+        order = np.argsort(columns[0])
+        equal = np.diff(columns[0][order]) == 0
+        order = order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))] if len(order) else order
+        key, doc, at, size, rank = (c[order] for c in columns)
+        order = np.lexsort((at, doc, key))
         key, doc, at, size, rank = (c[order] for c in (key, doc, at, size, rank))
-        starts = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0)
-        n = np.diff(starts, append=len(key))
-        first = np.repeat(starts, n)
-        least = shared_at_least(size, size[first], similarity)
-        left = np.minimum(size - rank, size[first] - rank[first])
-        near = (rank >= 0) & (np.minimum(size, size[first]) >= np.maximum(size, size[first]) * similarity - 1e-9) & (left + np.minimum(rank, rank[first]) >= least)
-        other = (doc != doc[first]) | (at != at[first])
-        same = (rank == REPEATED) | ((rank == WHOLE_LINE) & other)
-        many = (np.repeat(n, n) > 2) & (rank >= 0)
-        keep = same | many | (near & other)
-        found = [pa.array(key, mask=~many), pa.array(doc), pa.array(at), pa.array(size), pa.array(rank), pa.array(doc[first]), pa.array(at[first]), pa.array(same), pa.array(near & other)]
-        return pa.table(found, ["key", "doc", "at", "size", "rank", "first_doc", "first_at", "same", "near"]).filter(pa.array(keep))
-
-    return keys.groupBy("block").applyInArrow(work, "key long, doc long, at int, size int, rank int, first_doc long, first_at int, same boolean, near boolean")
+        new = np.diff(key, prepend=~key[:1]) != 0
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        found = [key, doc, at, size, rank, doc[first], at[first], size[first], rank[first]]
+        return pa.table([pa.array(c) for c in found], ["key", "doc", "at", "size", "rank", "first_doc", "first_at", "first_size", "first_rank"])
+
+    return pairs.groupBy("block").applyInArrow(work, "key long, doc long, at int, size int, rank int, first_doc long, first_at int, first_size int, first_rank int")
+
+
+def likely(shared: DataFrame, similarity: float) -> DataFrame:
+    """Lines that pass all filters with an earlier one, from a row for each word pair that they share."""
+    size, first_size = F.col("size"), F.col("first_size")
+    close = F.least(size, first_size) >= F.greatest(size, first_size) * similarity - 1e-9
+    reach = F.least(size - F.col("rank"), first_size - F.col("first_rank")) + F.least("rank", "first_rank")
+    passed = shared.where((F.struct("first_doc", "first_at") < F.struct("doc", "at")) & close & (reach >= shared_at_least(size, first_size, similarity)))
+    return passed.groupBy("doc", "at", "first_doc", "first_at").count().where(F.col("count") >= SHARED_PAIRS).drop("count")
 
 
 def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
@@ -161,9 +189,7 @@ def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_DOCS):
                 part = batch.slice(start, SLICE_DOCS)
-                asked = part.column("lines")
-                # documents are numbered within the slice, so that each line asked for is one number
-                wanted = np.repeat(np.arange(len(part)), pc.list_value_length(asked).to_numpy()) << 32 | pc.list_flatten(asked).to_numpy()
+                wanted = places_in(np.arange(len(part)), part.column("lines"))
                 for row, at, lines in split_lines(np.arange(len(part)), part.column("text")):
                     chosen = np.isin(row << 32 | at, wanted)
                     words, size = ranked_words(lines.filter(pa.array(chosen)), levels)
@@ -171,7 +197,7 @@ def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity:
                     docs = part.column("doc").to_numpy()[row[chosen]]
                     yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(at[chosen]), pa.ListArray.from_arrays(ends, pa.array(words.view(np.int64)))], ["doc", "at", "words"])
 
-    pairs = write_scratch(pairs.distinct(), "line-pairs")
+    pairs = write_scratch(pairs, "line-pairs")
     places = pairs.select("doc", "at").union(pairs.select("first_doc", "first_at")).groupBy("doc").agg(F.collect_set("at").alias("lines"))
     places = write_scratch(places, "lines-to-compare")
     sets = texts.join(places, "doc").select("doc", "text", "lines").mapInArrow(work, "doc long, at int, words array<long>")
@@ -187,27 +213,25 @@ def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity:
 def repeated_lines(texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
     """Places (doc, at) of the lines of ``texts`` (doc, text) that match an earlier line.
 
-    Each line is first compared with the earliest that shares a key. Only
+    Each line is first compared with the earliest that shares a word pair. Only
     those without a match there are compared with all earlier ones, so many
     variants of one line do not make all their pairs.
     """
-    levels, words = word_levels(texts)
-    keys = dealt_keys(texts, levels, 1 + words // 2 // BLOCK_PAIRS, similarity, min_words)
-    shared = write_scratch(lines_sharing_keys(keys, similarity), "lines-sharing-keys")
-    same = write_scratch(shared.where("same").select("doc", "at").distinct(), "same-lines")
-    different = shared.where("not same").join(same, ["doc", "at"], "left_anti")
-    pair = ["doc", "at", "first_doc", "first_at"]
-    matched = matching(different.where("near").select(*pair), texts, levels, similarity)
-
-    members = different.where("key is not null").select("key", "doc", "at", "size", "rank")
+    described = write_scratch(describe(texts, min_words), "words-and-lines")
+    levels, words = word_levels(described.where("word_group is not null"))
+    same = write_scratch(same_lines(described.where("doc is not null").select("line", "doc", "at")), "same-lines")
+    drop_scratch(described)
+    pairs = dealt_pairs(texts.join(same, "doc", "left"), levels, 1 + words // 2 // BLOCK_PAIRS, similarity, min_words)
+    shared = write_scratch(lines_sharing_pairs(pairs), "lines-sharing-pairs")
+    matched = matching(likely(shared, similarity), texts, levels, similarity)
+
+    members = shared.select("key", "doc", "at", "size", "rank")
     earlier = members.select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc", "at", "size", "rank")])
-    close = F.least("size", "first_size") >= F.greatest("size", "first_size") * similarity - 1e-9
-    left = F.least(F.col("size") - F.col("rank"), F.col("first_size") - F.col("first_rank")) + F.least("rank", "first_rank")
-    later = F.struct("first_doc", "first_at") < F.struct("doc", "at")
-    rest = members.join(matched, ["doc", "at"], "left_anti").join(earlier, "key").where(later & close & (left >= shared_at_least(F.col("size"), F.col("first_size"), similarity)))
-    more = matching(rest.select(*pair), texts, levels, similarity)
-    found = write_scratch(same.union(matched).union(more).groupBy("doc").agg(F.collect_set("at").alias("lines")), "repeated-lines")
-    drop_scratch(shared, same, matched, more)
+    more = matching(likely(members.join(matched, ["doc", "at"], "left_anti").join(earlier, "key"), similarity), texts, levels, similarity)
+    drop_scratch(shared)
+    near = matched.union(more).groupBy("doc").agg(F.collect_set("at").alias("lines"))
+    found = write_scratch(same.union(near).groupBy("doc").agg(F.flatten(F.collect_list("lines")).alias("lines")), "repeated-lines")
+    drop_scratch(same, matched, more)
     return found
 
 
@@ -222,7 +246,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, min_words:
     ``key`` with the same text count as one; rows without a key are kept as
     they are.
     """
-    if (2 * similarity - 1) * min_words < 2:
+    if (2 * similarity - 1) * min_words < 1 + SHARED_PAIRS:
         raise ValueError("lines this short or this different need not share a pair of words")
     whole = docs.drop("removed_lines")
     dealt = whole.where(F.col(key).isNotNull())
