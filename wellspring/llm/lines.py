@@ -36,6 +36,16 @@ SLICE_DOCS, SLICE_LINES = 5000, 1 << 16
 SHARED_PAIRS = 2
 
 
+def in_order_of_words(docs: np.ndarray, at: np.ndarray, words: np.ndarray, size: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines of enough words, those with the same words together; a number for these words; and which line is their first."""
+    ends = np.cumsum(size)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words), dtype=np.uint64)))
+    line = mix(sums[ends] - sums[ends - size] + size.astype(np.uint64))
+    long = np.flatnonzero(size >= min_words)
+    long = long[np.lexsort((at[long], docs[long], line[long]))]
+    return long, line[long], np.diff(line[long], prepend=~line[long][:1]) != 0
+
+
 def describe(texts: DataFrame, min_words: int) -> DataFrame:
     """Rows (word_group, n) with counts of words, and (line, doc, at) for each line.
 
@@ -55,13 +65,8 @@ def describe(texts: DataFrame, min_words: int) -> DataFrame:
                     groups = np.flatnonzero(n)
                     nulls = pa.nulls(len(groups), pa.int64())
                     yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(n[groups]), nulls, nulls, nulls.cast(pa.int32())], names)
-                    ends = np.cumsum(size)
-                    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words), dtype=np.uint64)))
-                    line = mix(sums[ends] - sums[ends - size] + size.astype(np.uint64))
-                    long = np.flatnonzero(size >= min_words)
-                    long = long[np.lexsort((at[long], docs[long], line[long]))]
-                    line, docs, at = line[long], docs[long], at[long]
-                    new = np.diff(line, prepend=~line[:1]) != 0
+                    long, line, new = in_order_of_words(docs, at, words, size, min_words)
+                    docs, at = docs[long], at[long]
                     first = np.flatnonzero(new)[np.cumsum(new) - 1]
                     keep = new | (docs != docs[first]) | (at != at[first])
                     nulls = pa.nulls(int(keep.sum()), pa.int64())
@@ -124,26 +129,25 @@ def first_pairs(words: np.ndarray, size: np.ndarray, similarity: float) -> tuple
 
 
 def dealt_pairs(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: float, min_words: int) -> DataFrame:
-    """The first word pairs of all lines of ``texts`` but those in ``lines``, one row for each block and slice."""
+    """The first word pairs of all lines, once for equal lines of a slice; one row for each block and slice."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_DOCS):
                 part = batch.slice(start, SLICE_DOCS)
-                docs, numbers = part.column("doc").to_numpy(), np.arange(len(part))
-                left_out = places_in(numbers, part.column("lines"))
-                for row, at, lines in split_lines(numbers, part.column("text")):
-                    chosen = ~np.isin(row << 32 | at, left_out)
-                    row, at = row[chosen], at[chosen]
-                    words, size = ranked_words(lines.filter(pa.array(chosen)), levels)
-                    words, size = words[np.repeat(size >= min_words, size)], np.where(size >= min_words, size, 0)
+                for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
+                    words, size = ranked_words(lines, levels)
+                    long, _, new = in_order_of_words(docs, at, words, size, min_words)
+                    chosen = np.zeros(len(size), bool)
+                    chosen[long[new]] = True
+                    words, size = words[np.repeat(chosen, size)], np.where(chosen, size, 0)
                     key, line, rank = first_pairs(words, size, similarity)
                     block = (key % np.uint64(blocks)).astype(np.int64)
                     order = np.argsort(block, kind="stable")
                     n = np.bincount(block, minlength=blocks)
                     some = np.flatnonzero(n)
                     ends = pa.array(np.concatenate(([0], np.cumsum(n[some]))), pa.int32())
-                    columns = [key.view(np.int64), docs[row[line]], at[line], size[line].astype(np.int32), rank.astype(np.int32)]
+                    columns = [key.view(np.int64), docs[line], at[line], size[line].astype(np.int32), rank.astype(np.int32)]
                     yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]], ["block", "key", "doc", "at", "size", "rank"])
 
     return texts.mapInArrow(work, "block long, key array<long>, doc array<long>, at array<int>, size array<int>, rank array<int>")
@@ -221,13 +225,15 @@ def repeated_lines(texts: DataFrame, similarity: float, min_words: int) -> DataF
     levels, words = word_levels(described.where("word_group is not null"))
     same = write_scratch(same_lines(described.where("doc is not null").select("line", "doc", "at")), "same-lines")
     drop_scratch(described)
-    pairs = dealt_pairs(texts.join(same, "doc", "left"), levels, 1 + words // 2 // BLOCK_PAIRS, similarity, min_words)
+    pairs = dealt_pairs(texts, levels, 1 + words // 2 // BLOCK_PAIRS, similarity, min_words)
     shared = write_scratch(lines_sharing_pairs(pairs), "lines-sharing-pairs")
-    matched = matching(likely(shared, similarity), texts, levels, similarity)
+    place = ["doc", "at"]
+    known = same.select("doc", F.explode("lines").alias("at"))
+    matched = matching(likely(shared, similarity).join(known, place, "left_anti"), texts, levels, similarity)
 
-    members = shared.select("key", "doc", "at", "size", "rank")
+    members = shared.select("key", *place, "size", "rank").join(known, place, "left_anti")
     earlier = members.select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc", "at", "size", "rank")])
-    more = matching(likely(members.join(matched, ["doc", "at"], "left_anti").join(earlier, "key"), similarity), texts, levels, similarity)
+    more = matching(likely(members.join(matched, place, "left_anti").join(earlier, "key"), similarity), texts, levels, similarity)
     drop_scratch(shared)
     near = matched.union(more).groupBy("doc").agg(F.collect_set("at").alias("lines"))
     found = write_scratch(same.union(near).groupBy("doc").agg(F.flatten(F.collect_list("lines")).alias("lines")), "repeated-lines")
