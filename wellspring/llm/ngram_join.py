@@ -165,7 +165,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, k
     drop_scratch(columns)
 
     owners = members.join(shared.select("grams").distinct(), "grams", "left_semi").groupBy("grams").agg(F.min("doc").alias("doc"))
-    arrays = write_scratch(gram_arrays(texts.join(owners.select("doc"), "doc", "left_semi"), words), "gram-arrays")
+    # as a table of known size it is sent to the texts if it is small, which spares their shuffle
+    owners = write_scratch(owners.select("doc"), "set-owners")
+    arrays = write_scratch(gram_arrays(texts.join(owners, "doc", "left_semi"), words), "gram-arrays")
+    drop_scratch(owners)
     overlaps = shared.where("grams <> hub").groupBy(F.col("grams").alias("a"), F.col("hub").alias("b")).count()
     best = overlaps.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     links = write_scratch(similar(best, arrays, similarity), "first-links")
