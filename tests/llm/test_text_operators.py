@@ -145,3 +145,11 @@ def test_chain_finds_held_out_toxic_texts(spark):
     assert len(scored) == 602 and all((r.toxic_probability > 0.5) == (r.doc_id % 5 == 0 and r.doc_id < 600) for r in scored)
     untrained = toxicity.train(table, labels.limit(0), ["toxic"])
     assert {r.toxic_probability for r in toxicity.classify(table, untrained).collect()} == {0.5}
+
+
+def test_line_removal_takes_tables_without_lines_to_judge(spark):
+    schema = "doc_id long, text string, removed_lines string, at int"
+    rows = [(None, prose(6, 40), "x", 1), (None, prose(6, 40), "x", 1), (1, None, None, None), (2, "", "y", 2), (3, "too short\n\n", "y", 2)]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, schema))
+    assert sorted((r.doc_id or 0, r.text or "", r.removed_lines) for r in got.collect()) == sorted((r[0] or 0, r[1] or "", 0) for r in rows)
+    assert lines.remove_repeated_lines(spark.createDataFrame([], schema)).count() == 0
