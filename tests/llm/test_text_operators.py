@@ -102,7 +102,20 @@ def test_later_lines_that_match_earlier_ones_go(spark):
     near = " ".join(a.split()[:-3] + ["x1", "x2", "x3"])
     rows = [(1, f"{a}\nshort line"), (2, f"short line\n{near}\n{b}"), (3, a), (4, None), (5, ""), (6, f"{b}\n{b}\nend")]
     got = {r.doc_id: (r.text, r.removed_lines) for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: (rows[0][1], 0), 2: (f"short line\n{b}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("end", 2)}
+    assert got == {1: (rows[0][1], 0), 2: (b, 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("end", 2)}
+
+
+@pytest.mark.parametrize("similarity", [0.75, 0.65])
+def test_lines_of_any_length_go_as_in_brute_force(spark, similarity):
+    rng = np.random.default_rng(10)
+    made = [" ".join(rng.permutation(list("abcdefghijklmnop"))[: rng.integers(0, 11)]) for _ in range(400)]
+    rows = [(i, "\n".join(made[i * 4 : i * 4 + 4])) for i in range(100)]
+    sets = [set(line.split()) for line in made]
+    matches = [any(a and len(a & b) >= similarity * len(a | b) - 1e-9 for b in sets[:i]) for i, a in enumerate(sets)]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), similarity).collect()}
+    for i in range(100):
+        kept = [made[j] for j in range(i * 4, i * 4 + 4) if not matches[j]]
+        assert got[i] == ("\n".join(kept), 4 - len(kept))
 
 
 def test_variants_of_a_line_go_though_the_first_with_their_words_differs(spark):

@@ -9,6 +9,9 @@ so few other lines share one. Those that do must have similar sizes (length
 filter) and enough words left on both sides of the shared pair (positional
 filter), and are then compared word by word.
 
+Lines of a few words need not share a pair. They match when what is left of
+each without a word or so is the same, so those parts are compared instead.
+
 The pairs are dealt to blocks by hash, many to a row; a block is a small,
 bounded piece of work for one task.
 """
@@ -16,6 +19,8 @@ bounded piece of work for one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,15 @@ BLOCK_PAIRS = 1 << 19
 SLICE_DOCS, SLICE_LINES = 5000, 1 << 16
 #: Pairs that matching lines share among their first ones, at least.
 SHARED_PAIRS = 2
+#: Lines that match less than this would need far too many parts.
+LEAST_SIMILARITY = 0.65
+#: What ``describe`` returns.
+DESCRIPTION = pa.schema([("word_group", pa.int64()), ("n", pa.int64()), ("line", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("part", pa.int64()), ("kept", pa.int32()), ("size", pa.int32())])
+
+
+def paired_size(similarity: float) -> int:
+    """Number of words from which on two matching lines share ``SHARED_PAIRS`` pairs."""
+    return ceil((1 + SHARED_PAIRS) / (2 * similarity - 1) - 1e-9)
 
 
 def in_order_of_words(docs: np.ndarray, at: np.ndarray, words: np.ndarray, size: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,16 +60,35 @@ def in_order_of_words(docs: np.ndarray, at: np.ndarray, words: np.ndarray, size:
     return long, line[long], np.diff(line[long], prepend=~line[long][:1]) != 0
 
 
-def describe(texts: DataFrame, min_words: int) -> DataFrame:
-    """Rows (word_group, n) with counts of words, and (line, doc, at) for each line.
+def short_parts(words: np.ndarray, size: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
+    """(part, line, words of the line, words of the part): all that a match could have in common with each line.
+
+    Covers matches of two lines of which one is too short for word pairs.
+    """
+    start, short = np.cumsum(size) - size, paired_size(similarity) - 1
+    for n in range(1, floor(short / similarity + 1e-9) + 1):
+        line = np.flatnonzero(size == n)
+        table = mix(words[start[line][:, None] + np.arange(n)])
+        for kept in range(ceil(similarity * n - 1e-9), min(n, short) + 1):
+            for chosen in combinations(range(n), kept):
+                yield mix(table[:, chosen].sum(axis=1, dtype=np.uint64) + np.uint64(kept)), line, n, kept
+
+
+def described_rows(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of a description that have only these columns."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in DESCRIPTION], schema=DESCRIPTION)
+
+
+def describe(texts: DataFrame, similarity: float) -> DataFrame:
+    """Rows (word_group, n) with counts of words, (line, doc, at) for each line, and (part, kept, size, doc, at) for parts of short ones.
 
     ``line`` stands for the line's set of words; it is null if a line before
-    it in the same slice has the same words.
+    it in the same slice has the same words. Such a line has no parts.
     """
     none = np.zeros(WORD_GROUPS, np.uint64)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["word_group", "n", "line", "doc", "at"]
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_DOCS):
                 part = batch.slice(start, SLICE_DOCS)
@@ -63,16 +96,20 @@ def describe(texts: DataFrame, min_words: int) -> DataFrame:
                     words, size = ranked_words(lines, none)
                     n = np.bincount((words % WORD_GROUPS).astype(np.int64), minlength=WORD_GROUPS)
                     groups = np.flatnonzero(n)
-                    nulls = pa.nulls(len(groups), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(n[groups]), nulls, nulls, nulls.cast(pa.int32())], names)
-                    long, line, new = in_order_of_words(docs, at, words, size, min_words)
-                    docs, at = docs[long], at[long]
+                    yield described_rows(word_group=pa.array(groups), n=pa.array(n[groups]))
+                    filled, line, new = in_order_of_words(docs, at, words, size, 1)
+                    chosen = np.zeros(len(size), bool)
+                    chosen[filled[new]] = True
+                    for key, short, length, kept in short_parts(words[np.repeat(chosen, size)], size[chosen], similarity):
+                        place = np.flatnonzero(chosen)[short]
+                        counts = {"kept": pa.array(np.full(len(key), kept, np.int32)), "size": pa.array(np.full(len(key), length, np.int32))}
+                        yield described_rows(part=pa.array(key.view(np.int64)), doc=pa.array(docs[place]), at=pa.array(at[place]), **counts)
+                    docs, at = docs[filled], at[filled]
                     first = np.flatnonzero(new)[np.cumsum(new) - 1]
                     keep = new | (docs != docs[first]) | (at != at[first])
-                    nulls = pa.nulls(int(keep.sum()), pa.int64())
-                    yield pa.RecordBatch.from_arrays([nulls, nulls, pa.array(line.view(np.int64), mask=~new).filter(pa.array(keep)), pa.array(docs[keep]), pa.array(at[keep])], names)
+                    yield described_rows(line=pa.array(line.view(np.int64), mask=~new).filter(pa.array(keep)), doc=pa.array(docs[keep]), at=pa.array(at[keep]))
 
-    return texts.mapInArrow(work, "word_group long, n long, line long, doc long, at int")
+    return texts.mapInArrow(work, "word_group long, n long, line long, doc long, at int, part long, kept int, size int")
 
 
 def word_levels(counts: DataFrame) -> tuple[np.ndarray, int]:
@@ -92,6 +129,14 @@ def same_lines(lines: DataFrame) -> DataFrame:
     return later.union(lines.where("line is null").select("doc", "at")).groupBy("doc").agg(F.collect_set("at").alias("lines"))
 
 
+def matching_short_lines(parts: DataFrame, similarity: float) -> DataFrame:
+    """Lines (doc, at) that have enough words in common with an earlier one, by their parts."""
+    place = F.struct("doc", "at")
+    firsts = parts.groupBy("part", F.col("size").alias("first_size")).agg(F.min(place).alias("first"))
+    enough = F.col("kept") >= shared_at_least(F.col("size"), F.col("first_size"), similarity)
+    return parts.join(firsts, "part").where(enough & (F.col("first") < place)).select("doc", "at").distinct()
+
+
 def ranked_words(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words of each line as 48-bit numbers that sort by rarity, line after line, and how many each has."""
     first, (words,) = word_hashes(lines, WHITE_SPACE)
@@ -128,8 +173,8 @@ def first_pairs(words: np.ndarray, size: np.ndarray, similarity: float) -> tuple
     return mix(words[pair] * np.uint64(0x9E3779B97F4A7C15) + mix(words[pair + 1])), line[pair], rank[pair]
 
 
-def dealt_pairs(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: float, min_words: int) -> DataFrame:
-    """The first word pairs of all lines, once for equal lines of a slice; one row for each block and slice."""
+def dealt_pairs(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: float) -> DataFrame:
+    """The first word pairs of all lines that are long enough, once for equal lines of a slice; one row for each block and slice."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +182,7 @@ def dealt_pairs(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: f
                 part = batch.slice(start, SLICE_DOCS)
                 for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
                     words, size = ranked_words(lines, levels)
-                    long, _, new = in_order_of_words(docs, at, words, size, min_words)
+                    long, _, new = in_order_of_words(docs, at, words, size, paired_size(similarity))
                     chosen = np.zeros(len(size), bool)
                     chosen[long[new]] = True
                     words, size = words[np.repeat(chosen, size)], np.where(chosen, size, 0)
@@ -214,18 +259,19 @@ def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity:
     return matched
 
 
-def repeated_lines(texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
+def repeated_lines(texts: DataFrame, similarity: float) -> DataFrame:
     """Places (doc, at) of the lines of ``texts`` (doc, text) that match an earlier line.
 
     Each line is first compared with the earliest that shares a word pair. Only
     those without a match there are compared with all earlier ones, so many
     variants of one line do not make all their pairs.
     """
-    described = write_scratch(describe(texts, min_words), "words-and-lines")
+    described = write_scratch(describe(texts, similarity), "words-and-lines")
     levels, words = word_levels(described.where("word_group is not null"))
-    same = write_scratch(same_lines(described.where("doc is not null").select("line", "doc", "at")), "same-lines")
+    same = write_scratch(same_lines(described.where("doc is not null and part is null").select("line", "doc", "at")), "same-lines")
+    short = write_scratch(matching_short_lines(described.where("part is not null").select("part", "kept", "size", "doc", "at"), similarity), "short-lines")
     drop_scratch(described)
-    pairs = dealt_pairs(texts, levels, 1 + words // 2 // BLOCK_PAIRS, similarity, min_words)
+    pairs = dealt_pairs(texts, levels, 1 + words // 2 // BLOCK_PAIRS, similarity)
     shared = write_scratch(lines_sharing_pairs(pairs), "lines-sharing-pairs")
     place = ["doc", "at"]
     known = same.select("doc", F.explode("lines").alias("at"))
@@ -235,28 +281,28 @@ def repeated_lines(texts: DataFrame, similarity: float, min_words: int) -> DataF
     earlier = members.select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc", "at", "size", "rank")])
     more = matching(likely(members.join(matched, place, "left_anti").join(earlier, "key"), similarity), texts, levels, similarity)
     drop_scratch(shared)
-    near = matched.union(more).groupBy("doc").agg(F.collect_set("at").alias("lines"))
-    found = write_scratch(same.union(near).groupBy("doc").agg(F.flatten(F.collect_list("lines")).alias("lines")), "repeated-lines")
-    drop_scratch(same, matched, more)
+    near = matched.union(more).union(short).groupBy("doc").agg(F.collect_set("at").alias("lines"))
+    found = write_scratch(same.union(near).groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")), "repeated-lines")
+    drop_scratch(same, short, matched, more)
     return found
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, min_words: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that match an earlier line, and their number in ``removed_lines``.
 
     Earlier means a smaller ``key``, then a higher place in the text. Words are
-    parted by ASCII white space and lower-cased in A-Z. Lines of fewer than
-    ``min_words`` distinct words are too short to judge and stay. A line goes
+    parted by ASCII white space and lower-cased in A-Z. Lines of any length
+    are judged; only those without words stay, as they part paragraphs. A line goes
     if any earlier line matches it, whether or not that one stays. Null texts
     stay null; a text that loses all lines becomes empty. Rows that repeat a
     ``key`` with the same text count as one; rows without a key are kept as
     they are.
     """
-    if (2 * similarity - 1) * min_words < 1 + SHARED_PAIRS:
-        raise ValueError("lines this short or this different need not share a pair of words")
+    if similarity < LEAST_SIMILARITY:
+        raise ValueError(f"similarity must be at least {LEAST_SIMILARITY}")
     whole = docs.drop("removed_lines")
     dealt = whole.where(F.col(key).isNotNull())
-    gone = repeated_lines(dealt.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")), similarity, min_words)
+    gone = repeated_lines(dealt.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")), similarity)
     gone = gone.select(F.col("doc").alias("_doc"), F.col("lines").alias("_gone"))
     content = F.split(text, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), F.col("_gone"))
