@@ -144,6 +144,22 @@ def test_replies_are_linked_through_their_quotes(spark):
     assert got == [(1, None, 1, "First question"), (2, 1, 1, "An answer"), (3, 2, 1, "Thanks"), (4, None, 4, "Thanks"), (5, None, 5, ""), (6, None, 6, "Lost")]
 
 
+def test_partial_mixed_and_deep_quotes_link_replies(spark):
+    texts = [
+        "First point\nsecond point\n\nThird paragraph",
+        "> second point\nWhy?\n> Third paragraph\nFine",
+        "Another topic",
+        "To both\n> Why?\n\n> Another topic",
+        "Go on\n> an answer that was lost\n>> another\n>>> First  point second\n>>> point",
+        "Hello\n\nalpha beta",
+        "Hello\n\ngamma delta",
+        "Yes\n> Hello\n>\n> an answer that was lost\n>> gamma delta",
+    ]
+    got = quotes.link_messages(spark.createDataFrame(list(enumerate(texts, 1)), "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {1: None, 2: 1, 3: None, 4: 3, 5: 1, 6: None, 7: None, 8: 7}
+    assert {r.message_id: r.text for r in got}[2] == "Why?\nFine"
+
+
 def test_long_chains_of_replies_are_one_conversation(spark):
     rows = [(i, f"message {i}" + (f"\n> message {i - 1}" if i % 40 else "")) for i in range(80)]
     got = quotes.link_messages(spark.createDataFrame(rows, "message_id long, text string")).collect()
