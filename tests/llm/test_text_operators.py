@@ -138,6 +138,15 @@ def test_mix_meets_targets_and_repeats_small_sources(spark):
     assert mixing.draw(table.limit(0)).count() == 0
 
 
+def test_mix_takes_rows_without_a_key_and_repeated_rows_as_drawn(spark):
+    rows = [(i, prose(i, 20), "a") for i in range(100)] + [(None, prose(1000 + i, 20), "b") for i in range(10)] + [(2000, prose(2000, 20), "c")] * 4
+    table = spark.createDataFrame(rows, DOCS)
+    mixed = mixing.mix(table)
+    taken = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    drawn = sum(r.copies for r in mixing.draw(table).collect())
+    assert mixed.columns == table.columns and sum(taken.values()) == drawn and taken["b"] == 30 and taken["c"] == 12
+
+
 def test_replies_are_linked_through_their_quotes(spark):
     rows = [(1, "First question"), (2, "An answer\n> First question"), (3, "Thanks\n> An answer\n>> First question"), (4, "Thanks"), (5, None), (6, "Lost\n> unknown text")]
     got = [tuple(r) for r in quotes.link_messages(spark.createDataFrame(rows, "message_id long, text string")).select("message_id", "reply_to", "conversation_id", "text").collect()]

@@ -45,22 +45,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
     return shared.select("source", "source_size", F.least("limit", F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
-def draw(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 7) -> DataFrame:
+def draw(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 7, row: str | None = None) -> DataFrame:
     """How often each document is taken into the mix, and when.
 
-    Returns (<key>, size, source_size, target, copies, finish): ``size`` in
-    words, ``finish`` the virtual time at which the first copy ends. A source
-    whose target exceeds its size starts its queue anew, up to
+    Returns (<key>, size, source_size, target, copies, finish), and ``row`` if
+    a column of that name numbers the rows of ``docs``: ``size`` in words,
+    ``finish`` the virtual time at which the first copy ends. A source whose target exceeds its size starts its queue anew, up to
     ``max_repeats`` times. The document on which a source's target falls is
     taken if most of it lies below. Rows without words take no part in the
     mix (0 copies). The order depends on ``key`` and ``seed`` alone, so
-    reruns agree; repeated rows queue side by side.
+    reruns agree; repeated rows queue side by side. Rows without a key queue
+    by their text.
 
     A queue is summed in parts, so the largest source is spread over many tasks.
     """
-    shuffled = F.xxhash64(F.lit(seed), F.col(key))
+    number = [row] if row else []
+    shuffled = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), F.col(text))).otherwise(F.xxhash64(F.lit(seed), F.col(key)))
     sized = write_scratch(
-        docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), shuffled.alias("place")).withColumn("part", F.pmod("place", F.lit(QUEUE_PARTS))),
+        docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), shuffled.alias("place"), *number).withColumn("part", F.pmod("place", F.lit(QUEUE_PARTS))),
         "mix-sizes",
     )
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
@@ -68,23 +70,25 @@ def draw(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     before = F.sum("part_size").over(Window.partitionBy("source").orderBy("part")) - F.col("part_size")
     queues = parts.withColumn("before", before).join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select("s", F.col("part").alias("p"), "before", "source_size", "target")
     placed = sized.join(queues, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-    queue = Window.partitionBy("source", "part").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    queue = Window.partitionBy("source", "part").orderBy("place", "id", "size", *number).rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("before") + F.sum("size").over(queue)
     copies = F.floor((F.col("target") - F.col("end") + F.col("size") / 2) / F.col("source_size")) + 1
     taken = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(max_repeats), copies))).otherwise(0)
     finish = F.when(F.col("target") > 0, F.col("end") / F.col("target"))
-    return placed.withColumn("end", end).select(F.col("id").alias(key), "size", "source_size", "target", taken.cast("int").alias("copies"), finish.alias("finish"))
+    return placed.withColumn("end", end).select(F.col("id").alias(key), "size", "source_size", "target", taken.cast("int").alias("copies"), finish.alias("finish"), *number)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 7) -> DataFrame:
     """The mixed corpus: rows of ``docs`` with repeats, in order of finish time.
 
     Takes the parameters of :func:`draw`. Files written from the result hold
-    consecutive stretches of the mix. ``key`` must be unique.
+    consecutive stretches of the mix. Rows may repeat a ``key`` or have none:
+    they are numbered first, and each is taken as often as it was drawn.
     """
-    drawn = draw(docs, weights, max_repeats, key, source, text, seed).where("copies > 0")
+    numbered = write_scratch(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    drawn = draw(numbered, weights, max_repeats, key, source, text, seed, "_row").where("copies > 0")
     epoch = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    times = drawn.select(F.col(key).alias("drawn_key"), "finish", (F.col("source_size") / F.col("target")).alias("lap"), epoch.alias("epoch"))
-    times = times.select("drawn_key", (F.col("finish") + F.col("epoch") * F.col("lap")).alias("mix_time"))
-    rows = docs.join(times, F.col(key) == F.col("drawn_key")).drop("drawn_key")
+    times = drawn.select("_row", "finish", (F.col("source_size") / F.col("target")).alias("lap"), epoch.alias("epoch"))
+    times = times.select("_row", (F.col("finish") + F.col("epoch") * F.col("lap")).alias("mix_time"))
+    rows = numbered.join(times, "_row").drop("_row")
     return rows.repartitionByRange("mix_time", key).sortWithinPartitions("mix_time", key).drop("mix_time")
