@@ -62,6 +62,25 @@ def test_equal_texts_share_fingerprints_and_edits_stay_near(spark, docs):
     assert near > 0.7 and far < 0.1
 
 
+def test_fingerprints_count_how_often_a_run_occurs(spark):
+    often, once = prose(20, 12), prose(21, 200)
+    texts = [f"{often} " * 100 + once, f"{often} " * 100 + prose(22, 200), f"{often} {once}"]
+
+    def weights(text):
+        words, found = text.split(), {}
+        for i in range(len(words) - 4):
+            run = tuple(words[i : i + 5])
+            found[run] = found.get(run, 0) + len("".join(run)) + 1
+        return found
+
+    rows = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"], samples=256).collect()}
+    for a, b in ((0, 1), (0, 2), (1, 2)):
+        x, y = weights(texts[a]), weights(texts[b])
+        exact = sum(min(x.get(r, 0), y.get(r, 0)) for r in x | y) / sum(max(x.get(r, 0), y.get(r, 0)) for r in x | y)
+        same = sum(rows[a][i : i + 4] == rows[b][i : i + 4] for i in range(0, 1024, 4)) / 256
+        assert abs(same - exact) < 0.12
+
+
 def test_near_duplicates_form_components(spark, docs):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
     assert found[1] == (56, 1) and found[2] == (56, 1) and found[3] == (58, 1)

@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
 A document is its set of five-word runs, each weighing as much as it has
-characters. Every sample draws two gamma variates and a uniform one from the
+characters in all places where it occurs. Every sample draws two gamma variates and a uniform one from the
 hash of each run and keeps the run with the smallest result. Two documents
 keep the same run, at the same quantised weight, with a probability equal to
 their generalised Jaccard similarity: the weight they share over the weight
@@ -20,6 +20,8 @@ SAMPLES = 32
 DIGITS = 4
 #: Samples computed in one row; ``samples`` is a multiple of it.
 GROUP = 4
+#: Bits of a run's number that hold the logarithm of its length, and how many of them are a fraction.
+LENGTH_BITS, FRACTION_BITS = 16, 11
 #: Steps of probability in the tables of gamma variates.
 STEPS = 1024
 
@@ -67,21 +69,42 @@ def lowest_samples(runs: DataFrame, keys: list[str], groups: int) -> DataFrame:
     return rows.groupBy(*keys, "_group").agg(*[F.min(sample(F.col("_group") * GROUP + j, rates, sizes)).alias(f"_{j}") for j in range(GROUP)])
 
 
+def counted_runs(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """(<keys>, _run, _weight): the different runs of each text, with the logarithm of their length times their number.
+
+    A run's number ends in its length, so sorting a text's numbers is enough
+    to count its runs, row by row.
+    """
+    blanks = " \t\n\x0b\f\r"
+    words = F.split(F.btrim(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(blanks)), r"[ \t\n\x0B\f\r]+")
+
+    def number(at: Column) -> Column:
+        parts = [F.get("_words", at + i) for i in range(RUN_WORDS)]
+        length = sum((F.coalesce(F.octet_length(p), F.lit(0)) for p in parts[1:]), F.octet_length(parts[0])) + 1
+        level = F.round(F.log(length.cast("double")) * (1 << FRACTION_BITS)).cast("long")
+        return F.shiftleft(F.xxhash64(*parts), LENGTH_BITS).bitwiseOR(level)
+
+    places = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("_words") - RUN_WORDS))
+    runs = texts.select(*keys, words.alias("_words")).select(*keys, F.sort_array(F.transform(places, number)).alias("_runs"))
+    new = lambda i: (i == 0) | (F.get("_runs", i) != F.get("_runs", i - 1))
+    runs = runs.select(*keys, "_runs", F.filter(F.sequence(F.lit(0), F.size("_runs") - 1), new).alias("_firsts"))
+    # never empty; the plain form would add a filter that sorts the runs anew for each of them
+    runs = runs.select(*keys, "_runs", "_firsts", F.posexplode_outer("_firsts").alias("_at", "_first"))
+    count = F.coalesce(F.get("_firsts", F.col("_at") + 1), F.size("_runs")) - F.col("_first")
+    runs = runs.select(*keys, F.get("_runs", F.col("_first")).alias("_run"), count.alias("_count"))
+    return runs.select(*keys, "_run", (low(F.col("_run"), LENGTH_BITS) / float(1 << FRACTION_BITS) + F.log(F.col("_count").cast("double"))).alias("_weight"))
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """Fingerprint every whole text: (<keys>, fingerprint), one row per distinct ``keys``.
 
     Case and the kind and amount of white space do not count. A text of fewer
     words is one run; null, empty and blank texts share one fingerprint. Rows
-    with equal keys are fingerprinted as one document. A text's runs are
-    reduced where they are read, and only its samples are shuffled.
+    with equal keys are fingerprinted as one document, in which a run occurs as
+    often as in that row that has it most. A text's runs are reduced where they
+    are read, and only its samples are shuffled.
     """
-    blanks = " \t\n\x0b\f\r"
-    words = F.split(F.btrim(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(blanks)), r"[ \t\n\x0B\f\r]+")
-    runs = texts.select(*keys, words.alias("_words")).select(*keys, "_words", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("_words") - RUN_WORDS))).alias("_at"))
-    parts = [F.get("_words", F.col("_at") + i) for i in range(RUN_WORDS)]
-    weight = sum((F.coalesce(F.octet_length(p), F.lit(0)) for p in parts[1:]), F.octet_length(parts[0])) + 1
-    runs = runs.select(*keys, F.xxhash64(*parts).alias("_run"), F.log(weight.cast("double")).alias("_weight"))
-    lowest = lowest_samples(runs, keys, samples // GROUP)
+    lowest = lowest_samples(counted_runs(texts, keys, text), keys, samples // GROUP)
     digits = F.lower(F.concat(*[F.lpad(F.hex(low(F.col(f"_{j}"), 4 * DIGITS)), DIGITS, "0") for j in range(GROUP)]))
     parts = [F.max(F.when(F.col("_group") == g, digits)) for g in range(samples // GROUP)]
     return lowest.groupBy(*keys).agg(F.concat(*parts).alias("fingerprint"))
