@@ -55,3 +55,15 @@ def test_column_samples_keep_only_top_rows_before_the_shuffle(spark, sf0001):
 def test_daily_dedup_combines_map_side(spark, sf0001):
     text = plan_text(spark, O.latest_per_day(spark, sf0001))
     assert "partial_max_by" in text
+
+
+def test_audit_reports_are_written_by_many_tasks(spark, sf0001, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = {r.report: r.rows for r in A.audit_reports(spark, sf0001, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert len(list((tmp_path / "coverage").glob("part-*"))) > 1
+    assert spark.read.json(str(tmp_path / "coverage")).count() == rows["coverage"] > 1

@@ -233,8 +233,6 @@ def audit_reports(spark: SparkSession, tables_dir: str, report_dir: str | None =
     summary = []
     for name, df in reports.items():
         counted = Observation(name)
-        df.observe(counted, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("overwrite").json(
-            f"{root}/{name}"
-        )
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").json(f"{root}/{name}")
         summary.append((name, counted.get["rows"]))
     return spark.createDataFrame(summary, "report string, rows long")
