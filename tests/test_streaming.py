@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from tests.fixtures import readings, vocab
 from wellspring.operators import normalize as N
 from wellspring.plans.refresh import incremental_refresh
 from wellspring.sources.tables import Tables
@@ -64,3 +66,27 @@ def test_readings_in_several_files_and_a_new_checkpoint(spark, sf0001, tmp_path)
     readings.where(~snow).repartition(2).write.mode("append").parquet(f"{folder}/readings.parquet")
     both = incremental_refresh(spark, folder, store, str(tmp_path / "two"))
     assert _same(both, N.daily_observations(readings, vocab))
+
+
+def test_one_file_and_a_folder_give_the_same_table(spark, sf0001, tmp_path):
+    expected = N.daily_observations(Tables(spark, sf0001).readings, Tables(spark, sf0001).code_vocabulary)
+    assert os.path.isfile(f"{sf0001}/readings.parquet")
+    assert _same(incremental_refresh(spark, sf0001, str(tmp_path / "store")), expected)
+
+
+def test_only_changed_partitions_are_written_again(spark, tmp_path):
+    store = ObservationStore(spark, str(tmp_path / "store"))
+    day = lambda source, domain, code, extract, observed, value: dict(
+        extract_id=extract, landed_at=dt.datetime(2026, 10, extract), domain=domain, source=source, site_id="1", code=code, observed=observed, value=value
+    )
+    flow = [day("usgs_nwis", "streamflow", "00060", 1, f"{year}-05-01T00:00:00.000", 10.0) for year in (2014, 2025)]
+    store.write_batch(readings(spark, [*flow, day("nrcs_snotel", "snowpack", "WTEQ", 1, "2025-04-01", 7.0)]), 0, vocab(spark))
+    store.compact(0)
+    store.write_batch(readings(spark, [day("usgs_nwis", "streamflow", "00060", 2, "2025-05-01T00:00:00.000", 12.0)]), 1, vocab(spark))
+    assert {r["value"] for r in store.current().collect()} == {10.0, 12.0, 7.0}
+    store.compact(1)
+    written = {(r["source"], r["decade"]): r["written"] for r in store.manifest(2).collect()}
+    assert written == {("usgs_nwis", 2010): 1, ("usgs_nwis", 2020): 2, ("nrcs_snotel", 2020): 1}
+    assert {r["value"] for r in store.current().collect()} == {10.0, 12.0, 7.0}
+    new = [str(p.relative_to(tmp_path / "store" / "parts" / "version=2")) for p in (tmp_path / "store" / "parts" / "version=2").rglob("*.parquet")]
+    assert new and all(p.startswith("domain=streamflow/source=usgs_nwis/decade=2020/") for p in new)

@@ -71,6 +71,13 @@ def write_scratch(df, name: str, partition_by: list[str] | None = None):
     return table
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file rather than a folder, on any storage Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(place) and files.getFileStatus(place).isFile()
+
+
 def drop_scratch(*tables: DataFrame) -> None:
     """Delete intermediate tables once everything made from them is written.
 

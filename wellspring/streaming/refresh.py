@@ -9,13 +9,20 @@ row where the latest must win, so the fold is done with ``foreachBatch``:
   (the greatest landed_at, extract_id, instant, pos), and written to
   ``changes/batch_id=<id>`` with overwrite - re-running a batch after a
   failure rewrites the same folder, so replays are idempotent;
-* when the stream drains, the latest table version and the newer change
-  batches are resolved by the same ordering into a new folder ``versions/v=<n>``, and a row is appended to
-  ``_log`` naming the version and the last batch it covers; a version
-  without its log row is ignored, so a crash during compaction is safe;
+* when the stream drains, the newer change batches are folded into the table
+  in place: the stored table is partitioned by domain, source and decade, and
+  only partitions with changes are merged and written again, to
+  ``parts/version=<n>``. ``_manifest/version=<n>`` lists the partitions of that
+  version and the folder that holds each. A row appended to ``_log`` names
+  the version and the last batch it covers; a version without its log row is
+  ignored, so a crash during compaction is safe;
 * the current table is the latest logged version plus any newer change
   batches, resolved again.
 
+A refresh therefore costs as much as the decades it touches, however long the
+record is. Replaced folders stay for readers of earlier versions, until the
+store's owner removes them.
+
 Progress (which files were consumed) lives in the stream checkpoint, so a
 stop and restart resumes without loss or duplication. A new checkpoint counts
 its batches from 0 again; the store numbers them on from the last one it has,
@@ -27,17 +34,32 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellspring.operators import normalize as N
-from wellspring.sources.tables import READINGS_SCHEMA
+from wellspring.session import is_file
+from wellspring.sources.tables import OBSERVATIONS_SCHEMA, READINGS_SCHEMA
 
 ORDER = N.WINNER_ORDER
 PAYLOAD = ["vintage", "site_name", "value", "unit", "qa_flag", "concept"]
 _LOG_SCHEMA = "version long, covers_batch long"
 _STREAMS_SCHEMA = "stream string, first_batch long"
+_PARTITION = ["domain", "source", "decade"]
+_MANIFEST_SCHEMA = "domain string, source string, decade int, written long"
+#: Stored rows: an observation with the columns that decide which reading wins.
+_STORED_SCHEMA = T.StructType(
+    [f for f in OBSERVATIONS_SCHEMA.fields if f.name not in _PARTITION]
+    + [f for f in READINGS_SCHEMA.fields if f.name in ORDER]
+    + [
+        T.StructField("instant", T.TimestampType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("domain", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("decade", T.IntegerType()),
+    ]
+)
 
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -49,6 +71,11 @@ def _winners(rows: DataFrame) -> DataFrame:
     )
 
 
+def decade(day: str = "datetime") -> Column:
+    """Part of the record that is written together: small beside the whole, large enough for useful files."""
+    return (F.year(day) - F.year(day) % 10).cast("int")
+
+
 class ObservationStore:
     """A versioned observation table folded from change batches."""
 
@@ -120,68 +147,61 @@ class ObservationStore:
         rows = N.conformed(batch, vocab).where(F.col("has_policy"))
         _winners(rows).write.mode("overwrite").parquet(f"{self.changes_dir}/batch_id={batch_id}")
 
-    def _state(self, upto_batch: int | None = None) -> DataFrame | None:
-        latest = self.latest_version()
-        parts = []
-        covered = -1
-        base = None
-        if latest is not None:
-            version, covered = latest
-            base = self._read_or_none(f"{self.root}/versions/v={version}")
-            if base is not None:
-                parts.append(base)
+    def manifest(self, version: int) -> DataFrame:
+        """The partitions of a table version, each with the version that wrote it."""
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest/version={version}")
+
+    def _stored(self, partitions: list[Row]) -> DataFrame:
+        """The rows of these partitions of a manifest; no other folder is read."""
+        name = lambda *columns: F.concat_ws("|", *[F.coalesce(c.cast("string"), F.lit("")) for c in columns])
+        wanted = [f"{p['written']}|{p['domain'] or ''}|{p['source'] or ''}|{p['decade'] or ''}" for p in partitions]
+        rows = self.spark.read.schema(_STORED_SCHEMA).parquet(f"{self.root}/parts")
+        return rows.where(name(*[F.col(c) for c in ("version", *_PARTITION)]).isin(wanted)).drop("version", "decade")
+
+    def _changes(self, after: int, upto: int | None = None) -> DataFrame | None:
+        """Change batches that no version covers yet."""
         changes = self._read_or_none(self.changes_dir)
-        if changes is not None:
-            c = changes.where(F.col("batch_id") > covered)
-            if upto_batch is not None:
-                c = c.where(F.col("batch_id") <= upto_batch)
-            # batch_id is a partition column, so this check reads folder names only
-            if c.select("batch_id").limit(1).count() > 0:
-                parts.append(c.drop("batch_id"))
-        if not parts:
+        if changes is None:
             return None
-        if len(parts) == 1 and base is not None:
-            return base  # a compacted version is already one row per key
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return _winners(union)
+        changes = changes.where(F.col("batch_id") > after)
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") <= upto)
+        # batch_id is a partition column, so this check reads folder names only
+        return changes.drop("batch_id") if changes.select("batch_id").limit(1).count() else None
 
     def compact(self, upto_batch: int) -> None:
-        """Fold the newest version and change batches up to ``upto_batch`` into a new version."""
-        latest = self.latest_version()
-        if latest is not None and latest[1] >= upto_batch:
-            return
-        state = self._state(upto_batch)
-        if state is None:
+        """Fold the change batches up to ``upto_batch`` into a new version of the table.
+
+        Partitions without changes keep their files; the new manifest points to them.
+        """
+        version, covered = self.latest_version() or (0, -1)
+        changes = self._changes(covered, upto_batch)
+        if changes is None:
             return
-        version = (latest[0] + 1) if latest else 1
-        state.write.mode("overwrite").parquet(f"{self.root}/versions/v={version}")
-        self.spark.createDataFrame([(version, upto_batch)], _LOG_SCHEMA).write.mode("append").parquet(self.log_dir)
+        changes = changes.withColumn("decade", decade())
+        touched = {tuple(r) for r in changes.select(*_PARTITION).distinct().collect()}  # sources times decades
+        listed = self.manifest(version).collect() if version else []
+        merged = changes.drop("decade")
+        old = [p for p in listed if (p["domain"], p["source"], p["decade"]) in touched]
+        if old:
+            merged = merged.unionByName(self._stored(old))
+        merged = _winners(merged).withColumn("decade", decade()).hint("rebalance", *_PARTITION)
+        new = version + 1
+        merged.write.mode("overwrite").partitionBy(*_PARTITION).parquet(f"{self.root}/parts/version={new}")
+        manifest = [tuple(p) for p in listed if p not in old] + [(*partition, new) for partition in touched]
+        self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifest/version={new}")
+        self.spark.createDataFrame([(new, upto_batch)], _LOG_SCHEMA).write.mode("append").parquet(self.log_dir)
 
     def current(self) -> DataFrame:
         """The observation table as of every batch written so far."""
-        state = self._state()
-        if state is None:
-            return self.spark.createDataFrame([], OBSERVATION_SCHEMA)
-        return state.select(*N.OBSERVATION_COLUMNS)
-
-
-OBSERVATION_SCHEMA = T.StructType(
-    [
-        T.StructField("domain", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("vintage", T.StringType()),
-        T.StructField("site_id", T.StringType()),
-        T.StructField("site_name", T.StringType()),
-        T.StructField("datetime", T.DateType()),
-        T.StructField("variable", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("unit", T.StringType()),
-        T.StructField("qa_flag", T.StringType()),
-        T.StructField("concept", T.StringType()),
-    ]
-)
+        version, covered = self.latest_version() or (0, -1)
+        stored = self._stored(self.manifest(version).collect()) if version else None
+        changes = self._changes(covered)
+        if changes is not None:
+            stored = _winners(changes if stored is None else changes.unionByName(stored))
+        if stored is None:
+            return self.spark.createDataFrame([], OBSERVATIONS_SCHEMA)
+        return stored.select(*N.OBSERVATION_COLUMNS)
 
 
 # Files per micro-batch: large enough that a landing of thousands of files
@@ -191,12 +211,16 @@ FILES_PER_BATCH = 64
 
 def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH,
                     file_glob: str | None = None) -> DataFrame:
-    """Readings landing as Parquet files, read as a stream with the declared schema."""
+    """Readings landing as Parquet files, read as a stream with the declared schema.
+
+    ``landing_dir`` is a folder, or a table that is one file. A stream refuses
+    the name of a file but takes a pattern, so the name is given as one.
+    """
     relaxed = T.StructType([T.StructField(f.name, f.dataType, True) for f in READINGS_SCHEMA.fields])
     reader = spark.readStream.schema(relaxed).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir[:-1]}[{landing_dir[-1]}]" if is_file(spark, landing_dir) else landing_dir)
 
 
 def run_refresh(spark: SparkSession, landing_dir: str, vocab: DataFrame, store_root: str, checkpoint_dir: str,
@@ -207,10 +231,10 @@ def run_refresh(spark: SparkSession, landing_dir: str, vocab: DataFrame, store_r
     Safe to call again: the checkpoint skips files already consumed, and a
     replayed batch overwrites its own change folder. The store is compacted
     once at the end, and after every ``compact_every`` batches if that is
-    given; each time rewrites the table.
+    given; each time rewrites the partitions that changed.
     """
     store = ObservationStore(spark, store_root)
-    vocab = F.broadcast(vocab.cache())
+    vocab = vocab.cache()
     first = store.first_batch(checkpoint_dir)
     last = {"batch": -1}
 
