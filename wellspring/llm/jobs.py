@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.llm import bpe, lines, mixing, ngram_join, pseudonyms, reputation, topk, toxicity
+from wellspring.llm import bpe, filter_audit, lines, mixing, ngram_join, pseudonyms, reputation, search, simhash, topk, toxicity
+from wellspring.session import write_scratch
 from wellspring.sources.tables import table_path
 
 #: Sites to keep or leave out whatever their reputation.
@@ -73,3 +74,36 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes of every document, with the target of its source."""
     drawn = mixing.draw(table(spark, tables_dir, "documents"))
     return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "finish")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common quality filters remove, per language and in every order they could run.
+
+    A: fewer than 100 words. B: under 80% of the words are different ones.
+    C: over 10% of the characters are capital letters. D: a character of markup or
+    code. E: the text of an earlier document. ``good_lost`` and ``toxic_lost`` count
+    the removed documents that labels call good or toxic.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.unhex(F.sha2(text, 256)).alias("digest"), F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("different"),
+        F.length(text).alias("characters"), F.regexp_count(text, F.lit("[A-Z]")).alias("capitals"), text.rlike("[#$%&*|]").alias("markup"),
+    )
+    judged = docs.select(
+        "doc_id", "lang", "digest", "markup", (F.col("words") < 100).alias("short"),
+        (100 * F.col("different") < 80 * F.col("words")).alias("repetitive"), (100 * F.col("capitals") > 10 * F.col("characters")).alias("loud"),
+    )
+    judged = filter_audit.repeats_earlier(write_scratch(judged, "judged-documents"), "doc_id", "digest")
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("loud"), "D": F.col("markup"), "E": F.col("repeated")}
+    return filter_audit.audit(judged.join(labels, "doc_id", "left"), failures, "lang", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def documents_with_close_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return simhash.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def best_documents_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -7,16 +7,29 @@ batches of text are hashed by a few numpy passes and no text is copied.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], text: str, piece_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of a piece have about this many bytes together, or are one text."""
+    for batch in batches:
+        if batch.num_rows:
+            sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // piece_bytes, prepend=0))
+            edges = np.unique(np.concatenate(([0], cuts, [batch.num_rows])))
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                yield batch.slice(start, end - start)
+
+
 def byte_table(separators: bytes) -> np.ndarray:
     """A random 64-bit code per byte, zero for separators; A-Z share the codes of a-z."""
     codes = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
