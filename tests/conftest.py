@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         .appName("wellspring-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )

@@ -94,19 +94,23 @@ def catalog_rdb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CT.catalog_rdb(_t(spark, tables_dir).payloads)
 
 
-def _parsed_and_rows(spark: SparkSession, t: Tables, extra=None):
+def _parsed_and_rows(spark: SparkSession, t: Tables, extra=None, responses: DataFrame | None = None):
     """Bodies parsed once and flattened once, each stage written to the
     checkpoint folder so later stages read compact results instead of
     re-parsing documents."""
-    parsed = write_scratch(LD.parse_payloads(t.payloads), "parsed_payloads", ["domain", "source"])
+    parsed = write_scratch(LD.parse_payloads(t.payloads if responses is None else responses), "parsed_payloads", ["domain", "source"])
     rows = write_scratch(PL.ingest_parsed(parsed.where(F.col("landed")), t.code_vocabulary, extra), "payload_rows")
     return parsed, rows
 
 
 def build_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       fail_when_empty: bool = False, extra=None) -> DataFrame:
+                       fail_when_empty: bool = False, extra=None, responses: DataFrame | None = None) -> DataFrame:
     """Whole refresh from landed responses, published and validated.
 
+    ``responses`` replaces the landed payloads of ``tables_dir``, for example by
+    those that a registered data source reads; ``extra`` adds flatteners (see
+    ``surface_water_flattener``) by domain and source.
+
     Writes the observation table (partitioned by domain, source, variable),
     the provenance sidecar beside it and the error log of degraded
     extracts, under ``out_dir`` or a new folder below the checkpoint root.
@@ -114,7 +118,7 @@ def build_observations(spark: SparkSession, tables_dir: str, out_dir: str | None
     Returns the published table read back from storage.
     """
     t = _t(spark, tables_dir)
-    parsed, rows = _parsed_and_rows(spark, t, extra)
+    parsed, rows = _parsed_and_rows(spark, t, extra, responses)
     obs, q = LD.build_from_parsed(parsed, rows, t.code_vocabulary)
     target = out_dir or scratch_path(spark, "build_observations")
     q_dir = os.path.join(target, "quarantine")
@@ -145,7 +149,8 @@ def trace_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surface_water_flattener(parsed: DataFrame) -> DataFrame:
     """A source flattener written against the public extension contract.
 
-    Input: payload rows with the parsed body in ``v`` (a VARIANT). Output:
+    Input: payload rows with the parsed body in ``v`` (a VARIANT), where a very
+    long body comes as several rows, numbered by ``piece``. Output:
     one raw row per record with ``payload_id, domain, source, site_id,
     site_name, code, instant, raw_value, reported_unit, flags, pos`` and
     optionally ``_day`` (else the UTC day of ``instant``). Shared code then
@@ -164,21 +169,24 @@ def surface_water_flattener(parsed: DataFrame) -> DataFrame:
         F.when(raw >= 0, raw).alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array("r.flagA", "r.flagB").alias("flags"),
-        F.array("i").alias("pos"),
+        F.array("piece", "i").alias("pos"),
     )
 
 
-def custom_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A user-supplied flattener plugged into the whole refresh.
+def custom_source(spark: SparkSession, tables_dir: str, responses: DataFrame | None = None, domain: str = "streamflow",
+                  source: str = "dwr_cdss", flattener: PL.Flattener = surface_water_flattener) -> DataFrame:
+    """Provenance, quarantine verdict and row count of a source that the user plugs in.
 
-    Here the state surface-water source is handled by
-    ``surface_water_flattener`` instead of the built-in parser; its rows go
-    through the shared normalization, quarantine and provenance. Returns
-    that source's provenance with its quarantine verdict and row count.
+    ``responses`` has the columns of the payload table, one row per response.
+    They may come from a data source of the user's own, registered with
+    ``spark.dataSource.register``; by default they are the landed payloads of
+    ``source``. ``flattener`` turns them into rows, which get the shared
+    normalization and checks. ``build_observations`` takes the same responses
+    and publishes their observations.
     """
     t = _t(spark, tables_dir)
-    extra = {("streamflow", "dwr_cdss"): (surface_water_flattener, False)}
-    rows = LD.payload_rows(t.payloads.where(F.col("domain") == "streamflow"), t.code_vocabulary, extra)
-    q = LD.quarantine_extracts(t.payloads.where(F.col("domain") == "streamflow"), t.code_vocabulary, rows=rows)
-    prov = LD.provenance_sidecar(t.payloads.where((F.col("domain") == "streamflow") & (F.col("source") == "dwr_cdss")), q)
-    return prov.join(q.select("payload_id", "rows"), "payload_id", "left")
+    chosen = (t.payloads if responses is None else responses).where((F.col("domain") == domain) & (F.col("source") == source))
+    parsed, rows = _parsed_and_rows(spark, t, {(domain, source): (flattener, False)}, chosen)
+    quarantine = LD.quarantine_parsed(parsed, rows, t.code_vocabulary)
+    provenance = LD.provenance_of(parsed.where(F.col("landed")), quarantine)
+    return provenance.join(quarantine.select("payload_id", "rows"), "payload_id", "left")

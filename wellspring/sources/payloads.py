@@ -2,8 +2,9 @@
 
 Each body is parsed once into a VARIANT (``try_parse_json``: an unreadable
 body becomes null and is left to quarantine) and the source's records are
-pulled out with declared types by path. Flattening is row-local - a body
-is one document and cannot be split - so parsing parallelises per
+pulled out with declared types by path. A VARIANT has a size limit, so a very
+long body is cut into parts first: small responses of the same form, each with
+some of its records. Flattening is row-local, so parsing parallelises per
 payload with no shuffle, and the body column is dropped right after
 flattening so it never crosses the network. The only exchange is the
 per-payload de-duplication of (site, day, variable).
@@ -79,11 +80,97 @@ RECORD_LIST_PATH = {
 SITE_CATALOG_SOURCE = "usgs_site_catalog"
 
 
+#: Longest body, in bytes, that is parsed as a whole.
+WHOLE_BODY_BYTES = 16 << 20
+#: Records in a part of a longer body.
+PART_RECORDS = 1000
+
+
+def _parts(records: Column, wrap: Callable[[Column], Column]) -> Column:
+    """A list of records as several VARIANTs, each wrapped like a response of its own."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(records), F.lit(1)), F.lit(PART_RECORDS))
+    return F.transform(starts, lambda i: F.to_variant_object(wrap(F.slice(records, i, F.lit(PART_RECORDS)))))
+
+
+def _all_parts(items: Column, parts_of: Callable[[Column], Column]) -> Column:
+    """The parts of every item in turn; an item without a list has none."""
+    return F.flatten(F.filter(F.transform(items, parts_of), lambda parts: parts.isNotNull()))
+
+
+def _record_list_parts(name: str) -> Callable[[Column], Column]:
+    return lambda body: _parts(F.from_json(body, f"{name} array<variant>")[name], lambda part: F.struct(part.alias(name)))
+
+
+def _snow_parts(body: Column) -> Column:
+    element = "struct<stationElement:variant, values:array<variant>>"
+    stations = F.from_json(body, f"array<struct<stationTriplet:variant, data:array<{element}>>>")
+
+    def of_element(station: Column, el: Column) -> Column:
+        data = lambda part: F.array(F.struct(el["stationElement"].alias("stationElement"), part.alias("values")))
+        return _parts(el["values"], lambda part: F.array(F.struct(station["stationTriplet"].alias("stationTriplet"), data(part).alias("data"))))
+
+    parts = _all_parts(stations, lambda station: _all_parts(station["data"], lambda el: of_element(station, el)))
+    return F.when(F.ltrim(body).startswith("["), parts)  # a lone object is no list of stations
+
+
+def _waterml_parts(body: Column) -> Column:
+    series = "struct<sourceInfo:variant, variable:variant, values:array<struct<value:array<variant>>>>"
+    all_series = F.from_json(body, f"value struct<timeSeries:array<{series}>>")["value"]["timeSeries"]
+
+    def of_block(one: Column, block: Column) -> Column:
+        values = lambda part: F.array(F.struct(part.alias("value"))).alias("values")
+        same = [one[name].alias(name) for name in ("sourceInfo", "variable")]
+        wrap = lambda part: F.struct(F.struct(F.array(F.struct(*same, values(part))).alias("timeSeries")).alias("value"))
+        return _parts(block["value"], wrap)
+
+    return _all_parts(all_series, lambda one: _all_parts(one["values"], lambda block: of_block(one, block)))
+
+
+#: How a long body of each source is cut.
+BODY_PARTS: dict[tuple[str, str], Callable[[Column], Column]] = {
+    ("reservoir", "dwr_cdss"): _record_list_parts("ResultList"),
+    ("reservoir", "reclamation_rise"): _record_list_parts("data"),
+    ("reservoir", "northern_water"): _record_list_parts("features"),
+    ("streamflow", "usgs_nwis"): _waterml_parts,
+    ("streamflow", "dwr_cdss"): _record_list_parts("ResultList"),
+    ("snowpack", "nrcs_snotel"): _snow_parts,
+    ("snowpack", "nrcs_snowcourse"): _snow_parts,
+    ("climate", "cdss_climate"): _record_list_parts("ResultList"),
+}
+
+
+def is_long(body: Column) -> Column:
+    return F.octet_length(body) > WHOLE_BODY_BYTES
+
+
+def is_readable(body: Column) -> Column:
+    """Whether a long body is valid JSON: its keys or items can be counted to the end."""
+    return F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+
+
+def whole_body(body: Column) -> Column:
+    """A body as one VARIANT; null if it is unreadable or too long."""
+    return F.when(~is_long(body), F.try_parse_json(body))
+
+
+def body_parts(domain: Column, source: Column, body: Column) -> Column:
+    """The parts of a long and readable body, in the order of its records; null for any other."""
+    parts = F.lit(None).cast("array<variant>")
+    for (d, s), cut in BODY_PARTS.items():
+        parts = F.when((domain == d) & (source == s), cut(body)).otherwise(parts)
+    return F.when(is_long(body) & is_readable(body), parts)
+
+
+def documents(parsed: DataFrame) -> DataFrame:
+    """One row per part of each parsed payload: ``v``, and its number ``piece``."""
+    each = F.posexplode(F.coalesce("parts", F.array("v"))).alias("piece", "part")
+    return parsed.select("*", each).drop("v", "parts").withColumnRenamed("part", "v")
+
+
 def landed(payloads: DataFrame) -> DataFrame:
-    """Payloads with http 200 and a body, each parsed once to a variant ``v``."""
-    return payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull()).withColumn(
-        "v", F.try_parse_json("body")
-    )
+    """Payloads with http 200 and a body, each parsed once: a variant ``v``, or several in ``parts``."""
+    with_body = payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    return with_body.withColumns({"v": whole_body(F.col("body")), "parts": body_parts(F.col("domain"), F.col("source"), F.col("body"))})
 
 
 def record_count(v: Column, path: str) -> Column:
@@ -121,7 +208,7 @@ def _telemetry(p: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("it.measValue"), "$", "double").alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array(F.col("it.flagA"), F.col("it.flagB")).alias("flags"),
-        F.array(F.col("pos")).alias("pos"),
+        F.array("piece", "pos").alias("pos"),
     )
 
 
@@ -141,7 +228,7 @@ def _jsonapi(p: DataFrame) -> DataFrame:
         value.alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array(F.try_variant_get(F.col("a"), "$.flag", "string")).alias("flags"),
-        F.array(F.col("pos")).alias("pos"),
+        F.array("piece", "pos").alias("pos"),
     )
 
 
@@ -172,7 +259,7 @@ def _features(p: DataFrame) -> DataFrame:
         _number(F.try_element_at(F.col("attrs"), F.col("code"))).alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array().cast("array<string>").alias("flags"),
-        F.array(F.col("pos")).alias("pos"),
+        F.array("piece", "pos").alias("pos"),
     )
 
 
@@ -181,7 +268,7 @@ def _waterml(p: DataFrame) -> DataFrame:
         "*", F.posexplode(F.try_variant_get(F.col("v"), "$.value.timeSeries", WATERML_SERIES)).alias("spos", "ts")
     ).drop("v", "body")
     ts = ts.select(
-        "payload_id", "domain", "source", "spos",
+        "payload_id", "domain", "source", "piece", "spos",
         F.get(F.col("ts.sourceInfo.siteCode"), 0)["value"].alias("site_id"),
         F.col("ts.sourceInfo.siteName").alias("site_name"),
         F.get(F.col("ts.variable.variableCode"), 0)["value"].alias("code"),
@@ -198,7 +285,7 @@ def _waterml(p: DataFrame) -> DataFrame:
         num.alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.col("pt.qualifiers").alias("flags"),
-        F.array("spos", "bpos", "vpos").alias("pos"),
+        F.array("piece", "spos", "bpos", "vpos").alias("pos"),
     )
 
 
@@ -215,7 +302,7 @@ def _surface_water(p: DataFrame) -> DataFrame:
         value.alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array("it.flagA", "it.flagB", "it.flagC", "it.flagD").alias("flags"),
-        F.array(F.col("pos")).alias("pos"),
+        F.array("piece", "pos").alias("pos"),
     )
 
 
@@ -236,7 +323,7 @@ def _snow(p: DataFrame, course: bool) -> DataFrame:
         _number(F.col("x.value")).alias("raw_value"),
         F.lit(None).cast("string").alias("reported_unit"),
         F.array("x.qcFlag", "x.qaFlag").alias("flags"),
-        F.array("spos", "epos", "vpos").alias("pos"),
+        F.array("piece", "spos", "epos", "vpos").alias("pos"),
         E.text_date(day_text).alias("_day"),
     )
 
@@ -253,7 +340,7 @@ def _climate(p: DataFrame) -> DataFrame:
         value.alias("raw_value"),
         F.col("it.measUnit").alias("reported_unit"),
         F.array("it.flagA", "it.flagB", "it.flagC", "it.flagD").alias("flags"),
-        F.array(F.col("pos")).alias("pos"),
+        F.array("piece", "pos").alias("pos"),
         E.text_date(F.col("it.measDate")).alias("_day"),
     )
 
@@ -276,7 +363,7 @@ PARSERS: dict[tuple[str, str], tuple[Flattener, bool]] = {
 def flatten(parsed: DataFrame, domain: str, source: str, flattener: Flattener | None = None) -> DataFrame:
     """Raw rows of one (domain, source) from parsed payloads (see ``landed``)."""
     fn = flattener or PARSERS[(domain, source)][0]
-    rows = fn(parsed.where((F.col("domain") == domain) & (F.col("source") == source)))
+    rows = fn(documents(parsed.where((F.col("domain") == domain) & (F.col("source") == source))))
     if "_day" not in rows.columns:
         rows = rows.withColumn("_day", E.utc_date(F.col("instant")))
     return rows.withColumnRenamed("_day", "datetime")
