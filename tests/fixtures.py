@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from wellspring.sources.tables import CODE_VOCABULARY_SCHEMA, PAYLOADS_SCHEMA, READINGS_SCHEMA
+from wellspring.sources.tables import CODE_VOCABULARY_SCHEMA, PAYLOADS_SCHEMA, READINGS_SCHEMA, STATIONS_SCHEMA
 
 VOCAB_ROWS = [
     ("STORAGE", "reservoir", "dwr_cdss", "storage_af", "acre-ft", "reservoir.storage_af", True, None),
@@ -57,3 +57,14 @@ def readings(spark, rows):
         d.setdefault("pos", i)
         data.append(tuple(d.get(c) for c in cols))
     return spark.createDataFrame(data, READINGS_SCHEMA)
+
+
+def stations(spark, rows):
+    """rows: dicts with the stations columns; missing ones are null."""
+    return spark.createDataFrame([tuple({"record_id": i, **r}.get(f.name) for f in STATIONS_SCHEMA.fields) for i, r in enumerate(rows)], STATIONS_SCHEMA)
+
+
+def observations(spark, rows):
+    """rows: (domain, source, site_id, date, variable, value); the other columns are null."""
+    schema = "domain string, source string, site_id string, datetime date, variable string, value double"
+    return spark.createDataFrame([(d, s, i, dt.date.fromisoformat(day), v, x) for d, s, i, day, v, x in rows], schema)

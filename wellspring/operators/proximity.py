@@ -12,10 +12,13 @@ copies of the smaller station table rather than a cross product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import pi
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.expressions import EARTH_RADIUS_KM, haversine_km
+from wellspring.session import write_scratch
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -61,3 +64,27 @@ def within_distance(
         F.col(right_prefix + "longitude"),
     )
     return j.withColumn("distance_km", d).where(F.col("distance_km") <= max_km)
+
+
+def nearest(left: DataFrame, right: DataFrame, k: int, key: str, start_km: float = 25.0) -> DataFrame:
+    """The ``k`` rows of ``right`` nearest to each row of ``left``; equal distances by ``key``, which is unique on both sides.
+
+    Columns as of ``within_distance``. The search radius starts at ``start_km`` and
+    doubles for rows that have too few neighbours within it, so each join
+    meets only rows close to each other. All ``k`` lie within the radius that holds
+    that many, so none is missed. Fewer are returned if ``right`` has fewer.
+    """
+    found = None
+    radius = start_km
+    while True:
+        last = radius >= pi * EARTH_RADIUS_KM  # no two points are further apart
+        order = Window.partitionBy(f"l_{key}").orderBy("distance_km", f"r_{key}")
+        near = within_distance(left, right, radius).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k)
+        near = write_scratch(near, "nearest")
+        full = near.where(F.col("_n") == k).select(F.col(f"l_{key}").alias(key))
+        done = near if last else near.join(full, near[f"l_{key}"] == full[key], "left_semi")
+        found = done if found is None else found.union(done)
+        left = write_scratch(left.join(full, key, "left_anti"), "without-neighbours")
+        if last or left.isEmpty():
+            return found.drop("_n")
+        radius *= 2

@@ -7,7 +7,7 @@ size check. Scores are grouped aggregates per link.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions import expressions as E
@@ -321,6 +321,41 @@ def site_crosswalk(merged: DataFrame, max_km: float = 2.0) -> DataFrame:
     )
 
 
+RESERVOIR_CATALOGS = {"dwr_telemetry_stations": "dwr_cdss", "rise_locations": "reclamation_rise", "northern_water_features": "northern_water"}
+
+
+def reservoir_source_offsets(observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """How the values of one reservoir differ between the agencies that report it.
+
+    A constant offset, as between two vertical datums, shows as a
+    ``median_deviation`` near 0. Sites are one reservoir if a folded name of each is
+    the same. Both sides of a pair come from one scan: every observation is
+    joined to the pairs of its site, and days with both sides are compared.
+    """
+    source = F.coalesce(*[F.when(F.col("catalog") == c, s) for c, s in RESERVOIR_CATALOGS.items()])
+    named = stations.select(source.alias("source"), "site_id", E.fold_name(F.col("name")).alias("name")).where("source is not null and site_id is not null and name is not null").distinct()
+    left, right = (named.select(F.struct("source", "site_id").alias(side), "name") for side in ("l", "r"))
+    pairs = left.join(right, "name").where("l.source < r.source").select("l", "r").distinct()
+    sides = bounded_broadcast(pairs.select("l", "r", F.explode(F.array("l", "r")).alias("site")).select("l", "r", "site.*"))
+    values = observations.where((F.col("domain") == "reservoir") & F.col("value").isNotNull()).select("source", "site_id", "variable", "datetime", "value")
+    of = lambda side: F.max(F.when(F.col("source") == F.col(f"{side}.source"), F.col("value")))
+    days = values.join(sides, ["source", "site_id"]).groupBy("l", "r", "variable", "datetime").agg((of("r") - of("l")).alias("difference"))
+    # one number a day at most, whatever the number of readings
+    pair = days.where("difference is not null").groupBy("l", "r", "variable").agg(F.sort_array(F.collect_list("difference")).alias("d"))
+
+    def middle(ordered: Column) -> Column:
+        n = F.size(ordered)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+    pair = pair.withColumn("median_difference", middle(F.col("d")))
+    deviations = F.sort_array(F.transform("d", lambda x: F.abs(x - F.col("median_difference"))))
+    return pair.select(
+        F.col("l.source").alias("left_source"), F.col("l.site_id").alias("left_site_id"), F.col("r.source").alias("right_source"), F.col("r.site_id").alias("right_site_id"),
+        "variable", F.size("d").cast("bigint").alias("shared_days"), "median_difference", middle(deviations).alias("median_deviation"),
+        F.array_max(F.transform("d", F.abs)).alias("max_abs_difference"),
+    )
+
+
 # Reference SQL (DuckDB) over the landed tables registered as views. The
 # proximity condition is written directly, as a brute-force check of the
 # grid-cell join.
@@ -469,3 +504,20 @@ FROM keyed l JOIN keyed r
   ON l.source <> r.source AND (l.source < r.source OR (l.source = r.source AND l.site_id < r.site_id))
 WHERE l.name_key = r.name_key OR """ + _HAVERSINE.format(a="l", b="r") + """ <= 2.0
 """
+
+RESERVOIR_SOURCE_OFFSETS_SQL = _OBS + """,
+named AS (
+    SELECT DISTINCT CASE catalog WHEN 'dwr_telemetry_stations' THEN 'dwr_cdss' WHEN 'rise_locations' THEN 'reclamation_rise' ELSE 'northern_water' END AS source,
+           site_id, trim(regexp_replace(lower(name), '\\s+', ' ', 'g')) AS name
+    FROM stations WHERE catalog IN ('dwr_telemetry_stations', 'rise_locations', 'northern_water_features') AND site_id IS NOT NULL
+),
+pairs AS (SELECT DISTINCT a.source AS ls, a.site_id AS li, b.source AS rs, b.site_id AS ri FROM named a JOIN named b
+          ON a.name = b.name AND a.name <> '' AND a.source < b.source),
+v AS (SELECT * FROM observations WHERE domain = 'reservoir' AND value IS NOT NULL),
+d AS (SELECT p.*, a.variable, b.value - a.value AS d FROM pairs p JOIN v a ON a.source = ls AND a.site_id = li
+      JOIN v b ON b.source = rs AND b.site_id = ri AND b.variable = a.variable AND b.datetime = a.datetime),
+m AS (SELECT *, median(d) OVER (PARTITION BY ls, li, rs, ri, variable) AS m FROM d)
+SELECT ls AS left_source, li AS left_site_id, rs AS right_source, ri AS right_site_id, variable, count(*) AS shared_days,
+       any_value(m) AS median_difference, median(abs(d - m)) AS median_deviation, max(abs(d)) AS max_abs_difference
+FROM m GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wellspring.functions import expressions as E
 from wellspring.functions.joins import bounded_broadcast
 from wellspring.operators.normalize import OBSERVATION_CTES
+from wellspring.operators.stations import catalog_reservoirs
 
 SERIES_KEY = ["domain", "source", "site_id", "variable"]
 
@@ -244,6 +245,24 @@ def station_capacities(stations: DataFrame) -> DataFrame:
     )
 
 
+def basin_storage_summary(observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """Storage and capacity per basin and day, summed over the reservoirs that reported.
+
+    A silent reservoir adds to neither sum, so the percent does not drop when
+    a station fails. Reservoirs without a basin or a capacity do not count.
+    """
+    basins = catalog_reservoirs(stations).groupBy("site_id").agg(F.min_by(F.struct("basin"), "record_id").alias("first")).select("site_id", "first.basin")
+    capacities = station_capacities(stations).where((F.col("source") == "dwr_cdss") & (F.col("capacity_af") > 0)).drop("source")
+    reservoirs = bounded_broadcast(basins.where("basin is not null").join(capacities, "site_id"))
+    storage = observations.where(
+        (F.col("domain") == "reservoir") & (F.col("source") == "dwr_cdss") & (F.col("variable") == "storage_af") & F.col("value").isNotNull()
+    )
+    sums = storage.join(reservoirs, "site_id").groupBy("basin", "datetime").agg(
+        F.count("*").alias("reservoirs"), F.sum("value").alias("storage_af"), F.sum("capacity_af").alias("capacity_af")
+    )
+    return sums.withColumn("pct_of_capacity", 100 * F.col("storage_af") / F.col("capacity_af"))
+
+
 # Physical bounds (inclusive) per variable, used by the range gate.
 DEFAULT_BOUNDS = [
     ("storage_af", 0.0, 3e7),
@@ -380,6 +399,21 @@ FROM observations o JOIN caps c ON o.source = c.source AND o.site_id = c.site_id
 WHERE o.variable = 'storage_af'
 """
 
+BASIN_STORAGE_SUMMARY_SQL = _OBS + """,
+sites AS (
+    SELECT site_id, arg_min(basin, record_id) AS first_basin FROM (
+        SELECT site_id, record_id, coalesce(CAST(water_district AS VARCHAR), CAST(division AS VARCHAR), '') AS basin
+        FROM stations WHERE catalog = 'dwr_telemetry_stations' AND parameter = 'STORAGE') GROUP BY ALL
+),
+caps AS (SELECT site_id, max(capacity_af) AS capacity_af FROM stations WHERE catalog = 'dwr_telemetry_stations' GROUP BY ALL)
+SELECT s.first_basin AS basin, o.datetime, count(*) AS reservoirs, sum(o.value) AS storage_af, sum(c.capacity_af) AS capacity_af,
+       100 * sum(o.value) / sum(c.capacity_af) AS pct_of_capacity
+FROM observations o JOIN sites s ON s.site_id = o.site_id JOIN caps c ON c.site_id = o.site_id
+WHERE o.domain = 'reservoir' AND o.source = 'dwr_cdss' AND o.variable = 'storage_af' AND o.value IS NOT NULL
+  AND s.first_basin <> '' AND c.capacity_af > 0
+GROUP BY ALL
+"""
+
 RANGE_GATE_SQL = _OBS + """,
 bounds(variable, lower, upper) AS (VALUES
     ('storage_af', 0.0, 3e7), ('elevation_ft', 0.0, 15000.0), ('release_cfs', 0.0, 1e6),

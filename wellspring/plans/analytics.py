@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.operators import history as HI
 from wellspring.operators import normals as NM
+from wellspring.operators import outlook as OL
 from wellspring.operators import pivots as PV
 from wellspring.operators import profile as PR
+from wellspring.operators import reconcile as RC
 from wellspring.operators import series as SE
 from wellspring.operators import stations as ST
 from wellspring.plans.observations import observations_of
@@ -128,6 +131,34 @@ def percent_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.percent_capacity(observations_of(spark, tables_dir), SE.station_capacities(t.stations))
 
 
+def basin_storage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SE.basin_storage_summary(observations_of(spark, tables_dir), Tables(spark, tables_dir).stations)
+
+
+def reservoir_source_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RC.reservoir_source_offsets(observations_of(spark, tables_dir), Tables(spark, tables_dir).stations)
+
+
+def refresh_changes(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+    t = Tables(use_utc(spark), tables_dir)
+    return HI.refresh_changes(t.readings, t.code_vocabulary, since)
+
+
+def historical_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return HI.historical_rank(observations_of(spark, tables_dir))
+
+
+def network_erosion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return HI.network_erosion(observations_of(spark, tables_dir))
+
+
+def runoff_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """April to July flow per gage; its two variables are taken from the observation table once."""
+    used = observations_of(spark, tables_dir).where(F.col("source").isin("nrcs_snotel", "usgs_nwis") & F.col("variable").isin("swe_in", "discharge_cfs"))
+    used = write_scratch(used.select("source", "site_id", "variable", "datetime", "value"), "snow-and-flow", ["source"])
+    return OL.runoff_outlook(used, Tables(spark, tables_dir).stations)
+
+
 def range_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantined observations; with ``out_dir`` both sides are written."""
     obs = observations_of(spark, tables_dir)

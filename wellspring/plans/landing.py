@@ -86,6 +86,10 @@ def landing_manifest(spark: SparkSession, tables_dir: str, manifest_dir: str | N
     return LD.landing_manifest(t.payloads)
 
 
+def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LD.retry_requests(_t(spark, tables_dir).payloads)
+
+
 def profile_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.profile_raw(_t(spark, tables_dir).payloads)
 
