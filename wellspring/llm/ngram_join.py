@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.llm.graph import connected_components
-from wellspring.llm.words import mix, shingle_sets
+from wellspring.llm.words import in_pieces, mix, shingle_sets
 from wellspring.session import drop_scratch, write_scratch
 
 #: Most n-grams whose frequency is sent to all tasks (16 MB).
@@ -31,10 +31,8 @@ def set_hash(grams: np.ndarray) -> int:
 
 
 def slices(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 2000):
-            part = batch.slice(start, 2000)
-            yield part, shingle_sets(part.column(1), words)
+    for part in in_pieces(batches, "text", 8 << 20):
+        yield part, shingle_sets(part.column(1), words)
 
 
 def long_array(values: np.ndarray) -> pa.Array:
@@ -128,11 +126,22 @@ def gram_arrays(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(work, "grams long, items array<long>")
 
 
-def similar(pairs: DataFrame, arrays: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs (a, b) of n-gram sets whose Jaccard similarity is high enough."""
+def similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Those pairs (a, b) of n-gram sets whose Jaccard similarity is high enough.
+
+    Only texts with a set in ``pairs`` are read again, one for each set.
+    """
+    pairs = write_scratch(pairs, "set-pairs")
+    wanted = pairs.select(F.col("a").alias("grams")).union(pairs.select("b")).distinct()
+    owners = members.join(wanted, "grams", "left_semi").groupBy("grams").agg(F.min("doc").alias("doc"))
+    # as a table of known size it is sent to the texts if it is small, which spares their shuffle
+    owners = write_scratch(owners.select("doc"), "set-owners")
+    arrays = write_scratch(gram_arrays(texts.join(owners, "doc", "left_semi"), words), "gram-arrays")
     both = pairs.join(arrays.select(F.col("grams").alias("a"), F.col("items").alias("x")), "a").join(arrays.select(F.col("grams").alias("b"), F.col("items").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= (F.size("x") + F.size("y") - shared) * F.lit(similarity) - 1e-9).select("a", "b")
+    found = write_scratch(both.where(shared >= (F.size("x") + F.size("y") - shared) * F.lit(similarity) - 1e-9).select("a", "b"), "links")
+    drop_scratch(pairs, owners, arrays)
+    return found
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,23 +164,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, k
     known = frequent_grams(described.where("gram is not null").select("gram", "n"))
     drop_scratch(described)
     # an n-gram outside the table of frequencies has few documents; frequent ones are summed before they move
-    each = Window.partitionBy("gram")
-    rare = first_grams(texts, words, similarity, known, False).withColumns({"hub": F.min("grams").over(each), "last": F.max("grams").over(each)})
+    each, owner = Window.partitionBy("gram"), F.struct("grams", "size")
+    rare = first_grams(texts, words, similarity, known, False).withColumns({"hub": F.min(owner).over(each), "last": F.max("grams").over(each)})
     columns = write_scratch(first_grams(texts, words, similarity, known, True), "frequent-grams")
-    hubs = columns.groupBy("gram").agg(F.min("grams").alias("hub"), F.max("grams").alias("last"))
-    frequent = columns.join(hubs.where("hub <> last"), "gram")
+    hubs = columns.groupBy("gram").agg(F.min(owner).alias("hub"), F.max("grams").alias("last"))
+    frequent = columns.join(hubs.where("hub.grams <> last"), "gram")
     names = ["gram", "grams", "size", "hub"]
-    shared = write_scratch(rare.where("hub <> last").select(*names).union(frequent.select(*names)).distinct(), "shared-grams")
+    shared = write_scratch(rare.where("hub.grams <> last").select(*names).union(frequent.select(*names)).distinct(), "shared-grams")
     drop_scratch(columns)
 
-    owners = members.join(shared.select("grams").distinct(), "grams", "left_semi").groupBy("grams").agg(F.min("doc").alias("doc"))
-    # as a table of known size it is sent to the texts if it is small, which spares their shuffle
-    owners = write_scratch(owners.select("doc"), "set-owners")
-    arrays = write_scratch(gram_arrays(texts.join(owners, "doc", "left_semi"), words), "gram-arrays")
-    drop_scratch(owners)
-    overlaps = shared.where("grams <> hub").groupBy(F.col("grams").alias("a"), F.col("hub").alias("b")).count()
-    best = overlaps.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    links = write_scratch(similar(best, arrays, similarity), "first-links")
+    def enough(size: Column, other: Column, share: int) -> Column:
+        """Sizes that allow a match, and a share of the first n-grams that one has in common."""
+        smaller = F.least(size, other)
+        return (smaller >= needed(F.greatest(size, other), similarity)) & (share * F.col("count") >= 1 + F.floor(smaller / 16))
+
+    # some of a pair's common n-grams have another hub, so half of them do; pairs missed here are found below
+    overlaps = shared.where("grams <> hub.grams").groupBy(F.col("grams").alias("a"), "size", "hub").count().where(enough(F.col("size"), F.col("hub.size"), 2))
+    best = overlaps.groupBy("a").agg(F.max(F.struct("count", "hub.grams")).alias("best")).select("a", F.col("best.grams").alias("b"))
+    links = similar(best, members, texts, words, similarity)
     groups = connected_components(links)
 
     grouped = shared.join(groups, F.col("grams") == F.col("node"), "left").select("gram", "grams", "size", F.coalesce("component", "grams").alias("part"))
@@ -181,10 +191,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, k
     x, y = (grouped.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("grams", "size", "part")]) for side in "xy")
     close = F.least("size_x", "size_y") >= needed(F.greatest("size_x", "size_y"), similarity)
     product = x.join(y, "gram").where((F.col("grams_x") < F.col("grams_y")) & (F.col("part_x") != F.col("part_y")) & close)
-    overlaps = product.groupBy("grams_x", "grams_y", F.least("size_x", "size_y").alias("smaller")).count()
-    pairs = overlaps.where(F.col("count") >= 1 + F.floor(F.col("smaller") / 16)).select(F.col("grams_x").alias("a"), F.col("grams_y").alias("b"))
-    more = write_scratch(similar(pairs, arrays, similarity), "more-links")
-    drop_scratch(grouped, arrays)
+    overlaps = product.groupBy("grams_x", "grams_y", "size_x", "size_y").count().where(enough(F.col("size_x"), F.col("size_y"), 1))
+    more = similar(overlaps.select(F.col("grams_x").alias("a"), F.col("grams_y").alias("b")), members, texts, words, similarity)
+    drop_scratch(grouped)
     groups = connected_components(links.union(more))
     drop_scratch(links, more)
 
