@@ -25,18 +25,18 @@ from math import ceil, floor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.llm.words import WHITE_SPACE, mix, word_hashes
+from wellspring.llm.words import WHITE_SPACE, in_pieces, mix, word_hashes
 from wellspring.session import drop_scratch, write_scratch
 
 #: Groups of words, by hash, whose occurrences are counted; the counts go to every task.
 WORD_GROUPS = 1 << 16
 #: Word pairs that a block holds on average.
 BLOCK_PAIRS = 1 << 19
-#: Documents, and lines, that are worked on at a time.
-SLICE_DOCS, SLICE_LINES = 5000, 1 << 16
+#: Lines that are worked on at a time.
+SLICE_LINES = 1 << 16
 #: Pairs that matching lines share among their first ones, at least.
 SHARED_PAIRS = 2
 #: Lines that match less than this would need far too many parts.
@@ -89,25 +89,23 @@ def describe(texts: DataFrame, similarity: float) -> DataFrame:
     none = np.zeros(WORD_GROUPS, np.uint64)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_DOCS):
-                part = batch.slice(start, SLICE_DOCS)
-                for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
-                    words, size = ranked_words(lines, none)
-                    n = np.bincount((words % WORD_GROUPS).astype(np.int64), minlength=WORD_GROUPS)
-                    groups = np.flatnonzero(n)
-                    yield described_rows(word_group=pa.array(groups), n=pa.array(n[groups]))
-                    filled, line, new = in_order_of_words(docs, at, words, size, 1)
-                    chosen = np.zeros(len(size), bool)
-                    chosen[filled[new]] = True
-                    for key, short, length, kept in short_parts(words[np.repeat(chosen, size)], size[chosen], similarity):
-                        place = np.flatnonzero(chosen)[short]
-                        counts = {"kept": pa.array(np.full(len(key), kept, np.int32)), "size": pa.array(np.full(len(key), length, np.int32))}
-                        yield described_rows(part=pa.array(key.view(np.int64)), doc=pa.array(docs[place]), at=pa.array(at[place]), **counts)
-                    docs, at = docs[filled], at[filled]
-                    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-                    keep = new | (docs != docs[first]) | (at != at[first])
-                    yield described_rows(line=pa.array(line.view(np.int64), mask=~new).filter(pa.array(keep)), doc=pa.array(docs[keep]), at=pa.array(at[keep]))
+        for part in in_pieces(batches, "text", 8 << 20):
+            for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
+                words, size = ranked_words(lines, none)
+                n = np.bincount((words % WORD_GROUPS).astype(np.int64), minlength=WORD_GROUPS)
+                groups = np.flatnonzero(n)
+                yield described_rows(word_group=pa.array(groups), n=pa.array(n[groups]))
+                filled, line, new = in_order_of_words(docs, at, words, size, 1)
+                chosen = np.zeros(len(size), bool)
+                chosen[filled[new]] = True
+                for key, short, length, kept in short_parts(words[np.repeat(chosen, size)], size[chosen], similarity):
+                    place = np.flatnonzero(chosen)[short]
+                    counts = {"kept": pa.array(np.full(len(key), kept, np.int32)), "size": pa.array(np.full(len(key), length, np.int32))}
+                    yield described_rows(part=pa.array(key.view(np.int64)), doc=pa.array(docs[place]), at=pa.array(at[place]), **counts)
+                docs, at = docs[filled], at[filled]
+                first = np.flatnonzero(new)[np.cumsum(new) - 1]
+                keep = new | (docs != docs[first]) | (at != at[first])
+                yield described_rows(line=pa.array(line.view(np.int64), mask=~new).filter(pa.array(keep)), doc=pa.array(docs[keep]), at=pa.array(at[keep]))
 
     return texts.mapInArrow(work, "word_group long, n long, line long, doc long, at int, part long, kept int, size int")
 
@@ -177,23 +175,21 @@ def dealt_pairs(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: f
     """The first word pairs of all lines that are long enough, once for equal lines of a slice; one row for each block and slice."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_DOCS):
-                part = batch.slice(start, SLICE_DOCS)
-                for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
-                    words, size = ranked_words(lines, levels)
-                    long, _, new = in_order_of_words(docs, at, words, size, paired_size(similarity))
-                    chosen = np.zeros(len(size), bool)
-                    chosen[long[new]] = True
-                    words, size = words[np.repeat(chosen, size)], np.where(chosen, size, 0)
-                    key, line, rank = first_pairs(words, size, similarity)
-                    block = (key % np.uint64(blocks)).astype(np.int64)
-                    order = np.argsort(block, kind="stable")
-                    n = np.bincount(block, minlength=blocks)
-                    some = np.flatnonzero(n)
-                    ends = pa.array(np.concatenate(([0], np.cumsum(n[some]))), pa.int32())
-                    columns = [key.view(np.int64), docs[line], at[line], size[line].astype(np.int32), rank.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]], ["block", "key", "doc", "at", "size", "rank"])
+        for part in in_pieces(batches, "text", 8 << 20):
+            for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
+                words, size = ranked_words(lines, levels)
+                long, _, new = in_order_of_words(docs, at, words, size, paired_size(similarity))
+                chosen = np.zeros(len(size), bool)
+                chosen[long[new]] = True
+                words, size = words[np.repeat(chosen, size)], np.where(chosen, size, 0)
+                key, line, rank = first_pairs(words, size, similarity)
+                block = (key % np.uint64(blocks)).astype(np.int64)
+                order = np.argsort(block, kind="stable")
+                n = np.bincount(block, minlength=blocks)
+                some = np.flatnonzero(n)
+                ends = pa.array(np.concatenate(([0], np.cumsum(n[some]))), pa.int32())
+                columns = [key.view(np.int64), docs[line], at[line], size[line].astype(np.int32), rank.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]], ["block", "key", "doc", "at", "size", "rank"])
 
     return texts.mapInArrow(work, "block long, key array<long>, doc array<long>, at array<int>, size array<int>, rank array<int>")
 
@@ -235,16 +231,14 @@ def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity:
     """Those lines (doc, at) whose words match those of (first_doc, first_at)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_DOCS):
-                part = batch.slice(start, SLICE_DOCS)
-                wanted = places_in(np.arange(len(part)), part.column("lines"))
-                for row, at, lines in split_lines(np.arange(len(part)), part.column("text")):
-                    chosen = np.isin(row << 32 | at, wanted)
-                    words, size = ranked_words(lines.filter(pa.array(chosen)), levels)
-                    ends = pa.array(np.concatenate(([0], np.cumsum(size))), pa.int32())
-                    docs = part.column("doc").to_numpy()[row[chosen]]
-                    yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(at[chosen]), pa.ListArray.from_arrays(ends, pa.array(words.view(np.int64)))], ["doc", "at", "words"])
+        for part in in_pieces(batches, "text", 8 << 20):
+            wanted = places_in(np.arange(len(part)), part.column("lines"))
+            for row, at, lines in split_lines(np.arange(len(part)), part.column("text")):
+                chosen = np.isin(row << 32 | at, wanted)
+                words, size = ranked_words(lines.filter(pa.array(chosen)), levels)
+                ends = pa.array(np.concatenate(([0], np.cumsum(size))), pa.int32())
+                docs = part.column("doc").to_numpy()[row[chosen]]
+                yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(at[chosen]), pa.ListArray.from_arrays(ends, pa.array(words.view(np.int64)))], ["doc", "at", "words"])
 
     pairs = write_scratch(pairs, "line-pairs")
     places = pairs.select("doc", "at").union(pairs.select("first_doc", "first_at")).groupBy("doc").agg(F.collect_set("at").alias("lines"))
@@ -277,10 +271,14 @@ def repeated_lines(texts: DataFrame, similarity: float) -> DataFrame:
     known = same.select("doc", F.explode("lines").alias("at"))
     matched = matching(likely(shared, similarity).join(known, place, "left_anti"), texts, levels, similarity)
 
-    members = shared.select("key", *place, "size", "rank").join(known, place, "left_anti")
+    # a line that shares a single pair matches none, and most do so by chance
+    several = F.count("*").over(Window.partitionBy(*place)) >= SHARED_PAIRS
+    members = shared.select("key", *place, "size", "rank").withColumn("several", several).where("several").drop("several").join(known, place, "left_anti")
+    members = write_scratch(members, "lines-with-pairs")
+    drop_scratch(shared)
     earlier = members.select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc", "at", "size", "rank")])
     more = matching(likely(members.join(matched, place, "left_anti").join(earlier, "key"), similarity), texts, levels, similarity)
-    drop_scratch(shared)
+    drop_scratch(members)
     near = matched.union(more).union(short).groupBy("doc").agg(F.collect_set("at").alias("lines"))
     found = write_scratch(same.union(near).groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")), "repeated-lines")
     drop_scratch(same, short, matched, more)
