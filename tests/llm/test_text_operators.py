@@ -201,7 +201,8 @@ def test_chain_finds_held_out_toxic_texts(spark):
     scored = toxicity.classify(table, toxicity.train(table, labels, ["rude", "toxic"])).collect()
     assert len(scored) == 602 and all((r.toxic_probability > 0.5) == (r.doc_id % 5 == 0 and r.doc_id < 600) for r in scored)
     untrained = toxicity.train(table, labels.limit(0), ["toxic"])
-    assert {r.toxic_probability for r in toxicity.classify(table, untrained).collect()} == {0.5}
+    assert all(r.toxic_probability < 1e-9 for r in toxicity.classify(table, untrained).collect())
+    assert toxicity.classify(table.limit(0), untrained).count() == 0
 
 
 def test_line_removal_takes_tables_without_lines_to_judge(spark):

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +78,8 @@ def fit_link(doc: np.ndarray, feature: np.ndarray, names: np.ndarray, target: np
     ``width`` features with the most significant surplus or lack among
     positive documents take part, if it is beyond four standard errors.
     """
+    if not use.any():
+        return Link(names[:0], np.array([0.0] * len(earlier) + [-30.0]))
     rate = (target[use].sum() + 0.5) / (use.sum() + 1)
     inside = use[doc]
     n = np.bincount(feature[inside], minlength=len(names))
@@ -108,11 +111,11 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], key: st
     ``categories`` names them in the order of the chain. At most ``sample``
     labelled documents, chosen by a hash of their key, are used: the model's
     size and the driver's memory do not depend on the size of the corpus.
-    Labels that are null count as 0. Without any labelled document every
-    probability is one half.
+    Rows of ``labels`` that lack one are left out. Without any labelled document
+    every probability is next to 0, so nothing is rejected unseen.
     """
-    labelled = labels.select(key, *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(f"label_{i}") for i, c in enumerate(categories)])
-    chosen = labelled.where(F.col(key).isNotNull()).orderBy(F.xxhash64(key), key, *labelled.columns[1:]).limit(sample)
+    labelled = labels.select(key, *[F.col(c).cast("double").alias(f"label_{i}") for i, c in enumerate(categories)]).dropna()
+    chosen = labelled.orderBy(F.xxhash64(key), key, *labelled.columns[1:]).limit(sample)
     rows = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)  # bounded by ``sample``
     names = [f"label_{i}" for i in range(len(categories))]
 
@@ -124,21 +127,28 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], key: st
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.unique(x).tobytes() for x in parts], pa.binary()), *[batch.column(2 + i) for i in range(len(names))]], [key, "features", *names])
 
     schema = T.StructType([docs.schema[key], T.StructField("features", T.BinaryType()), *[T.StructField(n, T.DoubleType()) for n in names]])
-    table = rows.mapInArrow(features, schema).toPandas().sort_values([key, *names], kind="stable")
-    sets = [np.frombuffer(x, np.uint64) for x in table["features"]]
-    doc = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    hashes, feature = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_inverse=True)
-    fold = np.arange(len(sets)) % folds
+    table = rows.mapInArrow(features, schema).toArrow()
+    order = pc.sort_indices(table, [(c, "ascending") for c in (key, *names)]).to_numpy()
+    labels_of = {name: table[name].to_numpy()[order] for name in names}
+    found = table["features"].combine_chunks() if len(order) else []
+    sets = [np.frombuffer(found[int(i)].as_buffer(), np.uint64) for i in order]
+    doc = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets])
+    feature = np.concatenate([*sets, np.empty(0, np.uint64)])
+    del table, found, sets  # the texts' features are held once from here on
+    hashes = np.unique(feature)
+    feature = np.searchsorted(hashes, feature).astype(np.int32)
+    documents = len(order)
+    fold = np.arange(documents) % folds
     chain, earlier = Chain(list(categories)), []
     for name in names:
-        target = table[name].to_numpy() > 0
-        held_out = np.full(len(sets), 0.5)
+        target = labels_of[name] > 0
+        held_out = np.full(documents, 0.5)
         for k in range(folds):
             if (fold == k).any() and (fold != k).any():
                 link = fit_link(doc, feature, hashes, target, fold != k, earlier, width)
                 inside = fold[doc] == k
-                held_out[fold == k] = link.predict(len(sets), doc[inside], hashes[feature[inside]], earlier)[fold == k]
-        chain.links.append(fit_link(doc, feature, hashes, target, np.ones(len(sets), bool), earlier, width))
+                held_out[fold == k] = link.predict(documents, doc[inside], hashes[feature[inside]], earlier)[fold == k]
+        chain.links.append(fit_link(doc, feature, hashes, target, np.ones(documents, bool), earlier, width))
         earlier.append(held_out)
     return chain
 
