@@ -19,6 +19,9 @@ def test_exact_median_matches_brute_force_with_a_hot_group(spark):
     rows += [("dups", v) for v in (2.0, 2.0, 2.0, 9.0)]
     rows += [("nulls", None), ("nulls", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
+    # a group in which all values differ, over many orders of magnitude
+    rows += [("wide", rnd.choice((-1, 1)) * 10 ** rnd.uniform(-9, 9)) for _ in range(3001)]
+    df = spark.createDataFrame(rows, "g string, v double")
     want = {}
     for g in {r[0] for r in rows}:
         vals = [v for k, v in rows if k == g and v is not None]

@@ -16,18 +16,21 @@ from wellspring.operators import stations as ST
 from wellspring.plans.observations import observations_of
 from wellspring.session import scratch_path, use_utc, write_scratch
 from wellspring.sources import landing as LD
-from wellspring.sources.sinks import write_json_report
+from wellspring.sources.sinks import publish_report, write_partitioned
 from wellspring.sources.tables import Tables
 
 
-def basin_percent_normal(spark: SparkSession, tables_dir: str, target=None, report_dir: str | None = None) -> DataFrame:
-    """Headline product: basin SWE on a target date as a percent of normal."""
+def basin_percent_normal(spark: SparkSession, tables_dir: str, target=None, report_dir: str | None = None, window_days: int = 7,
+                         baseline: tuple[int, int] = NM.BASELINE, fallback: str = "global") -> DataFrame:
+    """Headline product: basin SWE on a target date as a percent of normal.
+
+    ``baseline`` gives the first and last year of the normal. The table is also
+    written as a JSON report, basins by name and the statewide row last.
+    """
     t = Tables(use_utc(spark), tables_dir)
     basins = ST.snow_station_basins(t.stations, t.basin_codes)
-    out = NM.basin_percent_normal(snow_swe(spark, tables_dir), basins, target=target)
-    if report_dir:
-        write_json_report(out.orderBy(F.col("basin") == "STATEWIDE", "basin"), report_dir)
-    return out
+    out = NM.basin_percent_normal(snow_swe(spark, tables_dir), basins, target, window_days, baseline, fallback)
+    return publish_report(out, "percent-of-normal", report_dir, [F.col("basin") == "STATEWIDE", "basin"], "json")
 
 
 def snow_swe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,9 +70,8 @@ def station_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_as_of(spark: SparkSession, tables_dir: str, target=None, window_days: int = 7) -> DataFrame:
+    """Each series' last value before a date; the default date is found by reading the days alone."""
     obs = observations_of(spark, tables_dir)
-    if target is None:
-        obs = write_scratch(obs, "observations")
     return NM.value_as_of(obs, target=target, window_days=window_days)
 
 
@@ -160,13 +162,13 @@ def runoff_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantined observations; with ``out_dir`` both sides are written."""
-    obs = observations_of(spark, tables_dir)
+    """Quarantined observations. Both sides are written: ``gated`` (what passed) and ``quarantine``."""
+    obs = write_scratch(observations_of(spark, tables_dir), "observations")
     passed, failed = SE.range_gate(obs, SE.bounds_table(spark))
-    if out_dir:
-        passed.write.mode("overwrite").partitionBy("domain", "source", "variable").parquet(f"{out_dir}/gated")
-        failed.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return failed
+    root = out_dir or scratch_path(spark, "range-gate")
+    write_partitioned(passed, f"{root}/gated")
+    failed.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,10 +203,12 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.profile_columns(write_scratch(observations_of(spark, tables_dir), "observations"))
 
 
-def network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def network_summary(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Figures per climate network, also written as a CSV report, the largest first."""
     t = Tables(use_utc(spark), tables_dir)
     collapsed = ST.collapse_segments(ST.clean_labels(ST.catalog_climate(t.stations)))
-    return PR.network_summary(observations_of(spark, tables_dir), collapsed)
+    summary = PR.network_summary(observations_of(spark, tables_dir), collapsed)
+    return publish_report(summary, "network-summary", report_dir, [F.desc("rows"), "network"])
 
 
 def pivot_sites(spark: SparkSession, tables_dir: str, source: str = "nrcs_snotel", variable: str = "swe_in",

@@ -63,12 +63,11 @@ def merge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_extracts(spark: SparkSession, tables_dir: str, error_dir: str | None = None) -> DataFrame:
-    """Per-payload verdicts; with ``error_dir`` degraded ones are appended to an error log."""
+    """Per-payload verdicts; degraded ones are also appended to the error log in ``error_dir``, by default a new one."""
     t = _t(spark, tables_dir)
     parsed, rows = _parsed_and_rows(spark, t)
-    q = LD.quarantine_parsed(parsed, rows, t.code_vocabulary)
-    if error_dir:
-        LD.error_log(q).write.mode("append").parquet(error_dir)
+    q = write_scratch(LD.quarantine_parsed(parsed, rows, t.code_vocabulary), "quarantine")
+    LD.error_log(q).write.mode("append").parquet(error_dir or scratch_path(spark, "error-log"))
     return q
 
 
@@ -80,9 +79,9 @@ def provenance_sidecar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Responses per source; the hash of each body is written to ``manifest_dir``, by default a new folder."""
     t = _t(spark, tables_dir)
-    if manifest_dir:
-        LD.manifest_hashes(t.payloads).write.mode("overwrite").parquet(manifest_dir)
+    LD.manifest_hashes(t.payloads).write.mode("overwrite").parquet(manifest_dir or scratch_path(spark, "landing-manifest"))
     return LD.landing_manifest(t.payloads)
 
 

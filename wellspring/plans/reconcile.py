@@ -12,7 +12,7 @@ from wellspring.operators import stations as ST
 from wellspring.plans.observations import observations_of
 from wellspring.plans.analytics import snow_swe
 from wellspring.session import use_utc, write_scratch
-from wellspring.sources.sinks import write_csv_report
+from wellspring.sources.sinks import publish_report
 from wellspring.sources.tables import Tables
 
 
@@ -22,10 +22,9 @@ def _mirror_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mirror_agreement(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
-    out = RC.mirror_agreement(_mirror_days(spark, tables_dir))
-    if report_dir:
-        write_csv_report(out.orderBy("usgs_site_no", "dwr_site_id"), report_dir)
-    return out
+    """Agreement of each federal gage with its state mirror, also written as a CSV report."""
+    agreement = RC.mirror_agreement(_mirror_days(spark, tables_dir))
+    return publish_report(agreement, "mirror-agreement", report_dir, ["usgs_site_no", "dwr_site_id"])
 
 
 def pair_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,13 +62,11 @@ def reconcile_basins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_gate(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
-    """One-row verdict of a refresh; with ``summary_dir`` a run summary is written."""
+    """One-row verdict of a refresh, also written as a JSON run summary with the time of the decision."""
     t = Tables(use_utc(spark), tables_dir)
     obs = write_scratch(observations_of(spark, tables_dir), "observations")
     latest = RC.reconcile_latest(obs, t.published_figures)
     pct = NM.basin_percent_normal(obs, ST.snow_station_basins(t.stations, t.basin_codes))
     basins = NM.reconcile_basins(t.published_figures, pct)
     out = EN.release_gate(t.payloads, obs, latest, basins)
-    if summary_dir:
-        out.withColumn("decided_at", F.current_timestamp()).coalesce(1).write.mode("append").json(summary_dir)
-    return out
+    return publish_report(out.withColumn("decided_at", F.current_timestamp()), "release-gate", summary_dir, file_format="json").drop("decided_at")

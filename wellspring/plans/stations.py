@@ -12,6 +12,7 @@ from wellspring.operators import stations as ST
 from wellspring.plans.observations import observations_of
 from wellspring.session import use_utc
 from wellspring.sources.catalogs import catalog_rdb
+from wellspring.sources.sinks import publish_report
 from wellspring.sources.tables import Tables
 
 
@@ -73,21 +74,13 @@ def build_station_seed(spark: SparkSession, tables_dir: str, k: int = 8, since:
         "site_id", "site_name", "network", "site_id_network", "division", "water_district",
         "county", "latitude", "longitude", "start_date", "end_date",
     )
-    if out_dir:
-        seed.orderBy("source", F.col("site_name").asc_nulls_last()).coalesce(1).write.mode("overwrite").option(
-            "header", True
-        ).csv(out_dir)
-    return seed
+    return publish_report(seed, "station-seed", out_dir, ["source", F.col("site_name").asc_nulls_last()])
 
 
 def merge_stations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
     merged = ST.merge_stations(ST.station_inputs(t.stations, t.basin_codes))
-    if out_dir:
-        merged.orderBy(
-            F.col("source").asc_nulls_last(), F.col("basin").asc_nulls_last(), F.col("site_name").asc_nulls_last()
-        ).coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
-    return merged
+    return publish_report(merged, "stations", out_dir, [F.col(c).asc_nulls_last() for c in ("source", "basin", "site_name")])
 
 
 def refresh_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:

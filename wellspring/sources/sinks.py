@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.session import scratch_path, write_scratch
+
 OBSERVATION_PARTITIONS = ["domain", "source", "variable"]
 
 
@@ -56,11 +60,13 @@ def export_csv(obs: DataFrame, target: str) -> None:
     )
 
 
-def write_json_report(df: DataFrame, target: str) -> None:
-    """A report as JSON records (one small file: reports are a few rows)."""
-    df.coalesce(1).write.mode("overwrite").json(target)
+def publish_report(df: DataFrame, name: str, target: str | None = None, order: Sequence[Column | str] = (), file_format: str = "csv") -> DataFrame:
+    """Write a report of a few rows as one sorted file, and return its rows.
 
-
-def write_csv_report(df: DataFrame, target: str) -> None:
-    """A report as CSV with a header (one small file)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    It goes to ``target``, or to a new folder ``<name>-report-...`` below the
+    checkpoint root. The rows are computed once and read back for both uses.
+    """
+    rows = write_scratch(df, name)
+    path = target or scratch_path(df.sparkSession, f"{name}-report")
+    (rows.orderBy(*order) if order else rows).coalesce(1).write.mode("overwrite").option("header", True).format(file_format).save(path)
+    return rows
