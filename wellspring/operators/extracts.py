@@ -3,7 +3,7 @@ seed dimensions built from catalogs (reservoir locations, mirror gages)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.joins import bounded_broadcast
@@ -64,25 +64,32 @@ def _requests(stations: DataFrame, basin_codes: DataFrame) -> DataFrame:
     return out.where(F.col("site_id").isNotNull() & (F.col("site_id") != "")).distinct()
 
 
+#: Parts of a query string that differ between requests of one source, or are secret.
+OWN_PARAMETERS = ["site", "parameter", "startdate", "enddate", "page", "apikey"]
+
+
 def endpoints_from_landings(payloads: DataFrame) -> DataFrame:
-    """Request endpoint (URL before the query) per (domain, source), as landed most often."""
-    p = payloads.select("domain", "source", F.substring_index("url", "?", 1).alias("endpoint"))
-    counts = p.groupBy("domain", "source", "endpoint").count()
-    return counts.groupBy("domain", "source").agg(
-        F.max_by("endpoint", F.struct("count", F.col("endpoint"))).alias("endpoint")
-    )
+    """How each (domain, source) is asked, as landed most often: ``endpoint`` (URL before the query) and ``flags``, the fixed part of the query."""
+    query = F.when(F.instr("url", "?") > 0, F.substring_index("url", "?", -1)).otherwise("")
+    fixed = F.filter(F.split(query, "&"), lambda p: (p != "") & ~F.lower(F.substring_index(p, "=", 1)).isin(OWN_PARAMETERS))
+    form = F.struct(F.substring_index("url", "?", 1).alias("endpoint"), F.array_join(fixed, "&").alias("flags"))
+    counts = payloads.groupBy("domain", "source", form.alias("form")).count()
+    return counts.groupBy("domain", "source").agg(F.max_by("form", F.struct("count", "form")).alias("form")).select("domain", "source", "form.*")
 
 
-def extract_plan(stations: DataFrame, basin_codes: DataFrame, endpoints: DataFrame) -> DataFrame:
+def extract_plan(stations: DataFrame, basin_codes: DataFrame, endpoints: DataFrame, since: Column, until: Column) -> DataFrame:
     """Expected extracts with request URL and landing path.
 
-    ``endpoints`` gives the request endpoint per (domain, source); the URL
-    adds site and URL-encoded parameter. The landing path is
+    ``endpoints`` gives ``endpoint`` and ``flags`` per (domain, source); the URL
+    adds site, parameter and the days from ``since`` to ``until``. A source without an
+    endpoint has no URL. Credentials are left to whoever sends the request. The landing path is
     ``<domain>/<source>/current/<site>__<parameter>.json``.
     """
     r = _requests(stations, basin_codes).join(bounded_broadcast(endpoints), ["domain", "source"], "left")
     url = F.concat(
-        F.col("endpoint"), F.lit("?site="), F.url_encode("site_id"), F.lit("&parameter="), F.url_encode("parameter")
+        F.col("endpoint"), F.lit("?site="), F.url_encode("site_id"), F.lit("&parameter="), F.url_encode("parameter"),
+        F.lit("&startDate="), F.date_format(since, "yyyy-MM-dd"), F.lit("&endDate="), F.date_format(until, "yyyy-MM-dd"),
+        F.when(F.col("flags") != "", F.concat(F.lit("&"), F.col("flags"))).otherwise(""),
     )
     safe = F.regexp_replace(F.concat_ws("__", "site_id", "parameter"), r"[^A-Za-z0-9._-]+", "_")
     path = F.concat_ws("/", "domain", "source", F.lit("current"), F.concat(safe, F.lit(".json")))
@@ -97,6 +104,26 @@ def scan_extracts(plan: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+def landed_responses(plan: DataFrame, landing_dir: str) -> DataFrame:
+    """The planned extracts that lie in a landing folder, as rows of the payload table.
+
+    The folder is first listed by name and joined to the plan. Only the files that
+    this leaves are opened, so others cost nothing and may be unreadable. Their names pass
+    through the driver; a plan has one for each station and parameter. A file
+    stands for a successful response, landed when it was written.
+    """
+    spark = plan.sparkSession
+    root = landing_dir.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    relative = F.substring_index("path", "/" + root.rsplit("/", 1)[-1] + "/", -1)
+    listed = files.load(root).select("path", relative.alias("landing_path"))
+    wanted = listed.join(plan.select("landing_path").distinct(), "landing_path", "left_semi")
+    paths = [row["path"] for row in wanted.select("path").toLocalIterator()]
+    columns = [F.lit(1).alias("page"), "url", F.col("modificationTime").alias("landed_at"), F.lit(200).alias("http_status"), F.decode("content", "UTF-8").alias("body")]
+    opened = (files.load(paths) if paths else files.load(root).limit(0)).withColumn("landing_path", relative)
+    return opened.join(bounded_broadcast(plan), "landing_path").select(F.xxhash64("landing_path").alias("payload_id"), "domain", "source", "site_id", "parameter", *columns)
+
+
 def resolve_locations(stations: DataFrame) -> DataFrame:
     """Reservoir locations from the federal catalog: per location record, the
     item used for it (storage, else elevation, else release), the catalog

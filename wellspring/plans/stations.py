@@ -110,13 +110,22 @@ def explain_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EN.explain_shortfall(merge_stations(spark, tables_dir), observations_of(spark, tables_dir), t.payloads)
 
 
-def extract_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected extracts; request endpoints are taken from past landings."""
+def extract_plan(spark: SparkSession, tables_dir: str, since: str = "1900-01-01", until: str | None = None, endpoints: DataFrame | None = None) -> DataFrame:
+    """Expected extracts for the days from ``since`` to ``until``, by default that of the latest landing.
+
+    How each source is asked is taken from past landings; ``endpoints`` (domain,
+    source, endpoint, flags) says it for sources that have none yet.
+    """
     t = _t(spark, tables_dir)
-    return XT.extract_plan(t.stations, t.basin_codes, XT.endpoints_from_landings(t.payloads))
+    last = F.lit(until).cast("date") if until else t.payloads.agg(F.to_date(F.max("landed_at"))).scalar()
+    known = XT.endpoints_from_landings(t.payloads)
+    if endpoints is not None:
+        known = endpoints.select(known.columns).union(known.join(endpoints, ["domain", "source"], "left_anti"))
+    return XT.extract_plan(t.stations, t.basin_codes, known, F.lit(since).cast("date"), last)
 
 
 def scan_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned extracts among the landed payloads; ``operators.extracts.landed_responses`` reads them from a folder of files."""
     t = _t(spark, tables_dir)
     return XT.scan_extracts(extract_plan(spark, tables_dir), t.payloads)
 
