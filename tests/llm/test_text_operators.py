@@ -137,6 +137,20 @@ def test_lines_of_any_length_go_as_in_brute_force(spark, similarity):
         assert got[i] == ("\n".join(kept), 4 - len(kept))
 
 
+def test_long_edited_lines_go_as_in_brute_force(spark):
+    rng = np.random.default_rng(11)
+    vocabulary = np.array([f"w{i}" for i in range(300)])
+    originals = [rng.choice(vocabulary, rng.integers(6, 60)) for _ in range(25)]
+    made = []
+    for _ in range(600):  # from single words changed to half the line
+        line = originals[rng.integers(25)]
+        made.append(" ".join(np.where(rng.random(len(line)) < rng.choice([0.02, 0.1, 0.15, 0.3, 0.5]), rng.choice(vocabulary, len(line)), line)))
+    sets = [set(line.split()) for line in made]
+    stay = {i for i, a in enumerate(sets) if not any(len(a & b) >= 0.75 * len(a | b) - 1e-9 for b in sets[:i])}
+    got = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).where("removed_lines = 0")
+    assert 100 < len(stay) < 500 and {r.doc_id for r in got.collect()} == stay
+
+
 def test_variants_of_a_line_go_though_the_first_with_their_words_differs(spark):
     a = prose(8, 40).split()
     far = a[:20] + prose(9, 20).split()

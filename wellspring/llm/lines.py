@@ -25,7 +25,7 @@ from math import ceil, floor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.llm.words import WHITE_SPACE, in_pieces, mix, word_hashes
@@ -200,7 +200,10 @@ def shared_at_least(a, b, similarity: float):
 
 
 def lines_sharing_pairs(pairs: DataFrame) -> DataFrame:
-    """Each line (doc, at) that shares a word pair, with the earliest line that has it (first_...)."""
+    """Each line (doc, at) that shares a word pair, with the earliest line that has it (first_...).
+
+    ``nth`` counts the earlier lines with the pair; ``crowded`` says that three or more have it.
+    """
 
     def work(table: pa.Table) -> pa.Table:
         columns = [pc.list_flatten(table[c]).to_numpy() for c in ("key", "doc", "at", "size", "rank")]
@@ -211,11 +214,13 @@ def lines_sharing_pairs(pairs: DataFrame) -> DataFrame:
         order = np.lexsort((at, doc, key))
         key, doc, at, size, rank = (c[order] for c in (key, doc, at, size, rank))
         new = np.diff(key, prepend=~key[:1]) != 0
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        found = [key, doc, at, size, rank, doc[first], at[first], size[first], rank[first]]
-        return pa.table([pa.array(c) for c in found], ["key", "doc", "at", "size", "rank", "first_doc", "first_at", "first_size", "first_rank"])
+        starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+        first = starts[group]
+        nth, crowded = np.arange(len(key), dtype=np.int32) - first.astype(np.int32), np.diff(starts, append=len(key))[group] > 2
+        found = [key, doc, at, size, rank, doc[first], at[first], size[first], rank[first], nth, crowded]
+        return pa.table([pa.array(c) for c in found], ["key", "doc", "at", "size", "rank", "first_doc", "first_at", "first_size", "first_rank", "nth", "crowded"])
 
-    return pairs.groupBy("block").applyInArrow(work, "key long, doc long, at int, size int, rank int, first_doc long, first_at int, first_size int, first_rank int")
+    return pairs.groupBy("block").applyInArrow(work, "key long, doc long, at int, size int, rank int, first_doc long, first_at int, first_size int, first_rank int, nth int, crowded boolean")
 
 
 def likely(shared: DataFrame, similarity: float) -> DataFrame:
@@ -271,14 +276,14 @@ def repeated_lines(texts: DataFrame, similarity: float) -> DataFrame:
     known = same.select("doc", F.explode("lines").alias("at"))
     matched = matching(likely(shared, similarity).join(known, place, "left_anti"), texts, levels, similarity)
 
-    # a line that shares a single pair matches none, and most do so by chance
-    several = F.count("*").over(Window.partitionBy(*place)) >= SHARED_PAIRS
-    members = shared.select("key", *place, "size", "rank").withColumn("several", several).where("several").drop("several").join(known, place, "left_anti")
-    members = write_scratch(members, "lines-with-pairs")
-    drop_scratch(shared)
-    earlier = members.select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc", "at", "size", "rank")])
-    more = matching(likely(members.join(matched, place, "left_anti").join(earlier, "key"), similarity), texts, levels, similarity)
-    drop_scratch(members)
+    # the first line with a pair was compared above; lines left over meet the others, and all pairs count
+    done = known.union(matched)
+    left = write_scratch(shared.where("nth > 0").drop("crowded").join(done, place, "left_anti"), "lines-left-over")
+    between = shared.where("nth > 0 and crowded").select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc", "at", "size", "rank")])
+    columns = [*place, "size", "rank", "first_doc", "first_at", "first_size", "first_rank"]
+    others = left.where("nth > 1").select("key", *place, "size", "rank").join(between, "key").select(*columns)
+    more = matching(likely(others.union(left.select(*columns)), similarity), texts, levels, similarity)
+    drop_scratch(shared, left)
     near = matched.union(more).union(short).groupBy("doc").agg(F.collect_set("at").alias("lines"))
     found = write_scratch(same.union(near).groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")), "repeated-lines")
     drop_scratch(same, short, matched, more)
