@@ -39,6 +39,14 @@ def test_tokens_equal_the_library(spark):
     assert bpe.encode(df.limit(0), VOCABULARY).count() == 0
 
 
+def test_every_character_is_encoded_as_in_the_library(spark):
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"q{c}Q{c}" for c in characters[i : i + 2000]) for i in range(0, len(characters), 2000)]
+    library = Tokenizer.from_file(VOCABULARY)
+    for row in bpe.encode(spark.createDataFrame([(t,) for t in texts], "text string"), VOCABULARY).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode(row.text, add_special_tokens=False).ids
+
+
 def test_search_equals_brute_force_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(0, 0.2, (300, 16)).round(1)
@@ -103,6 +111,25 @@ def test_values_get_valid_pseudonyms_in_their_format(spark):
     assert not any(x in new for x in ("4111", "1987-02-28", "10.0.0.7", "jo.doe", "555-0199"))
 
 
+def test_one_value_has_one_pseudonym_in_every_spelling(spark):
+    # made-up persons and numbers
+    rows = ["+1 (212) 555-0199", "+1 212 555 0199", "+12125550199", "(212) 555-0199", "212-555-0199", "Jo.Doe@example.com", "jo.doe@example.com", "1987-02-28", "28.02.1987", "02/28/1987", "28/02/1987"]
+    table = spark.createDataFrame([(i, t, 5) for i, t in enumerate(rows + ["99.99.2020", None, ""])], "id int, text string, pseudonyms int")
+    new = {r.id: (r.text, r.pseudonyms) for r in pseudonyms.pseudonymise(table, "secret").collect()}
+    assert [new[i] for i in (11, 12, 13)] == [("99.99.2020", 0), (None, 0), ("", 0)] and all(new[i][1] == 1 for i in range(11))
+    texts = [new[i][0] for i in range(11)]
+    assert [re.sub(r"\d", "9", t) for t in texts[:5]] == [re.sub(r"\d", "9", t) for t in rows[:5]]
+    assert len({re.sub(r"\D", "", t)[-10:] for t in texts[:5]}) == 1
+    assert texts[5].lower() == texts[6] and texts[5][0].isupper()
+    assert len({dt.datetime.strptime(t, f) for t, f in zip(texts[7:], ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"])}) == 1
+    social = spark.createDataFrame([(f"{a:03d}-{g:02d}-{s:04d}",) for a, g, s in [(1, 1, 1), (665, 99, 9999), (667, 5, 6), (899, 99, 9999)] + [(100 + i, 20, 3000 + i) for i in range(200)]], "text string")
+    numbers = {r.text for r in pseudonyms.pseudonymise(social, "secret").where("pseudonyms = 1").collect()}
+    assert len(numbers) == 204 and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in numbers)
+    assert pseudonyms.pseudonymise(social.limit(0), "secret").count() == 0
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymise(social, "")
+
+
 def test_hosts_are_blocked_on_enough_evidence_only(spark):
     pages = [("http://bad.example.com/1", True)] * 60 + [("http://once.example.com/1", True)] + [("http://good.example.com/1", False)] * 200
     outcomes = spark.createDataFrame(pages, "url string, bad boolean")

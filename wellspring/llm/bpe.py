@@ -12,17 +12,18 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 #: Words kept between batches by each worker, to be encoded only once.
 KEPT_WORDS = 1 << 19
 NO_MERGE = np.iinfo(np.int64).max
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 SPACES = regex.compile(r"\s+")
 #: Controls that str.split() takes for white space, unlike the vocabulary's rules.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -35,11 +36,32 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def character_tables() -> tuple[str, dict[int, str]]:
+    """The pattern that cuts words, and small letters that Python does not know.
+
+    Letters, digits and small letters depend on the version of Unicode. They
+    are asked of the library that the vocabulary was made for, so every
+    character is treated as it was in training.
+    """
+    known = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+
+    def ranges(kind: str) -> str:
+        runs = pre_tokenizers.Split(Regex(f"{kind}+"), "removed", invert=True).pre_tokenize_str(known)
+        return "".join(f"{regex.escape(run[0])}-{regex.escape(run[-1])}" for run, _ in runs)
+
+    letters, digits = ranges(r"\p{L}"), ranges(r"\p{N}")
+    pieces = rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^\s{letters}{digits}]+"
+    small = normalizers.Lowercase().normalize_str("\0".join(known[1:])).split("\0")
+    return pieces, {ord(c): s for c, s in zip(known[1:], small, strict=True) if c.lower() != s}
+
+
 class BytePairs:
     """Encoder and decoder for one vocabulary."""
 
-    def __init__(self, vocabulary: str):
-        """``vocabulary``: the text of the JSON file."""
+    def __init__(self, vocabulary: str, characters: tuple[str, dict[int, str]]):
+        """``vocabulary``: the text of the JSON file; ``characters``: what ``character_tables`` returned."""
+        self.pieces, self.small = regex.compile(characters[0]), characters[1] | {ord("Σ"): "σ"}
         spec = json.loads(vocabulary)
         ids = spec["model"]["vocab"]
         end = spec["model"]["end_of_word_suffix"]
@@ -106,7 +128,7 @@ class BytePairs:
         for chunk in chunks:
             text = unicodedata.normalize("NFC", chunk)
             # every capital sigma becomes the plain small one, also at the end of a word
-            split[chunk] = [x.encode() for x in PIECES.findall(text.replace("Σ", "σ").lower())]
+            split[chunk] = [x.encode() for x in self.pieces.findall(text.translate(self.small).lower())]
         words = list({w for ws in split.values() for w in ws})
         ids = {w: x.astype("<u4").tobytes() for w, x in zip(words, self.merge(words), strict=True)}
         self.known.update((chunk, b"".join([ids[w] for w in ws])) for chunk, ws in split.items())
@@ -140,12 +162,12 @@ def transform(docs: DataFrame, vocabulary_path: str, text: str, added: str, colu
     ``docs`` already has are replaced.
     """
     with open(vocabulary_path, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+        spec = docs.sparkSession.sparkContext.broadcast((file.read(), character_tables()))
     extra = T.StructType.fromDDL(added)
     kept = [f for f in docs.schema.fields if f.name not in extra.names]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairs(spec.value)
+        codec = BytePairs(*spec.value)
         for batch in rows:
             # slices bound what one round of merges holds, however long the texts are
             for start in range(0, batch.num_rows, 1000):

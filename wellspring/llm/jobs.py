@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents with personal values replaced; the secret comes from ``PSEUDONYM_KEY`` if that is set."""
-    return pseudonyms.pseudonymise(table(spark, tables_dir, "documents"), os.environ.get("PSEUDONYM_KEY", "wellspring"))
+    """Documents with personal values replaced.
+
+    The secret is ``PSEUDONYM_KEY``. Without it a random one is drawn, which
+    links equal values within this run only.
+    """
+    return pseudonyms.pseudonymise(table(spark, tables_dir, "documents"), os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
