@@ -25,6 +25,8 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 KEPT_WORDS = 1 << 19
 NO_MERGE = np.iinfo(np.int64).max
 SPACES = regex.compile(r"\s+")
+#: What a word is cut into, by the classes of letters and digits.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[{0}]+|[{1}]|[^\s{0}{1}]+"
 #: Controls that str.split() takes for white space, unlike the vocabulary's rules.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
@@ -37,31 +39,32 @@ def byte_letters() -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def character_tables() -> tuple[str, dict[int, str]]:
-    """The pattern that cuts words, and small letters that Python does not know.
+def character_tables() -> tuple[str, dict[int, str], str]:
+    """An exact pattern that cuts words, small letters that Python does not know, and the characters that need either.
 
     Letters, digits and small letters depend on the version of Unicode. They
     are asked of the library that the vocabulary was made for, so every
     character is treated as it was in training.
     """
     known = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-
-    def ranges(kind: str) -> str:
-        runs = pre_tokenizers.Split(Regex(f"{kind}+"), "removed", invert=True).pre_tokenize_str(known)
-        return "".join(f"{regex.escape(run[0])}-{regex.escape(run[-1])}" for run, _ in runs)
-
-    letters, digits = ranges(r"\p{L}"), ranges(r"\p{N}")
-    pieces = rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^\s{letters}{digits}]+"
+    ranges, unusual = [], set()
+    for kind in (r"\p{L}+", r"\p{N}+"):
+        runs = [run for run, _ in pre_tokenizers.Split(Regex(kind), "removed", invert=True).pre_tokenize_str(known)]
+        ranges.append("".join(f"{regex.escape(run[0])}-{regex.escape(run[-1])}" for run in runs))
+        unusual |= set("".join(runs)) ^ set("".join(regex.findall(kind, known)))
+    letters, digits = ranges
     small = normalizers.Lowercase().normalize_str("\0".join(known[1:])).split("\0")
-    return pieces, {ord(c): s for c, s in zip(known[1:], small, strict=True) if c.lower() != s}
+    table = {ord(c): s for c, s in zip(known[1:], small, strict=True) if c.lower() != s}
+    return PIECES.format(letters, digits), table, "".join(unusual | set(map(chr, table)))
 
 
 class BytePairs:
     """Encoder and decoder for one vocabulary."""
 
-    def __init__(self, vocabulary: str, characters: tuple[str, dict[int, str]]):
+    def __init__(self, vocabulary: str, characters: tuple[str, dict[int, str], str]):
         """``vocabulary``: the text of the JSON file; ``characters``: what ``character_tables`` returned."""
-        self.pieces, self.small = regex.compile(characters[0]), characters[1] | {ord("Σ"): "σ"}
+        self.pieces, self.exact = regex.compile(PIECES.format(r"\p{L}", r"\p{N}")), regex.compile(characters[0])
+        self.small, self.unusual = characters[1], frozenset(characters[2])
         spec = json.loads(vocabulary)
         ids = spec["model"]["vocab"]
         end = spec["model"]["end_of_word_suffix"]
@@ -127,8 +130,11 @@ class BytePairs:
         split = {}
         for chunk in chunks:
             text = unicodedata.normalize("NFC", chunk)
+            pieces = self.pieces
+            if not self.unusual.isdisjoint(text):
+                pieces, text = self.exact, text.translate(self.small)
             # every capital sigma becomes the plain small one, also at the end of a word
-            split[chunk] = [x.encode() for x in self.pieces.findall(text.translate(self.small).lower())]
+            split[chunk] = [x.encode() for x in pieces.findall(text.replace("Σ", "σ").lower())]
         words = list({w for ws in split.values() for w in ws})
         ids = {w: x.astype("<u4").tobytes() for w, x in zip(words, self.merge(words), strict=True)}
         self.known.update((chunk, b"".join([ids[w] for w in ws])) for chunk, ws in split.items())
