@@ -297,9 +297,8 @@ def station_percent_of_normal(
     current: the last non-null value in ``(target - window_days, target]``
     (target defaults to the latest date of the slice); normal: the median of
     the station's non-null values in the baseline years on the target's month
-    and day - or, with ``normal_window_days`` > 0, on days whose day of year
-    lies within that many days of the target's (counted around the year end),
-    for stations measured by hand on irregular days. ``pct_of_normal`` is
+    and day - or, with ``normal_window_days`` > 0, on days within that many
+    days of an anniversary of the target (28 February for a leap day), for stations measured by hand on irregular days. ``pct_of_normal`` is
     100 * current / normal rounded half-even, null when the station has no
     baseline value or a zero normal. Stations without a current value are
     absent.
@@ -312,8 +311,9 @@ def station_percent_of_normal(
     r = rows.withColumn("target", t).where(F.col("value").isNotNull())
     in_window = (F.col("datetime") > F.date_sub(F.col("target"), window_days)) & (F.col("datetime") <= F.col("target"))
     if normal_window_days > 0:
-        gap = F.abs(F.dayofyear("datetime") - F.dayofyear("target"))
-        near = F.least(gap, F.lit(365) - gap) <= normal_window_days
+        years = F.year("datetime") - F.year("target")
+        gaps = [F.abs(F.datediff("datetime", F.add_months("target", 12 * (years + i)))) for i in (-1, 0, 1)]
+        near = F.least(*gaps) <= normal_window_days
     else:
         near = (F.month("datetime") == F.month("target")) & (F.dayofmonth("datetime") == F.dayofmonth("target"))
     in_base = near & F.year("datetime").between(lo, hi)
@@ -365,8 +365,8 @@ tgt AS (SELECT max(datetime) AS target FROM course),
 marked AS (
     SELECT c.*, t.target,
            c.datetime > t.target - 31 AND c.datetime <= t.target AS in_window,
-           least(abs(dayofyear(c.datetime) - dayofyear(t.target)),
-                 365 - abs(dayofyear(c.datetime) - dayofyear(t.target))) <= 15
+           list_min([abs(c.datetime - CAST(t.target + to_years(CAST(year(c.datetime) - year(t.target) + i AS INTEGER)) AS DATE))
+                     FOR i IN [-1, 0, 1]]) <= 15
                AND year(c.datetime) BETWEEN 1991 AND 2020 AS in_base
     FROM course c, tgt t WHERE c.value IS NOT NULL
 ),

@@ -8,7 +8,7 @@ bounded rank error).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.joins import bounded_broadcast
@@ -83,29 +83,31 @@ def coverage_summary(cov: DataFrame) -> DataFrame:
 def profile_columns(obs: DataFrame, samples: int = 5) -> DataFrame:
     """Per column: type, distinct non-null values, null rate, smallest samples.
 
-    The table is unpivoted to (column, typed value); distinct values are a
-    two-level aggregate, and the ``samples`` smallest per column come from a
-    rank filter that Spark plans as a window group limit (top rows kept per
-    task before the shuffle), so no column's values are gathered in one place.
+    Rows and nulls are counted in one plain aggregate. Text columns repeat in
+    few combinations, so these are taken first and only they are unpivoted;
+    every other column is read on its own. The ``samples`` smallest per column
+    come from a rank filter that Spark plans as a window group limit (top rows
+    kept per task before the shuffle), so no column's values are gathered in
+    one place.
     """
     fields = [(f.name, f.dataType.simpleString()) for f in obs.schema.fields]
-    typed = []
+
+    def typed(name: str, dtype: str) -> Column:
+        value = lambda kind: (F.col(name) if dtype == kind else F.lit(None)).cast(kind)
+        return F.struct(F.lit(name).alias("column_name"), value("string").alias("s"), value("date").alias("d"), value("double").alias("x"))
+
+    texts = [name for name, dtype in fields if dtype == "string"]
+    values = obs.select(*texts).distinct().select(F.inline(F.array(*[typed(name, "string") for name in texts])))
     for name, dtype in fields:
-        c = F.col(name)
-        typed.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                (c if dtype == "string" else F.lit(None).cast("string")).alias("s"),
-                (c if dtype == "date" else F.lit(None).cast("date")).alias("d"),
-                (c if dtype == "double" else F.lit(None).cast("double")).alias("x"),
-                c.isNull().alias("is_null"),
-            )
-        )
-    long = obs.select(F.explode(F.array(*typed)).alias("c")).select("c.*")
-    total = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if("is_null").alias("nulls")
-    )
-    distinct = long.where(~F.col("is_null")).select("column_name", "s", "d", "x").distinct()
+        if dtype != "string":
+            values = values.union(obs.select(name).distinct().select(F.inline(F.array(typed(name, dtype)))))
+    distinct = values.where("s is not null or d is not null or x is not null").distinct()
+    rows = F.count(F.lit(1))
+    described = [
+        F.struct(F.lit(i).alias("ord"), F.lit(name).alias("column_name"), F.lit(dtype).alias("data_type"), (rows - F.count(name)).alias("nulls"), rows.alias("rows"))
+        for i, (name, dtype) in enumerate(fields)
+    ]
+    total = obs.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
     counts = distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     w = Window.partitionBy("column_name").orderBy("s", "d", "x")
     text = F.coalesce(F.col("s"), F.date_format("d", "yyyy-MM-dd"), F.col("x").cast("string"))
@@ -116,19 +118,12 @@ def profile_columns(obs: DataFrame, samples: int = 5) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("rn", text.alias("t")))).alias("ss"))
         .select("column_name", F.transform("ss", lambda e: e["t"]).alias("samples"))
     )
-    types = obs.sparkSession.createDataFrame(
-        [(i, n, t) for i, (n, t) in enumerate(fields)], "ord int, column_name string, data_type string"
-    )
-    out = (
-        types.join(total, "column_name", "left")
-        .join(counts, "column_name", "left")
-        .join(smallest, "column_name", "left")
-    )
+    out = total.join(counts, "column_name", "left").join(smallest, "column_name", "left")
     return out.orderBy("ord").select(
         "column_name",
         "data_type",
         F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-        F.bround(F.col("nulls") / F.col("rows"), 4).alias("null_rate"),
+        F.bround(F.try_divide("nulls", "rows"), 4).alias("null_rate"),
         F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples"),
     )
 

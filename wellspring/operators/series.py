@@ -106,12 +106,13 @@ def series_completeness(obs: DataFrame) -> DataFrame:
     ``days_present`` counts days with a row, ``days_with_value`` those with
     a non-null value, ``completeness`` = days_with_value / days in the water
     year (4 decimals), and ``longest_gap_days`` the longest run of days
-    without a row inside the water year, edges included. Ranks stations
+    without a row inside the water year, edges included. The running year ends
+    on the last day that any series has. Ranks stations
     before they feed normals or agreement scores.
     """
     v = obs.select(*SERIES_KEY, "datetime", "value").withColumn("water_year", E.water_year(F.col("datetime")))
     wy_start = F.make_date(F.col("water_year") - 1, F.lit(10), F.lit(1))
-    wy_end = F.make_date(F.col("water_year"), F.lit(9), F.lit(30))
+    wy_end = F.least(F.make_date(F.col("water_year"), F.lit(9), F.lit(30)), obs.agg(F.max("datetime")).scalar())
     w = Window.partitionBy(*SERIES_KEY, "water_year").orderBy("datetime")
     prev = F.coalesce(F.lag("datetime").over(w), F.date_sub(wy_start, 1))
     v = v.withColumn("gap_before", F.datediff(F.col("datetime"), prev) - 1)
@@ -428,13 +429,13 @@ WHERE o.value < b.lower OR o.value > b.upper
 
 SERIES_COMPLETENESS_SQL = _OBS + f"""
 SELECT domain, source, site_id, variable, water_year, count(*) AS days_present, count(value) AS days_with_value,
-       round_even(count(value) / (make_date(water_year, 9, 30) - make_date(water_year - 1, 10, 1) + 1), 4)
-           AS completeness,
-       CAST(greatest(max(gap_before), make_date(water_year, 9, 30) - max(datetime)) AS INTEGER) AS longest_gap_days
+       round_even(count(value) / (max(year_end) - make_date(water_year - 1, 10, 1) + 1), 4) AS completeness,
+       CAST(greatest(max(gap_before), max(year_end) - max(datetime)) AS INTEGER) AS longest_gap_days
 FROM (
     SELECT *, datetime - coalesce(lag(datetime) OVER (PARTITION BY domain, source, site_id, variable, water_year
                                                       ORDER BY datetime),
-                                  make_date(water_year - 1, 10, 1) - 1) - 1 AS gap_before
+                                  make_date(water_year - 1, 10, 1) - 1) - 1 AS gap_before,
+           least(make_date(water_year, 9, 30), (SELECT max(datetime) FROM observations)) AS year_end
     FROM (SELECT domain, source, site_id, variable, datetime, value, {_WY} AS water_year FROM observations)
 ) GROUP BY domain, source, site_id, variable, water_year
 """

@@ -13,7 +13,7 @@ from wellspring.operators import profile as PR
 from wellspring.operators import reconcile as RC
 from wellspring.operators import series as SE
 from wellspring.operators import stations as ST
-from wellspring.plans.observations import observations_of
+from wellspring.plans.observations import observations_of, written_observations
 from wellspring.session import scratch_path, use_utc, write_scratch
 from wellspring.sources import landing as LD
 from wellspring.sources.sinks import publish_report, write_partitioned
@@ -54,7 +54,7 @@ def streamflow_percent_of_normal(spark: SparkSession, tables_dir: str, target=No
 
 def snow_course_percent_of_normal(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Each manual snow course's latest SWE (within 31 days of the target) as a
-    percent of its baseline median within 15 days of the target's day of year:
+    percent of its baseline median within 15 days of the target's anniversaries:
     courses are measured on irregular days, so a same-day normal rarely exists."""
     obs = observations_of(spark, tables_dir)
     course = write_scratch(
@@ -163,7 +163,7 @@ def runoff_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantined observations. Both sides are written: ``gated`` (what passed) and ``quarantine``."""
-    obs = write_scratch(observations_of(spark, tables_dir), "observations")
+    obs = written_observations(spark, tables_dir)
     passed, failed = SE.range_gate(obs, SE.bounds_table(spark))
     root = out_dir or scratch_path(spark, "range-gate")
     write_partitioned(passed, f"{root}/gated")
@@ -182,7 +182,7 @@ def profile_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variable ranges; the observation table is written once since the exact
     median sizes the groups before computing them."""
-    return PR.profile_ranges(write_scratch(observations_of(spark, tables_dir), "observations"))
+    return PR.profile_ranges(written_observations(spark, tables_dir))
 
 
 def profile_ranges_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column profile; the observation table is written once since the
     profile reads it three times (totals, distinct values, samples)."""
-    return PR.profile_columns(write_scratch(observations_of(spark, tables_dir), "observations"))
+    return PR.profile_columns(written_observations(spark, tables_dir))
 
 
 def network_summary(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:

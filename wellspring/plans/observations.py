@@ -33,6 +33,12 @@ def observations_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.daily_observations(t.readings, t.code_vocabulary)
 
 
+def written_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table for jobs that read it several times: the published one, else built and written once."""
+    obs = observations_of(spark, tables_dir)
+    return obs if spark.conf.get(PUBLISHED_OBSERVATIONS_CONF, None) else write_scratch(obs, "observations")
+
+
 def harmonize_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(use_utc(spark), tables_dir)
     return N.harmonize_codes(t.readings, t.code_vocabulary)

@@ -9,9 +9,9 @@ from wellspring.operators import enrich as EN
 from wellspring.operators import normals as NM
 from wellspring.operators import reconcile as RC
 from wellspring.operators import stations as ST
-from wellspring.plans.observations import observations_of
+from wellspring.plans.observations import observations_of, written_observations
 from wellspring.plans.analytics import snow_swe
-from wellspring.session import use_utc, write_scratch
+from wellspring.session import use_utc
 from wellspring.sources.sinks import publish_report
 from wellspring.sources.tables import Tables
 
@@ -64,7 +64,7 @@ def reconcile_basins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_gate(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
     """One-row verdict of a refresh, also written as a JSON run summary with the time of the decision."""
     t = Tables(use_utc(spark), tables_dir)
-    obs = write_scratch(observations_of(spark, tables_dir), "observations")
+    obs = written_observations(spark, tables_dir)
     latest = RC.reconcile_latest(obs, t.published_figures)
     pct = NM.basin_percent_normal(obs, ST.snow_station_basins(t.stations, t.basin_codes))
     basins = NM.reconcile_basins(t.published_figures, pct)
