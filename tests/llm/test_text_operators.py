@@ -187,6 +187,15 @@ def test_variants_of_a_line_go_though_the_first_with_their_words_differs(spark):
     assert {r.doc_id for r in got} == {0, 1}
 
 
+def test_variants_of_a_line_do_not_make_all_their_pairs(spark, monkeypatch):
+    rows, write = {}, lines.write_scratch
+    monkeypatch.setattr(lines, "write_scratch", lambda df, name: (table := write(df, name), rows.setdefault(name, table.count()))[0])
+    a = prose(12, 60).split()
+    variants = [" ".join(a[:i] + ["changed"] + a[i + 1 :]) for i in range(60)] + [" ".join(a[:i] + ["new"] + a[i + 1 :]) for i in range(60)]
+    got = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string"))
+    assert got.where("removed_lines = 0").count() == 1 and rows["lines-sharing-pairs"] < 10 * len(variants)
+
+
 def test_mix_meets_targets_and_repeats_small_sources(spark):
     rows = [(i, prose(i, 20), "a") for i in range(300)] + [(1000 + i, prose(i, 20), None) for i in range(20)] + [(2000, None, "b")]
     table = spark.createDataFrame(rows, DOCS)

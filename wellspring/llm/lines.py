@@ -6,8 +6,14 @@ neighbours in that order are paired. A word that only one of two lines has
 breaks at most one pair that they share, so matching lines share pairs among
 the first half or so of each (prefix filter). Pairs are far rarer than words,
 so few other lines share one. Those that do must have similar sizes (length
-filter) and enough words left on both sides of the shared pair (positional
-filter), and are then compared word by word.
+filter) and sketches that differ in few bits, and are then compared word by word.
+A sketch has 64 bits; each word flips one, so two of them differ in no more bits
+than the lines do in words.
+
+Most repeated lines are found before that: lines whose words have the same
+smallest hashes are likely to match, and each is compared with the earliest of
+them. Word pairs are then used only to look for matches of the other lines, so
+many variants of one line do not make all their pairs.
 
 Lines of a few words need not share a pair. They match when what is left of
 each without a word or so is the same, so those parts are compared instead.
@@ -25,7 +31,7 @@ from math import ceil, floor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.llm.words import WHITE_SPACE, in_pieces, mix, word_hashes
@@ -39,10 +45,16 @@ BLOCK_PAIRS = 1 << 19
 SLICE_LINES = 1 << 16
 #: Pairs that matching lines share among their first ones, at least.
 SHARED_PAIRS = 2
+#: Keys of smallest hashes that a line gets, and hashes in each.
+BANDS, BAND_HASHES = 3, 3
+#: Pairs of lines that are compared at a time.
+COMPARED_PAIRS = 1 << 20
+#: A word pair of a line as it is sent to its block; ``size`` is twice the number of words, plus one if the line needs no match.
+PAIR = np.dtype([("key", "<u4"), ("doc", "<i8"), ("at", "<i4"), ("size", "<u4"), ("sketch", "<u8")])
 #: Lines that match less than this would need far too many parts.
 LEAST_SIMILARITY = 0.65
 #: What ``describe`` returns.
-DESCRIPTION = pa.schema([("word_group", pa.int64()), ("n", pa.int64()), ("line", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("part", pa.int64()), ("kept", pa.int32()), ("size", pa.int32())])
+DESCRIPTION = pa.schema([("word_group", pa.int64()), ("n", pa.int64()), ("line", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("part", pa.int64()), ("kept", pa.int32()), ("size", pa.int32()), ("band", pa.int64()), ("sketch", pa.int64())])
 
 
 def paired_size(similarity: float) -> int:
@@ -74,6 +86,22 @@ def short_parts(words: np.ndarray, size: np.ndarray, similarity: float) -> Itera
                 yield mix(table[:, chosen].sum(axis=1, dtype=np.uint64) + np.uint64(kept)), line, n, kept
 
 
+def sketches(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """64 bits for each line, all of which have words; every word flips one."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (mix(words) >> np.uint64(58)), np.cumsum(size) - size)
+
+
+def band_keys(words: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+    """Keys of each line, all of which have words; the more two lines match, the likelier they share one."""
+    start, hashes = np.cumsum(size) - size, mix(words)
+    factors = mix(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64)).reshape(BANDS, BAND_HASHES) | np.uint64(1)
+    for band in factors:
+        key = np.full(len(size), band[0])
+        for factor in band:
+            key = mix(key + np.minimum.reduceat(hashes * factor, start))
+        yield key
+
+
 def described_rows(**columns: pa.Array) -> pa.RecordBatch:
     """Rows of a description that have only these columns."""
     n = len(next(iter(columns.values())))
@@ -81,20 +109,19 @@ def described_rows(**columns: pa.Array) -> pa.RecordBatch:
 
 
 def describe(texts: DataFrame, similarity: float) -> DataFrame:
-    """Rows (word_group, n) with counts of words, (line, doc, at) for each line, and (part, kept, size, doc, at) for parts of short ones.
+    """Rows (word_group, n) with counts of words, (line, doc, at) for each line, (part, kept, size, doc, at) for parts of short ones, and (band, size, sketch, doc, at) for others.
 
     ``line`` stands for the line's set of words; it is null if a line before
-    it in the same slice has the same words. Such a line has no parts.
+    it in the same slice has the same words. Such a line has no parts or bands.
     """
     none = np.zeros(WORD_GROUPS, np.uint64)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(WORD_GROUPS, np.int64)
         for part in in_pieces(batches, "text", 8 << 20):
             for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
                 words, size = ranked_words(lines, none)
-                n = np.bincount((words % WORD_GROUPS).astype(np.int64), minlength=WORD_GROUPS)
-                groups = np.flatnonzero(n)
-                yield described_rows(word_group=pa.array(groups), n=pa.array(n[groups]))
+                n += np.bincount((words % WORD_GROUPS).astype(np.int64), minlength=WORD_GROUPS)
                 filled, line, new = in_order_of_words(docs, at, words, size, 1)
                 chosen = np.zeros(len(size), bool)
                 chosen[filled[new]] = True
@@ -102,12 +129,20 @@ def describe(texts: DataFrame, similarity: float) -> DataFrame:
                     place = np.flatnonzero(chosen)[short]
                     counts = {"kept": pa.array(np.full(len(key), kept, np.int32)), "size": pa.array(np.full(len(key), length, np.int32))}
                     yield described_rows(part=pa.array(key.view(np.int64)), doc=pa.array(docs[place]), at=pa.array(at[place]), **counts)
+                long = chosen & (size >= paired_size(similarity))
+                if long.any():
+                    some, lengths = words[np.repeat(long, size)], size[long]
+                    columns = {"size": lengths.astype(np.int32), "sketch": sketches(some, lengths).view(np.int64), "doc": docs[long], "at": at[long]}
+                    for key in band_keys(some, lengths):
+                        yield described_rows(band=pa.array(key.view(np.int64)), **{name: pa.array(column) for name, column in columns.items()})
                 docs, at = docs[filled], at[filled]
                 first = np.flatnonzero(new)[np.cumsum(new) - 1]
                 keep = new | (docs != docs[first]) | (at != at[first])
                 yield described_rows(line=pa.array(line.view(np.int64), mask=~new).filter(pa.array(keep)), doc=pa.array(docs[keep]), at=pa.array(at[keep]))
+        groups = np.flatnonzero(n)
+        yield described_rows(word_group=pa.array(groups), n=pa.array(n[groups]))
 
-    return texts.mapInArrow(work, "word_group long, n long, line long, doc long, at int, part long, kept int, size int")
+    return texts.mapInArrow(work, "word_group long, n long, line long, doc long, at int, part long, kept int, size int, band long, sketch long")
 
 
 def word_levels(counts: DataFrame) -> tuple[np.ndarray, int]:
@@ -161,37 +196,60 @@ def places_in(docs: np.ndarray, lines: pa.Array) -> np.ndarray:
     return np.repeat(docs, n) << 32 | pc.list_flatten(lines).to_numpy()
 
 
-def first_pairs(words: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, line and rank of the first pairs of neighbouring words of each line."""
+def first_pairs(words: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Key and line of the first pairs of neighbouring words of each line."""
     line = np.repeat(np.arange(len(size)), size)
     rank = np.arange(len(words)) - (np.cumsum(size) - size)[line]
     # of the size - 1 pairs, matching lines share at least (2 * similarity - 1) * size - 1
     shown = size - np.ceil((2 * similarity - 1) * size - 1 - 1e-9) + SHARED_PAIRS - 1
     pair = np.flatnonzero(rank < np.minimum(shown, size - 1)[line])
-    return mix(words[pair] * np.uint64(0x9E3779B97F4A7C15) + mix(words[pair + 1])), line[pair], rank[pair]
+    return mix(words[pair] * np.uint64(0x9E3779B97F4A7C15) + mix(words[pair + 1])), line[pair]
+
+
+def packed(pairs: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: most of them are zero, and compress well side by side."""
+    pairs["doc"][1:] = np.diff(pairs["doc"])
+    return pairs.view(np.uint8).reshape(-1, PAIR.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    pairs = np.frombuffer(data, np.uint8).reshape(PAIR.itemsize, -1).T.copy().view(PAIR).ravel()
+    pairs["doc"] = np.cumsum(pairs["doc"])
+    return pairs
 
 
 def dealt_pairs(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: float) -> DataFrame:
-    """The first word pairs of all lines that are long enough, once for equal lines of a slice; one row for each block and slice."""
+    """The first word pairs of all lines that are long enough and not ``same`` as earlier ones; one row for each block and slice.
+
+    Lines that are ``near`` an earlier one need no match, but may be one.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_pieces(batches, "text", 8 << 20):
-            for docs, at, lines in split_lines(part.column("doc").to_numpy(), part.column("text")):
+            same, near = (places_in(np.arange(len(part)), part.column(c)) for c in ("same", "near"))
+            for row, at, lines in split_lines(np.arange(len(part)), part.column("text")):
+                docs, place = part.column("doc").to_numpy()[row], row << 32 | at
                 words, size = ranked_words(lines, levels)
                 long, _, new = in_order_of_words(docs, at, words, size, paired_size(similarity))
                 chosen = np.zeros(len(size), bool)
                 chosen[long[new]] = True
-                words, size = words[np.repeat(chosen, size)], np.where(chosen, size, 0)
-                key, line, rank = first_pairs(words, size, similarity)
+                chosen &= ~np.isin(place, same)
+                if not chosen.any():
+                    continue
+                words, size = words[np.repeat(chosen, size)], size[chosen]
+                docs, at, known, sketch = docs[chosen], at[chosen], np.isin(place[chosen], near), sketches(words, size)
+                key, line = first_pairs(words, size, similarity)
                 block = (key % np.uint64(blocks)).astype(np.int64)
                 order = np.argsort(block, kind="stable")
+                line, pairs = line[order], np.empty(len(order), PAIR)
+                pairs["key"] = key[order] >> np.uint64(32)
+                for name, column in (("doc", docs), ("at", at), ("size", size * 2 + known), ("sketch", sketch)):
+                    pairs[name] = column[line]
                 n = np.bincount(block, minlength=blocks)
                 some = np.flatnonzero(n)
-                ends = pa.array(np.concatenate(([0], np.cumsum(n[some]))), pa.int32())
-                columns = [key.view(np.int64), docs[line], at[line], size[line].astype(np.int32), rank.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]], ["block", "key", "doc", "at", "size", "rank"])
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([packed(p) for p in np.split(pairs, np.cumsum(n[some])[:-1])], pa.binary())], ["block", "pairs"])
 
-    return texts.mapInArrow(work, "block long, key array<long>, doc array<long>, at array<int>, size array<int>, rank array<int>")
+    return texts.mapInArrow(work, "block long, pairs binary")
 
 
 def shared_at_least(a, b, similarity: float):
@@ -199,37 +257,50 @@ def shared_at_least(a, b, similarity: float):
     return (a + b) * (similarity / (1 + similarity)) - 1e-9
 
 
-def lines_sharing_pairs(pairs: DataFrame) -> DataFrame:
-    """Each line (doc, at) that shares a word pair, with the earliest line that has it (first_...).
+def differing_at_most(a, b, similarity: float):
+    """Words that only one of two sets of ``a`` and ``b`` words has, if they reach the similarity."""
+    return (a + b) * ((1 - similarity) / (1 + similarity)) + 1e-9
 
-    ``nth`` counts the earlier lines with the pair; ``crowded`` says that three or more have it.
-    """
+
+def lines_sharing_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Lines (doc, at) in need of a match and the earlier lines (first_doc, first_at) that share a word pair and may match; a row for each pair."""
 
     def work(table: pa.Table) -> pa.Table:
-        columns = [pc.list_flatten(table[c]).to_numpy() for c in ("key", "doc", "at", "size", "rank")]
-        order = np.argsort(columns[0])
-        equal = np.diff(columns[0][order]) == 0
-        order = order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))] if len(order) else order
-        key, doc, at, size, rank = (c[order] for c in columns)
-        order = np.lexsort((at, doc, key))
-        key, doc, at, size, rank = (c[order] for c in (key, doc, at, size, rank))
-        new = np.diff(key, prepend=~key[:1]) != 0
-        starts, group = np.flatnonzero(new), np.cumsum(new) - 1
-        first = starts[group]
-        nth, crowded = np.arange(len(key), dtype=np.int32) - first.astype(np.int32), np.diff(starts, append=len(key))[group] > 2
-        found = [key, doc, at, size, rank, doc[first], at[first], size[first], rank[first], nth, crowded]
-        return pa.table([pa.array(c) for c in found], ["key", "doc", "at", "size", "rank", "first_doc", "first_at", "first_size", "first_rank", "nth", "crowded"])
-
-    return pairs.groupBy("block").applyInArrow(work, "key long, doc long, at int, size int, rank int, first_doc long, first_at int, first_size int, first_rank int, nth int, crowded boolean")
-
-
-def likely(shared: DataFrame, similarity: float) -> DataFrame:
-    """Lines that pass all filters with an earlier one, from a row for each word pair that they share."""
-    size, first_size = F.col("size"), F.col("first_size")
+        pairs = np.concatenate([unpacked(p.as_buffer()) for p in table["pairs"]])
+        order = np.argsort(pairs["key"])
+        equal = np.diff(pairs["key"][order]) == 0
+        pairs = pairs[order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))]]
+        pairs = pairs[np.lexsort((pairs["at"], pairs["doc"], pairs["key"]))]
+        key, doc, at, size, sketch = (np.ascontiguousarray(pairs[name]) for name in PAIR.names)
+        first = np.maximum.accumulate(np.where(np.diff(key, prepend=~key[:1]) != 0, np.arange(len(key)), 0))
+        nth = np.arange(len(key)) - first
+        asking = np.flatnonzero((nth > 0) & (size % 2 == 0))
+        size, found = size // 2, [np.zeros((2, 0), np.int64)]
+        cuts = np.flatnonzero(np.diff(np.cumsum(nth[asking]) // COMPARED_PAIRS, prepend=0))
+        for some in np.split(asking, cuts):
+            n = nth[some]
+            later = np.repeat(some, n)
+            earlier = np.arange(len(later)) - np.repeat(np.cumsum(n) - n - first[some], n)
+            a, b = size[later], size[earlier]
+            close = np.minimum(a, b) >= np.maximum(a, b) * similarity - 1e-9
+            close &= np.bitwise_count(sketch[later] ^ sketch[earlier]) <= differing_at_most(a, b, similarity)
+            close &= (doc[later] != doc[earlier]) | (at[later] != at[earlier])
+            found.append(np.stack((later[close], earlier[close])))
+        later, earlier = np.concatenate(found, axis=1)
+        return pa.table([pa.array(c) for c in (doc[later], at[later], doc[earlier], at[earlier])], ["doc", "at", "first_doc", "first_at"])
+
+    return pairs.groupBy("block").applyInArrow(work, "doc long, at int, first_doc long, first_at int")
+
+
+def likely_repeats(bands: DataFrame, similarity: float) -> DataFrame:
+    """Lines (doc, at) that share a band with an earlier one and may match it; the earliest is given (first_doc, first_at)."""
+    first = F.min(F.struct("doc", "at", "size", "sketch")).over(Window.partitionBy("band"))
+    size, first_size = F.col("size"), F.col("first.size")
     close = F.least(size, first_size) >= F.greatest(size, first_size) * similarity - 1e-9
-    reach = F.least(size - F.col("rank"), first_size - F.col("first_rank")) + F.least("rank", "first_rank")
-    passed = shared.where((F.struct("first_doc", "first_at") < F.struct("doc", "at")) & close & (reach >= shared_at_least(size, first_size, similarity)))
-    return passed.groupBy("doc", "at", "first_doc", "first_at").count().where(F.col("count") >= SHARED_PAIRS).drop("count")
+    alike = F.bit_count(F.col("sketch").bitwiseXOR(F.col("first.sketch"))) <= differing_at_most(size, first_size, similarity)
+    later = F.struct("first.doc", "first.at") < F.struct("doc", "at")
+    found = bands.withColumn("first", first).where(later & close & alike)
+    return found.select("doc", "at", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at")).distinct()
 
 
 def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
@@ -248,7 +319,7 @@ def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity:
     pairs = write_scratch(pairs, "line-pairs")
     places = pairs.select("doc", "at").union(pairs.select("first_doc", "first_at")).groupBy("doc").agg(F.collect_set("at").alias("lines"))
     places = write_scratch(places, "lines-to-compare")
-    sets = texts.join(places, "doc").select("doc", "text", "lines").mapInArrow(work, "doc long, at int, words array<long>")
+    sets = texts.join(places.hint("merge"), "doc").select("doc", "text", "lines").mapInArrow(work, "doc long, at int, words array<long>")
     sets = write_scratch(sets, "line-words")
     earlier = sets.select(F.col("doc").alias("first_doc"), F.col("at").alias("first_at"), F.col("words").alias("first_words"))
     enough = shared_at_least(F.size("words"), F.size("first_words"), similarity)
@@ -259,34 +330,29 @@ def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity:
 
 
 def repeated_lines(texts: DataFrame, similarity: float) -> DataFrame:
-    """Places (doc, at) of the lines of ``texts`` (doc, text) that match an earlier line.
-
-    Each line is first compared with the earliest that shares a word pair. Only
-    those without a match there are compared with all earlier ones, so many
-    variants of one line do not make all their pairs.
-    """
+    """Places (doc, lines) of the lines of ``texts`` (doc, text) that match an earlier line."""
     described = write_scratch(describe(texts, similarity), "words-and-lines")
     levels, words = word_levels(described.where("word_group is not null"))
-    same = write_scratch(same_lines(described.where("doc is not null and part is null").select("line", "doc", "at")), "same-lines")
+    same = write_scratch(same_lines(described.where("doc is not null and part is null and band is null").select("line", "doc", "at")), "same-lines")
     short = write_scratch(matching_short_lines(described.where("part is not null").select("part", "kept", "size", "doc", "at"), similarity), "short-lines")
+    bands = described.where("band is not null").select("band", "doc", "at", "size", "sketch")
+    matched = matching(likely_repeats(bands, similarity), texts, levels, similarity)
     drop_scratch(described)
-    pairs = dealt_pairs(texts, levels, 1 + words // 2 // BLOCK_PAIRS, similarity)
-    shared = write_scratch(lines_sharing_pairs(pairs), "lines-sharing-pairs")
-    place = ["doc", "at"]
-    known = same.select("doc", F.explode("lines").alias("at"))
-    matched = matching(likely(shared, similarity).join(known, place, "left_anti"), texts, levels, similarity)
-
-    # the first line with a pair was compared above; lines left over meet the others, and all pairs count
-    done = known.union(matched)
-    left = write_scratch(shared.where("nth > 0").drop("crowded").join(done, place, "left_anti"), "lines-left-over")
-    between = shared.where("nth > 0 and crowded").select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc", "at", "size", "rank")])
-    columns = [*place, "size", "rank", "first_doc", "first_at", "first_size", "first_rank"]
-    others = left.where("nth > 1").select("key", *place, "size", "rank").join(between, "key").select(*columns)
-    more = matching(likely(others.union(left.select(*columns)), similarity), texts, levels, similarity)
-    drop_scratch(shared, left)
-    near = matched.union(more).union(short).groupBy("doc").agg(F.collect_set("at").alias("lines"))
-    found = write_scratch(same.union(near).groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")), "repeated-lines")
-    drop_scratch(same, short, matched, more)
+
+    none = F.lit(None).cast("array<int>")
+    near = matched.union(short).groupBy("doc").agg(F.collect_set("at").alias("near"))
+    both = same.select("doc", F.col("lines").alias("same"), none.alias("near")).union(near.select("doc", none, "near"))
+    known = write_scratch(both.groupBy("doc").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("same", "near")]), "known-lines")
+    drop_scratch(same, short, matched)
+    # lists of places take many times their size on disk in memory, so they are not sent to all tasks
+    pairs = dealt_pairs(texts.join(known.hint("merge"), "doc", "left"), levels, 1 + words // 2 // BLOCK_PAIRS, similarity)
+    shared = write_scratch(lines_sharing_pairs(pairs, similarity), "lines-sharing-pairs")
+    often = shared.groupBy(*shared.columns).count().where(F.col("count") >= SHARED_PAIRS).drop("count")
+    more = matching(often, texts, levels, similarity)
+    drop_scratch(shared)
+    lines = known.select("doc", F.concat("same", "near").alias("lines")).union(more.groupBy("doc").agg(F.collect_set("at").alias("lines")))
+    found = write_scratch(lines.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")), "repeated-lines")
+    drop_scratch(known, more)
     return found
 
 
@@ -308,8 +374,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, key: str =
     gone = repeated_lines(dealt.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")), similarity)
     gone = gone.select(F.col("doc").alias("_doc"), F.col("lines").alias("_gone"))
     content = F.split(text, "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), F.col("_gone"))
-    kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(F.transform(stay, lambda i: F.get(content, i)), "\n"))
-    cleaned = dealt.join(gone, F.col(key) == F.col("_doc"), "left").withColumns({text: kept, "removed_lines": F.coalesce(F.size("_gone"), F.lit(0))})
+    stay = F.filter(content, lambda line, i: ~F.array_contains("_gone", i))
+    kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(stay, "\n"))
+    cleaned = dealt.join(gone.hint("merge"), F.col(key) == F.col("_doc"), "left").withColumns({text: kept, "removed_lines": F.coalesce(F.size("_gone"), F.lit(0))})
     without_key = whole.where(F.col(key).isNull()).withColumn("removed_lines", F.lit(0))
     return cleaned.select(*whole.columns, "removed_lines").union(without_key)
