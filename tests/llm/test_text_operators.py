@@ -196,6 +196,12 @@ def test_variants_of_a_line_do_not_make_all_their_pairs(spark, monkeypatch):
     assert got.where("removed_lines = 0").count() == 1 and rows["lines-sharing-pairs"] < 10 * len(variants)
 
 
+def test_texts_are_not_sorted_to_remove_lines(spark):
+    table = spark.createDataFrame([(1, prose(6, 40)), (2, prose(6, 40))], "doc_id long, text string")
+    plan = lines.remove_repeated_lines(table)._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_mix_meets_targets_and_repeats_small_sources(spark):
     rows = [(i, prose(i, 20), "a") for i in range(300)] + [(1000 + i, prose(i, 20), None) for i in range(20)] + [(2000, None, "b")]
     table = spark.createDataFrame(rows, DOCS)

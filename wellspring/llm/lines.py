@@ -157,8 +157,8 @@ def word_levels(counts: DataFrame) -> tuple[np.ndarray, int]:
 def same_lines(lines: DataFrame) -> DataFrame:
     """(doc, lines): the places of lines with the same words as an earlier line."""
     place = F.struct("doc", "at")
-    firsts = lines.where("line is not null").groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = lines.join(firsts, "line").where(place != F.col("first")).select("doc", "at")
+    first = F.min(place).over(Window.partitionBy("line"))
+    later = lines.where("line is not null").withColumn("first", first).where(place != F.col("first")).select("doc", "at")
     return later.union(lines.where("line is null").select("doc", "at")).groupBy("doc").agg(F.collect_set("at").alias("lines"))
 
 
@@ -319,7 +319,7 @@ def matching(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, similarity:
     pairs = write_scratch(pairs, "line-pairs")
     places = pairs.select("doc", "at").union(pairs.select("first_doc", "first_at")).groupBy("doc").agg(F.collect_set("at").alias("lines"))
     places = write_scratch(places, "lines-to-compare")
-    sets = texts.join(places.hint("merge"), "doc").select("doc", "text", "lines").mapInArrow(work, "doc long, at int, words array<long>")
+    sets = texts.join(places.hint("shuffle_hash"), "doc").select("doc", "text", "lines").mapInArrow(work, "doc long, at int, words array<long>")
     sets = write_scratch(sets, "line-words")
     earlier = sets.select(F.col("doc").alias("first_doc"), F.col("at").alias("first_at"), F.col("words").alias("first_words"))
     enough = shared_at_least(F.size("words"), F.size("first_words"), similarity)
@@ -344,8 +344,8 @@ def repeated_lines(texts: DataFrame, similarity: float) -> DataFrame:
     both = same.select("doc", F.col("lines").alias("same"), none.alias("near")).union(near.select("doc", none, "near"))
     known = write_scratch(both.groupBy("doc").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("same", "near")]), "known-lines")
     drop_scratch(same, short, matched)
-    # lists of places take many times their size on disk in memory, so they are not sent to all tasks
-    pairs = dealt_pairs(texts.join(known.hint("merge"), "doc", "left"), levels, 1 + words // 2 // BLOCK_PAIRS, similarity)
+    # lists of places take many times their size on disk in memory, so they are not sent to all tasks; hashing them spares sorting the texts
+    pairs = dealt_pairs(texts.join(known.hint("shuffle_hash"), "doc", "left"), levels, 1 + words // 2 // BLOCK_PAIRS, similarity)
     shared = write_scratch(lines_sharing_pairs(pairs, similarity), "lines-sharing-pairs")
     often = shared.groupBy(*shared.columns).count().where(F.col("count") >= SHARED_PAIRS).drop("count")
     more = matching(often, texts, levels, similarity)
@@ -376,6 +376,6 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.75, key: str =
     content = F.split(text, "\n")
     stay = F.filter(content, lambda line, i: ~F.array_contains("_gone", i))
     kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(stay, "\n"))
-    cleaned = dealt.join(gone.hint("merge"), F.col(key) == F.col("_doc"), "left").withColumns({text: kept, "removed_lines": F.coalesce(F.size("_gone"), F.lit(0))})
+    cleaned = dealt.join(gone.hint("shuffle_hash"), F.col(key) == F.col("_doc"), "left").withColumns({text: kept, "removed_lines": F.coalesce(F.size("_gone"), F.lit(0))})
     without_key = whole.where(F.col(key).isNull()).withColumn("removed_lines", F.lit(0))
     return cleaned.select(*whole.columns, "removed_lines").union(without_key)
