@@ -143,6 +143,46 @@ def test_hosts_are_blocked_on_enough_evidence_only(spark):
     }
 
 
+def smallest_reachable(texts):
+    """For each text, the first one that links of 5-word runs with 75% in common lead to; found by comparing all pairs."""
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    part = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if part[i] != part[j] and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((part[i], part[j]))
+                part = [low if p == high else p for p in part]
+    return part
+
+
+def edited(rng, words, changes):
+    """A made-up variant of a text."""
+    words = list(words)
+    for i in rng.integers(0, len(words), changes):
+        words[i] = f"new{rng.integers(10**9)}"
+    return " ".join(words)
+
+
+def test_similar_documents_of_any_size_are_grouped_as_in_brute_force(spark):
+    rng = np.random.default_rng(20)
+    made = []
+    for size in (6, 30, 190, 250, 340, 800, 1400, 4500):
+        text = prose(size, size).split()
+        made += [edited(rng, text, rng.integers(0, 2 + size // 25)) for _ in range(12)] + [" ".join(text[: int(size * share)]) for share in (0.78, 0.9)]
+    got = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(smallest_reachable(made)))
+
+
+def test_variants_of_a_document_are_not_all_compared(spark, monkeypatch):
+    compared, write = [], ngram_join.write_scratch
+    monkeypatch.setattr(ngram_join, "write_scratch", lambda df, name: (table := write(df, name), name == "set-pairs" and compared.append(table.count()))[0])
+    rng = np.random.default_rng(21)
+    made = [edited(rng, prose(21, 150).split(), 7) for _ in range(150)]
+    got = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(smallest_reachable(made)))
+    assert sum(compared) < 10 * len(made)
+
+
 def test_later_lines_that_match_earlier_ones_go(spark):
     a, b = prose(6, 40), prose(7, 40)
     near = " ".join(a.split()[:-3] + ["x1", "x2", "x3"])

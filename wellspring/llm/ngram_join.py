@@ -1,11 +1,16 @@
 """Near-duplicate documents by a blocked sparse product of documents and n-grams.
 
 The product of the document by n-gram matrix with its transpose holds the
-overlap of every two documents. Only a part of it is needed: documents that
-are similar enough must share several of their first n-grams in one common
-order. So the product runs over these columns, dealt in blocks by n-gram,
-adds up the overlaps of each pair, and drops pairs below the bound that
-follows from their sizes. What is left is compared in full.
+overlap of every two documents. Only a part of it is needed. Cut the range of
+n-gram hashes into zones: if two sets are similar enough as a whole, they are
+so in some zone too. There they share one of their first n-grams in one common
+order, their numbers of n-grams are close, and so are their sketches: 512 bits
+of which each n-gram flips one. The product yields only pairs that meet all
+three, however many variants a text has, and these are compared in full.
+
+Before that, documents whose samples of n-grams agree are compared with a
+few likely matches each. Most variants of a text are in one group by then, and the
+product leaves out pairs within a group.
 """
 
 from __future__ import annotations
@@ -23,6 +28,16 @@ from wellspring.session import drop_scratch, write_scratch
 
 #: Most n-grams whose frequency is sent to all tasks (16 MB).
 KNOWN_FREQUENCIES = 1 << 20
+#: Most n-grams that a zone has on average.
+ZONE_GRAMS = 256
+#: Keys by which likely matches are found, and n-grams in each.
+BANDS, BAND_GRAMS = 16, 6
+#: Likely matches that a set is compared with at most before the exact search.
+LIKELY_MATCHES = 4
+#: Columns of a sketch, 64 bits each.
+SKETCH = [f"sketch{i}" for i in range(8)]
+#: What ``describe`` returns.
+DESCRIPTION = pa.schema([(c, pa.int32() if c == "fine" else pa.int64()) for c in ("doc", "size", "grams", "gram", "n", "band", "fine", "zone", *SKETCH)])
 
 
 def set_hash(grams: np.ndarray) -> int:
@@ -39,22 +54,67 @@ def long_array(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64), pa.int64())
 
 
-def describe(docs: DataFrame, words: int) -> DataFrame:
-    """Rows (doc, size, grams) per document, and (gram, n) per n-gram that a slice of documents repeats."""
+def level(size: int) -> int:
+    """How fine the zones of a set of this size are: 4 to this power, with up to ``ZONE_GRAMS`` n-grams each."""
+    fine = 0
+    while size > ZONE_GRAMS << 2 * fine:
+        fine += 1
+    return fine
+
+
+def levels(size: int, similarity: float) -> range:
+    """Levels at which a set meets similar ones; two sets meet at the level of the larger one."""
+    return range(level(size), level(int(size / similarity + 1e-9)) + 1)
+
+
+def zones(grams: np.ndarray, fine: int) -> np.ndarray:
+    return (grams >> np.uint64(64 - 2 * fine)).astype(np.int64) if fine else np.zeros(len(grams), np.int64)
+
+
+def sketches(grams: np.ndarray, fine: int) -> np.ndarray:
+    """The numbers of ``SKETCH`` for each zone."""
+    bits = 64 * len(SKETCH)
+    place = zones(grams, fine) * bits + (mix(grams) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place, minlength=bits << 2 * fine) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, len(SKETCH))
+
+
+def band_keys(grams: np.ndarray) -> np.ndarray:
+    """Keys of a sorted set, each from a few n-grams spread over it; the more similar two sets are, the more keys they share."""
+    edges = np.arange(BANDS * BAND_GRAMS, dtype=np.uint64) * np.uint64((1 << 64) // (BANDS * BAND_GRAMS))
+    sample = mix(grams[np.searchsorted(grams, edges) % len(grams)] + edges)
+    return mix(sample.reshape(BAND_GRAMS, BANDS).sum(axis=0, dtype=np.uint64))
+
+
+def describe(docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Rows (doc, size, grams) per document, (gram, n) per n-gram that a slice of documents repeats, (band, grams, size) per key of a set, and (fine, zone, n, sketch, grams) per zone of a set."""
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in DESCRIPTION], schema=DESCRIPTION)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "size", "grams", "gram", "n"]
         for part, sets in slices(batches, words):
             hashes = [set_hash(s) if len(s) else None for s in sets]
-            none = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.int64()), none, none], names)
-            different = [s for s in dict(zip(hashes, sets, strict=True)).values()]
-            grams, n = np.unique(np.concatenate(different), return_counts=True)
-            grams, n = grams[n > 1], n[n > 1]
-            none = pa.nulls(len(grams), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, long_array(grams), pa.array(n, pa.int64())], names)
-
-    return docs.mapInArrow(work, "doc long, size long, grams long, gram long, n long")
+            yield rows(doc=part.column(0), size=pa.array([len(s) for s in sets], pa.int64()), grams=pa.array(hashes, pa.int64()))
+            different = {name: s for name, s in zip(hashes, sets, strict=True) if len(s)}
+            if not different:
+                continue
+            grams, n = np.unique(np.concatenate(list(different.values())), return_counts=True)
+            yield rows(gram=long_array(grams[n > 1]), n=pa.array(n[n > 1], pa.int64()))
+            names, sizes = np.array(list(different), np.int64), np.array([len(s) for s in different.values()], np.int64)
+            bands = np.concatenate([band_keys(s) for s in different.values()])
+            yield rows(band=long_array(bands), grams=pa.array(np.repeat(names, BANDS)), size=pa.array(np.repeat(sizes, BANDS)))
+            each = [(name, fine, s) for name, s in different.items() for fine in levels(len(s), similarity)]
+            lengths = [1 << 2 * fine for _, fine, _ in each]
+            sketch = np.concatenate([sketches(s, fine) for _, fine, s in each])
+            yield rows(
+                grams=pa.array(np.repeat(np.array([name for name, _, _ in each], np.int64), lengths)), fine=pa.array(np.repeat(np.array([fine for _, fine, _ in each], np.int32), lengths)),
+                zone=pa.array(np.concatenate([np.arange(k) for k in lengths])), n=pa.array(np.concatenate([np.bincount(zones(s, fine), minlength=1 << 2 * fine) for _, fine, s in each])),
+                **{name: pa.array(np.ascontiguousarray(sketch[:, i])) for i, name in enumerate(SKETCH)},
+            )
+
+    return docs.mapInArrow(work, ", ".join(f"{f.name} {'int' if f.name == 'fine' else 'long'}" for f in DESCRIPTION))
 
 
 def frequent_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -82,37 +142,38 @@ def needed(size: Column, similarity: float) -> Column:
 
 
 def first_grams(docs: DataFrame, words: int, similarity: float, known: tuple[np.ndarray, np.ndarray], frequent: bool) -> DataFrame:
-    """(gram, grams, size) for the first n-grams of each document in the order of frequency, then hash.
+    """(gram, fine, grams, size) for the first n-grams in each zone of a document, in the order of frequency, then hash.
 
-    A document shows so many that two similar ones share at least
-    ``1 + size // 16`` of them. Those in the table of frequencies are given
-    if ``frequent``, the others if not.
+    A zone shows so many that two similar ones share at least one of them.
+    Those in the table of frequencies are given if ``frequent``, the others if not.
     """
     table = docs.sparkSession.sparkContext.broadcast(known)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = table.value
         for _, sets in slices(batches, words):
-            out: dict[int, tuple[np.ndarray, int]] = {}
+            done, out = set(), []
             for s in sets:
-                if not len(s) or (name := set_hash(s)) in out:
+                if not len(s) or (name := set_hash(s)) in done:
                     continue
+                done.add(name)
                 count = np.zeros(len(s), np.int64)
                 if len(grams):
                     at = np.minimum(np.searchsorted(grams, s), len(grams) - 1)
                     count = np.where(grams[at] == s, counts[at], 0)
-                show = min(len(s), len(s) - int(np.ceil(similarity * len(s) - 1e-9)) + 1 + len(s) // 16)
-                first = np.argsort(count, kind="stable")[:show]
-                out[name] = s[first[(count[first] > 0) == frequent]], len(s)
+                for fine in levels(len(s), similarity):
+                    zone = zones(s, fine)
+                    n = np.bincount(zone)
+                    order = np.lexsort((count, zone))
+                    rank = np.arange(len(s)) - (np.cumsum(n) - n)[zone]
+                    first = order[rank < (n - np.ceil(similarity * n - 1e-9) + 1)[zone]]
+                    out.append((s[first[(count[first] > 0) == frequent]], fine, name, len(s)))
             if out:
-                lengths = [len(x[0]) for x in out.values()]
-                repeated = lambda values: pa.array(np.repeat(np.array(values, np.int64), lengths))
-                yield pa.RecordBatch.from_arrays(
-                    [long_array(np.concatenate([x[0] for x in out.values()])), repeated(list(out)), repeated([x[1] for x in out.values()])],
-                    ["gram", "grams", "size"],
-                )
+                lengths = [len(x[0]) for x in out]
+                repeated = lambda i, kind: pa.array(np.repeat(np.array([x[i] for x in out], kind), lengths))
+                yield pa.RecordBatch.from_arrays([long_array(np.concatenate([x[0] for x in out])), repeated(1, np.int32), repeated(2, np.int64), repeated(3, np.int64)], ["gram", "fine", "grams", "size"])
 
-    return docs.mapInArrow(work, "gram long, grams long, size long")
+    return docs.mapInArrow(work, "gram long, fine int, grams long, size long")
 
 
 def gram_arrays(docs: DataFrame, words: int) -> DataFrame:
@@ -144,6 +205,29 @@ def similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int,
     return found
 
 
+def differing_bits(x: str, y: str) -> Column:
+    """Bits in which the sketches with these suffixes differ."""
+    return sum((F.bit_count(F.col(c + x).bitwiseXOR(F.col(c + y))) for c in SKETCH), F.lit(0))
+
+
+def suffixed(table: DataFrame, end: str, *same: str) -> DataFrame:
+    return table.select(*[F.col(c).alias(c if c in same else c + end) for c in table.columns])
+
+
+def likely_matches(bands: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of sets: each set that shares a key with others, and those most like it among its neighbours under each key."""
+    order, owner = Window.partitionBy("band").orderBy("grams"), F.struct("grams", "size")
+    beside = F.array_compact(F.array(*[F.lag(owner, i).over(order) for i in (-2, -1, 1, 2)]))
+    size, other = F.col("size"), F.col("other.size")
+    pairs = bands.withColumn("beside", beside).where(F.size("beside") > 0).select("grams", "size", F.explode("beside").alias("other"))
+    pairs = pairs.where(F.least(size, other) >= needed(F.greatest(size, other), similarity)).select(F.col("grams").alias("grams_x"), F.col("other.grams").alias("grams_y")).distinct()
+    first = sketched.where("zone = 0")
+    both = pairs.join(suffixed(first, "_x", "fine"), "grams_x").join(suffixed(first, "_y", "fine"), ["grams_y", "fine"])
+    best = F.slice(F.array_sort(F.collect_set(F.struct(differing_bits("_x", "_y").alias("bits"), "grams_y"))), 1, LIKELY_MATCHES)
+    found = both.groupBy(F.col("grams_x").alias("a")).agg(best.alias("best")).select("a", F.explode("best.grams_y").alias("b"))
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose sets of ``words``-word n-grams have a Jaccard similarity of ``similarity`` or more.
 
@@ -153,47 +237,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75, k
     A-Z; a text with fewer words is one n-gram. Documents without words link
     with nothing. Rows without a key are left out; a repeated row counts once.
 
-    Documents with equal sets count as one from the start. Similar ones are
-    first linked to a common neighbour each; only documents that this leaves
-    in different groups are then paired, so a group of many near copies is
-    not expanded into all its pairs.
+    Documents with equal sets count as one from the start. Others are first
+    linked to a few likely matches each; only documents that this leaves in
+    different groups are then paired, so a group of many near copies is not
+    expanded into all its pairs.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    described = write_scratch(describe(texts, words), "document-sets")
+    described = write_scratch(describe(texts, words, similarity), "document-sets")
     members = write_scratch(described.where("doc is not null").select("doc", "size", "grams").distinct(), "documents")
     known = frequent_grams(described.where("gram is not null").select("gram", "n"))
-    drop_scratch(described)
+    sketched = described.where("zone is not null").select("grams", "fine", "zone", "n", *SKETCH).distinct()
+    likely = likely_matches(described.where("band is not null").select("band", "grams", "size").distinct(), sketched, similarity)
+    links = similar(likely, members, texts, words, similarity)
+    groups = connected_components(links)
+
     # an n-gram outside the table of frequencies has few documents; frequent ones are summed before they move
-    each, owner = Window.partitionBy("gram"), F.struct("grams", "size")
-    rare = first_grams(texts, words, similarity, known, False).withColumns({"hub": F.min(owner).over(each), "last": F.max("grams").over(each)})
+    each = Window.partitionBy("gram", "fine")
+    rare = first_grams(texts, words, similarity, known, False).withColumns({"low": F.min("grams").over(each), "high": F.max("grams").over(each)})
     columns = write_scratch(first_grams(texts, words, similarity, known, True), "frequent-grams")
-    hubs = columns.groupBy("gram").agg(F.min(owner).alias("hub"), F.max("grams").alias("last"))
-    frequent = columns.join(hubs.where("hub.grams <> last"), "gram")
-    names = ["gram", "grams", "size", "hub"]
-    shared = write_scratch(rare.where("hub.grams <> last").select(*names).union(frequent.select(*names)).distinct(), "shared-grams")
+    several = columns.groupBy("gram", "fine").agg(F.min("grams").alias("low"), F.max("grams").alias("high")).where("low <> high")
+    names = ["gram", "fine", "grams", "size"]
+    shared = rare.where("low <> high").select(*names).union(columns.join(several, ["gram", "fine"]).select(*names)).distinct()
+    grouped = write_scratch(shared.join(groups, F.col("grams") == F.col("node"), "left").select(*names, F.coalesce("component", "grams").alias("part")), "shared-grams")
     drop_scratch(columns)
-
-    def enough(size: Column, other: Column, share: int) -> Column:
-        """Sizes that allow a match, and a share of the first n-grams that one has in common."""
-        smaller = F.least(size, other)
-        return (smaller >= needed(F.greatest(size, other), similarity)) & (share * F.col("count") >= 1 + F.floor(smaller / 16))
-
-    # some of a pair's common n-grams have another hub, so half of them do; pairs missed here are found below
-    overlaps = shared.where("grams <> hub.grams").groupBy(F.col("grams").alias("a"), "size", "hub").count().where(enough(F.col("size"), F.col("hub.size"), 2))
-    best = overlaps.groupBy("a").agg(F.max(F.struct("count", "hub.grams")).alias("best")).select("a", F.col("best.grams").alias("b"))
-    links = similar(best, members, texts, words, similarity)
-    groups = connected_components(links)
-
-    grouped = shared.join(groups, F.col("grams") == F.col("node"), "left").select("gram", "grams", "size", F.coalesce("component", "grams").alias("part"))
-    mixed = grouped.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("gram")
-    grouped = write_scratch(grouped.join(mixed, "gram"), "grams-between-groups")
-    drop_scratch(shared)
-    x, y = (grouped.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("grams", "size", "part")]) for side in "xy")
-    close = F.least("size_x", "size_y") >= needed(F.greatest("size_x", "size_y"), similarity)
-    product = x.join(y, "gram").where((F.col("grams_x") < F.col("grams_y")) & (F.col("part_x") != F.col("part_y")) & close)
-    overlaps = product.groupBy("grams_x", "grams_y", "size_x", "size_y").count().where(enough(F.col("size_x"), F.col("size_y"), 1))
-    more = similar(overlaps.select(F.col("grams_x").alias("a"), F.col("grams_y").alias("b")), members, texts, words, similarity)
-    drop_scratch(grouped)
+    mixed = grouped.groupBy("gram", "fine").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("gram", "fine")
+    zone = F.when(F.col("fine") == 0, 0).otherwise(F.expr("shiftrightunsigned(gram, 64 - 2 * fine)"))
+    between = write_scratch(grouped.join(mixed, ["gram", "fine"]).withColumn("zone", zone).join(sketched, ["grams", "fine", "zone"]).drop("zone"), "grams-between-groups")
+    drop_scratch(grouped, described)
+    close = [F.least(f"{c}_x", f"{c}_y") >= needed(F.greatest(f"{c}_x", f"{c}_y"), similarity) for c in ("size", "n")]
+    alike = differing_bits("_x", "_y") <= (F.col("n_x") + F.col("n_y")) * F.lit((1 - similarity) / (1 + similarity)) + 1e-9
+    product = suffixed(between, "_x", "gram", "fine").join(suffixed(between, "_y", "gram", "fine"), ["gram", "fine"])
+    found = product.where((F.col("grams_x") < F.col("grams_y")) & (F.col("part_x") != F.col("part_y")) & close[0] & close[1] & alike)
+    more = similar(found.select(F.col("grams_x").alias("a"), F.col("grams_y").alias("b")).distinct(), members, texts, words, similarity)
+    drop_scratch(between)
     groups = connected_components(links.union(more))
     drop_scratch(links, more)
 
