@@ -217,7 +217,7 @@ def suffixed(table: DataFrame, end: str, *same: str) -> DataFrame:
 def likely_matches(bands: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of sets: each set that shares a key with others, and those most like it among its neighbours under each key."""
     order, owner = Window.partitionBy("band").orderBy("grams"), F.struct("grams", "size")
-    beside = F.array_compact(F.array(*[F.lag(owner, i).over(order) for i in (-2, -1, 1, 2)]))
+    beside = F.array_compact(F.array(*[F.lag(owner, i).over(order) for i in (-3, -2, -1, 1, 2, 3)]))
     size, other = F.col("size"), F.col("other.size")
     pairs = bands.withColumn("beside", beside).where(F.size("beside") > 0).select("grams", "size", F.explode("beside").alias("other"))
     pairs = pairs.where(F.least(size, other) >= needed(F.greatest(size, other), similarity)).select(F.col("grams").alias("grams_x"), F.col("other.grams").alias("grams_y")).distinct()
