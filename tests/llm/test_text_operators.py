@@ -236,6 +236,17 @@ def test_variants_of_a_line_do_not_make_all_their_pairs(spark, monkeypatch):
     assert got.where("removed_lines = 0").count() == 1 and rows["lines-sharing-pairs"] < 10 * len(variants)
 
 
+def test_long_lines_that_share_words_only_by_chance_are_not_compared(spark, monkeypatch):
+    rows, write = {}, lines.write_scratch
+    monkeypatch.setattr(lines, "write_scratch", lambda df, name: (table := write(df, name), rows.update({name: table.count()}))[0])
+    rng = np.random.default_rng(13)
+    made = [" ".join(f"w{i}" for i in rng.choice(400, 130, replace=False)) for _ in range(300)]
+    made += [" ".join(made[i].split()[:-8]) for i in range(20)]
+    got = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert {r.doc_id for r in got.where("removed_lines = 1").collect()} == set(range(300, 320))
+    assert rows["lines-sharing-pairs"] < 10 * len(made)
+
+
 def test_texts_are_not_sorted_to_remove_lines(spark):
     table = spark.createDataFrame([(1, prose(6, 40)), (2, prose(6, 40))], "doc_id long, text string")
     plan = lines.remove_repeated_lines(table)._jdf.queryExecution().sparkPlan().toString()

@@ -8,7 +8,8 @@ the first half or so of each (prefix filter). Pairs are far rarer than words,
 so few other lines share one. Those that do must have similar sizes (length
 filter) and sketches that differ in few bits, and are then compared word by word.
 A sketch has 64 bits; each word flips one, so two of them differ in no more bits
-than the lines do in words.
+than the lines do in words. So many words of long lines may differ that this tells
+nothing; their sketches count words in 32 groups instead.
 
 Most repeated lines are found before that: lines whose words have the same
 smallest hashes are likely to match, and each is compared with the earliest of
@@ -47,10 +48,12 @@ SLICE_LINES = 1 << 16
 SHARED_PAIRS = 2
 #: Keys of smallest hashes that a line gets, and hashes in each.
 BANDS, BAND_HASHES = 3, 3
+#: Words from which on the sketch of a line counts words instead of flipping bits.
+COUNTED_WORDS = 64
 #: Pairs of lines that are compared at a time.
 COMPARED_PAIRS = 1 << 20
-#: A word pair of a line as it is sent to its block; ``size`` is twice the number of words, plus one if the line needs no match.
-PAIR = np.dtype([("key", "<u4"), ("doc", "<i8"), ("at", "<i4"), ("size", "<u4"), ("sketch", "<u8")])
+#: A word pair of a line as it is sent to its block; ``size`` is twice the number of words, plus one if the line needs no match; only long lines have ``more`` of a sketch.
+PAIR = np.dtype([("key", "<u4"), ("doc", "<i8"), ("at", "<i4"), ("size", "<u4"), ("sketch", "<u8"), ("more", "<u8")])
 #: Lines that match less than this would need far too many parts.
 LEAST_SIMILARITY = 0.65
 #: What ``describe`` returns.
@@ -91,6 +94,23 @@ def sketches(words: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(np.uint64(1) << (mix(words) >> np.uint64(58)), np.cumsum(size) - size)
 
 
+def counting_sketches(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Two times 16 counts of 4 bits for each line, all of which have words; a count that is full starts again from zero."""
+    groups = np.repeat(np.arange(len(size)), size) * 32 + (mix(words) >> np.uint64(59)).astype(np.int64)
+    counts = np.bincount(groups, minlength=len(size) * 32).reshape(-1, 2, 16).astype(np.uint64) % np.uint64(16)
+    return (counts << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+
+
+def differing_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Words that only one of two lines has, at least, by one half of their counting sketches."""
+    low, full = np.uint64(0x0F0F0F0F0F0F0F0F), np.uint64(0x1010101010101010)
+    total = np.zeros(len(a), np.int64)
+    for shift in (np.uint64(0), np.uint64(4)):
+        more = ((a >> shift & low | full) - (b >> shift & low) & low).view(np.uint8).reshape(-1, 8)
+        total += np.minimum(more, 16 - more).sum(axis=1, dtype=np.int64)
+    return total
+
+
 def band_keys(words: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
     """Keys of each line, all of which have words; the more two lines match, the likelier they share one."""
     start, hashes = np.cumsum(size) - size, mix(words)
@@ -237,13 +257,15 @@ def dealt_pairs(texts: DataFrame, levels: np.ndarray, blocks: int, similarity: f
                 if not chosen.any():
                     continue
                 words, size = words[np.repeat(chosen, size)], size[chosen]
-                docs, at, known, sketch = docs[chosen], at[chosen], np.isin(place[chosen], near), sketches(words, size)
+                docs, at, known = docs[chosen], at[chosen], np.isin(place[chosen], near)
+                sketch, more, counted = sketches(words, size), np.zeros(len(size), np.uint64), size >= COUNTED_WORDS
+                sketch[counted], more[counted] = counting_sketches(words[np.repeat(counted, size)], size[counted]).T
                 key, line = first_pairs(words, size, similarity)
                 block = (key % np.uint64(blocks)).astype(np.int64)
                 order = np.argsort(block, kind="stable")
                 line, pairs = line[order], np.empty(len(order), PAIR)
                 pairs["key"] = key[order] >> np.uint64(32)
-                for name, column in (("doc", docs), ("at", at), ("size", size * 2 + known), ("sketch", sketch)):
+                for name, column in (("doc", docs), ("at", at), ("size", size * 2 + known), ("sketch", sketch), ("more", more)):
                     pairs[name] = column[line]
                 n = np.bincount(block, minlength=blocks)
                 some = np.flatnonzero(n)
@@ -271,7 +293,7 @@ def lines_sharing_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
         equal = np.diff(pairs["key"][order]) == 0
         pairs = pairs[order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))]]
         pairs = pairs[np.lexsort((pairs["at"], pairs["doc"], pairs["key"]))]
-        key, doc, at, size, sketch = (np.ascontiguousarray(pairs[name]) for name in PAIR.names)
+        key, doc, at, size, sketch, more = (np.ascontiguousarray(pairs[name]) for name in PAIR.names)
         first = np.maximum.accumulate(np.where(np.diff(key, prepend=~key[:1]) != 0, np.arange(len(key)), 0))
         nth = np.arange(len(key)) - first
         asking = np.flatnonzero((nth > 0) & (size % 2 == 0))
@@ -283,8 +305,14 @@ def lines_sharing_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
             earlier = np.arange(len(later)) - np.repeat(np.cumsum(n) - n - first[some], n)
             a, b = size[later], size[earlier]
             close = np.minimum(a, b) >= np.maximum(a, b) * similarity - 1e-9
-            close &= np.bitwise_count(sketch[later] ^ sketch[earlier]) <= differing_at_most(a, b, similarity)
             close &= (doc[later] != doc[earlier]) | (at[later] != at[earlier])
+            later, earlier = later[close], earlier[close]
+            a, b = size[later], size[earlier]
+            flipped, counted = np.maximum(a, b) < COUNTED_WORDS, np.minimum(a, b) >= COUNTED_WORDS
+            differing = np.zeros(len(a), np.int64)  # a short and a long line have no sketches to compare
+            differing[flipped] = np.bitwise_count(sketch[later[flipped]] ^ sketch[earlier[flipped]])
+            differing[counted] = sum(differing_counts(half[later[counted]], half[earlier[counted]]) for half in (sketch, more))
+            close = differing <= differing_at_most(a, b, similarity)
             found.append(np.stack((later[close], earlier[close])))
         later, earlier = np.concatenate(found, axis=1)
         return pa.table([pa.array(c) for c in (doc[later], at[later], doc[earlier], at[earlier])], ["doc", "at", "first_doc", "first_at"])
